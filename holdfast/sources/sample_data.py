@@ -1,0 +1,130 @@
+"""An invented shop of any size, for trying the jobs without real data.
+
+Every value follows from the row's id and the seed, so the tables are generated in parallel and
+come out the same on any cluster. They are dirty on purpose: values are missing and emails shared.
+"""
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.functions.dates import midnight
+from holdfast.functions.draws import uniform, weighted_choice, whole_between
+from holdfast.settings import KEY, LABEL, SEED
+from holdfast.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, ShopTable
+
+# Each value's share of the rows. None is a missing value.
+FIRST_NAMES = {"John": 0.3, "Jane": 0.3, "Alex": 0.2, "Sam": 0.1, None: 0.1}
+LAST_NAMES = {"Doe": 0.4, "Smith": 0.3, "Brown": 0.2, None: 0.1}
+COUNTRIES = {"USA": 0.4, "UK": 0.2, "India": 0.2, "Germany": 0.1, "Canada": 0.1}
+OPT_INS = {True: 0.6, False: 0.3, None: 0.1}
+CATEGORIES = {"Electronics": 0.4, "Clothing": 0.3, "Home": 0.2, None: 0.1}
+ACTIVE_FLAGS = {True: 0.9, False: 0.1}
+STATUSES = {"completed": 0.7, "cancelled": 0.1, "returned": 0.1, "pending": 0.1}
+DEMO_LABELS = {0: 0.7, 1: 0.3}
+UNDATED_SHARE = 0.01
+SHARED_EMAIL = "duplicate@example.com"
+SHARED_EMAIL_EVERY = 100
+
+# The lowest and highest value of each range.
+SIGNUP_DAYS = (date(2020, 1, 1), date(2024, 1, 1))
+ORDER_DAYS = (date(2023, 1, 1), date(2024, 8, 22))
+PRICES = (10, 500)
+ORDER_TOTALS = (20, 1000)
+QUANTITIES = (1, 4)
+DEMO_ORDER_COUNTS = (1, 49)
+
+
+def gen_customers(spark: SparkSession, n: int, seed: int = SEED) -> DataFrame:
+    """Customers whose signup dates rise evenly with their ids."""
+    chance = _chances(CUSTOMERS, seed)
+    own_email = F.format_string("user%d@example.com", "id")
+    return _generate(
+        spark,
+        CUSTOMERS,
+        n,
+        first_name=weighted_choice(chance("first_name"), FIRST_NAMES),
+        last_name=weighted_choice(chance("last_name"), LAST_NAMES),
+        email=F.when(F.col("id") % SHARED_EMAIL_EVERY == 0, SHARED_EMAIL).otherwise(own_email),
+        signup_date=_evenly_spaced(n, *SIGNUP_DAYS),
+        country=weighted_choice(chance("country"), COUNTRIES),
+        marketing_opt_in=weighted_choice(chance("marketing_opt_in"), OPT_INS),
+    )
+
+
+def gen_products(spark: SparkSession, n: int, seed: int = SEED) -> DataFrame:
+    """A catalogue with evenly spread prices."""
+    chance = _chances(PRODUCTS, seed)
+    return _generate(
+        spark,
+        PRODUCTS,
+        n,
+        product_name=F.format_string("Product_%d", F.col("id") + 1),
+        category=weighted_choice(chance("category"), CATEGORIES),
+        unit_price=_between(chance("unit_price"), *PRICES),
+        active=weighted_choice(chance("active"), ACTIVE_FLAGS),
+    )
+
+
+def gen_orders(spark: SparkSession, n: int, n_customers: int, seed: int = SEED) -> DataFrame:
+    """Orders of random customers at a steady pace, a few of them undated."""
+    chance = _chances(ORDERS, seed)
+    return _generate(
+        spark,
+        ORDERS,
+        n,
+        customer_id=whole_between(chance("customer_id"), 1, n_customers),
+        order_date=F.when(chance("order_date") >= UNDATED_SHARE, _evenly_spaced(n, *ORDER_DAYS)),
+        status=weighted_choice(chance("status"), STATUSES),
+        order_total=_between(chance("order_total"), *ORDER_TOTALS),
+    )
+
+
+def gen_order_items(
+    spark: SparkSession, n: int, n_orders: int, n_products: int, seed: int = SEED
+) -> DataFrame:
+    """Lines of random orders and products. The price paid is unrelated to the list price."""
+    chance = _chances(ORDER_ITEMS, seed)
+    return _generate(
+        spark,
+        ORDER_ITEMS,
+        n,
+        order_id=whole_between(chance("order_id"), 1, n_orders),
+        product_id=whole_between(chance("product_id"), 1, n_products),
+        quantity=whole_between(chance("quantity"), *QUANTITIES),
+        unit_price=_between(chance("unit_price"), *PRICES),
+    )
+
+
+def add_demo_columns(customers: DataFrame, key: str = KEY, seed: int = SEED) -> DataFrame:
+    """Invent the order count and the label if the file lacks them, to rehearse a training.
+
+    The invented label is pure noise, so no model can do better than always answering "stays".
+    """
+    invented = {
+        "total_orders": whole_between(uniform(key, "demo_orders", seed), *DEMO_ORDER_COUNTS),
+        LABEL: weighted_choice(uniform(key, "demo_label", seed), DEMO_LABELS),
+    }
+    absent = {name: value for name, value in invented.items() if name not in customers.columns}
+    return customers.withColumns(absent)
+
+
+def _generate(spark: SparkSession, table: ShopTable, n: int, **values: Column) -> DataFrame:
+    values[table.key] = F.col("id") + 1
+    typed = (values[column.name].cast(column.dataType) for column in table.schema)
+    return spark.range(n).select(*typed).toDF(*table.schema.names)
+
+
+def _chances(table: ShopTable, seed: int) -> Callable[[str], Column]:
+    return lambda column: uniform("id", f"{table.name}.{column}", seed)
+
+
+def _between(chance: Column, lowest: float, highest: float) -> Column:
+    return chance * (highest - lowest) + lowest
+
+
+def _evenly_spaced(n: int, first: date, last: date) -> Column:
+    seconds = F.floor(F.col("id") / max(n - 1, 1) * (last - first).total_seconds())
+    return F.timestamp_add("SECOND", seconds, midnight(first))

@@ -1,0 +1,99 @@
+"""The stream of scoring requests: answering it and watching its health."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.functions.dates import hour_start
+from holdfast.models.registry import production_model
+from holdfast.models.scoring import align_features, score_batch
+from holdfast.operators.requests import UNREADABLE, parse_requests
+from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.schemas import BIGINT, DOUBLE, FEATURES, INT, TIME, schema_of
+from holdfast.sources.storage import output_dir
+from holdfast.sources.tables import read_if_present, stream_table, table_path
+from holdfast.streaming.runner import (
+    append_batch,
+    cached,
+    first_deliveries,
+    run_stream,
+    upsert_into,
+)
+
+_SCORED_REQUESTS = schema_of(
+    request_id=BIGINT,
+    requested_at=TIME,
+    model_version=BIGINT,
+    **FEATURES,
+    churn_risk=INT,
+    probability=DOUBLE,
+)
+_HOURLY_COUNTS = schema_of(hour_start=TIME, requests=BIGINT, rejected=BIGINT, unreadable=BIGINT)
+
+
+def stream_score_requests(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    horizon: str | None = None,
+) -> DataFrame:
+    """Score requests as they arrive into ``scored_requests``; ``refused_requests`` gets the rest.
+
+    The log holds the features as the model saw them, so it can be compared with the baseline as
+    it is. The Production model is loaded once, and a new one takes over at the next start.
+    """
+    out_dir = output_dir(spark, out_dir)
+    model = production_model(spark, data_dir)
+
+    @cached
+    def answer(requests: DataFrame, batch_id: int) -> None:
+        log_answers(requests, lambda rows: score_batch(rows, model), out_dir, batch_id)
+
+    requests = request_stream(spark, data_dir, horizon)
+    run_stream(requests, answer, f"{out_dir}/checkpoints/scored_requests", every)
+    return read_if_present(spark, table_path(out_dir, "scored_requests"), _SCORED_REQUESTS)
+
+
+def stream_request_rejections(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    horizon: str | None = None,
+) -> DataFrame:
+    """Keep hourly counts of requests and rejections in ``hourly_rejections``.
+
+    A late request is added to the hour in which it was made.
+    """
+    out_dir = output_dir(spark, out_dir)
+    merge = {name: F.sum(name) for name in ("requests", "rejected", "unreadable")}
+    table = KeyedTable(spark, f"{out_dir}/hourly_rejections", _HOURLY_COUNTS, ["hour_start"], merge)
+    increments = request_stream(spark, data_dir, horizon).select(
+        hour_start("requested_at").alias("hour_start"),
+        F.lit(1).alias("requests"),
+        (~F.col("is_valid")).cast("int").alias("rejected"),
+        (F.col("errors") == UNREADABLE).cast("int").alias("unreadable"),
+    )
+    run_stream(increments, upsert_into(table), f"{out_dir}/checkpoints/hourly_rejections", every)
+    return table.read().withColumn("rejected_share", F.col("rejected") / F.col("requests"))
+
+
+def request_stream(spark: SparkSession, data_dir: str, horizon: str | None = None) -> DataFrame:
+    """The arriving requests, parsed, each only the first time that it is delivered."""
+    arriving = stream_table(spark, data_dir, "prediction_requests")
+    return parse_requests(first_deliveries(arriving, "request_id", "requested_at", horizon))
+
+
+def log_answers(
+    requests: DataFrame, score: Callable[[DataFrame], DataFrame], out_dir: str, batch_id: int
+) -> DataFrame:
+    """Log a micro-batch: valid requests with their scores, which are returned, and the others."""
+    scored = score(align_features(requests.where("is_valid"))).select(*_SCORED_REQUESTS.names)
+    append_batch(scored, out_dir, "scored_requests", batch_id)
+    refused = requests.where("NOT is_valid").drop("is_valid", *FEATURES)
+    append_batch(refused, out_dir, "refused_requests", batch_id)
+    return scored
