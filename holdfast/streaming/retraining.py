@@ -21,7 +21,7 @@ from holdfast.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
 from holdfast.sources.storage import fingerprint, output_dir
 from holdfast.sources.tables import local_table, read_table, read_tables, table_path
 from holdfast.streaming.runner import batch_name, cached, run_stream
-from holdfast.streaming.scoring import log_answers, request_stream
+from holdfast.streaming.serving import log_answers, request_stream
 
 # On fewer requests than this, a day's PSI is mostly sampling noise and triggers nothing.
 MIN_DAILY_REQUESTS = 200
