@@ -6,7 +6,7 @@ The input has one row per line: ``line_id``, ``delivery_id``, ``file_name``, ``l
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv_fields import (
@@ -18,7 +18,7 @@ from holdfast.functions.csv_fields import (
 )
 from holdfast.functions.shapes import evaluated_once
 from holdfast.operators.lookup import lookup_join
-from holdfast.operators.staging import pin
+from holdfast.operators.staging import pin, stage
 from holdfast.sources.schemas import BIGINT, SHOP_TABLES, TEXT, ShopTable
 
 FILE = ["delivery_id", "file_name"]
@@ -32,6 +32,30 @@ ORPHAN = "orphan"
 LOADED = "loaded"
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """Turn what ``spark.read.text`` gives for files ``<delivery_id>/<file_name>`` into lines.
+
+    A large file is read in blocks by many tasks. Each block's lines are numbered on from the total
+    of the blocks before it, so no file passes through a single task.
+    """
+    lines = stage(
+        text.selectExpr(
+            "monotonically_increasing_id() AS line_id",
+            "bigint(split_part(_metadata.file_path, '/', -2)) AS delivery_id",
+            "_metadata.file_name AS file_name",
+            "_metadata.file_block_start AS block",
+            "value AS line_text",
+        )
+    )
+    blocks = lines.groupBy(*FILE, "block").agg(
+        F.count("*").alias("lines"), F.min("line_id").alias("first_id")
+    )
+    before = F.sum("lines").over(Window.partitionBy(*FILE).orderBy("block")) - F.col("lines")
+    shifts = pin(blocks.select(*FILE, "block", (before + 1 - F.col("first_id")).alias("shift")))
+    numbered = lookup_join(lines, shifts, [*FILE, "block"])
+    return numbered.withColumn("line_no", F.expr("line_id + shift")).select(*LINE, "line_text")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """The ``names`` in each file's header. Unsound quotes in a header are taken as plain text."""
     text = F.col("line_text")

@@ -22,7 +22,7 @@ from holdfast.functions.stability import (
 )
 from holdfast.operators.lookup import lookup_join
 from holdfast.operators.quantiles import quantiles
-from holdfast.operators.reshaping import melt
+from holdfast.operators.reshaping import melt, name_at
 from holdfast.operators.staging import pin
 from holdfast.settings import DRIFT_BINS, DRIFT_THRESHOLD
 
@@ -58,10 +58,11 @@ def baseline_edges(
     by: Sequence[str] = (),
     bins: int = DRIFT_BINS,
     exact: bool = True,
+    weight: str = "1",
 ) -> DataFrame:
     """``(*by, edges)``: each group's distinct quantiles, without the lowest and the highest."""
-    values = baseline.select(*by, as_number(column).alias("value"))
-    found = quantiles(values, "value", [step / bins for step in range(bins + 1)], by, exact)
+    values = baseline.withColumn(column, as_number(column))
+    found = quantiles(values, column, [step / bins for step in range(bins + 1)], by, exact, weight)
     distinct = found.withColumn("cuts", F.array_distinct(F.transform("quantiles", snap)))
     return distinct.selectExpr(*by, "slice(cuts, 2, greatest(size(cuts) - 2, 0)) AS edges")
 
@@ -80,28 +81,15 @@ def compare_groups(
     baseline: DataFrame, live: DataFrame, column: str, by: Sequence[str], bins: int = DRIFT_BINS
 ) -> DataFrame:
     """``(*by, bins, baseline_counts, live_counts)`` per group of either side, in its own bins."""
-    edges = pin(baseline_edges(baseline, column, by, bins))
-    value = snap(as_number(column))
-    both = baseline.select(*by, value.alias("baseline")).unionByName(
-        live.select(*by, value.alias("live")), allowMissingColumns=True
-    )
-    return (
-        lookup_join(both, edges, by, "left", null_safe=True)
-        .groupBy(*by)
-        .agg(
-            F.max(F.array_size("edges") + 1).alias("bins"),
-            bin_counts("baseline", "edges", bins).alias("baseline_counts"),
-            bin_counts("live", "edges", bins).alias("live_counts"),
-        )
-    )
+    value = as_number(column).alias("value")
+    return _compare(*(side.groupBy(*by, value).count() for side in (baseline, live)), by, bins)
 
 
 def compare_features(
     baseline: DataFrame, live: DataFrame, features: Sequence[str], bins: int = DRIFT_BINS
 ) -> DataFrame:
-    """``compare_groups`` with one group per feature, so that all features share the same scans."""
-    sides = (melt(side, features, "feature") for side in (baseline, live))
-    return compare_groups(*sides, "value", ["feature"], bins)
+    """``compare_groups`` with one group per ``feature``, so that all features share one scan."""
+    return _compare(*(_tally(side, features) for side in (baseline, live)), ["feature"], bins)
 
 
 def drift_report(comparison: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
@@ -137,15 +125,14 @@ def baseline_profile(
     baseline: DataFrame, features: Sequence[str], bins: int = DRIFT_BINS
 ) -> DataFrame:
     """One row per feature and bin with its bounds and its count. Open ends are null."""
-    cells = melt(baseline, features, "feature")
-    edges = pin(baseline_edges(cells, "value", ["feature"], bins))
-    snapped = cells.withColumn("value", snap(F.col("value")))
-    counted = (
-        lookup_join(snapped, edges, ["feature"])
-        .groupBy("feature")
-        .agg(bin_counts("value", "edges", bins).alias("counts"))
+    tally = pin(_tally(baseline, features))
+    edges = pin(baseline_edges(tally, "value", ["feature"], bins, weight="count"))
+    per_bin = (
+        lookup_join(tally.withColumn("value", snap(F.col("value"))), edges, ["feature"])
+        .groupBy("feature", "edges")
+        .agg(bin_counts("value", "edges", bins, weight="count").alias("counts"))
+        .selectExpr("*", "explode(sequence(0, size(edges))) AS bin")
     )
-    per_bin = counted.join(edges, "feature").selectExpr("*", "explode(sequence(0, size(edges))) bin")
     return per_bin.selectExpr(
         "feature",
         "bin",
@@ -163,6 +150,30 @@ def bins_from_profile(profile: DataFrame, feature: str) -> FrozenBins:
     return FrozenBins([row.lower_edge for row in bins[1:]], [row.baseline_rows for row in bins])
 
 
+def _tally(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    counted = melt(rows, features).groupBy("place", "value").count()
+    return counted.select(name_at(features).alias("feature"), "value", "count")
+
+
+def _compare(baseline: DataFrame, live: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+    """Bin two tallies of ``(*by, value, count)``, which are far smaller than their tables."""
+    baseline = pin(baseline)
+    edges = pin(baseline_edges(baseline, "value", by, bins, weight="count"))
+    value = snap(F.col("value"))
+    both = baseline.withColumn("baseline", value).unionByName(
+        live.withColumn("live", value), allowMissingColumns=True
+    )
+    return (
+        lookup_join(both, edges, by, "left", null_safe=True)
+        .groupBy(*by)
+        .agg(
+            F.max(F.array_size("edges") + 1).alias("bins"),
+            bin_counts("baseline", "edges", bins, weight="count").alias("baseline_counts"),
+            bin_counts("live", "edges", bins, weight="count").alias("live_counts"),
+        )
+    )
+
+
 def _count_in_bins(
     rows: DataFrame,
     column: str,

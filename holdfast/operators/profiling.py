@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast.functions.numeric import as_number, exact_mean
 from holdfast.operators.quantiles import SKETCH_ACCURACY, quantiles
-from holdfast.operators.reshaping import melt, with_blank_row
+from holdfast.operators.reshaping import melt, name_at, with_blank_row
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 MAX_CORRELATION = 0.95
@@ -47,16 +47,18 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 def describe_numeric(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
-    cells = melt(rows, select_numeric(rows).columns, "column_name")
-    moments = cells.groupBy("column_name").agg(
+    columns = select_numeric(rows).columns
+    cells = melt(rows, columns)
+    moments = cells.groupBy("place").agg(
+        name_at(columns).alias("column_name"),
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std_dev"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    quartiles = quantiles(cells, "value", list(QUARTILES.values()), by=["column_name"])
-    return moments.join(quartiles, "column_name", "left").select(
+    quartiles = quantiles(cells, "value", list(QUARTILES.values()), by=["place"])
+    return moments.join(quartiles, "place", "left").select(
         "column_name", "value_count", "mean", "std_dev", "min_value", *_quartiles(), "max_value"
     )
 
@@ -88,19 +90,17 @@ def column_modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The smallest value wins a tie. Values are counted by a distributed aggregate, whereas Spark's
     ``mode`` would hold all distinct values in one task.
     """
-    counts = melt(rows, columns, "column_name", as_text=True).groupBy("column_name", "value")
+    counts = melt(rows, columns, as_text=True).groupBy("place", "value").count()
     best = F.expr("min(struct(-count AS rarity, value)) FILTER (WHERE value IS NOT NULL)")
     # The extra null that melt adds is not a row of the table.
     missing = F.expr("sum(count) FILTER (WHERE value IS NULL) - 1")
-    return (
-        counts.count()
-        .groupBy("column_name")
-        .agg(
-            best["value"].alias("mode_value"),
-            F.coalesce(-best["rarity"], F.lit(0)).alias("mode_rows"),
-            missing.alias("rows_to_fill"),
-        )
+    modes = counts.groupBy("place").agg(
+        name_at(columns).alias("column_name"),
+        best["value"].alias("mode_value"),
+        F.coalesce(-best["rarity"], F.lit(0)).alias("mode_rows"),
+        missing.alias("rows_to_fill"),
     )
+    return modes.drop("place")
 
 
 def correlation_matrix(rows: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def redundant_columns(
     )
 
 
-def _quartiles():
+def _quartiles() -> list[Column]:
     return [F.get("quantiles", place).alias(name) for place, name in enumerate(QUARTILES)]
 
 
@@ -145,20 +145,25 @@ def _correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     """Correlate pairs of columns in one scan, each over the rows where both have a value."""
     columns = sorted({column for pair in pairs for column in pair})
     numbers = rows.select(*(as_number(column).alias(column) for column in columns))
-    cells = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in enumerate(pairs))
-    paired = with_blank_row(numbers).selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)")
-    complete = paired.selectExpr("pair", "nvl2(b, a, NULL) AS x", "nvl2(a, b, NULL) AS y")
-    # The variance of a constant column can be float noise instead of 0, so the extremes decide.
-    strength = F.expr(
-        """
-        CASE WHEN min(x) < max(x) AND min(y) < max(y)
-             THEN nanvl(abs(try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))), NULL) END
-        """
+    places = ", ".join(map(str, range(len(pairs))))
+    first, second = (
+        f"CASE place {' '.join(f'WHEN {k} THEN `{name}`' for k, name in enumerate(side))} END"
+        for side in zip(*pairs)
+    )
+    paired = (
+        with_blank_row(numbers)
+        .selectExpr("*", f"explode(array({places})) AS place")
+        .selectExpr("place", f"{first} AS a", f"{second} AS b")
+        .selectExpr("place", "nvl2(b, a, NULL) AS x", "nvl2(a, b, NULL) AS y")
     )
-    measured = complete.groupBy("pair").agg(F.count("x").alias("pair_rows"), strength.alias("r"))
+    # The variance of a constant column can be float noise instead of 0, so the extremes decide.
+    # ``corr`` would raise on such a column, which ``regr_r2`` does not.
+    varies = "min(x) < max(x) AND min(y) < max(y)"
+    strength = F.expr(f"IF({varies}, nanvl(sqrt(regr_r2(x, y)), NULL), NULL) AS r")
+    measured = paired.groupBy("place").agg(F.count("x").alias("pair_rows"), strength)
     return measured.select(
-        F.get(F.lit([a for a, _ in pairs]), "pair").alias("column_a"),
-        F.get(F.lit([b for _, b in pairs]), "pair").alias("column_b"),
+        name_at([a for a, _ in pairs]).alias("column_a"),
+        name_at([b for _, b in pairs]).alias("column_b"),
         "pair_rows",
         F.expr("IF(r > 1 OR (r > 0 AND column_a = column_b), 1D, r)").alias("abs_corr"),
     )

@@ -6,7 +6,7 @@ each holds a single value. Every pass is a scan that shuffles bucket counts and
 columns take one pass, amounts of money two, and no column more than six.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,20 +30,20 @@ _SLICE = "floor(double(value - low) / double(high - low) * 4096)"
 
 
 def order_statistics(
-    rows: DataFrame, column: str, ranks: Callable[[str], Sequence[str]], by: Sequence[str] = ()
+    rows: DataFrame, column: str, ranks: Sequence[str], by: Sequence[str] = (), weight: str = "1"
 ) -> DataFrame:
     """The values at some 0-based ranks of each group, as ``(*by, n, rank, value)``.
 
-    ``ranks`` is given the name of the column with the group's number of values and returns one
-    SQL expression per wanted rank. Nulls and NaN are ignored, as are ranks out of range.
+    Each rank is a SQL expression in ``n``, the group's number of values, in which a row counts
+    ``weight`` times. Nulls and NaN are ignored, as are ranks out of range.
     """
-    values = rows.select(*by, F.col(column).alias("value")).na.drop(subset="value")
-    values = values.withColumn("cell", F.expr(_CELL))
+    values = rows.selectExpr(*by, f"`{column}` AS value", f"{weight} AS weight")
+    values = values.na.drop(subset="value").withColumn("cell", F.expr(_CELL))
     cells = _histogram(values, [*by, "cell"])
     cells = cells.withColumns(
         {"n": F.sum("rows").over(Window.partitionBy(*by)), "below": _rows_before(by)}
     )
-    wanted = F.expr(f"explode(array_distinct(array({', '.join(ranks('n'))})))")
+    wanted = F.expr(f"explode(array_distinct(array({', '.join(ranks)})))")
     search = pin(_holding_rank(cells.withColumn("rank", wanted)))
 
     while not (unresolved := search.where("low < high")).isEmpty():
@@ -61,22 +61,22 @@ def quantiles(
     levels: Sequence[float],
     by: Sequence[str] = (),
     exact: bool = True,
+    weight: str = "1",
 ) -> DataFrame:
     """One row ``(*by, n, quantiles)`` per group with values; the array follows ``levels``.
 
     Exact quantiles are interpolated linearly at position ``level * (n - 1)``, in decimal
     arithmetic for a decimal column. Approximate ones are values of the column, found in one pass.
+    Sketches take no weights, so rows that have a ``weight`` always get exact quantiles.
     """
-    if not exact:
+    if not exact and weight == "1":
         sketch = F.percentile_approx(column, list(levels), SKETCH_ACCURACY).alias("quantiles")
         present = rows.na.drop(subset=column)
         return present.groupBy(*by).agg(F.count("*").alias("n"), sketch).where("n > 0")
 
     # Positions are kept as fractions: in floats, 0.7 * 10 would fall just short of rank 7.
     ratios = [Fraction(level).limit_denominator(10**6).as_integer_ratio() for level in levels]
-
-    def neighbours(n: str) -> list[str]:
-        return [f"({n} - 1) * {top} DIV {base} + {step}" for top, base in ratios for step in (0, 1)]
+    neighbours = [f"(n - 1) * {top} DIV {base} + {up}" for top, base in ratios for up in (0, 1)]
 
     def interpolated(top: int, base: int) -> str:
         rank, part = f"(n - 1) * {top} DIV {base}", f"int((n - 1) * {top} % {base})"
@@ -86,14 +86,14 @@ def quantiles(
 
     value = "value" if isinstance(rows.schema[column].dataType, DecimalType) else "double(value)"
     by_rank = F.expr(f"map_from_entries(collect_list(struct(rank, {value}))) AS at")
-    found = order_statistics(rows, column, neighbours, by).groupBy(*by, "n").agg(by_rank)
+    found = order_statistics(rows, column, neighbours, by, weight).groupBy(*by, "n").agg(by_rank)
     result = F.expr(f"array({', '.join(interpolated(*ratio) for ratio in ratios)})")
     return found.select(*by, "n", result.alias("quantiles"))
 
 
 def _histogram(values: DataFrame, bucket: list[str]) -> DataFrame:
     return values.groupBy(*bucket).agg(
-        F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.sum("weight").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
 
 

@@ -48,22 +48,23 @@ def parse_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
     fills an absent field but never a null one. Unknown names are ignored, and of a repeated name
     the last counts.
     """
-    kept = requests.columns
-    members = requests.select(*kept, evaluated_once(_members=_json_object(payload)))
+    kept, names = requests.columns, [field.name for field in REQUEST_FIELDS]
+    members = requests.select(*kept, _json_object(payload).alias("_members"))
     backwards = members.withColumns(
         {"_names": F.reverse(F.map_keys("_members")), "_texts": F.reverse(F.map_values("_members"))}
     )
-    values = {field.name: _field_value(field) for field in REQUEST_FIELDS}
-    typed = backwards.select(*kept, evaluated_once(_readable=F.isnotnull("_members"), **values))
+    texts = backwards.withColumns({field.name: _text(field) for field in REQUEST_FIELDS})
+    numbers = texts.withColumns({name: _number(name) for name in names})
+    values = {field.name: _checked(field) for field in REQUEST_FIELDS}
+    typed = numbers.select(*kept, evaluated_once(_readable=F.isnotnull("_members"), **values))
 
-    faulty_fields = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in values))
-    errors = F.when(F.col("_readable"), faulty_fields).otherwise(UNREADABLE)
-    is_valid = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in values))
+    faulty_fields = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in names))
+    is_valid = " AND ".join(f"{name} IS NOT NULL" for name in names)
     return typed.select(
         *kept,
-        is_valid.alias("is_valid"),
-        errors.alias("errors"),
-        *(F.when(is_valid, F.col(name)).alias(name) for name in values),
+        F.expr(f"{is_valid} AS is_valid"),
+        F.when(F.col("_readable"), faulty_fields).otherwise(UNREADABLE).alias("errors"),
+        *(F.expr(f"IF({is_valid}, {name}, NULL) AS {name}") for name in names),
     )
 
 
@@ -84,16 +85,25 @@ def _json_object(payload: str) -> Column:
     return F.get(F.transform(F.array(parsed), if_sealed), 0)
 
 
-def _field_value(field: RequestField) -> Column:
-    """The field's typed value or its default; null if it is invalid or required and absent."""
-    data_type = FEATURES[field.name]
-    place = F.array_position("_names", field.name).cast("int")
-    text = F.get("_texts", place - 1)
-    number = typed_value(text, DOUBLE)
-    acceptable = number.between(field.lowest, field.highest)
+def _text(field: RequestField) -> Column:
+    """The last value given for a field, or its default if it was not given at all."""
+    place = f"int(array_position(_names, '{field.name}'))"
+    default = F.lit(field.default).cast("string")
+    return F.when(F.expr(f"{place} = 0"), default).otherwise(F.expr(f"get(_texts, {place} - 1)"))
+
+
+def _number(name: str) -> Column:
+    """A field's text as a number, or null. A flag may also be written as true or false."""
+    number = typed_value(F.col(name), DOUBLE)
+    if FEATURES[name] == BOOLEAN:
+        return F.coalesce(F.expr(f"CASE {name} WHEN 'true' THEN 1D WHEN 'false' THEN 0D END"), number)
+    return number
+
+
+def _checked(field: RequestField) -> Column:
+    """A field's number in the field's own type; null if it is out of bounds or not whole."""
+    name, data_type = field.name, FEATURES[field.name]
+    rule = f"{name} >= {field.lowest} AND {name} <= {field.highest}"
     if data_type != DOUBLE:
-        acceptable &= number == F.rint(number)
-    value = F.when(place == 0, F.lit(field.default).cast(data_type))
-    if data_type == BOOLEAN:
-        value = value.when(text.isin("true", "false"), text == "true")
-    return value.when(acceptable, number.try_cast(data_type))
+        rule += f" AND {name} = rint({name})"
+    return F.expr(f"IF({rule}, CAST({name} AS {data_type.simpleString()}), NULL)")

@@ -25,11 +25,20 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return rows.union(one_row.selectExpr(*("NULL" for _ in rows.columns)))
 
 
-def melt(rows: DataFrame, columns: Sequence[str], name: str, as_text: bool = False) -> DataFrame:
-    """One row ``(name, value)`` per cell, with NaN and empty text as null, plus a blank row's."""
+def melt(rows: DataFrame, columns: Sequence[str], as_text: bool = False) -> DataFrame:
+    """One row ``(place, value)`` per cell, those of a blank row included.
+
+    NaN and empty text become null. A column is identified by its place in ``columns``, which is
+    much cheaper to group by than its name; ``name_at`` turns it back.
+    """
 
     def cell(column: str) -> Column:
         return F.nullif(F.col(column).cast("string"), F.lit("")) if as_text else as_number(column)
 
-    cells = rows.select(*(cell(column).alias(column) for column in columns))
-    return with_blank_row(cells).unpivot([], list(columns), name, "value")
+    cells = with_blank_row(rows.select(*(cell(column).alias(column) for column in columns)))
+    return cells.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+
+
+def name_at(names: Sequence[str], place: str = "place") -> Column:
+    """The name at a 0-based place."""
+    return F.get(F.lit(list(names)), place)

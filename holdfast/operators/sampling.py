@@ -21,7 +21,7 @@ FOLDS = 3
 
 def sample_rows(rows: DataFrame, n: int, key: str, seed: int = SEED) -> DataFrame:
     """Exactly ``n`` rows without replacement, or all rows if there are fewer."""
-    return rows.where(_among_lowest(rows, draw(key, "sample", seed), f"least({{n}}, {n})"))
+    return rows.where(_among_lowest(rows, draw(key, "sample", seed), f"least(n, {n})"))
 
 
 def split_train_test(
@@ -29,7 +29,7 @@ def split_train_test(
 ) -> DataFrame:
     """Add ``is_test``, which is true for the share ``test`` of the rows, rounded up."""
     top, base = Fraction(str(test)).as_integer_ratio()
-    size = f"({{n}} * {top} + {base - 1}) DIV {base}"
+    size = f"(n * {top} + {base - 1}) DIV {base}"
     return rows.withColumn("is_test", _among_lowest(rows, draw(key, "split", seed), size))
 
 
@@ -41,10 +41,7 @@ def stratified_folds(
     Each class is cut into equal slices, the first ones taking the spare rows. A class starts
     dealing its slices at the fold where the previous class ran out of spare rows.
     """
-
-    def slice_starts(n: str) -> list[str]:
-        return [f"{n} DIV {folds} * {k} + least({n} % {folds}, {k})" for k in range(folds)]
-
+    slice_starts = [f"n DIV {folds} * {k} + least(n % {folds}, {k})" for k in range(folds)]
     drawn = rows.withColumn("_draw", draw(key, "fold", seed))
     starts = order_statistics(drawn, "_draw", slice_starts, by=[label])
     classes = starts.groupBy(label, "n").agg(F.sort_array(F.collect_list("value")).alias("_starts"))
@@ -58,7 +55,7 @@ def stratified_folds(
 
 
 def _among_lowest(rows: DataFrame, drawn: Column, size: str) -> Column:
-    """Whether a row has one of the ``size`` lowest draws; ``{n}`` stands for the row count."""
+    """Whether a row has one of the lowest draws. ``size`` is SQL in the row count ``n``."""
     draws = rows.select(drawn.alias("draw"))
-    cut = order_statistics(draws, "draw", lambda n: [f"{size.format(n=n)} - 1"]).first()
+    cut = order_statistics(draws, "draw", [f"{size} - 1"]).first()
     return drawn <= cut.value if cut else F.lit(False)

@@ -1,6 +1,6 @@
 """Data-quality checks. Each gives its findings as a table; the gates turn findings into errors."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,3 +106,19 @@ def check_foreign_key(children: DataFrame, parents: DataFrame, key: str) -> Data
         f"coalesce(sum(count) FILTER (WHERE {orphan}), 0) AS orphan_rows",
         f"count_if({orphan}) AS orphan_keys",
     )
+
+
+def require_sound_keys(
+    rows: DataFrame, key: str, parents: Mapping[str, DataFrame], what: str = "The table"
+) -> DataFrame:
+    """A gate: return ``rows``, or raise if the primary key or one of the foreign keys is broken."""
+    keys = check_unique(rows, key).first()
+    if keys.null_keys or keys.repeated_keys:
+        raise ValidationError(
+            f"{what} has {keys.null_keys} null and {keys.repeated_keys} repeated value(s) of {key}"
+        )
+    for foreign_key, parent in parents.items():
+        orphans = check_foreign_key(rows, parent, foreign_key).first().orphan_rows
+        if orphans:
+            raise ValidationError(f"{what} has {orphans} row(s) with an unknown {foreign_key}")
+    return rows

@@ -12,6 +12,7 @@ from holdfast.operators.drift import (
     FrozenBins,
     baseline_profile,
     bin_shares,
+    bins_from_profile,
     compare_features,
     compare_groups,
     drift_report,
@@ -32,6 +33,7 @@ from holdfast.sources.tables import local_table, read_table, read_tables, table_
 logger = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 10_000
+SAMPLE_FILE = "live_log_sample.csv"
 BASELINE_YEAR = 2023
 
 
@@ -41,21 +43,23 @@ def drift_check(
     *,
     baseline: str | None = None,
     live: str | None = None,
+    profile: str | None = None,
     column: str = "total_orders",
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
     """Compare one column of the live log with the training baseline, and log the verdict.
 
     ``baseline`` and ``live`` are paths of Parquet or CSV data, by default the feature store and
-    the prediction log. A missing input, a missing column and a side without values each raise
-    their own error.
+    the prediction log. With ``profile``, the path of a stored ``baseline_bins``, the baseline's
+    rows are not read at all. A missing input, a missing column and a side without values each
+    raise their own error.
     """
-    baseline = baseline or table_path(data_dir, "feature_store")
-    live = live or table_path(data_dir, "prediction_log")
-    expected, observed = (
-        require_columns(read_file(spark, path), [column], what=path) for path in (baseline, live)
-    )
-    bins = freeze_bins(expected, column)
+    observed = _scan_column(spark, live or table_path(data_dir, "prediction_log"), column)
+    if profile:
+        bins = bins_from_profile(read_file(spark, profile), column)
+    else:
+        baseline = baseline or table_path(data_dir, "feature_store")
+        bins = freeze_bins(_scan_column(spark, baseline, column), column)
     verdict = bins.drift(observed, column, threshold=threshold).first()
     if not verdict.live_rows:
         raise EmptyInputError(f"The live data has no values in column {column}")
@@ -169,10 +173,23 @@ def sample_live_log(
     """Draw baseline rows into ``live_log_sample.csv``, a drift-free stand-in for the live log."""
     baseline = read_table(spark, data_dir, "feature_store").select(KEY, "total_orders")
     sample = stage(sample_rows(baseline, rows, KEY, seed).hint("rebalance"))
-    write_csv(sample.select("total_orders"), f"{output_dir(spark, out_dir)}/live_log_sample.csv")
+    write_csv(sample.select("total_orders"), f"{output_dir(spark, out_dir)}/{SAMPLE_FILE}")
     return sample
 
 
+def drift_self_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
+) -> DataFrame:
+    """Run the drift check on a CSV sample of the baseline itself, which must come out stable."""
+    out_dir = output_dir(spark, out_dir)
+    sample_live_log(spark, data_dir, out_dir, seed=seed)
+    return drift_check(spark, data_dir, live=f"{out_dir}/{SAMPLE_FILE}")
+
+
+def _scan_column(spark: SparkSession, path: str, column: str) -> DataFrame:
+    return require_columns(read_file(spark, path), [column], what=path).select(column)
+
+
 def _monthly_drift(
     rows: DataFrame, column: str, year: int, threshold: float, exact: bool
 ) -> tuple[FrozenBins, DataFrame]:

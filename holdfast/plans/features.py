@@ -12,7 +12,7 @@ from holdfast.models.publishing import DRIFT_BASELINE
 from holdfast.models.scaling import fit_scaling, standardize
 from holdfast.operators import sampling
 from holdfast.operators.baskets import basket_profile
-from holdfast.operators.cleaning import drop_redundant, filter_iqr
+from holdfast.operators.cleaning import drop_redundant, filter_iqr, impute_mode
 from holdfast.operators.encoding import category_codes
 from holdfast.operators.labels import customer_features, forward_examples
 from holdfast.operators.preparation import encode_features, first_labelled_rows, prepare_training
@@ -120,6 +120,14 @@ def prepare_training_set(
     return all_columns.unionByName(baseline, allowMissingColumns=True)
 
 
+def impute_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill each customer's missing country and opt-in with the most frequent value, and encode."""
+    customers = read_table(spark, data_dir, "shop_customers")
+    filled = impute_mode(customers, ["country", "marketing_opt_in"])
+    coded = category_codes(filled, "country", missing=None)
+    return coded.select(KEY, "country", "country_encoded", "marketing_opt_in")
+
+
 def country_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each country's code, which callers of the model need, with its customer count."""
     customers = read_table(spark, data_dir, "shop_customers")

@@ -72,6 +72,20 @@ SELECT customer_id, marketing_opt_in, CASE WHEN orders > -1 THEN ln(1 + orders)
 FROM coded JOIN fitted ON orders BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
 """
 
+IMPUTED_CUSTOMERS = f"""
+WITH filled AS (
+    SELECT customer_id,
+           coalesce(nullif(country, ''), (
+               SELECT country FROM shop_customers WHERE country <> ''
+               GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS country,
+           coalesce(marketing_opt_in, (
+               SELECT marketing_opt_in FROM shop_customers WHERE marketing_opt_in IS NOT NULL
+               GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS marketing_opt_in
+    FROM shop_customers)
+SELECT customer_id, country, code AS country_encoded, marketing_opt_in
+FROM filled LEFT JOIN {_COUNTRY_CODES.format(rows="filled")} USING (country)
+"""
+
 COUNTRY_DICTIONARY = f"""
 SELECT coalesce(code, -1) AS country_encoded, nullif(country, '') AS country, count(*) AS customers
 FROM shop_customers LEFT JOIN {_COUNTRY_CODES.format(rows="shop_customers")} USING (country)

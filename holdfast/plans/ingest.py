@@ -13,17 +13,26 @@ from holdfast.operators.deliveries import (
     check_headers,
     find_faults,
     infer_types,
+    number_lines,
     parse_lines,
     well_formed_records,
 )
 from holdfast.operators.lookup import lookup_join
-from holdfast.operators.reshaping import union_all
+from holdfast.operators.profiling import table_shape
+from holdfast.operators.reshaping import named_reports, union_all
 from holdfast.operators.staging import pin, stage
+from holdfast.operators.validation import require_sound_keys
 from holdfast.session import run_together
-from holdfast.sources.csv_files import load_csv, write_csv
+from holdfast.sources.csv_files import load_csv, load_table_file, write_csv
 from holdfast.sources.schemas import CUSTOMERS, PRODUCTS, SHOP_TABLES, ShopTable
-from holdfast.sources.storage import output_dir
-from holdfast.sources.tables import read_table, write_partitions
+from holdfast.sources.storage import output_dir, require_input
+from holdfast.sources.tables import read_table, write_partitions, write_table
+
+
+def index_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build ``csv_lines`` from files that lie in ``data_dir`` as ``<delivery_id>/<name>.csv``."""
+    text = spark.read.text(f"{require_input(spark, data_dir)}/*/*.csv")
+    return write_table(number_lines(text), output_dir(spark, out_dir), "csv_lines")
 
 
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +115,24 @@ def quarantine_bad_lines(
     return keys.join(rejected, "line_id", "left").na.fill({"verdict": LOADED})
 
 
+def load_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the shop's four tables by the CSV files in ``data_dir`` and report their shapes.
+
+    A value unfit for its type, a null or repeated key or an orphan fails the job before any table
+    is touched. A products file may leave out ``active``.
+    """
+    out_dir, checked = output_dir(spark, out_dir), {}
+    for table in SHOP_TABLES:
+        rows = stage(load_table_file(spark, f"{data_dir}/{table.file_name}", table))
+        parents = {parent.key: checked[parent] for parent in table.parents}
+        checked[table] = require_sound_keys(rows, table.key, parents, what=table.file_name)
+    shapes = {
+        table.name: table_shape(write_table(rows, out_dir, table.name))
+        for table, rows in checked.items()
+    }
+    return named_reports("table_name", shapes)
+
+
 def export_customers_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

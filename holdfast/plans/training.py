@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.model import ChurnModel, load_model, persist_model
-from holdfast.models.publishing import publish_best_model, retrain
+from holdfast.models.publishing import Publication, publish_best_model, retrain
 from holdfast.models.registry import ModelRegistry, production_version, registered_versions
 from holdfast.models.scoring import score_batch
 from holdfast.models.selection import hold_out, tune_forest
@@ -126,6 +126,18 @@ def train_and_publish(
     return publish_best_model(training_set, registry, out_dir, seed).leaderboard()
 
 
+def train_from_shop(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    seed: int = SEED,
+) -> DataFrame:
+    """Like ``train_and_publish``, but with features and labels taken from the shop's own orders."""
+    return _train_on_shop(spark, data_dir, out_dir, as_of, seed).leaderboard()
+
+
 def retrain_on_drift(
     spark: SparkSession,
     data_dir: str,
@@ -142,10 +154,7 @@ def retrain_on_drift(
     verdict = drift_check(spark, data_dir, threshold=threshold).first()
     report = {"psi": verdict.psi, "retrained": verdict.drifted}
     if verdict.drifted:
-        out_dir = output_dir(spark, out_dir)
-        customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
-        registry = ModelRegistry.continuing(spark, data_dir, out_dir)
-        published = retrain(customer_features(customers, orders, as_of), registry, out_dir, seed)
+        published = _train_on_shop(spark, data_dir, out_dir, as_of, seed)
         report |= {
             "prepared_rows": published.baseline.count(),
             "run_name": published.winner.model.kind,
@@ -163,6 +172,15 @@ def retrain_on_drift(
     )
 
 
+def _train_on_shop(
+    spark: SparkSession, data_dir: str, out_dir: str | None, as_of: date, seed: int
+) -> Publication:
+    out_dir = output_dir(spark, out_dir)
+    customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
+    registry = ModelRegistry.continuing(spark, data_dir, out_dir)
+    return retrain(customer_features(customers, orders, as_of), registry, out_dir, seed)
+
+
 def _fit_and_score(
     rows: DataFrame, features: Sequence[str], fit: Callable[[Examples], ChurnModel], seed: int
 ) -> DataFrame:

@@ -5,8 +5,10 @@ trimmed and an empty field is null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from holdfast.sources.schemas import ShopTable
 from holdfast.sources.storage import require_input
 
 _LAYOUT = {
@@ -39,9 +41,13 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(require_input(spark, path))
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file or folder."""
-    return spark.read.options(**_LAYOUT).csv(require_input(spark, path)).columns
+def load_table_file(spark: SparkSession, path: str, table: ShopTable) -> DataFrame:
+    """Read a shop table's file. Columns that its header leaves out get their defaults."""
+    header = spark.read.options(**_LAYOUT).csv(require_input(spark, path)).columns
+    if len(header) != len(table.required_columns):
+        return load_csv(spark, path, table.schema)
+    given = load_csv(spark, path, table.schema[: len(header)])
+    return given.withColumns({name: F.lit(value) for name, value in table.defaults.items()})
 
 
 def infer_csv(spark: SparkSession, path: str) -> DataFrame:
