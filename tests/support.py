@@ -1,8 +1,10 @@
 """Helpers for building small tables and for comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -82,7 +84,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same rows. Only floats may differ, in their last digits."""
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
     for found, wanted in zip(actual_rows, expected_rows):
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
 
@@ -95,6 +97,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> Non
     assert_same_rows(actual, expected)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The formatted plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     def rank(value: object) -> tuple:
         if value is None or value != value:
