@@ -81,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
                 command.add_argument(flag, default=default, help=f"default: {default}", **reader)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet path")
+        command.add_argument("--save", metavar="PATH", help="save the result as new Parquet data")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     return parser
 

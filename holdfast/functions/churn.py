@@ -15,11 +15,11 @@ def churn_cutoff(as_of: date, days: int = CHURN_DAYS) -> Column:
 
 
 def churn_flag(
-    last_order: str, as_of: date, days: int = CHURN_DAYS, null_is_churn: bool = True
+    last_order: Column | str, as_of: date, days: int = CHURN_DAYS, null_is_churn: bool = True
 ) -> Column:
     """1 if the last order precedes the cutoff. ``null_is_churn`` decides where there is none."""
-    lapsed = F.col(last_order) < churn_cutoff(as_of, days)
-    return F.coalesce(lapsed, F.lit(null_is_churn)).cast("int")
+    last = F.col(last_order) if isinstance(last_order, str) else last_order
+    return F.coalesce(last < churn_cutoff(as_of, days), F.lit(null_is_churn)).cast("int")
 
 
 def days_since(last_order: str, as_of: date | Column) -> Column:

@@ -10,7 +10,10 @@ from holdfast.settings import PRODUCTION
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import BIGINT, DOUBLE, MODEL_BODY, TEXT, schema_of
 from holdfast.sources.storage import exists
-from holdfast.sources.tables import empty_table, read_table, table_path
+from holdfast.sources.tables import read_table, table_path
+
+# About 400 MB of tree nodes, or a hundred forests of the largest size that tuning tries.
+MAX_LOADED_TERMS = 10_000_000
 
 _VERSIONS = schema_of(
     model_version=BIGINT, model_alias=TEXT, **MODEL_BODY, run_id=BIGINT, accuracy=DOUBLE
@@ -21,7 +24,6 @@ class ModelRegistry:
     """The registry that is stored as ``model_registry`` in a job's output folder."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._spark = spark
         self._table = KeyedTable(spark, f"{out_dir}/model_registry", _VERSIONS, ["model_version"])
 
     @classmethod
@@ -29,7 +31,7 @@ class ModelRegistry:
         """Open the registry. A new one starts as a copy of ``model_versions``, if that exists."""
         registry = cls(spark, out_dir)
         if registry.is_new and exists(spark, table_path(data_dir, "model_versions")):
-            registry._upsert("imported", read_table(spark, data_dir, "model_versions"))
+            registry._table.upsert("imported", read_table(spark, data_dir, "model_versions"))
         return registry
 
     @property
@@ -63,13 +65,10 @@ class ModelRegistry:
             }
         )
         retired = versions.where(F.col("model_alias") == PRODUCTION).drop("model_alias")
-        self._upsert(f"from-version-{first}", added.unionByName(retired, allowMissingColumns=True))
+        changes = added.unionByName(retired, allowMissingColumns=True)
+        self._table.upsert(f"from-version-{first}", changes)
         return first + count - 1
 
-    def _upsert(self, batch: str, rows: DataFrame) -> None:
-        complete = empty_table(self._spark, _VERSIONS).unionByName(rows, allowMissingColumns=True)
-        self._table.upsert(batch, complete)
-
 
 def registered_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The registry that training jobs keep in ``folder``, or else its ``model_versions`` table."""
@@ -77,6 +76,16 @@ def registered_versions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_versions") if registry.is_new else registry.versions()
 
 
+def all_models(versions: DataFrame) -> list[ChurnModel]:
+    """Load every version, provided that together they are small enough to ship to each task."""
+    size = versions.selectExpr("sum(array_size(inputs) + array_size(nodes))").first()[0] or 0
+    if size > MAX_LOADED_TERMS:
+        raise ModelUnavailableError(
+            f"The versions have {size} inputs and tree nodes, too many to load at once"
+        )
+    return collect_models(versions)
+
+
 def production_version(versions: DataFrame) -> int | None:
     """The highest version that bears the Production alias, if any does."""
     aliased = versions.where(F.col("model_alias") == PRODUCTION)

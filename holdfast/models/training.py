@@ -8,9 +8,11 @@ to make them.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
+from random import Random
 
-from pyspark.ml import Estimator, Model
+import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import TrainingError
 from holdfast.functions.numeric import as_feature
 from holdfast.models.model import ChurnModel, ModelInput
-from holdfast.models.scaling import fit_scaling
+from holdfast.models.scaling import fit_scaling, standardize
 from holdfast.operators.staging import stage
 from holdfast.session import run_together
 from holdfast.settings import LABEL, SEED
@@ -35,6 +37,7 @@ FOREST_BINS = 64
 # Up to this many rows a forest's bootstrap draws single rows; see ``fit_forest``.
 BOOTSTRAP_UNITS = 100_000
 
+_GROVE_TREES = 25
 _EXAMPLES_PER_TASK = 200_000
 
 
@@ -81,8 +84,10 @@ def fit_logistic(examples: Examples, inverse_penalty: float = 1.0) -> ChurnModel
         # MLlib averages the loss, so the penalty is divided by the number of rows as well.
         regParam=1 / (inverse_penalty * examples.size.rows),
         standardization=False,
+        weightCol="weight",
     )
-    fitted = _fit(estimator, examples)
+    scaled = replace(examples, tally=standardize(examples.tally, examples.scaling))
+    fitted = estimator.fit(_vectorize(scaled))
     weights = zip(examples.scaling, fitted.coefficients.toArray().tolist())
     inputs = tuple(replace(scale, weight=weight) for scale, weight in weights)
     return ChurnModel("logistic", inputs, fitted.intercept)
@@ -91,7 +96,8 @@ def fit_logistic(examples: Examples, inverse_penalty: float = 1.0) -> ChurnModel
 def fit_tree(examples: Examples) -> ChurnModel:
     """Grow one tree on all rows and features until no split lowers the Gini impurity."""
     estimator = _gini_trees(1, FULL_DEPTH, TREE_BINS, len(examples.scaling)).setBootstrap(False)
-    return _tree_model("tree", examples, _fit(estimator, examples))
+    nodes = _tree_nodes(examples, estimator.fit(_vectorize(examples)))
+    return ChurnModel("tree", examples.scaling, nodes=nodes)
 
 
 def fit_forest(
@@ -105,11 +111,24 @@ def fit_forest(
 
     With more rows than ``bootstrap_units``, the bootstrap draws bundles of equal rows instead of
     single rows. Every row keeps its weight, and the cost stops growing with the table.
+
+    Executors idle while MLlib settles a level's splits, so a few groves are grown side by side.
     """
     per_split = max(math.isqrt(len(examples.scaling)), 1)
-    estimator = _gini_trees(trees, depth, FOREST_BINS, per_split).setSeed(seed)
-    fitted = _fit(estimator, examples, bundle_rows=math.ceil(examples.size.rows / bootstrap_units))
-    return _tree_model("forest", examples, fitted)
+    vectors = _vectorize(examples, math.ceil(examples.size.rows / bootstrap_units)).persist()
+
+    def grow(first_tree: int) -> pa.Table:
+        size = min(trees - first_tree, _GROVE_TREES)
+        own_seed = Random(f"{seed}:{first_tree}").getrandbits(31)
+        grove = _gini_trees(size, depth, FOREST_BINS, per_split).setSeed(own_seed).fit(vectors)
+        return _tree_nodes(examples, grove, first_tree)
+
+    try:
+        groves = (partial(grow, first_tree) for first_tree in range(0, trees, _GROVE_TREES))
+        nodes = pa.concat_tables(run_together(vectors.sparkSession, groves))
+    finally:
+        vectors.unpersist()
+    return ChurnModel("forest", examples.scaling, nodes=nodes)
 
 
 def _gini_trees(trees: int, depth: int, bins: int, per_split: int) -> RandomForestRegressor:
@@ -124,14 +143,15 @@ def _gini_trees(trees: int, depth: int, bins: int, per_split: int) -> RandomFore
         maxDepth=depth,
         maxBins=bins,
         featureSubsetStrategy=str(per_split),
+        weightCol="weight",
         seed=SEED,
         cacheNodeIds=True,
         checkpointInterval=12,
     )
 
 
-def _fit(estimator: Estimator, examples: Examples, bundle_rows: int | None = None) -> Model:
-    """Fit on the examples, cut into bundles of at most ``bundle_rows`` rows if that is given."""
+def _vectorize(examples: Examples, bundle_rows: int | None = None) -> DataFrame:
+    """The examples as MLlib takes them, cut into bundles of at most ``bundle_rows`` if given."""
     if not examples.size.rows:
         raise TrainingError("There are no rows to train on")
     bundle_rows = bundle_rows or examples.size.rows
@@ -141,35 +161,42 @@ def _fit(estimator: Estimator, examples: Examples, bundle_rows: int | None = Non
     # MLlib draws its samples per partition. A layout that follows from the rows alone makes the
     # fit the same however the table is stored and whatever cluster it runs on.
     units = max(examples.size.examples, examples.size.rows // bundle_rows)
-    tasks = max(math.ceil(units / _EXAMPLES_PER_TASK), min(math.ceil(math.sqrt(units) / 40), 8))
-    identity = [*(scale.feature for scale in examples.scaling), LABEL, "start", "copies"]
-    vector = array_to_vector(F.array(*(scale.scaled() for scale in examples.scaling)))
-    frame = (
+    tasks = max(math.ceil(units / _EXAMPLES_PER_TASK), 2)
+    features = [scale.feature for scale in examples.scaling]
+    identity = [*features, LABEL, "start", "copies"]
+    return (
         bundles.repartition(tasks, *identity)
         .sortWithinPartitions(*identity)
         .select(
-            vector.alias("features"),
+            array_to_vector(F.array(*features)).alias("features"),
             F.col(LABEL).cast("double").alias("label"),
             F.expr(f"double(least(copies - start, {bundle_rows}L))").alias("weight"),
         )
     )
-    return estimator.setWeightCol("weight").fit(frame)
 
 
-def _tree_model(kind: str, examples: Examples, fitted: Model) -> ChurnModel:
-    """Take the nodes from the saved MLlib model, which is the only view that Python has of them."""
+def _tree_nodes(examples: Examples, fitted: Model, first_tree: int = 0) -> pa.Table:
+    """Take the nodes from the saved MLlib model, which is the only view that Python has of them.
+
+    Scaling cannot change a split, so trees grow on raw values and their thresholds are scaled
+    here. That way the last digit of a mean never decides on which side a row falls.
+    """
     spark = examples.tally.sparkSession
     path = scratch_path(spark)
     fitted.save(path)
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    named = saved.withColumn("names", F.lit([scale.feature for scale in examples.scaling]))
-    nodes = named.selectExpr(
-        "treeID AS tree_no",
+    place = F.col("split.featureIndex")
+    tested = {
+        part: F.get(F.lit([getattr(scale, part) for scale in examples.scaling]), place)
+        for part in ("feature", "center", "spread")
+    }
+    nodes = saved.withColumns(tested).selectExpr(
+        f"treeID + {first_tree} AS tree_no",
         "id AS node_no",
-        "get(names, split.featureIndex) AS feature",
-        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "feature",
+        "(get(split.leftCategoriesOrThreshold, 0) - center) / spread AS threshold",
         "nullif(leftChild, -1) AS left_node",
         "nullif(rightChild, -1) AS right_node",
         "prediction AS churn_share",
     )
-    return ChurnModel(kind, examples.scaling, nodes=nodes.toArrow())
+    return nodes.toArrow()

@@ -24,7 +24,8 @@ def purchased_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 def category_buyers(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct pairs of a customer id and a category bought. Null is a category too."""
     bought = purchased_items(orders, items.select("order_id", "product_id"))
-    catalogued = lookup_join(bought, products.select("product_id", "category"), ["product_id"])
+    categories = products.select("product_id", "category")
+    catalogued = lookup_join(bought, categories, ["product_id"], skewed_like=items)
     return catalogued.select(KEY, "category").distinct()
 
 
@@ -47,8 +48,9 @@ def basket_profile(
         .withColumn("distinct_products", F.isnotnull("product_id").cast("int"))
     )
     totals = [F.sum(measure).alias(measure) for measure in _MEASURES]
+    categories = products.select("product_id", "category")
     per_category = (
-        lookup_join(per_product, products.select("product_id", "category"), ["product_id"], "left")
+        lookup_join(per_product, categories, ["product_id"], "left", skewed_like=items)
         .groupBy(KEY, "category")
         .agg(*totals)
     )

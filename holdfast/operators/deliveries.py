@@ -187,9 +187,9 @@ def find_faults(
     keyed = lookup_join(keyed, pin(repeats), identity, "left")
     faults = [F.col("fault"), F.when(F.expr("line_no > first_line_no"), REPEATED_KEY)]
     for parent in table.parents:
-        found = f"has_{parent.key}"
-        parent_keys = loaded[parent].select("delivery_id", parent.key, F.lit(True).alias(found))
-        keyed = lookup_join(keyed, parent_keys, ["delivery_id", parent.key], "left")
+        link, found = ["delivery_id", parent.key], f"has_{parent.key}"
+        parent_keys = loaded[parent].select(*link, F.lit(True).alias(found))
+        keyed = lookup_join(keyed, parent_keys, link, "left", skewed_like=records)
         faults.append(F.when(F.isnotnull(parent.key) & F.isnull(found), ORPHAN))
     judged = keyed.select(*LINE, F.coalesce(*faults).alias("fault"))
     return judged.where("fault IS NOT NULL")

@@ -96,23 +96,29 @@ def with_outcomes(predictions: DataFrame, orders: DataFrame, days: int = CHURN_D
     def period(time: str) -> Column:
         return F.floor(F.datediff(F.to_date(time), F.lit(date(1970, 1, 1))) / days)
 
-    dated = filter_status(orders).na.drop(subset=[KEY, "order_date"])
-    spans = dated.groupBy(KEY, period("order_date").alias("period")).agg(
-        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")
-    )
-    own = spans.select(KEY, "period", "last_order")
-    following = spans.selectExpr(KEY, "period - 1 AS period", "first_order AS next_order")
-    nearby = own.join(following, [KEY, "period"], "full")
-
     placed = predictions.withColumn("period", period("logged_at"))
+    first, last = placed.select(F.min("period"), F.max("period")).first()
+    nearby = (
+        filter_status(orders)
+        .withColumn("own", period("order_date"))
+        .withColumn("period", F.expr("explode(array(own, own - 1))"))
+        .where(F.col("period").between(first, last))
+        .groupBy(KEY, "period")
+        .agg(
+            F.expr("max(order_date) FILTER (WHERE period = own) AS last_order"),
+            F.expr("min(order_date) FILTER (WHERE period < own) AS next_order"),
+        )
+    )
     stayed = f"last_order > logged_at OR next_order <= logged_at + INTERVAL {days} DAYS"
     return lookup_join(placed, nearby, [KEY, "period"], "left").select(
         *predictions.columns, F.expr(f"IF({stayed}, 0, 1)").alias(LABEL)
     )
 
 
-def churn_rates(labelled: DataFrame, by: Sequence[Column | str], unit: str, *extra: Column):
-    """Per group: the rows, named ``unit``, any ``extra`` aggregates, the churned and their share."""
+def churn_rates(
+    labelled: DataFrame, by: Sequence[Column | str], unit: str, *extra: Column
+) -> DataFrame:
+    """Each group's rows, named ``unit``, any ``extra`` aggregates, its churned rows and rate."""
     return labelled.groupBy(*by).agg(
         F.count("*").alias(unit),
         *extra,

@@ -20,6 +20,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a table with one row, or a few, for each key of the same type.
 
@@ -28,14 +29,15 @@ def lookup_join(
 
     A lookup table within the size limit is broadcast, and the facts are not shuffled at all.
     Beyond it, the facts' most frequent keys (null included) are salted over all partitions and
-    only those keys' lookup rows are copied to follow them.
+    only those keys' lookup rows are copied to follow them. They are found in a sample of the
+    facts or, if those are costly to compute, of ``skewed_like``, the table that they come from.
     """
     keys = list(keys)
     conf = facts.sparkSession.conf
     if _estimated_bytes(lookup) <= int(conf.get(*MAX_BROADCAST_BYTES)):
         return _join(facts, F.broadcast(lookup), keys, how, null_safe)
 
-    hot_hashes = _hot_key_hashes(facts, keys)
+    hot_hashes = _hot_key_hashes(facts if skewed_like is None else skewed_like, keys)
     if not hot_hashes:
         return _join(facts, lookup, keys, how, null_safe)
 

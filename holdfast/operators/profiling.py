@@ -165,5 +165,5 @@ def _correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
         name_at([a for a, _ in pairs]).alias("column_a"),
         name_at([b for _, b in pairs]).alias("column_b"),
         "pair_rows",
-        F.expr("IF(r > 1 OR (r > 0 AND column_a = column_b), 1D, r)").alias("abs_corr"),
+        F.expr("IF(r > 1 OR (r >= 0 AND column_a = column_b), 1D, r)").alias("abs_corr"),
     )

@@ -17,14 +17,14 @@ from holdfast.operators.lookup import lookup_join
 from holdfast.operators.staging import pin
 
 # The rank error of approximate quantiles is at most the number of values over this.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2500
 
 # The first histogram is logarithmic, so it needs no prior look at the data. Neighbouring cells
-# differ by one part in 2,048, which gives a few thousand cells per order of magnitude. The offset
+# differ by one part in 256, which gives about 600 cells per order of magnitude. The offset
 # exceeds the magnitude of any double's logarithm and keeps the two signs apart.
 _CELL = """
     CASE WHEN value = 0 THEN 0
-         ELSE floor(signum(value) * (ln(abs(double(value))) + 750) * 2048) END
+         ELSE floor(signum(value) * (ln(abs(double(value))) + 750) * 256) END
 """
 _SLICE = "floor(double(value - low) / double(high - low) * 4096)"
 

@@ -36,17 +36,12 @@ REQUEST_FIELDS = (
 )
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Parse each ``request_id`` once, however often it was delivered."""
-    return parse_requests(requests.dropDuplicates(["request_id"]))
-
-
 def parse_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``is_valid``, ``errors`` and the five typed fields, which are null unless all is valid.
 
     ``errors`` joins the names of the invalid fields with commas. Values may be quoted. A default
     fills an absent field but never a null one. Unknown names are ignored, and of a repeated name
-    the last counts.
+    the last counts. Only an invalid request keeps its payload, for whoever looks into it.
     """
     kept, names = requests.columns, [field.name for field in REQUEST_FIELDS]
     members = requests.select(*kept, _json_object(payload).alias("_members"))
@@ -60,7 +55,7 @@ def parse_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
 
     faulty_fields = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in names))
     is_valid = " AND ".join(f"{name} IS NOT NULL" for name in names)
-    return typed.select(
+    return typed.withColumn(payload, F.expr(f"IF({is_valid}, NULL, {payload})")).select(
         *kept,
         F.expr(f"{is_valid} AS is_valid"),
         F.when(F.col("_readable"), faulty_fields).otherwise(UNREADABLE).alias("errors"),
@@ -96,7 +91,8 @@ def _number(name: str) -> Column:
     """A field's text as a number, or null. A flag may also be written as true or false."""
     number = typed_value(F.col(name), DOUBLE)
     if FEATURES[name] == BOOLEAN:
-        return F.coalesce(F.expr(f"CASE {name} WHEN 'true' THEN 1D WHEN 'false' THEN 0D END"), number)
+        word = F.expr(f"CASE {name} WHEN 'true' THEN 1D WHEN 'false' THEN 0D END")
+        return F.coalesce(word, number)
     return number
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import MissingColumnsError, ValidationError
 from holdfast.functions.shapes import as_rows
+from holdfast.operators.lookup import lookup_join
 from holdfast.settings import KEY, LABEL
 
 # The checks of a feature table, in the order in which they are reported.
@@ -92,6 +93,11 @@ def repeated_keys(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     return keys.where("row_count > 1")
 
 
+def orphan_rows(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The rows whose foreign key is not null and yet is no parent's key."""
+    return lookup_join(children.where(F.isnotnull(key)), parents.select(key), [key], "left_anti")
+
+
 def check_foreign_key(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Audit a foreign key against the parents' unique key. A null is allowed and is no orphan.
 
@@ -118,7 +124,10 @@ def require_sound_keys(
             f"{what} has {keys.null_keys} null and {keys.repeated_keys} repeated value(s) of {key}"
         )
     for foreign_key, parent in parents.items():
-        orphans = check_foreign_key(rows, parent, foreign_key).first().orphan_rows
-        if orphans:
-            raise ValidationError(f"{what} has {orphans} row(s) with an unknown {foreign_key}")
+        orphans = orphan_rows(rows, parent, foreign_key)
+        count, first = orphans.select(F.count("*"), F.min(key)).first()
+        if count:
+            raise ValidationError(
+                f"{what} has {count} row(s) with an unknown {foreign_key}, such as {key} {first}"
+            )
     return rows

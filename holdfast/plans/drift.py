@@ -1,12 +1,13 @@
 """Drift checks by the Population Stability Index (PSI). Drift is a finding, not a failure."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import EmptyInputError
-from holdfast.functions.dates import month_start
+from holdfast.functions.dates import midnight, month_start
 from holdfast.models.scoring import align_features
 from holdfast.operators.drift import (
     FrozenBins,
@@ -21,12 +22,11 @@ from holdfast.operators.drift import (
 from holdfast.operators.labels import filter_status
 from holdfast.operators.lookup import lookup_join
 from holdfast.operators.ranking import number_rows
-from holdfast.operators.requests import distinct_requests
+from holdfast.operators.requests import parse_requests
 from holdfast.operators.sampling import sample_rows
 from holdfast.operators.staging import stage
-from holdfast.operators.validation import require_columns
 from holdfast.settings import DRIFT_THRESHOLD, KEY, MODEL_FEATURES, SEED
-from holdfast.sources.csv_files import read_file, write_csv
+from holdfast.sources.csv_files import read_file, scan_column, write_csv
 from holdfast.sources.storage import output_dir
 from holdfast.sources.tables import local_table, read_table, read_tables, table_path, write_table
 
@@ -54,12 +54,12 @@ def drift_check(
     rows are not read at all. A missing input, a missing column and a side without values each
     raise their own error.
     """
-    observed = _scan_column(spark, live or table_path(data_dir, "prediction_log"), column)
+    observed = scan_column(spark, live or table_path(data_dir, "prediction_log"), column)
     if profile:
         bins = bins_from_profile(read_file(spark, profile), column)
     else:
         baseline = baseline or table_path(data_dir, "feature_store")
-        bins = freeze_bins(_scan_column(spark, baseline, column), column)
+        bins = freeze_bins(scan_column(spark, baseline, column), column)
     verdict = bins.drift(observed, column, threshold=threshold).first()
     if not verdict.live_rows:
         raise EmptyInputError(f"The live data has no values in column {column}")
@@ -128,7 +128,7 @@ def request_drift(
 ) -> DataFrame:
     """Check each day's valid requests for drift, with their counts on the baseline's log scale."""
     baseline, requests = read_tables(spark, data_dir, "feature_store", "prediction_requests")
-    live = align_features(distinct_requests(requests).where("is_valid"))
+    live = align_features(parse_requests(requests).where("is_valid").dropDuplicates(["request_id"]))
     day = F.to_date("requested_at").alias("request_day")
     return freeze_bins(baseline, "total_orders").drift(live, "total_orders", [day], threshold)
 
@@ -177,24 +177,11 @@ def sample_live_log(
     return sample
 
 
-def drift_self_check(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
-) -> DataFrame:
-    """Run the drift check on a CSV sample of the baseline itself, which must come out stable."""
-    out_dir = output_dir(spark, out_dir)
-    sample_live_log(spark, data_dir, out_dir, seed=seed)
-    return drift_check(spark, data_dir, live=f"{out_dir}/{SAMPLE_FILE}")
-
-
-def _scan_column(spark: SparkSession, path: str, column: str) -> DataFrame:
-    return require_columns(read_file(spark, path), [column], what=path).select(column)
-
-
 def _monthly_drift(
     rows: DataFrame, column: str, year: int, threshold: float, exact: bool
 ) -> tuple[FrozenBins, DataFrame]:
     """The bins of the rows ordered in ``year``, and the drift of each later month."""
-    bins = freeze_bins(rows.where(F.year("order_date") == year), column, exact=exact)
-    later = rows.where(F.year("order_date") > year)
+    begun, over = (F.col("order_date") >= midnight(date(y, 1, 1)) for y in (year, year + 1))
+    bins = freeze_bins(rows.where(begun & ~over), column, exact=exact)
     month = month_start("order_date").alias("order_month")
-    return bins, bins.drift(later, column, [month], threshold)
+    return bins, bins.drift(rows.where(over), column, [month], threshold)

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.churn import churn_cutoff
 from holdfast.functions.decisions import risk_tier
-from holdfast.models.model import collect_models
-from holdfast.models.registry import production_model, production_version, registered_versions
+from holdfast.models.registry import (
+    all_models,
+    production_model,
+    production_version,
+    registered_versions,
+)
 from holdfast.models.scoring import prediction, score_batch, score_with_each
 from holdfast.models.training import tally_rows
 from holdfast.operators.evaluation import (
@@ -20,7 +24,6 @@ from holdfast.operators.evaluation import (
     with_outcomes,
 )
 from holdfast.operators.labels import customer_features
-from holdfast.operators.lookup import lookup_join
 from holdfast.settings import AS_OF, CHURN_DAYS, KEY, LABEL, MODEL_FEATURES
 from holdfast.sources.tables import read_table, read_tables
 
@@ -33,7 +36,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal rows are tallied first, so each distinct row is scored only once per model.
     """
     versions = registered_versions(spark, data_dir)
-    models, production = collect_models(versions), production_version(versions)
+    models, production = all_models(versions), production_version(versions)
     serving = next((model for model in models if model.version == production), None)
     served = prediction(serving)["churn_risk"] if serving else F.lit(None).cast("int")
 
@@ -68,9 +71,10 @@ def evaluate_logged_predictions(
         .where(f"churn_risk IN (0, 1) AND {KEY} IS NOT NULL")
         .select("log_id", "logged_at", KEY, "model_version", "churn_risk")
     )
-    known = lookup_join(decided, customers.select(KEY), [KEY], "left_semi")
-    judged = with_outcomes(known, orders, days).dropDuplicates(["log_id"])
-    return judged.groupBy("model_version").agg(*confusion())
+    judged = with_outcomes(decided, orders, days).dropDuplicates(["log_id"])
+    per_customer = judged.groupBy(KEY, "model_version", "churn_risk", LABEL).count()
+    known = per_customer.join(customers.select(KEY), KEY)
+    return known.groupBy("model_version").agg(*confusion(weight="count"))
 
 
 def churn_rate_by_tier(

@@ -9,8 +9,8 @@ from holdfast.operators.labels import filter_status
 from holdfast.operators.staging import stage
 from holdfast.settings import KEY
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.schemas import BIGINT, INT, TIME, schema_of
-from holdfast.sources.storage import output_dir
+from holdfast.sources.schemas import BIGINT, INT, ORDERS, TIME, schema_of
+from holdfast.sources.storage import output_dir, require_input
 from holdfast.sources.tables import read_table
 
 # A mean cannot be merged, so its total and its count are stored instead.
@@ -52,10 +52,12 @@ class OrderStats:
 
 
 def merge_order_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the order history into ``order_stats``, one calendar quarter at a time.
+    """Fill ``order_stats`` from the order history, one calendar quarter at a time.
 
     Undated orders form a batch of their own. After a stop, the job goes on with the first quarter
-    that is missing. The orders are laid out by quarter once, so each merge reads only its own.
+    that is missing. A merged quarter is never looked at again, so orders that arrive afterwards
+    go through ``merge_order_batch``. The history is laid out by quarter once, so that each merge
+    reads only its own orders.
     """
     stats = OrderStats(spark, output_dir(spark, out_dir))
     quarter = F.concat(F.year("order_date"), F.lit("-Q"), F.quarter("order_date"))
@@ -64,3 +66,10 @@ def merge_order_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
     for (batch,) in sorted(batched.select("batch").distinct().collect()):
         stats.merge(batch, batched.where(F.col("batch") == batch))
     return stats.read()
+
+
+def merge_order_batch(spark: SparkSession, orders_path: str, out_dir: str, batch: str) -> DataFrame:
+    """Merge a Parquet file or folder of new orders into ``order_stats``, once per batch name."""
+    stats = OrderStats(spark, out_dir)
+    stats.merge(batch, spark.read.schema(ORDERS.schema).parquet(require_input(spark, orders_path)))
+    return stats.read()

@@ -13,7 +13,7 @@ from holdfast.operators.validation import (
 )
 from holdfast.settings import KEY, ORDER_STATUSES
 from holdfast.sources.schemas import CUSTOMERS, SHOP_TABLES
-from holdfast.sources.tables import read_as_stored, read_table, read_tables
+from holdfast.sources.tables import read_table, read_tables
 
 PRIMARY_KEYS = {
     **{table.name: table.key for table in SHOP_TABLES},
@@ -29,7 +29,7 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ``operators.validation.require_valid_features`` runs the same checks as a gate inside a job.
     """
     reports = {
-        name: check_features(read_as_stored(spark, data_dir, name))
+        name: check_features(read_table(spark, data_dir, name))
         for name in ("customer_history", "feature_store")
     }
     return named_reports("table_name", reports)
@@ -38,7 +38,7 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and repeated keys that a database would refuse but file tables let in."""
     reports = {
-        f"{name}.{key}": check_unique(read_as_stored(spark, data_dir, name), key)
+        f"{name}.{key}": check_unique(read_table(spark, data_dir, name), key)
         for name, key in PRIMARY_KEYS.items()
     }
     return named_reports("primary_key", reports)
@@ -59,7 +59,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that repeat in the raw customer file, telling plain copies from conflicts."""
-    return repeated_keys(read_as_stored(spark, data_dir, "customer_history"), KEY, "row_id")
+    return repeated_keys(read_table(spark, data_dir, "customer_history"), KEY, "row_id")
 
 
 def shared_emails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.decisions import percent_text, retention_action, risk_tier, tier_action
 from holdfast.functions.numeric import clip
-from holdfast.models.model import collect_models
-from holdfast.models.registry import production_model, registered_versions
+from holdfast.models.registry import all_models, production_model, registered_versions
 from holdfast.models.scoring import align_features, prediction, score_with_each
 from holdfast.operators.encoding import MISSING_CODE, category_dictionary
 from holdfast.operators.evaluation import latest_predictions
 from holdfast.operators.labels import customer_features
 from holdfast.operators.preparation import encode_features
 from holdfast.operators.ranking import limit_rows
-from holdfast.operators.requests import distinct_requests
+from holdfast.operators.requests import parse_requests
 from holdfast.operators.staging import stage
 from holdfast.settings import AS_OF, KEY, MODEL_FEATURES
 from holdfast.sources.storage import output_dir
@@ -24,15 +23,14 @@ TOP_CUSTOMERS = 1000
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw JSON requests, apply defaults and bounds, and name each one's bad fields."""
-    requests = distinct_requests(read_table(spark, data_dir, "prediction_requests"))
-    return requests.select("request_id", "is_valid", "errors", *MODEL_FEATURES)
+    requests = parse_requests(read_table(spark, data_dir, "prediction_requests"))
+    return requests.select("request_id", "is_valid", "errors", *MODEL_FEATURES).distinct()
 
 
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the valid requests with the Production model; ``rejected_requests`` keeps the rest."""
     model = production_model(spark, data_dir)
-    parsed = distinct_requests(read_table(spark, data_dir, "prediction_requests"))
-    requests = stage(parsed.withColumn("payload", F.expr("IF(is_valid, NULL, payload)")))
+    requests = stage(parse_requests(read_table(spark, data_dir, "prediction_requests")).distinct())
     rejected = requests.where("NOT is_valid").drop("is_valid", *MODEL_FEATURES)
     write_table(rejected, output_dir(spark, out_dir), "rejected_requests")
 
@@ -43,7 +41,7 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def score_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer in the feature store with every registered model."""
-    models = collect_models(registered_versions(spark, data_dir))
+    models = all_models(registered_versions(spark, data_dir))
     scored = score_with_each(read_table(spark, data_dir, "feature_store"), models)
     return scored.select(KEY, "model_version", "churn_risk", "probability")
 

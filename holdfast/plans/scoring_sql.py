@@ -53,6 +53,7 @@ def model_scores(rows: str, key: str, models: str) -> str:
     """
 
 
+# DuckDB reads JSON a little more leniently than the job: it lets trailing commas and NaN pass.
 VALIDATED_REQUESTS = r"""
 WITH bodies AS (
     SELECT DISTINCT request_id,
@@ -63,8 +64,10 @@ members AS (
     SELECT request_id, m.key AS field, arg_max(coalesce(m.value ->> '$', 'null'), m.id) AS written
     FROM bodies, json_each(body) m GROUP BY ALL),
 rules(place, field, lowest, highest, fallback) AS (VALUES
-    (1, 'total_orders', 0, 1.7976931348623157e308, NULL), (2, 'country_encoded', 0, 2147483647, NULL),
-    (3, 'signup_year', 1900, 2100, 2020), (4, 'signup_month', 1, 12, 1),
+    (1, 'total_orders', 0, 1.7976931348623157e308, NULL),
+    (2, 'country_encoded', 0, 2147483647, NULL),
+    (3, 'signup_year', 1900, 2100, 2020),
+    (4, 'signup_month', 1, 12, 1),
     (5, 'marketing_opt_in', 0, 1, 0)),
 numbers AS (
     SELECT *, CASE WHEN written IS NULL THEN fallback

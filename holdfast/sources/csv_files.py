@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from holdfast.errors import MissingColumnsError
 from holdfast.sources.schemas import ShopTable
 from holdfast.sources.storage import require_input
 
@@ -23,14 +24,14 @@ _LAYOUT = {
 ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of the earlier one."""
-    writer = rows.write.mode("overwrite").options(
-        **_LAYOUT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE
-    )
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.csv(path)
+    empty = ""
+    if len(rows.columns) == 1:
+        # A lone null would be a blank line, which writers and readers skip, so it is quoted.
+        rows, empty = rows.select(rows[0].cast("string")).toDF(*rows.columns).na.fill(""), '""'
+    options = {"emptyValue": empty, "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE}
+    rows.write.mode("overwrite").options(**_LAYOUT, **options).csv(path)
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -60,3 +61,11 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".csv"):
         return infer_csv(spark, path)
     return spark.read.parquet(require_input(spark, path))
+
+
+def scan_column(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """One column of ``read_file``. A missing file and a missing column raise different errors."""
+    rows = read_file(spark, path)
+    if column not in rows.columns:
+        raise MissingColumnsError(f"{path} has no column {column}")
+    return rows.select(column)

@@ -55,11 +55,12 @@ class KeyedTable:
         return quote(batch, safe="") in self._batches
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table, unless a batch of this name is already in it."""
+        """Merge in a batch, unless one of this name was applied before. Absent columns are null."""
         if self.has(batch):
             return
         commit = len(self._batches)
-        changes = rows.select(*(F.col(c.name).cast(c.dataType) for c in self._schema))
+        absent = {name: F.lit(None) for name in self._schema.names if name not in rows.columns}
+        changes = rows.withColumns(absent).to(self._schema)
         changes = changes.withColumn("_commit", F.lit(commit))
         if commit and commit % SNAPSHOT_EVERY == 0:
             changes = changes.unionByName(self._live_rows(commit))

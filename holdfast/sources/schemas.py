@@ -116,6 +116,20 @@ SCHEMAS = {
     "csv_lines": schema_of(
         line_id=BIGINT, delivery_id=BIGINT, file_name=TEXT, line_no=BIGINT, line_text=TEXT
     ),
+    "customer_history": schema_of(
+        row_id=BIGINT,
+        customer_id=BIGINT,
+        first_name=TEXT,
+        last_name=TEXT,
+        email=TEXT,
+        signup_date=TEXT,
+        country=TEXT,
+        marketing_opt_in=BOOLEAN,
+        total_orders=BIGINT,
+        avg_order_value=DOUBLE,
+        days_since_last_order=INT,
+        churned=INT,
+    ),
     "feature_store": schema_of(
         customer_id=BIGINT,
         marketing_opt_in=BOOLEAN,

@@ -70,7 +70,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
         .load([require_input(spark, path) for path in paths])
     )
     digest = F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))
-    return files.select(F.hex(digest)).first()[0].lower()
+    return files.coalesce(64).select(F.hex(digest)).first()[0].lower()
 
 
 def _locate(spark: SparkSession, path: str):

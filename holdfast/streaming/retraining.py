@@ -20,8 +20,8 @@ from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
 from holdfast.sources.storage import fingerprint, output_dir
 from holdfast.sources.tables import local_table, read_table, read_tables, table_path
+from holdfast.streaming.request_log import log_answers, request_stream
 from holdfast.streaming.runner import batch_name, cached, run_stream
-from holdfast.streaming.serving import log_answers, request_stream
 
 # On fewer requests than this, a day's PSI is mostly sampling noise and triggers nothing.
 MIN_DAILY_REQUESTS = 200
@@ -138,11 +138,16 @@ class RetrainingLoop:
         return union_all(reports)
 
     def _first_drifted_day(self, requests: DataFrame) -> date | None:
-        current = self._deployments[-1]
+        """Only the latest busy day and newer ones count, so a day retrains at most once."""
+        current, earlier = self._deployments[-1], self._tallies.read()
+        is_busy = F.col("live_rows") >= self._min_requests
+        sizes = earlier.groupBy("request_day").agg(F.sum("requests").alias("live_rows"))
+        latest = sizes.where(is_busy).select(F.max("request_day")).first()[0]
+
         arriving = _tally(align_features(requests.where("is_valid")))
-        so_far = arriving.unionByName(self._tallies.read(), allowMissingColumns=True)
-        days = self._daily_drift(current, so_far.where(_on_or_after(current.serves_from)))
-        drifted = days.where(F.col("drifted") & (F.col("live_rows") >= self._min_requests))
+        so_far = arriving.unionByName(earlier, allowMissingColumns=True)
+        open_days = so_far.where(_on_or_after(latest) & _on_or_after(current.serves_from))
+        drifted = self._daily_drift(current, open_days).where(F.col("drifted") & is_busy)
         return drifted.select(F.min("request_day")).first()[0]
 
     def _daily_drift(self, deployment: Deployment, tallies: DataFrame, *per: str) -> DataFrame:
@@ -172,12 +177,14 @@ class RetrainingLoop:
         self._deployments.append(deployment)
 
     def _score(self, requests: DataFrame) -> DataFrame:
-        dated, parts = requests.withColumn("request_day", F.to_date("requested_at")), []
-        for deployment, successor in zip_longest(self._deployments, self._deployments[1:]):
-            own = dated.where(_on_or_after(deployment.serves_from))
-            if successor:
-                own = own.where(~_on_or_after(successor.serves_from))
-            parts.append(score_batch(own, self._model(deployment.model_version)))
+        """Go back from the newest deployment, but only as far as these requests reach."""
+        unscored, parts = requests.withColumn("request_day", F.to_date("requested_at")), []
+        for deployment in reversed(self._deployments):
+            served = _on_or_after(deployment.serves_from)
+            parts.append(score_batch(unscored.where(served), self._model(deployment.model_version)))
+            unscored = unscored.where(~served)
+            if unscored.isEmpty():
+                break
         return union_all(parts)
 
 

@@ -1,34 +1,18 @@
 """The stream of scoring requests: answering it and watching its health."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import hour_start
 from holdfast.models.registry import production_model
-from holdfast.models.scoring import align_features, score_batch
-from holdfast.operators.requests import UNREADABLE, parse_requests
+from holdfast.models.scoring import score_batch
+from holdfast.operators.requests import UNREADABLE
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.schemas import BIGINT, DOUBLE, FEATURES, INT, TIME, schema_of
+from holdfast.sources.schemas import BIGINT, TIME, schema_of
 from holdfast.sources.storage import output_dir
-from holdfast.sources.tables import read_if_present, stream_table, table_path
-from holdfast.streaming.runner import (
-    append_batch,
-    cached,
-    first_deliveries,
-    run_stream,
-    upsert_into,
-)
+from holdfast.streaming.request_log import log_answers, request_stream, scored_requests
+from holdfast.streaming.runner import cached, run_stream, upsert_into
 
-_SCORED_REQUESTS = schema_of(
-    request_id=BIGINT,
-    requested_at=TIME,
-    model_version=BIGINT,
-    **FEATURES,
-    churn_risk=INT,
-    probability=DOUBLE,
-)
 _HOURLY_COUNTS = schema_of(hour_start=TIME, requests=BIGINT, rejected=BIGINT, unreadable=BIGINT)
 
 
@@ -54,7 +38,7 @@ def stream_score_requests(
 
     requests = request_stream(spark, data_dir, horizon)
     run_stream(requests, answer, f"{out_dir}/checkpoints/scored_requests", every)
-    return read_if_present(spark, table_path(out_dir, "scored_requests"), _SCORED_REQUESTS)
+    return scored_requests(spark, out_dir)
 
 
 def stream_request_rejections(
@@ -80,20 +64,3 @@ def stream_request_rejections(
     )
     run_stream(increments, upsert_into(table), f"{out_dir}/checkpoints/hourly_rejections", every)
     return table.read().withColumn("rejected_share", F.col("rejected") / F.col("requests"))
-
-
-def request_stream(spark: SparkSession, data_dir: str, horizon: str | None = None) -> DataFrame:
-    """The arriving requests, parsed, each only the first time that it is delivered."""
-    arriving = stream_table(spark, data_dir, "prediction_requests")
-    return parse_requests(first_deliveries(arriving, "request_id", "requested_at", horizon))
-
-
-def log_answers(
-    requests: DataFrame, score: Callable[[DataFrame], DataFrame], out_dir: str, batch_id: int
-) -> DataFrame:
-    """Log a micro-batch: valid requests with their scores, which are returned, and the others."""
-    scored = score(align_features(requests.where("is_valid"))).select(*_SCORED_REQUESTS.names)
-    append_batch(scored, out_dir, "scored_requests", batch_id)
-    refused = requests.where("NOT is_valid").drop("is_valid", *FEATURES)
-    append_batch(refused, out_dir, "refused_requests", batch_id)
-    return scored

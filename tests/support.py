@@ -3,10 +3,11 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -14,25 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from holdfast.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, SCHEMAS, TEXT, schema_of
-
-TABLES = {
-    **SCHEMAS,
-    "customer_history": schema_of(
-        row_id=BIGINT,
-        customer_id=BIGINT,
-        first_name=TEXT,
-        last_name=TEXT,
-        email=TEXT,
-        signup_date=TEXT,
-        country=TEXT,
-        marketing_opt_in=BOOLEAN,
-        total_orders=BIGINT,
-        avg_order_value=DOUBLE,
-        days_since_last_order=INT,
-        churned=INT,
-    ),
-}
+from holdfast.sources.schemas import SCHEMAS
 
 
 def supplied(scale: str) -> str:
@@ -43,7 +26,7 @@ def supplied(scale: str) -> str:
 def add_rows(folder: Path | str, name: str, rows: Iterable[Mapping | tuple] | pa.Table) -> str:
     """Add a file of rows to a table and return the data folder. Absent columns are null."""
     if not isinstance(rows, pa.Table):
-        schema = to_arrow_schema(TABLES[name])
+        schema = to_arrow_schema(SCHEMAS[name])
         named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
         rows = pa.Table.from_pylist(named, schema)
     table = Path(folder) / f"{name}.parquet"
@@ -64,10 +47,18 @@ def copy_tables(source: str, folder: Path, *names: str) -> str:
     return str(folder)
 
 
+def garble(text: str, scraps: Sequence[str], random: Random) -> str:
+    """Corrupt a text on purpose, by putting one or two scraps in place of a few characters."""
+    for _ in range(random.randint(1, 2)):
+        place = random.randint(0, len(text))
+        text = text[:place] + random.choice(scraps) + text[place + random.choice([0, 0, 1, 2]) :]
+    return text
+
+
 def query(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

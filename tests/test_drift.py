@@ -11,6 +11,7 @@ import pytest
 from holdfast.errors import EmptyInputError, MissingColumnsError, MissingInputError
 from holdfast.operators.drift import compare_groups, drift_report
 from holdfast.plans import drift
+from holdfast.sources.csv_files import infer_csv
 from tests.support import add_rows, assert_same_rows
 
 ONE_TO_TEN = list(range(1, 11))
@@ -64,9 +65,11 @@ def test_a_stored_profile_stands_in_for_the_baseline(spark, tiny, out_dir, caplo
     assert f"has drifted (PSI {from_profile.first().psi:.4f})" in caplog.text
 
 
-def test_a_csv_sample_of_the_baseline_is_stable(spark, small):
-    verdict = drift.drift_self_check(spark, small).first()
-    assert 9900 < verdict.live_rows <= 10_000 and verdict.psi < 0.01
+def test_a_csv_sample_keeps_its_nulls_and_is_stable(spark, small, out_dir):
+    sample, path = drift.sample_live_log(spark, small, out_dir), f"{out_dir}/{drift.SAMPLE_FILE}"
+    assert_same_rows(infer_csv(spark, path), sample.select("total_orders"))
+    verdict = drift.drift_check(spark, small, live=path).first()
+    assert 9900 < verdict.live_rows < 10_000 and verdict.psi < 0.01
 
 
 def test_each_kind_of_unusable_input_has_its_own_error(spark, tiny, tmp_path):

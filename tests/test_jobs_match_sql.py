@@ -24,7 +24,8 @@ from holdfast.plans import (
     scoring,
     scoring_sql,
 )
-from tests.support import TABLES, add_rows, assert_matches_sql, copy_tables, physical_plan
+from holdfast.sources.schemas import SCHEMAS
+from tests.support import add_rows, assert_matches_sql, copy_tables, physical_plan
 
 RESTATED = {
     ingest.check_csv_headers: ingest_sql.HEADER_CHECKS,
@@ -134,7 +135,7 @@ def job_name(job) -> str:
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory, tiny) -> str:
     folder = tmp_path_factory.mktemp("empty")
-    for name in TABLES.keys() - {"model_versions"}:
+    for name in SCHEMAS.keys() - {"model_versions"}:
         add_rows(folder, name, [])
     return copy_tables(tiny, folder, "model_versions")
 

@@ -6,12 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.plans.order_stats import OrderStats
+from holdfast.plans.order_stats import merge_order_batch
 from holdfast.sources import keyed_table
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.schemas import BIGINT, ORDERS, TEXT, schema_of
+from holdfast.sources.schemas import BIGINT, TEXT, schema_of
 from holdfast.sources.tables import local_table
-from tests.support import rows_of
+from tests.support import add_rows, rows_of
 
 SCHEMA = schema_of(key=BIGINT, total=BIGINT, note=TEXT)
 
@@ -20,8 +20,8 @@ def open_table(spark, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SCHEMA, ["key"], {"total": F.sum("total")})
 
 
-def batch(spark, *rows: tuple, schema=SCHEMA):
-    return local_table(spark, (dict(zip(schema.names, row)) for row in rows), schema)
+def batch(spark, *rows: tuple):
+    return local_table(spark, (dict(zip(SCHEMA.names, row)) for row in rows), SCHEMA)
 
 
 def test_columns_are_folded_across_snapshots(spark, out_dir, monkeypatch):
@@ -50,14 +50,15 @@ def test_a_write_that_stops_before_its_commit_changes_nothing(spark, out_dir, mo
     assert rows_of(open_table(spark, out_dir).read()) == [(1, 11, "b")]
 
 
-def test_order_batches_may_come_in_any_order_and_twice(spark, out_dir):
+def test_order_batches_may_come_in_any_order_and_twice(spark, tmp_path, out_dir):
     march, june = datetime(2024, 3, 1), datetime(2024, 6, 1)
     batches = {
         "june": [(1, 7, june, "completed", Decimal("1.00")), (2, 7, june, "returned", Decimal(9))],
         "march": [(3, 7, march, "completed", Decimal(2)), (4, 7, march, "completed", Decimal(6))],
         "undated": [(5, 7, None, "completed", None), (6, 8, None, "completed", None)],
     }
+    for name, orders in batches.items():
+        add_rows(tmp_path / name, "shop_orders", orders)
     for name in ("june", "undated", "june", "march"):
-        OrderStats(spark, out_dir).merge(name, batch(spark, *batches[name], schema=ORDERS.schema))
-    stats = OrderStats(spark, out_dir).read()
+        stats = merge_order_batch(spark, f"{tmp_path}/{name}/shop_orders.parquet", out_dir, name)
     assert rows_of(stats) == [(7, 4, june, 3.0, 3), (8, 1, None, None, 1)]

@@ -58,7 +58,8 @@ def test_infinite_values_take_the_outer_ranks(spark):
 def test_weights_count_as_repeated_rows(spark):
     table = spark.createDataFrame(pa.table({"x": [1, 2, 9], "copies": [3, 1, 6]}))
     expected = np.quantile([1] * 3 + [2] + [9] * 6, LEVELS)
-    assert quantiles(table, "x", LEVELS, weight="copies").first().quantiles == pytest.approx(expected)
+    found = quantiles(table, "x", LEVELS, weight="copies").first()
+    assert found.quantiles == pytest.approx(expected)
 
 
 def test_approximate_quartiles_are_close_in_rank(spark, small):

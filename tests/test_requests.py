@@ -1,9 +1,13 @@
 """Validation of scoring requests. All payloads here, sound or corrupt, are made up."""
 
+import json
+import math
+import re
 from datetime import datetime
+from random import Random
 
 from holdfast.plans import scoring
-from tests.support import add_rows, rows_of
+from tests.support import add_rows, garble, read_rows, rows_of
 
 REQUIRED = '"total_orders": 5, "country_encoded": 2'
 DEFAULTS = (5.0, 2, 2020, 1, False)
@@ -69,3 +73,45 @@ def test_every_payload_gets_its_verdict_once(spark, tmp_path):
     assert len(verdicts) == len(expected)
     for (payload, verdict), row in zip(expected.items(), verdicts):
         assert row[1:] == verdict, str(payload)[:100]
+
+
+def verdict_by_hand(payload: str) -> tuple:
+    try:
+        body = json.loads(payload, parse_constant=int)
+    except ValueError:
+        body = None
+    if not isinstance(body, dict):
+        return (False, "payload", *[None] * 5)
+
+    rules = {
+        "total_orders": (None, 0, math.inf),
+        "country_encoded": (None, 0, 2**31),
+        "signup_year": (2020, 1900, 2101),
+        "signup_month": (1, 1, 13),
+        "marketing_opt_in": (0, 0, 2),
+    }
+    values = {}
+    for name, (default, lowest, beyond) in rules.items():
+        given = body.get(name, default)
+        text = given if isinstance(given, str) else json.dumps(given)
+        if name == "marketing_opt_in":
+            text = {"true": "1", "false": "0"}.get(text, text)
+        if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?", text):
+            number = float(text)
+            if lowest <= number < beyond and (name == "total_orders" or number.is_integer()):
+                values[name] = number
+    errors = ",".join(name for name in rules if name not in values)
+    return (False, errors, *[None] * 5) if errors else (True, "", *values.values())
+
+
+def test_garbled_payloads_get_the_verdict_of_a_plain_python_reading(spark, small, tmp_path):
+    random = Random(5)
+    scraps = [*'",: -.0\\\n\t{}[]\x0c\xa0', "", ".0", "e1", "E+2", "null", "/**/", "NaN"]
+    sent = read_rows(small, "prediction_requests")["payload"].drop_null().to_pylist()
+    payloads = [garble(payload, scraps, random) for payload in sent * 2]
+    requests = [(n, datetime(2024, 8, 23), payload) for n, payload in enumerate(payloads)]
+
+    data_dir = add_rows(tmp_path, "prediction_requests", requests)
+    verdicts = rows_of(scoring.validate_requests(spark, data_dir))
+    for payload, row in zip(payloads, verdicts, strict=True):
+        assert row[1:] == verdict_by_hand(payload), payload

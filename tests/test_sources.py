@@ -66,7 +66,8 @@ def test_the_invented_shop_loads_without_loss_and_has_its_shares(spark, tmp_path
     assert_same_rows(read_rows(out_dir, "shop_orders"), sample_data.gen_orders(spark, 9000, 8000))
 
     customers, orders = (read_rows(out_dir, t.name).to_pandas() for t in (CUSTOMERS, ORDERS))
-    countries, statuses = (c.value_counts(normalize=True) for c in (customers.country, orders.status))
+    countries = customers.country.value_counts(normalize=True)
+    statuses = orders.status.value_counts(normalize=True)
     assert dict(countries) == pytest.approx(sample_data.COUNTRIES, abs=0.025)
     assert dict(statuses) == pytest.approx(sample_data.STATUSES, abs=0.025)
     assert (customers.email == sample_data.SHARED_EMAIL).sum() == 80
@@ -96,7 +97,8 @@ def test_the_database_extract_ignores_how_the_database_compares_text(spark, tmp_
     # Derby runs inside this process, and takes 'completed ' for 'completed' in a VARCHAR column.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
     url = "jdbc:derby:memory:shop;create=true"
-    for table, types in ((CUSTOMERS, {}), (ORDERS, {"createTableColumnTypes": "STATUS VARCHAR(20)"})):
+    padded_status = {"createTableColumnTypes": "STATUS VARCHAR(20)"}
+    for table, types in ((CUSTOMERS, {}), (ORDERS, padded_status)):
         rows = read_table(spark, data_dir, table.name).toDF(*map(str.upper, table.schema.names))
         rows.write.options(**types).jdbc(url, table.entity)
 
