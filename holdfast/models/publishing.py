@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.model import stored_model_row
@@ -10,12 +10,14 @@ from holdfast.models.registry import ModelRegistry
 from holdfast.models.selection import Holdout, Run, best_model, compare_models, hold_out
 from holdfast.models.tracking import record_runs, run_dir, utc_now
 from holdfast.operators.preparation import EXAMPLE_ID, TrainingSet, prepare_training
-from holdfast.operators.staging import stage
+from holdfast.operators.staging import pin, stage
 from holdfast.operators.validation import in_domain, require_valid_features
 from holdfast.settings import LABEL, SEED
-from holdfast.sources.tables import local_table, table_path, write_table
+from holdfast.sources.storage import exists
+from holdfast.sources.tables import local_table, read_as_stored, table_path, write_table
 
 DRIFT_BASELINE = "drift_baseline"
+_COUNTRIES = "country_dictionary"
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ def publish_best_model(
 
     winner = best_model(runs)
     run_id = run_ids[runs.index(winner)]
-    write_table(training_set.countries, run_dir(out_dir, run_id), "country_dictionary")
+    write_table(training_set.countries, run_dir(out_dir, run_id), _COUNTRIES)
     entry = stored_model_row(spark, table_path(run_dir(out_dir, run_id), "model")).withColumns(
         {
             "run_id": F.lit(run_id),
@@ -76,7 +78,7 @@ def publish_best_model(
             "accuracy": F.lit(winner.accuracy),
         }
     )
-    version = registry.promote(entry)
+    version = registry.promote(pin(entry))
     baseline = write_table(training_set.baseline, out_dir, DRIFT_BASELINE)
     return Publication(holdout, runs, winner, version, baseline)
 
@@ -87,3 +89,21 @@ def retrain(
     """Validate a fresh feature extract, prepare it and publish the best model trained on it."""
     checked = require_valid_features(stage(extract))
     return publish_best_model(prepare_training(checked), registry, out_dir, seed)
+
+
+def current_baseline(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    """The path of the baseline last published to ``out_dir``, or else of the feature store."""
+    if out_dir and exists(spark, table_path(out_dir, DRIFT_BASELINE)):
+        return table_path(out_dir, DRIFT_BASELINE)
+    return table_path(data_dir, "feature_store")
+
+
+def published_countries(spark: SparkSession, folder: str, version: int) -> DataFrame | None:
+    """The country codes that a version was trained with, if it was published to ``folder``."""
+    registry = ModelRegistry(spark, folder)
+    if registry.is_new:
+        return None
+    entry = registry.versions().where(F.col("model_version") == version).select("run_id").first()
+    home = run_dir(folder, entry.run_id)
+    stored = exists(spark, table_path(home, _COUNTRIES))
+    return read_as_stored(spark, home, _COUNTRIES) if stored else None

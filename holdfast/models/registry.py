@@ -70,10 +70,12 @@ class ModelRegistry:
         return first + count - 1
 
 
-def registered_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The registry that training jobs keep in ``folder``, or else its ``model_versions`` table."""
-    registry = ModelRegistry(spark, folder)
-    return read_table(spark, folder, "model_versions") if registry.is_new else registry.versions()
+def registered_versions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The registry that trainings keep in ``out_dir`` or ``data_dir``, else ``model_versions``."""
+    registry = ModelRegistry(spark, out_dir or data_dir)
+    return read_table(spark, data_dir, "model_versions") if registry.is_new else registry.versions()
 
 
 def all_models(versions: DataFrame) -> list[ChurnModel]:

@@ -38,7 +38,7 @@ FOREST_BINS = 64
 BOOTSTRAP_UNITS = 100_000
 
 _GROVE_TREES = 25
-_EXAMPLES_PER_TASK = 200_000
+_EXAMPLES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)

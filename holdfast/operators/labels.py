@@ -8,7 +8,7 @@ each task one row.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.churn import churn_cutoff, churn_flag, days_since
@@ -119,7 +119,8 @@ def monthly_snapshots(
     first = first.replace(day=1)
     months = (last.year - first.year) * 12 + last.month - first.month + 1
 
-    def first_seen(day: str):
+    def first_seen(day: str) -> Column:
+        """The first snapshot after a day. That is the very first one if the day is unknown."""
         month = (F.year(day) - first.year) * 12 + F.month(day) - first.month
         return F.greatest(month + 1, F.lit(0)).alias("snapshot")
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.sizing import estimated_bytes
+
 # The session setting, and its default, for the largest table that may be broadcast.
 MAX_BROADCAST_BYTES = ("spark.holdfast.maxBroadcastBytes", str(10 * 1024 * 1024))
 
@@ -34,7 +36,7 @@ def lookup_join(
     """
     keys = list(keys)
     conf = facts.sparkSession.conf
-    if _estimated_bytes(lookup) <= int(conf.get(*MAX_BROADCAST_BYTES)):
+    if estimated_bytes(lookup) <= int(conf.get(*MAX_BROADCAST_BYTES)):
         return _join(facts, F.broadcast(lookup), keys, how, null_safe)
 
     hot_hashes = _hot_key_hashes(facts if skewed_like is None else skewed_like, keys)
@@ -50,10 +52,6 @@ def lookup_join(
     return _join(*salted, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _hot_key_hashes(facts: DataFrame, keys: list[str]) -> list[int]:
     sampled = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLE_SHARE, seed=0)
     frequent = sampled.groupBy("key_hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)

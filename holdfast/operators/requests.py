@@ -77,6 +77,7 @@ def _json_object(payload: str) -> Column:
     def if_sealed(elements: Column) -> Column:
         return F.when(F.get(elements, 1)["seal"] == seal, F.get(elements, 0))
 
+    # A lambda's argument is evaluated once, however often the body mentions it.
     return F.get(F.transform(F.array(parsed), if_sealed), 0)
 
 

@@ -24,6 +24,7 @@ from holdfast.operators.lookup import lookup_join
 from holdfast.operators.ranking import number_rows
 from holdfast.operators.requests import parse_requests
 from holdfast.operators.sampling import sample_rows
+from holdfast.operators.sizing import use_idle_cores
 from holdfast.operators.staging import stage
 from holdfast.settings import DRIFT_THRESHOLD, KEY, MODEL_FEATURES, SEED
 from holdfast.sources.csv_files import read_file, scan_column, write_csv
@@ -128,7 +129,8 @@ def request_drift(
 ) -> DataFrame:
     """Check each day's valid requests for drift, with their counts on the baseline's log scale."""
     baseline, requests = read_tables(spark, data_dir, "feature_store", "prediction_requests")
-    live = align_features(parse_requests(requests).where("is_valid").dropDuplicates(["request_id"]))
+    valid = parse_requests(use_idle_cores(requests)).where("is_valid")
+    live = align_features(valid.dropDuplicates(["request_id"]))
     day = F.to_date("requested_at").alias("request_day")
     return freeze_bins(baseline, "total_orders").drift(live, "total_orders", [day], threshold)
 

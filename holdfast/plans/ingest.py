@@ -20,6 +20,7 @@ from holdfast.operators.deliveries import (
 from holdfast.operators.lookup import lookup_join
 from holdfast.operators.profiling import table_shape
 from holdfast.operators.reshaping import named_reports, union_all
+from holdfast.operators.sizing import use_idle_cores
 from holdfast.operators.staging import pin, stage
 from holdfast.operators.validation import require_sound_keys
 from holdfast.session import run_together
@@ -42,7 +43,7 @@ def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of each delivered file from all of its values."""
-    return infer_types(read_table(spark, data_dir, "csv_lines"))
+    return infer_types(use_idle_cores(read_table(spark, data_dir, "csv_lines")))
 
 
 def read_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:

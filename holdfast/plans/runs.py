@@ -1,11 +1,12 @@
-"""Reports on tracked training runs, and promotion of their winners."""
+"""Reports on tracked training runs, promotion of their winners and the registry's health."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.models.registry import ModelRegistry
+from holdfast.errors import HoldfastError
+from holdfast.models.registry import ModelRegistry, production_model
 from holdfast.models.tracking import summarize_experiments, training_winners, tuned_setting
 from holdfast.sources.storage import output_dir
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import local_table, read_table
 
 
 def best_run_per_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +30,15 @@ def promote_best_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     winners = training_winners(read_table(spark, data_dir, "model_runs")).na.drop(subset="run_id")
     registry.promote(winners.select("run_id", "started_at", "accuracy"))
     return registry.versions().select("model_version", "model_alias", "run_id", "accuracy")
+
+
+def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say whether the Production model can be loaded and which features it takes, or why not."""
+    try:
+        model = production_model(spark, data_dir)
+        features = [model_input.feature for model_input in model.inputs]
+        health = {"status": "healthy", "model_version": model.version, "features": features}
+    except HoldfastError as error:
+        health = {"status": "degraded", "problem": str(error)}
+    schema = "status string, model_version bigint, features array<string>, problem string"
+    return local_table(spark, [health], schema)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.decisions import percent_text, retention_action, risk_tier, tier_action
 from holdfast.functions.numeric import clip
+from holdfast.models.publishing import published_countries
 from holdfast.models.registry import all_models, production_model, registered_versions
 from holdfast.models.scoring import align_features, prediction, score_with_each
 from holdfast.operators.encoding import MISSING_CODE, category_dictionary
@@ -13,6 +14,7 @@ from holdfast.operators.labels import customer_features
 from holdfast.operators.preparation import encode_features
 from holdfast.operators.ranking import limit_rows
 from holdfast.operators.requests import parse_requests
+from holdfast.operators.sizing import use_idle_cores
 from holdfast.operators.staging import stage
 from holdfast.settings import AS_OF, KEY, MODEL_FEATURES
 from holdfast.sources.storage import output_dir
@@ -23,14 +25,15 @@ TOP_CUSTOMERS = 1000
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw JSON requests, apply defaults and bounds, and name each one's bad fields."""
-    requests = parse_requests(read_table(spark, data_dir, "prediction_requests"))
+    requests = parse_requests(use_idle_cores(read_table(spark, data_dir, "prediction_requests")))
     return requests.select("request_id", "is_valid", "errors", *MODEL_FEATURES).distinct()
 
 
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the valid requests with the Production model; ``rejected_requests`` keeps the rest."""
     model = production_model(spark, data_dir)
-    requests = stage(parse_requests(read_table(spark, data_dir, "prediction_requests")).distinct())
+    raw = use_idle_cores(read_table(spark, data_dir, "prediction_requests"))
+    requests = stage(parse_requests(raw).distinct())
     rejected = requests.where("NOT is_valid").drop("is_valid", *MODEL_FEATURES)
     write_table(rejected, output_dir(spark, out_dir), "rejected_requests")
 
@@ -42,7 +45,7 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def score_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer in the feature store with every registered model."""
     models = all_models(registered_versions(spark, data_dir))
-    scored = score_with_each(read_table(spark, data_dir, "feature_store"), models)
+    scored = score_with_each(use_idle_cores(read_table(spark, data_dir, "feature_store")), models)
     return scored.select(KEY, "model_version", "churn_risk", "probability")
 
 
@@ -51,11 +54,14 @@ def retention_campaign_lists(
 ) -> DataFrame:
     """Score the whole customer base and store ``campaign_lists``, one partition per risk tier.
 
-    The model needs a country, so customers without one go on the list ``unscored``.
+    Countries get the codes that the model was published with or, failing those, the codes of the
+    present customers. Customers whose country has no code go on the list ``unscored``.
     """
     model = production_model(spark, data_dir)
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
-    countries = category_dictionary(customers, "country")
+    countries = published_countries(spark, data_dir, model.version)
+    if countries is None:
+        countries = category_dictionary(customers, "country")
     features = encode_features(customer_features(customers, orders, AS_OF), countries)
     aligned = align_features(features.withColumn("order_count", F.col("total_orders")))
     probability = F.when(F.col("country_encoded") != MISSING_CODE, prediction(model)["probability"])

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.model import ChurnModel, load_model, persist_model
-from holdfast.models.publishing import Publication, publish_best_model, retrain
+from holdfast.models.publishing import Publication, current_baseline, publish_best_model, retrain
 from holdfast.models.registry import ModelRegistry, production_version, registered_versions
 from holdfast.models.scoring import score_batch
 from holdfast.models.selection import hold_out, tune_forest
@@ -17,6 +17,7 @@ from holdfast.models.training import Examples, fit_forest, fit_logistic, fit_tre
 from holdfast.operators.labels import customer_features
 from holdfast.operators.preparation import prepare_training
 from holdfast.operators.sampling import split_train_test
+from holdfast.operators.sizing import use_idle_cores
 from holdfast.operators.staging import stage
 from holdfast.plans.drift import drift_check
 from holdfast.plans.features import forward_churn_examples
@@ -149,9 +150,11 @@ def retrain_on_drift(
 ) -> DataFrame:
     """If logged order counts have drifted, retrain on the shop's tables and promote the winner.
 
-    It stores what ``train_and_publish`` does. Without drift it writes nothing.
+    It stores what ``train_and_publish`` does, so the next run compares the log with the new
+    baseline. Without drift it writes nothing.
     """
-    verdict = drift_check(spark, data_dir, threshold=threshold).first()
+    baseline = current_baseline(spark, data_dir, out_dir)
+    verdict = drift_check(spark, data_dir, baseline=baseline, threshold=threshold).first()
     report = {"psi": verdict.psi, "retrained": verdict.drifted}
     if verdict.drifted:
         published = _train_on_shop(spark, data_dir, out_dir, as_of, seed)
@@ -163,7 +166,8 @@ def retrain_on_drift(
             "production_version": published.version,
         }
     else:
-        report["production_version"] = production_version(registered_versions(spark, data_dir))
+        versions = registered_versions(spark, data_dir, out_dir)
+        report["production_version"] = production_version(versions)
     return local_table(
         spark,
         [report],
@@ -186,7 +190,8 @@ def _fit_and_score(
 ) -> DataFrame:
     split = split_train_test(rows, KEY, seed=seed)
     model = fit(gather_examples(split.where("NOT is_test"), features))
-    return score_batch(split, model).select(KEY, LABEL, "is_test", "probability", "churn_risk")
+    scored = score_batch(use_idle_cores(split), model)
+    return scored.select(KEY, LABEL, "is_test", "probability", "churn_risk")
 
 
 def _logistic_on_all_rows(spark: SparkSession, data_dir: str) -> ChurnModel:

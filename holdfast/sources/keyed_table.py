@@ -12,6 +12,7 @@ from holdfast.sources.storage import create_marker, list_names
 from holdfast.sources.tables import empty_table
 
 # Every so many commits hold the whole table, so a read never combines more folders than this.
+# It is part of the stored layout: existing tables can only be read with the value that wrote them.
 SNAPSHOT_EVERY = 16
 
 

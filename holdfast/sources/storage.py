@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, whichever scheme it has."""
 
+import logging
 import tempfile
 import uuid
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import HoldfastError, MissingInputError
 
+logger = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
@@ -23,7 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job stores its outputs: ``out_dir``, or else a new folder in the shared one."""
-    return out_dir or f"{shared_dir(spark)}/holdfast-output-{uuid.uuid4().hex}"
+    if not out_dir:
+        out_dir = f"{shared_dir(spark)}/holdfast-output-{uuid.uuid4().hex}"
+        logger.info("Outputs go to %s", out_dir)
+    return out_dir
 
 
 def scratch_path(spark: SparkSession) -> str:

@@ -9,17 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from holdfast.models.publishing import retrain
+from holdfast.models.publishing import current_baseline, retrain
 from holdfast.models.registry import ModelRegistry, model_with_alias, model_with_version
 from holdfast.models.scoring import align_features, score_batch
 from holdfast.operators.drift import FrozenBins, freeze_bins
 from holdfast.operators.labels import customer_features
 from holdfast.operators.reshaping import union_all
 from holdfast.settings import AS_OF, DRIFT_THRESHOLD
+from holdfast.sources.csv_files import read_file
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
 from holdfast.sources.storage import fingerprint, output_dir
-from holdfast.sources.tables import local_table, read_table, read_tables, table_path
+from holdfast.sources.tables import local_table, read_tables, table_path
 from holdfast.streaming.request_log import log_answers, request_stream
 from holdfast.streaming.runner import batch_name, cached, run_stream
 
@@ -65,7 +66,8 @@ def closed_retraining_loop(
 class Deployment:
     """A model version that answers requests from some day on, and the baseline that it learned.
 
-    ``trained_on`` is the fingerprint of the shop's tables. The first deployment has neither.
+    ``trained_on`` is the fingerprint of the shop's tables. The model that the loop starts with has
+    no first day and no fingerprint.
     """
 
     model_version: int
@@ -113,7 +115,7 @@ class RetrainingLoop:
         ]
         if not self._deployments:
             version = model_with_alias(self._registry.versions()).version
-            self._deploy(version, read_table(spark, data_dir, "feature_store"))
+            self._deploy(version, read_file(spark, current_baseline(spark, data_dir, out_dir)))
 
     def handle(self, requests: DataFrame, batch_id: int) -> None:
         """Retrain if these parsed requests complete a drifted day, then score and log them."""
@@ -189,6 +191,7 @@ class RetrainingLoop:
 
 
 def _tally(requests: DataFrame) -> DataFrame:
+    """Requests as increments to the stored tallies, which spare drift checks reading the log."""
     return requests.withColumns({"request_day": F.to_date("requested_at"), "requests": F.lit(1)})
 
 

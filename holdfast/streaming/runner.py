@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +86,20 @@ def first_deliveries(rows: DataFrame, key: str, time: str, horizon: str | None =
     By default keys are remembered for good, so a repeat is caught however late it comes. Where the
     source guarantees a greatest delay, a ``horizon`` such as ``"45 days"`` bounds that memory; any
     row that is later still is then ignored.
+
+    In a stream Spark shuffles every copy to the task that remembers its key. Copies are therefore
+    thinned out where they are read, so that a storm of retries cannot flood one task.
     """
+
+    def one_row_per_key(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk[key].to_numpy(), return_index=True)
+            yield chunk.take(firsts)
+
+    thinned = rows.mapInArrow(one_row_per_key, rows.schema)
     if horizon is None:
-        return rows.dropDuplicates([key])
-    timed = rows.withColumn("_event_time", F.col(time).cast("timestamp"))
+        return thinned.dropDuplicates([key])
+    timed = thinned.withColumn("_event_time", F.col(time).cast("timestamp"))
     timed = timed.withWatermark("_event_time", horizon)
     return timed.dropDuplicatesWithinWatermark([key]).drop("_event_time")
 

@@ -62,6 +62,8 @@ def test_each_kind_of_model_by_hand(spark, zoo):
 def test_without_production_nothing_is_scored_and_nothing_disagrees(spark, zoo):
     with pytest.raises(ModelUnavailableError, match="Production"):
         scoring.score_requests(spark, zoo)
+    health = runs.model_health(spark, zoo).first()
+    assert health.status == "degraded" and "Production" in health.problem
     compared = evaluation.compare_model_versions(spark, zoo)
     assert rows_of(compared.select("model_version", "disagreements")) == [
         (version, None) for version in range(1, 7)
@@ -75,6 +77,7 @@ def test_requests_are_scored_by_the_highest_production_version(spark, tiny, tmp_
     add_rows(tmp_path, "model_versions", versions)
     data_dir = copy_tables(tiny, tmp_path, "prediction_requests")
 
+    assert runs.model_health(spark, data_dir).first()[:2] == ("healthy", 99)
     scored = scoring.score_requests(spark, data_dir, out_dir)
     assert_matches_sql(scored, scoring_sql.SCORED_REQUESTS, data_dir)
     rejected = read_rows(out_dir, "rejected_requests")

@@ -14,7 +14,7 @@ from holdfast.models.scaling import fit_scaling, standardize
 from holdfast.models.scoring import score_batch, tree_probability
 from holdfast.models.selection import Run, Trial, best_model, best_trial
 from holdfast.models.training import fit_forest, gather_examples
-from holdfast.plans import features_sql, training
+from holdfast.plans import drift, features_sql, scoring, training
 from holdfast.settings import MODEL_FEATURES
 from holdfast.sources.tables import read_table
 from tests.support import add_rows, assert_same_rows, copy_tables, query, read_rows, rows_of
@@ -200,7 +200,7 @@ def test_the_most_accurate_candidate_becomes_production(spark, small, out_dir):
     assert winner.model_version == serving.version
 
 
-def test_drift_leads_to_a_new_production_model(spark, small, out_dir):
+def test_drift_leads_to_a_new_model_with_its_own_baseline_and_country_codes(spark, small, out_dir):
     report = training.retrain_on_drift(spark, small, out_dir).first()
     assert report.retrained and report.psi > 0.2
     assert report.accuracy >= 0.78 and report.roc_auc >= 0.7
@@ -208,6 +208,16 @@ def test_drift_leads_to_a_new_production_model(spark, small, out_dir):
     serving = production_model(spark, out_dir)
     assert (serving.kind, serving.version) == (report.run_name, report.production_version)
 
+    again = training.retrain_on_drift(spark, small, out_dir, threshold=math.inf).first()
+    against_new = drift.drift_check(spark, small, baseline=f"{out_dir}/drift_baseline.parquet")
+    assert (again.psi, again.production_version) == (against_new.first().psi, serving.version)
+
+    known = read_rows(small, "shop_customers")["country"].drop_null()[0].as_py()
+    customers = [{"customer_id": 1, "country": known}, {"customer_id": 2, "country": "A new one"}]
+    add_rows(out_dir, "shop_customers", customers)
+    lists = scoring.retention_campaign_lists(spark, add_rows(out_dir, "shop_orders", []))
+    assert [tier is not None for *_, tier in rows_of(lists)] == [True, False]
+
 
 def test_without_drift_nothing_is_written(spark, tiny, tmp_path, out_dir):
     add_rows(tmp_path, "prediction_log", read_rows(tiny, "feature_store").select(["total_orders"]))
