@@ -2,8 +2,6 @@
 
 import logging
 import math
-from bisect import bisect_right
-from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -30,14 +28,6 @@ CASES = {
 }
 
 
-def stability_by_hand(edges: list, baseline: list, live: list) -> float:
-    def shares(values: list) -> list[float]:
-        counts = Counter(bisect_right(edges, value) for value in values)
-        return [max(counts[place] / len(values), 0.0001) for place in range(len(edges) + 1)]
-
-    return sum((a - e) * math.log(a / e) for e, a in zip(shares(baseline), shares(live)))
-
-
 def test_hand_worked_indexes(spark):
     def side(place: int):
         rows = [(name, value) for name, case in CASES.items() for value in case[place]]

@@ -1,21 +1,31 @@
 """Exact and approximate quantiles against NumPy."""
 
 import math
-from collections import defaultdict
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from holdfast.errors import EmptyInputError
 from holdfast.operators.quantiles import order_statistics, quantiles
 from holdfast.plans import drift, profiling
-from tests.support import query, read_rows, rows_of
-from tests.test_drift import stability_by_hand
+from tests.support import add_rows, query, read_rows, rows_of
 
 LEVELS = [0, 0.1, 0.25, 1 / 3, 0.5, 0.7, 0.999, 1]
 
 
+def stability_by_hand(edges: list, baseline: list, live: list) -> float:
+    def shares(values: list) -> list[float]:
+        counts = Counter(bisect_right(edges, value) for value in values)
+        return [max(counts[place] / len(values), 0.0001) for place in range(len(edges) + 1)]
+
+    return sum((a - e) * math.log(a / e) for e, a in zip(shares(baseline), shares(live)))
+
+
 def assert_near_rank(value, level: float, values: list) -> None:
     assert sum(other < value for other in values) <= (level + 0.001) * len(values) + 1
     assert sum(other <= value for other in values) >= (level - 0.001) * len(values) - 1
@@ -113,3 +123,26 @@ def test_price_drift_is_exact_for_its_approximate_edges(spark, small):
         live = months[row.order_month]
         assert (row.edges, row.live_rows, row.drifted) == (edges, len(live), row.psi > 0.2)
         assert row.psi == pytest.approx(stability_by_hand(edges, baseline, live))
+
+
+def test_approximate_jobs_on_a_handful_of_odd_rows(spark, tmp_path):
+    add_rows(tmp_path, "shop_customers", [{"customer_id": 1}, {"customer_id": 2, "country": ""}])
+    totals = [(1, -900), (1, 2), (1, 3), (1, 4), (1, 7), (1, None), (2, 5), (99, 6), (None, 6)]
+    times = [datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1), *[None] * 7]
+    orders = [(n, buyer, times[n], None, total) for n, (buyer, total) in enumerate(totals)]
+    add_rows(tmp_path, "shop_orders", orders)
+    prices = [(0, 5), (0, 5), (1, 80), (1, None), (2, 5), (None, 5)]
+    items = [(n, order_id, None, None, price) for n, (order_id, price) in enumerate(prices)]
+    shop = add_rows(tmp_path, "shop_order_items", items)
+
+    assert rows_of(profiling.approx_quartiles(spark, shop))[1:] == [
+        ("quantity", 0, *[None] * 6),
+        ("unit_price", 5, 20, 5, 5, 5, 5, 80),
+    ]
+    assert rows_of(profiling.approx_outlier_bounds(spark, shop)) == [
+        (None, 5, 2, 4, -1, 7, 1),
+        ("", 1, 5, 5, 5, 5, 0),
+    ]
+    assert rows_of(drift.approx_price_drift(spark, shop)) == [(date(2024, 1, 1), 1, [], 0.0, False)]
+    with pytest.raises(EmptyInputError):
+        drift.approx_price_drift(spark, shop, baseline_year=2022)

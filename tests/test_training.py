@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -104,6 +105,17 @@ def test_the_full_tree_gives_each_training_row_the_share_of_its_equals(spark, sm
     assert accuracy(rows[rows.is_test]) >= 0.66
 
 
+def test_the_full_tree_separates_many_values_and_reads_missing_ones_as_zero(spark, tmp_path):
+    counts = [None, math.nan, 0.0, *(step / 10 for step in range(1, 200))]
+    store = [
+        (n, False, count, int(bool(count and count > 0 and count % 4 >= 2)), 2020, 1, -1)
+        for n, count in enumerate(counts * 10)
+    ]
+    data_dir = add_rows(tmp_path, "feature_store", store)
+    rows = with_features(training.train_decision_tree(spark, data_dir), data_dir)
+    assert (rows.probability == rows.churned).all()
+
+
 def test_the_forest_generalizes(spark, small):
     rows = with_features(training.train_random_forest(spark, small), small)
     assert (rows.groupby(FEATURES).probability.nunique() == 1).all()
@@ -150,6 +162,16 @@ def test_forward_churn_is_predictable_but_not_given_away(spark, small):
     assert 0.64 <= area_under_curve(rows[rows.is_test]) <= 0.85
 
 
+def test_forward_churn_cannot_learn_from_the_window_itself(spark, tmp_path):
+    add_rows(tmp_path, "shop_customers", [(n,) for n in range(60)])
+    earlier = [(n, n, datetime(2024, 1, 1), "completed", None) for n in range(50)]
+    later = [(100 + n, n, datetime(2024, 6, 1), "completed", 500) for n in range(0, 70, 2)]
+    shop = add_rows(tmp_path, "shop_orders", [*earlier, *later, (999, 1, None, "completed")])
+    scored = rows_of(training.train_forward_churn(spark, shop, trees=5))
+    assert [row[:2] for row in scored] == [(n, n % 2) for n in range(50)]
+    assert len({probability for *_, probability, _ in scored}) == 1
+
+
 def test_ties_go_to_the_earlier_run_and_the_simpler_forest():
     def runs(*accuracies):
         return [Run(ChurnModel("tree", ()), accuracy) for accuracy in accuracies]
