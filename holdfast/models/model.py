@@ -4,6 +4,7 @@ A model carries its feature names and their scaling, so whoever loads it needs n
 """
 
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast.functions.numeric import as_feature
+from holdfast.models.trees import Trees
 from holdfast.sources.schemas import MODEL_BODY, TREE_NODE, schema_of
 from holdfast.sources.storage import require_input
 
@@ -45,6 +47,16 @@ class ChurnModel:
     nodes: pa.Table = field(default_factory=_NODES.empty_table, repr=False)
     version: int | None = None
 
+    @cached_property
+    def trees(self) -> Trees:
+        """The nodes, laid out for scoring."""
+        return Trees(self.nodes, self.features)
+
+    @property
+    def features(self) -> list[str]:
+        """The names of the inputs, in the model's own order."""
+        return [model_input.feature for model_input in self.inputs]
+
 
 def collect_models(versions: DataFrame) -> list[ChurnModel]:
     """The models in some rows of a registry, less versions that were registered without one."""

@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,42 +52,5 @@ def score_with_each(rows: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
 def tree_probability(
     model: ChurnModel, trees: int | None = None, depth: int | None = None
 ) -> Column:
-    """The mean churn share of the nodes at which a row ends up in the model's trees.
-
-    ``trees`` and ``depth`` use only the first trees and the top levels. Thousands of nodes are too
-    many for a generated ``CASE`` expression, so batches of rows walk the trees level by level.
-    """
-    nodes = model.nodes.to_pandas()
-    place = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
-    is_leaf = nodes["feature"].isna().to_numpy()
-
-    def child(side: str) -> np.ndarray:
-        # A leaf leads to itself, so rows that arrive early simply stay there.
-        node_no = np.where(is_leaf, nodes["node_no"], nodes[side]).astype("int64")
-        return place.get_indexer(pd.MultiIndex.from_arrays([nodes["tree_no"], node_no]))
-
-    names = pd.Index([model_input.feature for model_input in model.inputs])
-    tested = names.get_indexer(nodes["feature"]).clip(min=0)
-    threshold = nodes["threshold"].to_numpy("float64")
-    children = np.column_stack([child("left_node"), child("right_node")]).ravel()
-    share = nodes["churn_share"].to_numpy("float64")
-    roots = nodes[nodes["node_no"] == 0].sort_values("tree_no").index.to_numpy()[:trees]
-    levels = len(nodes) if depth is None else depth
-
-    @F.pandas_udf("double")
-    def walk_trees(*inputs: pd.Series) -> pd.Series:
-        cells = np.column_stack(inputs).ravel()
-        row_starts = np.arange(0, len(cells), len(inputs))
-        total = np.zeros(len(row_starts))
-        for root in roots:
-            at = np.full(len(row_starts), root)
-            for _ in range(levels):
-                if is_leaf[at].all():
-                    break
-                at = children[2 * at + (cells[row_starts + tested[at]] > threshold[at])]
-            total += share[at]
-        return pd.Series(total / len(roots))
-
-    # Even a model without inputs needs one column, from which a batch takes its length.
-    columns = [model_input.scaled() for model_input in model.inputs] or [F.lit(0.0)]
-    return walk_trees(*columns)
+    """A tree model's probability, or that of its first ``trees`` trees cut off at ``depth``."""
+    return model.trees.mean_share([term.scaled() for term in model.inputs], trees, depth)

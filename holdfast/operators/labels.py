@@ -22,6 +22,11 @@ def filter_status(orders: DataFrame, statuses: Sequence[str] = (COMPLETED,)) ->
     return orders.where(F.col("status").isin(*statuses))
 
 
+def recent_orders(orders: DataFrame, as_of: date, days: int = CHURN_DAYS) -> DataFrame:
+    """The completed orders that are recent enough to keep their customer from churning."""
+    return filter_status(orders).where(F.col("order_date") >= churn_cutoff(as_of, days))
+
+
 def order_stats(orders: DataFrame) -> DataFrame:
     """Each customer's order count, latest order and mean order value. Undated orders count."""
     return orders.groupBy(KEY).agg(
@@ -53,6 +58,14 @@ def with_activity(
     )
 
 
+def with_label(
+    customers: DataFrame, orders: DataFrame, as_of: date, days: int = CHURN_DAYS
+) -> DataFrame:
+    """Add just the label, for which only recent completed orders have to be shuffled."""
+    labelled = with_activity(customers, recent_orders(orders, as_of, days), as_of, days)
+    return labelled.select(*customers.columns, LABEL)
+
+
 def label_customers(
     customers: DataFrame,
     orders: DataFrame,

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers all of a group's distinct values in one task. Here the wanted ranks
 are located in a histogram instead, and only the buckets that hold them are divided further, until
-each holds a single value. Every pass is a scan that shuffles bucket counts and no rows. Discrete
-columns take one pass, amounts of money two, and no column more than six.
+each holds a single value. Every pass is a scan that shuffles bucket counts and no rows. Small
+counts take one pass, amounts of money two, and no column more than six.
 """
 
 from collections.abc import Sequence
@@ -27,6 +27,10 @@ _CELL = """
          ELSE floor(signum(value) * (ln(abs(double(value))) + 750) * 256) END
 """
 _SLICE = "floor(double(value - low) / double(high - low) * 4096)"
+_INTERPOLATE = """
+    p -> IF(p.part = 0 OR at[p.rank] = at[p.rank + 1], at[p.rank],
+            at[p.rank] + (at[p.rank + 1] - at[p.rank]) * p.part / p.base)
+"""
 
 
 def order_statistics(
@@ -77,18 +81,15 @@ def quantiles(
     # Positions are kept as fractions: in floats, 0.7 * 10 would fall just short of rank 7.
     ratios = [Fraction(level).limit_denominator(10**6).as_integer_ratio() for level in levels]
     neighbours = [f"(n - 1) * {top} DIV {base} + {up}" for top, base in ratios for up in (0, 1)]
-
-    def interpolated(top: int, base: int) -> str:
-        rank, part = f"(n - 1) * {top} DIV {base}", f"int((n - 1) * {top} % {base})"
-        low, high = f"at[{rank}]", f"at[{rank} + 1]"
-        between = f"{low} + ({high} - {low}) * {part} / {base}"
-        return f"IF({part} = 0 OR {low} = {high}, {low}, {between})"
-
+    positions = ", ".join(
+        f"named_struct('rank', (n - 1) * {top} DIV {base},"
+        f" 'part', int((n - 1) * {top} % {base}), 'base', {base})"
+        for top, base in ratios
+    )
     value = "value" if isinstance(rows.schema[column].dataType, DecimalType) else "double(value)"
     by_rank = F.expr(f"map_from_entries(collect_list(struct(rank, {value}))) AS at")
     found = order_statistics(rows, column, neighbours, by, weight).groupBy(*by, "n").agg(by_rank)
-    result = F.expr(f"array({', '.join(interpolated(*ratio) for ratio in ratios)})")
-    return found.select(*by, "n", result.alias("quantiles"))
+    return found.selectExpr(*by, "n", f"transform(array({positions}), {_INTERPOLATE}) AS quantiles")
 
 
 def _histogram(values: DataFrame, bucket: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import EmptyInputError
@@ -156,7 +156,8 @@ def approx_price_drift(
 ) -> DataFrame:
     """Track the prices paid month by month, in approximate deciles of a baseline year."""
     items, orders = read_tables(spark, data_dir, "shop_order_items", "shop_orders")
-    dates = orders.select("order_id", month_start("order_date").alias("order_date")).na.drop()
+    relevant = orders.where(_ordered_since(baseline_year))
+    dates = relevant.select("order_id", month_start("order_date").alias("order_date"))
     priced = items.select("order_id", "unit_price").na.drop()
     prices = stage(lookup_join(priced, dates, ["order_id"]).drop("order_id"))
     bins, months = _monthly_drift(prices, "unit_price", baseline_year, threshold, exact=False)
@@ -183,7 +184,11 @@ def _monthly_drift(
     rows: DataFrame, column: str, year: int, threshold: float, exact: bool
 ) -> tuple[FrozenBins, DataFrame]:
     """The bins of the rows ordered in ``year``, and the drift of each later month."""
-    begun, over = (F.col("order_date") >= midnight(date(y, 1, 1)) for y in (year, year + 1))
-    bins = freeze_bins(rows.where(begun & ~over), column, exact=exact)
+    is_later = _ordered_since(year + 1)
+    bins = freeze_bins(rows.where(_ordered_since(year) & ~is_later), column, exact=exact)
     month = month_start("order_date").alias("order_month")
-    return bins, bins.drift(rows.where(over), column, [month], threshold)
+    return bins, bins.drift(rows.where(is_later), column, [month], threshold)
+
+
+def _ordered_since(year: int) -> Column:
+    return F.col("order_date") >= midnight(date(year, 1, 1))

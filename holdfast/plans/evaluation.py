@@ -23,7 +23,7 @@ from holdfast.operators.evaluation import (
     threshold_sweep,
     with_outcomes,
 )
-from holdfast.operators.labels import customer_features
+from holdfast.operators.labels import with_label
 from holdfast.settings import AS_OF, CHURN_DAYS, KEY, LABEL, MODEL_FEATURES
 from holdfast.sources.tables import read_table, read_tables
 
@@ -85,7 +85,7 @@ def churn_rate_by_tier(
         spark, data_dir, "prediction_log", "shop_customers", "shop_orders"
     )
     forecasts = latest_predictions(log.where(F.col("logged_at") < churn_cutoff(as_of, days)))
-    labels = customer_features(customers, orders, as_of, days).select(KEY, LABEL)
+    labels = with_label(customers.select(KEY), orders, as_of, days)
     tier = risk_tier("probability").alias("tier")
     expected = F.avg("probability").alias("mean_probability")
     return churn_rates(forecasts.join(labels, KEY), [tier], "customers", expected)

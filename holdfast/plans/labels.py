@@ -11,13 +11,13 @@ from holdfast.functions.dates import signup_parts
 from holdfast.operators.baskets import category_buyers
 from holdfast.operators.evaluation import churn_rates
 from holdfast.operators.labels import (
-    customer_features,
-    filter_status,
     label_customers,
     monthly_snapshots,
+    recent_orders,
     with_activity,
+    with_label,
 )
-from holdfast.settings import AS_OF, CHURN_DAYS, COMPLETED, KEY, LABEL
+from holdfast.settings import AS_OF, CHURN_DAYS, COMPLETED, KEY
 from holdfast.sources.storage import output_dir
 from holdfast.sources.tables import read_tables, write_partitions
 
@@ -66,7 +66,7 @@ def churn_by_signup_cohort(spark: SparkSession, data_dir: str, *, as_of: date =
     """Report the churn rate by signup month and marketing opt-in."""
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     cohort = [*signup_parts("signup_date"), "marketing_opt_in"]
-    return churn_rates(customer_features(customers, orders, as_of), cohort, "customers")
+    return churn_rates(with_label(customers, orders, as_of), cohort, "customers")
 
 
 def churn_by_category(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -74,7 +74,7 @@ def churn_by_category(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
     customers, orders, items, products = read_tables(
         spark, data_dir, "shop_customers", "shop_orders", "shop_order_items", "shop_products"
     )
-    labels = customer_features(customers, orders, as_of).select(KEY, LABEL)
+    labels = with_label(customers.select(KEY), orders, as_of)
     buyers = category_buyers(orders, items, products).join(labels, KEY)
     return churn_rates(buyers, ["category"], "buyers")
 
@@ -85,7 +85,7 @@ def churn_window_sensitivity(
     """Show how the churn rate depends on the length of the inactivity window, in one pass."""
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     churned = (F.count_if(churn_flag("last_order_date", as_of, days) == 1) for days in windows)
-    counts = with_activity(customers, filter_status(orders), as_of).select(
+    counts = with_activity(customers, recent_orders(orders, as_of, max(windows)), as_of).select(
         F.count("*").alias("customers"),
         F.map_from_arrays(F.lit(list(windows)), F.array(*churned)).alias("by_window"),
     )

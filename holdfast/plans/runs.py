@@ -36,8 +36,7 @@ def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether the Production model can be loaded and which features it takes, or why not."""
     try:
         model = production_model(spark, data_dir)
-        features = [model_input.feature for model_input in model.inputs]
-        health = {"status": "healthy", "model_version": model.version, "features": features}
+        health = {"status": "healthy", "model_version": model.version, "features": model.features}
     except HoldfastError as error:
         health = {"status": "degraded", "problem": str(error)}
     schema = "status string, model_version bigint, features array<string>, problem string"

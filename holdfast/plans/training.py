@@ -79,8 +79,7 @@ def reload_model_and_score(
     persist_model(spark, _logistic_on_all_rows(spark, data_dir), path)
 
     model = load_model(spark, path)
-    features = [model_input.feature for model_input in model.inputs]
-    calls = read_table(spark, data_dir, "prediction_log").na.drop(subset=features)
+    calls = read_table(spark, data_dir, "prediction_log").na.drop(subset=model.features)
     return score_batch(calls, model).select("log_id", "probability").dropDuplicates(["log_id"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from holdfast.sources.schemas import INT
-from holdfast.sources.storage import create_marker, list_names
+from holdfast.sources.storage import count_entries, create_marker
 from holdfast.sources.tables import empty_table
 
 # Every so many commits hold the whole table, so a read never combines more folders than this.
@@ -39,50 +39,45 @@ class KeyedTable:
         self._path = path
         self._schema = schema
         self._keys = list(keys)
+        self._markers = f"{path}/_commits"
+        folds = {name: F.max_by(name, "_commit") for name in schema.names} | dict(merge or {})
         self._folds = [
-            (merge or {}).get(name, F.max_by(name, "_commit")).cast(column.dataType).alias(name)
-            for name, column in zip(schema.names, schema)
-            if name not in keys
+            folds[column.name].cast(column.dataType).alias(column.name)
+            for column in schema
+            if column.name not in keys
         ]
-        self._batches = self._committed_batches()
 
     @property
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._batches
+        return not self._commits()
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has been applied."""
-        return quote(batch, safe="") in self._batches
+        return count_entries(self._spark, self._markers, _marker_name("*", batch)) > 0
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Merge in a batch, unless one of this name was applied before. Absent columns are null."""
         if self.has(batch):
             return
-        commit = len(self._batches)
+        commit = self._commits()
         absent = {name: F.lit(None) for name in self._schema.names if name not in rows.columns}
-        changes = rows.withColumns(absent).to(self._schema)
-        changes = changes.withColumn("_commit", F.lit(commit))
+        changes = rows.withColumns(absent).to(self._schema).withColumn("_commit", F.lit(commit))
         if commit and commit % SNAPSHOT_EVERY == 0:
             changes = changes.unionByName(self._live_rows(commit))
         folded = self._fold(changes).withColumn("_commit", F.lit(commit))
         folded.write.mode("overwrite").parquet(self._folder(commit))
-        name = quote(batch, safe="")
-        create_marker(self._spark, f"{self._path}/_commits/{commit:010d}-{name}")
-        self._batches.add(name)
+        create_marker(self._spark, f"{self._markers}/{_marker_name(str(commit), batch)}")
 
     def read(self) -> DataFrame:
         """The table as of its latest commit. Later upserts do not change the returned rows."""
-        commits = len(self._committed_batches())
+        commits = self._commits()
         if not commits:
             return empty_table(self._spark, self._schema)
-        rows = self._live_rows(commits)
-        ends_with_snapshot = (commits - 1) % SNAPSHOT_EVERY == 0
-        return (rows if ends_with_snapshot else self._fold(rows)).select(*self._schema.names)
+        return self._fold(self._live_rows(commits)).select(*self._schema.names)
 
-    def _committed_batches(self) -> set[str]:
-        markers = list_names(self._spark, f"{self._path}/_commits")
-        return {marker.partition("-")[2] for marker in markers}
+    def _commits(self) -> int:
+        return count_entries(self._spark, self._markers)
 
     def _live_rows(self, commits: int) -> DataFrame:
         snapshot = (commits - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
@@ -94,3 +89,7 @@ class KeyedTable:
 
     def _folder(self, commit: int) -> str:
         return f"{self._path}/commit-{commit:010d}"
+
+
+def _marker_name(commit: str, batch: str) -> str:
+    return f"{commit}={quote(batch, safe='')}"

@@ -54,12 +54,13 @@ def require_input(spark: SparkSession, path: str) -> str:
     return path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names in a folder match a glob pattern; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+        return 0
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return len(file_system.listStatus(location, matching))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -50,6 +50,14 @@ def test_a_write_that_stops_before_its_commit_changes_nothing(spark, out_dir, mo
     assert rows_of(open_table(spark, out_dir).read()) == [(1, 11, "b")]
 
 
+def test_writers_that_take_turns_see_each_others_commits(spark, out_dir):
+    one, other = open_table(spark, out_dir), open_table(spark, out_dir)
+    one.upsert("x=[a]*", batch(spark, (1, 1, "a")))
+    other.upsert("[a]*", batch(spark, (1, 10, "b")))
+    other.upsert("x=[a]*", batch(spark, (1, 100, "c")))
+    assert rows_of(one.read()) == [(1, 11, "b")]
+
+
 def test_order_batches_may_come_in_any_order_and_twice(spark, tmp_path, out_dir):
     march, june = datetime(2024, 3, 1), datetime(2024, 6, 1)
     batches = {
