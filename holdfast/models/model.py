@@ -87,12 +87,7 @@ def persist_model(spark: SparkSession, model: ChurnModel, path: str) -> None:
     row.write.mode("overwrite").parquet(path)
 
 
-def stored_model_row(spark: SparkSession, path: str) -> DataFrame:
-    """The row that ``persist_model`` wrote."""
-    return spark.read.schema(_BODY).parquet(require_input(spark, path))
-
-
 def load_model(spark: SparkSession, path: str) -> ChurnModel:
     """Load a stored model."""
-    row = stored_model_row(spark, path).withColumn("model_version", F.lit(None).cast("bigint"))
-    return collect_models(row)[0]
+    row = spark.read.schema(_BODY).parquet(require_input(spark, path))
+    return collect_models(row.withColumn("model_version", F.lit(None).cast("bigint")))[0]

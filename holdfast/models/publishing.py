@@ -5,19 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.model import stored_model_row
 from holdfast.models.registry import ModelRegistry
 from holdfast.models.selection import Holdout, Run, best_model, compare_models, hold_out
-from holdfast.models.tracking import record_runs, run_dir, utc_now
+from holdfast.models.tracking import RUN_COUNTRIES, record_runs, run_path, saved_models, utc_now
 from holdfast.operators.preparation import EXAMPLE_ID, TrainingSet, prepare_training
-from holdfast.operators.staging import pin, stage
+from holdfast.operators.staging import stage
 from holdfast.operators.validation import in_domain, require_valid_features
 from holdfast.settings import LABEL, SEED
 from holdfast.sources.storage import exists
-from holdfast.sources.tables import local_table, read_as_stored, table_path, write_table
+from holdfast.sources.tables import local_table, table_path, write_table
 
 DRIFT_BASELINE = "drift_baseline"
-_COUNTRIES = "country_dictionary"
 
 
 @dataclass(frozen=True)
@@ -70,15 +68,12 @@ def publish_best_model(
 
     winner = best_model(runs)
     run_id = run_ids[runs.index(winner)]
-    write_table(training_set.countries, run_dir(out_dir, run_id), _COUNTRIES)
-    entry = stored_model_row(spark, table_path(run_dir(out_dir, run_id), "model")).withColumns(
-        {
-            "run_id": F.lit(run_id),
-            "started_at": F.lit(started_at.isoformat()).cast("timestamp_ntz"),
-            "accuracy": F.lit(winner.accuracy),
-        }
+    training_set.countries.write.parquet(run_path(out_dir, RUN_COUNTRIES, run_id))
+    entry = {"run_id": run_id, "started_at": started_at, "accuracy": winner.accuracy}
+    version = registry.promote(
+        local_table(spark, [entry], "run_id bigint, started_at timestamp_ntz, accuracy double"),
+        saved_models(spark, out_dir).where(F.col("run_id") == run_id),
     )
-    version = registry.promote(pin(entry))
     baseline = write_table(training_set.baseline, out_dir, DRIFT_BASELINE)
     return Publication(holdout, runs, winner, version, baseline)
 
@@ -104,6 +99,5 @@ def published_countries(spark: SparkSession, folder: str, version: int) -> DataF
     if registry.is_new:
         return None
     entry = registry.versions().where(F.col("model_version") == version).select("run_id").first()
-    home = run_dir(folder, entry.run_id)
-    stored = exists(spark, table_path(home, _COUNTRIES))
-    return read_as_stored(spark, home, _COUNTRIES) if stored else None
+    path = run_path(folder, RUN_COUNTRIES, entry.run_id)
+    return spark.read.parquet(path) if exists(spark, path) else None

@@ -1,5 +1,7 @@
 """Numbered model versions, and the alias that says which of them serves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from holdfast.sources.schemas import BIGINT, DOUBLE, MODEL_BODY, TEXT, schema_of
 from holdfast.sources.storage import exists
 from holdfast.sources.tables import read_table, table_path
 
-# About 400 MB of tree nodes, or a hundred forests of the largest size that tuning tries.
+# About 400 MB of tree nodes, or dozens of forests of the largest size that tuning tries.
 MAX_LOADED_TERMS = 10_000_000
 
 _VERSIONS = schema_of(
@@ -43,11 +45,13 @@ class ModelRegistry:
         """All versions, with the run and accuracy of those that were registered here."""
         return self._table.read()
 
-    def promote(self, winners: DataFrame) -> int | None:
+    def promote(self, winners: DataFrame, models: DataFrame) -> int | None:
         """Register runs as the next versions, by start time, and make the last one Production.
 
-        ``winners`` has ``run_id``, ``started_at``, ``accuracy`` and, if at hand, the models. Runs
-        that are already registered are skipped. New versions and the moved alias are one commit.
+        ``winners`` has ``run_id``, ``started_at`` and ``accuracy``; ``models`` has the saved models
+        by ``run_id``. A run without one gets a version that cannot score. Runs that are already
+        registered are skipped. New versions and the moved alias are one commit.
+
         Returns the new Production version, or None if there was nothing to register.
         """
         versions = self.versions()
@@ -58,7 +62,7 @@ class ModelRegistry:
         if not count:
             return None
         first = (versions.select(F.max("model_version")).first()[0] or 0) + 1
-        added = numbered.withColumns(
+        added = numbered.join(models, "run_id", "left").withColumns(
             {
                 "model_version": F.col("position") + first,
                 "model_alias": F.when(F.col("position") == count - 1, PRODUCTION),
@@ -78,12 +82,14 @@ def registered_versions(
     return read_table(spark, data_dir, "model_versions") if registry.is_new else registry.versions()
 
 
-def all_models(versions: DataFrame) -> list[ChurnModel]:
-    """Load every version, provided that together they are small enough to ship to each task."""
+def all_models(versions: DataFrame, only: Sequence[int] = ()) -> list[ChurnModel]:
+    """Load every version, or ``only`` some, if together they are small enough for each task."""
+    if only:
+        versions = versions.where(F.col("model_version").isin(*only))
     size = versions.selectExpr("sum(array_size(inputs) + array_size(nodes))").first()[0] or 0
     if size > MAX_LOADED_TERMS:
         raise ModelUnavailableError(
-            f"The versions have {size} inputs and tree nodes, too many to load at once"
+            f"{size} inputs and tree nodes are too many to load; score fewer versions at a time"
         )
     return collect_models(versions)
 

@@ -12,10 +12,12 @@ from holdfast.functions.numeric import as_number
 from holdfast.models.model import persist_model
 from holdfast.models.selection import Run
 from holdfast.session import run_together
-from holdfast.sources.schemas import SCHEMAS
-from holdfast.sources.tables import local_table, table_path
+from holdfast.sources.schemas import BIGINT, MODEL_BODY, SCHEMAS, schema_of
+from holdfast.sources.tables import local_table, read_if_present, table_path
 
 EXPERIMENT = "churn_prediction"
+RUN_MODELS = "run_models"
+RUN_COUNTRIES = "run_countries"
 
 
 def utc_now() -> datetime:
@@ -23,9 +25,15 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def run_dir(out_dir: str, run_id: int) -> str:
-    """The folder that holds a run's model and whatever goes with it."""
-    return f"{out_dir}/runs/{run_id}"
+def run_path(out_dir: str, table: str, run_id: int) -> str:
+    """Where one run's partition of a table, such as its model in ``run_models``, is stored."""
+    return f"{table_path(out_dir, table)}/run_id={run_id}"
+
+
+def saved_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The models of all runs that were recorded in a folder, each with its ``run_id``."""
+    schema = schema_of(**MODEL_BODY, run_id=BIGINT)
+    return read_if_present(spark, table_path(folder, RUN_MODELS), schema)
 
 
 def record_runs(
@@ -44,7 +52,7 @@ def record_runs(
     run_together(
         spark,
         (
-            partial(persist_model, spark, run.model, table_path(run_dir(out_dir, run_id), "model"))
+            partial(persist_model, spark, run.model, run_path(out_dir, RUN_MODELS, run_id))
             for run_id, run in zip(run_ids, runs)
         ),
     )

@@ -30,13 +30,17 @@ from holdfast.sources.tables import read_table, read_tables
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
 
 
-def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_model_versions(
+    spark: SparkSession, data_dir: str, *, only: Sequence[int] = ()
+) -> DataFrame:
     """Compare all registered models on the feature store, and count where they leave Production.
 
-    Equal rows are tallied first, so each distinct row is scored only once per model.
+    ``only`` narrows the comparison to some versions and Production. Equal rows are tallied first,
+    so each distinct row is scored just once per model.
     """
     versions = registered_versions(spark, data_dir)
-    models, production = all_models(versions), production_version(versions)
+    production = production_version(versions)
+    models = all_models(versions, [*only, production] if only else ())
     serving = next((model for model in models if model.version == production), None)
     served = prediction(serving)["churn_risk"] if serving else F.lit(None).cast("int")
 

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import HoldfastError
 from holdfast.models.registry import ModelRegistry, production_model
-from holdfast.models.tracking import summarize_experiments, training_winners, tuned_setting
+from holdfast.models.tracking import (
+    saved_models,
+    summarize_experiments,
+    training_winners,
+    tuned_setting,
+)
 from holdfast.sources.storage import output_dir
 from holdfast.sources.tables import local_table, read_table
 
@@ -28,7 +33,8 @@ def promote_best_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     registry = ModelRegistry.continuing(spark, data_dir, output_dir(spark, out_dir))
     winners = training_winners(read_table(spark, data_dir, "model_runs")).na.drop(subset="run_id")
-    registry.promote(winners.select("run_id", "started_at", "accuracy"))
+    models = saved_models(spark, data_dir)
+    registry.promote(winners.select("run_id", "started_at", "accuracy"), models)
     return registry.versions().select("model_version", "model_alias", "run_id", "accuracy")
 
 

@@ -1,5 +1,7 @@
 """Scoring requests and customers, and turning scores into actions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +44,11 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return align_features(requests).select("request_id", accepted.alias("accepted"), *answers)
 
 
-def score_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer in the feature store with every registered model."""
-    models = all_models(registered_versions(spark, data_dir))
+def score_all_versions(
+    spark: SparkSession, data_dir: str, *, only: Sequence[int] = ()
+) -> DataFrame:
+    """Score every customer in the feature store with every registered version, or ``only`` some."""
+    models = all_models(registered_versions(spark, data_dir), only)
     scored = score_with_each(use_idle_cores(read_table(spark, data_dir, "feature_store")), models)
     return scored.select(KEY, "model_version", "churn_risk", "probability")
 

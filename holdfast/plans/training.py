@@ -118,7 +118,8 @@ def train_and_publish(
     """Clean the raw customer file, train three classifiers and make the best one Production.
 
     The test rows both measure the candidates and pick the winner, so its accuracy is a little
-    optimistic. The job stores ``drift_baseline``, ``model_runs``, ``runs`` and ``model_registry``.
+    optimistic. The job stores ``drift_baseline``, ``model_runs``, ``run_models``,
+    ``run_countries`` and ``model_registry``.
     """
     out_dir = output_dir(spark, out_dir)
     training_set = prepare_training(read_as_stored(spark, data_dir, "customer_history"))

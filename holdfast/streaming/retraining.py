@@ -49,15 +49,18 @@ def closed_retraining_loop(
     threshold: float = DRIFT_THRESHOLD,
     min_requests: int = MIN_DAILY_REQUESTS,
     every: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Score the request stream, retrain when a day's requests drift and switch to the new model.
 
     The result has one row per day and serving model: the requests it scored, their PSI against
-    that model's own baseline, and the version that was trained because of that day, if any.
+    that model's own baseline, the version that was trained because of that day, if any, and the
+    ``outcome``: ``stable``, ``too_few_requests``, ``retrained`` or ``awaiting_new_data``. The last
+    means that the serving model has already learned all that the shop's tables hold.
     """
     out_dir = output_dir(spark, out_dir)
     loop = RetrainingLoop(spark, data_dir, out_dir, as_of, threshold, min_requests)
-    requests = request_stream(spark, data_dir)
+    requests = request_stream(spark, data_dir, horizon)
     run_stream(requests, cached(loop.handle), f"{loop.folder}/checkpoint", every)
     return loop.report()
 
@@ -137,7 +140,13 @@ class RetrainingLoop:
                 trained = F.when(is_trigger, successor.model_version)
             days = self._daily_drift(deployment, served, "model_version")
             reports.append(days.withColumn("retrained_version", trained.cast("bigint")))
-        return union_all(reports)
+        outcome = (
+            F.when(F.isnotnull("retrained_version"), "retrained")
+            .when(F.col("live_rows") < self._min_requests, "too_few_requests")
+            .when(F.col("drifted"), "awaiting_new_data")
+            .otherwise("stable")
+        )
+        return union_all(reports).withColumn("outcome", outcome)
 
     def _first_drifted_day(self, requests: DataFrame) -> date | None:
         """Only the latest busy day and newer ones count, so a day retrains at most once."""

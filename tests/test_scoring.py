@@ -68,6 +68,8 @@ def test_without_production_nothing_is_scored_and_nothing_disagrees(spark, zoo):
     assert rows_of(compared.select("model_version", "disagreements")) == [
         (version, None) for version in range(1, 7)
     ]
+    narrowed = evaluation.compare_model_versions(spark, zoo, only=[2, 5])
+    assert rows_of(narrowed) == [row for row in rows_of(compared) if row[0] in (2, 5)]
 
 
 def test_requests_are_scored_by_the_highest_production_version(spark, tiny, tmp_path, out_dir):

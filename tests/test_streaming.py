@@ -109,8 +109,8 @@ def test_the_loop_retrains_once_and_switches_on_the_next_day(spark, tiny, tmp_pa
     arrive(1, usual)
     arrive(2, [40] * 150)
     assert run() == [
-        (date(2024, 9, 1), old, 300, False, None),
-        (date(2024, 9, 2), old, 150, True, None),
+        (date(2024, 9, 1), old, 300, False, None, "stable"),
+        (date(2024, 9, 2), old, 150, True, None, "too_few_requests"),
     ]
 
     arrive(2, [40] * 150, first_id=500)
@@ -118,11 +118,11 @@ def test_the_loop_retrains_once_and_switches_on_the_next_day(spark, tiny, tmp_pa
     switched = run()
     new = production_model(spark, out_dir).version
     assert new > old and switched[1:] == [
-        (date(2024, 9, 2), old, 300, True, new),
-        (date(2024, 9, 3), new, 300, True, None),
+        (date(2024, 9, 2), old, 300, True, new, "retrained"),
+        (date(2024, 9, 3), new, 300, True, None, "awaiting_new_data"),
     ]
 
     forget_commit(out_dir, 1)
     arrive(4, [40] * 300)
-    assert run() == [*switched, (date(2024, 9, 4), new, 300, True, None)]
+    assert run() == [*switched, (date(2024, 9, 4), new, 300, True, None, "awaiting_new_data")]
     assert read_rows(f"{out_dir}/retraining_loop", "scored_requests").num_rows == 1200

@@ -15,7 +15,7 @@ from holdfast.models.scaling import fit_scaling, standardize
 from holdfast.models.scoring import score_batch, tree_probability
 from holdfast.models.selection import Run, Trial, best_model, best_trial
 from holdfast.models.training import fit_forest, gather_examples
-from holdfast.plans import drift, features_sql, scoring, training
+from holdfast.plans import drift, features_sql, runs, scoring, training
 from holdfast.settings import MODEL_FEATURES
 from holdfast.sources.tables import read_table
 from tests.support import add_rows, assert_same_rows, copy_tables, query, read_rows, rows_of
@@ -173,13 +173,13 @@ def test_forward_churn_cannot_learn_from_the_window_itself(spark, tmp_path):
 
 
 def test_ties_go_to_the_earlier_run_and_the_simpler_forest():
-    def runs(*accuracies):
+    def candidates(*accuracies):
         return [Run(ChurnModel("tree", ()), accuracy) for accuracy in accuracies]
 
-    tied = runs(0.6, 0.7, 0.7)
+    tied = candidates(0.6, 0.7, 0.7)
     assert best_model(tied) is tied[1]
     with pytest.raises(TrainingError):
-        best_model(runs(0.0, None, 0.0))
+        best_model(candidates(0.0, None, 0.0))
     trials = [Trial(50, 10, (0.7,)), Trial(100, 5, (0.7,)), Trial(50, 5, (0.6,))]
     assert best_trial(trials) is trials[1]
 
@@ -196,8 +196,9 @@ def test_tuning_saves_the_forest_with_the_best_mean_accuracy(spark, tiny, out_di
 
     (run,) = read_rows(out_dir, "model_runs").to_pylist()
     assert {"param": "max_depth", "setting": str(chosen.max_depth)} in run["params"]
-    forest = load_model(spark, f"{out_dir}/runs/{run['run_id']}/model.parquet")
-    assert len(forest.nodes["tree_no"].unique()) == chosen.n_estimators
+    runs.promote_best_runs(spark, out_dir, out_dir)
+    forest = production_model(spark, out_dir)
+    assert (forest.version, len(forest.nodes["tree_no"].unique())) == (1, chosen.n_estimators)
 
 
 def test_the_most_accurate_candidate_becomes_production(spark, small, out_dir):
