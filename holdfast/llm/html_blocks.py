@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import count, takewhile
 from typing import NamedTuple
 
 # The HTML elements, by their part in a page's layout.
@@ -15,6 +16,7 @@ PROSE = HEADINGS.union(
 CONTAINERS = frozenset("div section article main header center address details summary".split())
 FURNITURE = frozenset("nav aside footer form menu dialog fieldset".split())
 _BLOCKS = PROSE | CONTAINERS | FURNITURE
+_LAYOUT = frozenset("div table tbody tr td".split())
 _UNSEEN = frozenset("button select datalist svg canvas object audio video template".split())
 _WITHOUT_CONTENT = frozenset(
     "html head body area base col embed img input link meta param source track wbr".split()
@@ -41,17 +43,24 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(eq=False)
 class TagPath:
-    """All elements that are reached from the root by the same tags and names."""
+    """All elements that are reached from the root by the same tags and names.
+
+    A layout may consist of ``bare`` divisions and cells, which have no name and none above them.
+    Only their places tell its regions apart, so each one that holds blocks has a path of its own.
+    """
 
     parent: "TagPath | None"
     tag: str
     names: tuple[str, ...] = ()
     """The words of the class, id and role."""
+    bare: bool = False
     elements: int = 0
     children: dict = field(default_factory=dict, repr=False)
 
@@ -75,7 +84,7 @@ class Page:
     """The ``paths`` of a page, parents first, and its ``blocks`` in page order."""
 
     def __init__(self, html: str):
-        self.paths = [TagPath(None, "body")]
+        self.paths = [TagPath(None, "body", bare=True)]
         self.blocks: list[Block] = []
         self._open, self._open_tags = [_Element("body", self.paths[0])], Counter()
         self._parts, self._link_length = [], 0
@@ -94,7 +103,7 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if not self._open[-1].hidden:
-            self._parts.append(unescape(raw))
+            self._parts.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
             if self._open[-1].linked:
                 self._link_length += len(self._parts[-1])
 
@@ -123,13 +132,26 @@ class Page:
         while self._open[-1].path.tag in _IMPLIED_ENDS.get(tag, ("p",)):
             self._end(self._open[-1].path.tag)
         parent = self._open[-1].path
+        is_region = parent.bare and parent.tag in ("div", "td")
+        if is_region and parent is parent.parent.children[parent.tag, ()]:
+            parent = self._set_apart(parent)
         if (tag, names) not in parent.children:
-            parent.children[tag, names] = TagPath(parent, tag, names)
+            bare = parent.bare and not names and tag in _LAYOUT
+            parent.children[tag, names] = TagPath(parent, tag, names, bare)
             self.paths.append(parent.children[tag, names])
         path = parent.children[tag, names]
         path.elements += 1
         return path
 
+    def _set_apart(self, shared: TagPath) -> TagPath:
+        """Move the innermost open block from its shared path to a new one."""
+        own = TagPath(shared.parent, shared.tag, bare=True, elements=1)
+        self.paths.append(own)
+        shared.elements -= 1
+        for place in takewhile(lambda at: self._open[at].path is shared, count(-1, -1)):
+            self._open[place] = self._open[place]._replace(path=own)
+        return own
+
     def _end(self, tag: str) -> None:
         """Close the innermost such element and all inside it. An inline end stops at a block."""
         while self._open_tags[tag]:
