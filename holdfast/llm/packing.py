@@ -78,8 +78,9 @@ def pack_documents(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
-                yield from cut_document(doc_id, encoder.encode(text) + ending, capacity, max_waste)
+            encoded = encoder.encode(utf8(batch["text"]))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                yield from cut_document(doc_id, ids + ending, capacity, max_waste)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS

@@ -1,16 +1,21 @@
 """Token ids from a ``tokenizers`` vocabulary file, as little-endian unsigned 32-bit integers."""
 
 import os
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from holdfast.llm.batches import stretches
+from holdfast.llm.batches import bundles, ranges, stretches
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 1000
+_BYTES_AT_ONCE = 1 << 25
+_WORDS_PER_CALL = 500
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,43 +27,47 @@ class Encoder:
     """Gives the ids that the tokenizer gives a whole text, without its special tokens.
 
     A tokenizer that splits at white space and drops it encodes a word alike wherever it stands. For
-    these, each distinct word is encoded once and remembered, which is several times faster.
+    these, each distinct word of many texts is encoded once, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
 
         probe = b" One\ttwo,  3 's\r\n\x0b\x0c.four\n"
-        self._by_word = self._whole(probe) == b"".join(map(self._whole, probe.split()))
+        self._by_word = self._whole(probe) == sum(map(self._whole, probe.split()), [])
         if self._by_word:
             # No word holds a line feed, so it can mark the ends of words that are encoded together.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
             self._word_end = self._tokenizer.token_to_id("\n")
 
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a UTF-8 text."""
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """The packed ids of each UTF-8 text."""
         if not self._by_word:
-            return self._whole(text)
-        return b"".join(self._words(stretch.split()) for stretch in stretches(text))
+            return (np.array(self._whole(text), ID_TYPE).tobytes() for text in texts)
+        parts = ((n, part) for n, text in enumerate(texts) for part in stretches(text or b" "))
+        encoded = (
+            (n, ids)
+            for some in bundles(parts, lambda numbered: len(numbered[1]), _BYTES_AT_ONCE)
+            for (n, _), ids in zip(some, self._word_by_word([part for _, part in some]))
+        )
+        return (b"".join(ids for _, ids in own) for _, own in groupby(encoded, itemgetter(0)))
 
-    def _whole(self, text: bytes) -> bytes:
+    def _whole(self, text: bytes) -> list[int]:
         texts = [text.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
 
-    def _words(self, words: list[bytes]) -> bytes:
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = list(set(words).difference(known))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            packed = self._whole(b"\n".join([*some, b""]))
-            ends = np.flatnonzero(np.frombuffer(packed, ID_TYPE) == self._word_end)
-            start = 0
-            for word, end in zip(some, (ends * ID_TYPE.itemsize).tolist(), strict=True):
-                known[word], start = packed[start:end], end + ID_TYPE.itemsize
-        return b"".join(map(known.__getitem__, words))
+    def _word_by_word(self, texts: Sequence[bytes]) -> Iterator[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = pc.dictionary_encode(split.flatten())
+        distinct, calls = coded.dictionary.view(pa.binary()), []
+        for first in range(0, len(distinct), _WORDS_PER_CALL):
+            words = distinct.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            calls.append(np.array(self._whole(b"\n".join([*words, b""])), ID_TYPE))
+        ids = np.concatenate(calls)
+        ends = np.flatnonzero(ids == self._word_end)
+        lengths = np.diff(ends, prepend=-1) - 1
+        starts = ends - lengths
+        for words in np.split(coded.indices.to_numpy(), split.offsets.to_numpy()[1:-1]):
+            yield ids.take(ranges(starts.take(words), lengths.take(words))).tobytes()
