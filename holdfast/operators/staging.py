@@ -1,7 +1,7 @@
 """Computing an intermediate result once, in a way that survives the loss of executors."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from holdfast.sources.storage import scratch_path
 
@@ -17,6 +17,13 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_counting(rows: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, object]]:
+    """``stage``, and some aggregates of the rows that are taken while they are written."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *(c.alias(name) for name, c in counts.items())))
+    return staged, observation.get
+
+
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """All the rows if there are few, otherwise None. It never fetches more than the limit."""
     limit = int(rows.sparkSession.conf.get(*MAX_LOCAL_ROWS))
@@ -27,9 +34,13 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
 def pin(summary: DataFrame) -> DataFrame:
     """Fix a result that is usually small: as a local table if it is, else as a staged one.
 
-    Either way Spark then knows its true size and never computes it again.
+    Either way it is computed once, and Spark then knows its true size.
     """
-    small = collect_if_small(summary)
-    if small is None:
-        return stage(summary)
+    held = summary.persist()
+    try:
+        small = collect_if_small(held)
+        if small is None:
+            return stage(held)
+    finally:
+        held.unpersist()
     return summary.sparkSession.createDataFrame(small, summary.schema)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,5 +32,6 @@ def build_session(
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [action.result() for action in running]

@@ -116,6 +116,9 @@ SCHEMAS = {
     "csv_lines": schema_of(
         line_id=BIGINT, delivery_id=BIGINT, file_name=TEXT, line_no=BIGINT, line_text=TEXT
     ),
+    "export_blocks": schema_of(
+        block_id=BIGINT, export_id=BIGINT, file_name=TEXT, block_no=BIGINT, block_text=TEXT
+    ),
     "customer_history": schema_of(
         row_id=BIGINT,
         customer_id=BIGINT,

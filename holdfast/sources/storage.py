@@ -3,6 +3,9 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from holdfast.errors import HoldfastError, MissingInputError
 
 logger = logging.getLogger(__name__)
 
+_own_scratch: ContextVar[list[str]] = ContextVar("own_scratch")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
@@ -38,9 +43,25 @@ def scratch_path(spark: SparkSession) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _own_scratch.get([]).append(folder)
     return f"{folder}/data"
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block made as soon as it ends. Nothing may read them then."""
+    folders: list[str] = []
+    outer = _own_scratch.set(folders)
+    try:
+        yield
+    finally:
+        _own_scratch.reset(outer)
+        for folder in folders:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
@@ -75,6 +96,23 @@ def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(file_system.listStatus(location, matching))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    # Joined in the JVM, since fetching each name would take a call of its own.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which either appears or does not. Fails if it is already there."""
     file_system, location = _locate(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.operators.staging import stage
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.storage import create_marker, exists, require_input
 
@@ -79,17 +80,21 @@ def write_partitions(
     """Replace some partitions of a table by ``rows`` and return the whole stored table.
 
     The partitions are those whose value of ``by`` occurs in ``covering``. Spark only replaces the
-    ones that get new rows, so any other that still has rows is overwritten with none.
+    ones that get new rows. Any other that still has rows gets a placeholder instead, in a file
+    whose leading underscore hides it from readers. That empties them all in one job.
     """
     spark, path = rows.sparkSession, table_path(out_dir, name)
+
+    def replace(some: DataFrame, file_prefix: str) -> None:
+        writer = some.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.option("mapreduce.output.basename", file_prefix).partitionBy(by).parquet(path)
+
     if exists(spark, path):
-        stored = spark.read.schema(rows.schema).parquet(path)
+        rows, stored = stage(rows), spark.read.schema(rows.schema).parquet(path)
         earlier, covered, refilled = (t.select(by).distinct() for t in (stored, covering, rows))
-        for (value,) in earlier.intersect(covered).subtract(refilled).collect():
-            nothing = empty_table(spark, rows.schema).drop(by)
-            nothing.write.mode("overwrite").parquet(f"{path}/{by}={value}")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(by).parquet(path)
+        emptied = earlier.intersect(covered).subtract(refilled)
+        replace(emptied.withColumn("emptied", F.lit(True)), "_emptied")
+    replace(rows, "part")
     return read_if_present(spark, path, rows.schema)
 
 

@@ -3,19 +3,23 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 from random import Random
+from threading import Lock
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast.sources.schemas import SCHEMAS
+from holdfast.sources.storage import list_names, shared_dir
 
 
 def supplied(scale: str) -> str:
@@ -95,6 +99,41 @@ def physical_plan(result: DataFrame) -> str:
     return plan.getvalue()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all that a block writes, stages or collects, also from other threads."""
+    plans, kind, printing = [], type(spark.range(0)), Lock()
+
+    def recording(action: property | Callable) -> property:
+        def record(rows: DataFrame) -> object:
+            with printing:
+                plans.append(physical_plan(rows))
+            return action.__get__(rows)
+
+        return property(record)
+
+    with ExitStack() as patches:
+        for name in ("write", "collect", "toArrow", "count"):
+            patches.enter_context(patch.object(kind, name, recording(vars(kind)[name])))
+        yield plans
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def scratch_folders(spark: SparkSession) -> set[str]:
+    """The folders of intermediate results that exist now."""
+    return {name for name in list_names(spark, shared_dir(spark)) if "scratch" in name}
+
+
 def _sort_key(row: tuple) -> tuple:
     def rank(value: object) -> tuple:
         if value is None or value != value:
