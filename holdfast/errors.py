@@ -1,5 +1,12 @@
 """The ways in which a job refuses to go on."""
 
+# What can be wrong with a CSV file or one of its records, in order of precedence.
+MISSING_FILE = "missing_file"
+MALFORMED = "malformed"
+NULL_KEY = "null_key"
+REPEATED_KEY = "repeated_key"
+ORPHAN = "orphan"
+
 
 class HoldfastError(Exception):
     """Base class of the errors that this package raises about its inputs."""
@@ -21,6 +28,14 @@ class ValidationError(HoldfastError, ValueError):
     """A table failed a data-quality gate."""
 
 
+class FaultyFileError(ValidationError):
+    """A CSV file cannot be loaded. ``fault`` says why in one word."""
+
+    def __init__(self, file_name: str, fault: str, detail: str):
+        super().__init__(f"{file_name} is not loaded ({fault}): {detail}")
+        self.file_name, self.fault = file_name, fault
+
+
 class TrainingError(HoldfastError, RuntimeError):
     """Training could not produce a usable model."""
 

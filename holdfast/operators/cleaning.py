@@ -16,13 +16,18 @@ from holdfast.operators.quantiles import quantiles
 FENCE_WIDTH = Decimal("1.5")
 
 
-def normalize_names(rows: DataFrame) -> DataFrame:
-    """Strip and lower the column names and turn their spaces into underscores."""
-    names = ["_".join(name.strip().lower().split(" ")) for name in rows.columns]
+def normalized(columns: Sequence[str]) -> list[str]:
+    """Column names stripped, lowered and with underscores for spaces. Raises if two then agree."""
+    names = ["_".join(name.strip().lower().split(" ")) for name in columns]
     clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if clashes:
         raise ValidationError(f"Several columns normalize to the same name: {clashes}")
-    return rows.toDF(*names)
+    return names
+
+
+def normalize_names(rows: DataFrame) -> DataFrame:
+    """The same rows under ``normalized`` column names."""
+    return rows.toDF(*normalized(rows.columns))
 
 
 def impute_mode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.errors import MALFORMED, NULL_KEY, ORPHAN, REPEATED_KEY
 from holdfast.functions.csv_fields import (
     NUMBER_PATTERN,
     matches,
@@ -24,11 +25,7 @@ from holdfast.sources.schemas import BIGINT, SHOP_TABLES, TEXT, ShopTable
 FILE = ["delivery_id", "file_name"]
 LINE = ["line_id", *FILE, "line_no"]
 
-# What can be wrong with a line, in order of precedence, and the verdict when nothing is.
-MALFORMED = "malformed"
-NULL_KEY = "null_key"
-REPEATED_KEY = "repeated_key"
-ORPHAN = "orphan"
+# The verdict on a line without a fault.
 LOADED = "loaded"
 
 

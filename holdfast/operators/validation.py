@@ -5,7 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.errors import MissingColumnsError, ValidationError
+from holdfast.errors import (
+    NULL_KEY,
+    ORPHAN,
+    REPEATED_KEY,
+    FaultyFileError,
+    MissingColumnsError,
+    ValidationError,
+)
 from holdfast.functions.shapes import as_rows
 from holdfast.operators.lookup import lookup_join
 from holdfast.settings import KEY, LABEL
@@ -115,19 +122,18 @@ def check_foreign_key(children: DataFrame, parents: DataFrame, key: str) -> Data
 
 
 def require_sound_keys(
-    rows: DataFrame, key: str, parents: Mapping[str, DataFrame], what: str = "The table"
+    rows: DataFrame, key: str, parents: Mapping[str, DataFrame], file_name: str
 ) -> DataFrame:
-    """A gate: return ``rows``, or raise if the primary key or one of the foreign keys is broken."""
+    """A gate: return a file's ``rows``, or raise if its primary key or a foreign key is broken."""
     keys = check_unique(rows, key).first()
-    if keys.null_keys or keys.repeated_keys:
-        raise ValidationError(
-            f"{what} has {keys.null_keys} null and {keys.repeated_keys} repeated value(s) of {key}"
-        )
+    if keys.null_keys:
+        raise FaultyFileError(file_name, NULL_KEY, f"{keys.null_keys} record(s) lack a {key}")
+    if keys.repeated_keys:
+        raise FaultyFileError(file_name, REPEATED_KEY, f"{keys.repeated_keys} {key}(s) repeat")
     for foreign_key, parent in parents.items():
         orphans = orphan_rows(rows, parent, foreign_key)
         count, first = orphans.select(F.count("*"), F.min(key)).first()
         if count:
-            raise ValidationError(
-                f"{what} has {count} row(s) with an unknown {foreign_key}, such as {key} {first}"
-            )
+            detail = f"{count} record(s) have an unknown {foreign_key}, such as {key} {first}"
+            raise FaultyFileError(file_name, ORPHAN, detail)
     return rows

@@ -119,19 +119,18 @@ def quarantine_bad_lines(
 def load_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the shop's four tables by the CSV files in ``data_dir`` and report their shapes.
 
-    A value unfit for its type, a null or repeated key or an orphan fails the job before any table
-    is touched. A products file may leave out ``active``.
+    The files are checked parents first. A missing file, a malformed record, a null or repeated key
+    or an orphan raises ``FaultyFileError`` before any table is touched. A products file may leave
+    out ``active``.
     """
     out_dir, checked = output_dir(spark, out_dir), {}
     for table in SHOP_TABLES:
-        rows = stage(load_table_file(spark, f"{data_dir}/{table.file_name}", table))
+        rows = load_table_file(spark, f"{data_dir}/{table.file_name}", table)
         parents = {parent.key: checked[parent] for parent in table.parents}
-        checked[table] = require_sound_keys(rows, table.key, parents, what=table.file_name)
-    shapes = {
-        table.name: table_shape(write_table(rows, out_dir, table.name))
-        for table, rows in checked.items()
-    }
-    return named_reports("table_name", shapes)
+        checked[table] = require_sound_keys(rows, table.key, parents, table.file_name)
+    writes = (partial(write_table, rows, out_dir, table.name) for table, rows in checked.items())
+    stored = zip(checked, run_together(spark, writes))
+    return named_reports("table_name", {table.name: table_shape(rows) for table, rows in stored})
 
 
 def export_customers_csv(

@@ -1,16 +1,23 @@
 """Headed CSV files.
 
 Fields are quoted where needed, inner quotes are doubled, a backslash is plain text, nothing is
-trimmed and an empty field is null.
+trimmed and an empty field is null. A quoted field may hold line breaks.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from holdfast.errors import MissingColumnsError
-from holdfast.sources.schemas import ShopTable
-from holdfast.sources.storage import require_input
+from holdfast.errors import MALFORMED, MISSING_FILE, FaultyFileError, MissingColumnsError
+from holdfast.functions.csv_fields import typed_value
+from holdfast.functions.shapes import evaluated_once
+from holdfast.operators.cleaning import normalized
+from holdfast.operators.staging import stage_counting
+from holdfast.sources.csv_records import POSITION, CsvRecords, read_records
+from holdfast.sources.schemas import TEXT, ShopTable
+from holdfast.sources.storage import exists, require_input
 
 _LAYOUT = {
     "header": True,
@@ -20,34 +27,45 @@ _LAYOUT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-# A file whose text may hold line breaks is read by a single task, so no file may grow large.
-ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of the earlier one."""
     empty = ""
     if len(rows.columns) == 1:
-        # A lone null would be a blank line, which writers and readers skip, so it is quoted.
+        # A lone null would be a blank line, which is no record, so it is quoted.
         rows, empty = rows.select(rows[0].cast("string")).toDF(*rows.columns).na.fill(""), '""'
-    options = {"emptyValue": empty, "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE}
-    rows.write.mode("overwrite").options(**_LAYOUT, **options).csv(path)
+    rows.write.mode("overwrite").options(**_LAYOUT, emptyValue=empty, lineSep="\n").csv(path)
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder by position. Any value unfit for its type fails the read."""
-    # Only text can span lines. Files without it can be split between tasks.
-    has_text = any(isinstance(column.dataType, StringType) for column in schema)
-    reader = spark.read.schema(schema).options(**_LAYOUT, mode="FAILFAST", multiLine=has_text)
-    return reader.csv(require_input(spark, path))
+    """Read a CSV file or folder by position.
+
+    Raises ``FaultyFileError`` on unsound quoting, a wrong field count or a value unfit for its type.
+    """
+    return _by_position(read_records(spark, path), schema)
+
+
+def load_named_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``load_csv``, but find the columns by normalized header name and skip any others.
+
+    The extra column ``POSITION`` orders the rows as their records are ordered.
+    """
+    records = read_records(spark, path)
+    names = normalized(records.header)
+    if missing := sorted(set(schema.names) - set(names)):
+        raise MissingColumnsError(f"{records.file_name} lacks required columns: {missing}")
+    return _typed(records, schema, {name: names.index(name) for name in schema.names}, len(names))
 
 
 def load_table_file(spark: SparkSession, path: str, table: ShopTable) -> DataFrame:
-    """Read a shop table's file. Columns that its header leaves out get their defaults."""
-    header = spark.read.options(**_LAYOUT).csv(require_input(spark, path)).columns
-    if len(header) != len(table.required_columns):
-        return load_csv(spark, path, table.schema)
-    given = load_csv(spark, path, table.schema[: len(header)])
+    """Read a shop table's file like ``load_csv``. Columns that its header omits get defaults."""
+    if not exists(spark, path):
+        raise FaultyFileError(table.file_name, MISSING_FILE, f"there is nothing at {path}")
+    records, required = read_records(spark, path), len(table.required_columns)
+    if len(records.header) != required:
+        return _by_position(records, table.schema)
+    given = _by_position(records, table.schema[:required])
     return given.withColumns({name: F.lit(value) for name, value in table.defaults.items()})
 
 
@@ -69,3 +87,27 @@ def scan_column(spark: SparkSession, path: str, column: str) -> DataFrame:
     if column not in rows.columns:
         raise MissingColumnsError(f"{path} has no column {column}")
     return rows.select(column)
+
+
+def _by_position(records: CsvRecords, schema: StructType) -> DataFrame:
+    places = {name: place for place, name in enumerate(schema.names)}
+    return _typed(records, schema, places, len(schema)).drop(POSITION)
+
+
+def _typed(
+    records: CsvRecords, schema: StructType, places: Mapping[str, int], width: int
+) -> DataFrame:
+    written = {name: F.get("_fields", place) for name, place in places.items()}
+    values = {column.name: typed_value(written[column.name], column.dataType) for column in schema}
+    sound = F.array_size("_fields").eqNullSafe(width)
+    for column in schema:
+        if column.dataType != TEXT:
+            sound &= F.isnotnull(column.name) | (written[column.name] == "")
+
+    rows = records.rows.select(POSITION, "_fields", evaluated_once(**values))
+    rows = rows.select(POSITION, *schema.names, (~sound).alias("_malformed"))
+    staged, found = stage_counting(rows, malformed=F.count_if("_malformed"))
+    if found["malformed"]:
+        detail = f"{found['malformed']} record(s) have wrong quoting, fields or values"
+        raise FaultyFileError(records.file_name, MALFORMED, detail)
+    return staged.drop("_malformed")
