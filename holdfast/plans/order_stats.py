@@ -1,6 +1,8 @@
 """Per-customer order statistics that are kept current batch by batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -9,67 +11,96 @@ from holdfast.operators.labels import filter_status
 from holdfast.operators.staging import stage
 from holdfast.settings import KEY
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.schemas import BIGINT, INT, ORDERS, TIME, schema_of
-from holdfast.sources.storage import output_dir, require_input
-from holdfast.sources.tables import read_table
+from holdfast.sources.schemas import BIGINT, ORDERS, TEXT, TIME, schema_of
+from holdfast.sources.storage import output_dir, releasing_scratch, require_input
+from holdfast.sources.tables import local_table, read_table
 
-# A mean cannot be merged, so its total and its count are stored instead.
+# What each batch adds to each customer. A mean cannot be merged, so its total and its count are
+# stored instead. A batch's row without a customer holds the count and checksum of its orders.
 _STORED = schema_of(
     customer_id=BIGINT,
+    batch=TEXT,
     total_orders=BIGINT,
     last_order_date=TIME,
     spend=DecimalType(28, 2),
     priced_orders=BIGINT,
-    batches=INT,
+    digest=TEXT,
 )
-_SUMMED = ("total_orders", "spend", "priced_orders", "batches")
+_HISTORY = "history-"
 
 
 class OrderStats:
-    """The stored table ``order_stats``. Batches may arrive in any order and more than once."""
+    """The stored table ``order_stats``. Batches may arrive in any order and more than once.
+
+    A batch that comes again with other orders replaces what it added before.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        merge = {name: F.sum(name) for name in _SUMMED}
-        merge["last_order_date"] = F.max("last_order_date")
-        self._table = KeyedTable(spark, f"{out_dir}/order_stats", _STORED, [KEY], merge)
-
-    def merge(self, batch: str, orders: DataFrame) -> None:
-        """Add a batch's completed orders, unless a batch of this name was added before."""
-        counted = filter_status(orders).where(F.isnotnull(KEY))
-        changes = counted.groupBy(KEY).agg(
+        self._spark = spark
+        self._table = KeyedTable(spark, f"{out_dir}/order_stats", _STORED, [KEY, "batch"])
+
+    def merge(self, orders: DataFrame, batch: Column, covered: Column) -> None:
+        """Commit the new and changed batches among ``orders``, one by one.
+
+        ``batch`` names an order's batch. A stored batch that meets ``covered`` and has no orders
+        now is emptied.
+        """
+        counted = filter_status(orders).where(F.isnotnull(KEY)).withColumn("batch", batch)
+        content = [KEY, "order_date", "order_total"]
+        checksum = F.sum(F.xxhash64(*content, *map(F.isnull, content)).cast("decimal(20, 0)"))
+        found = dict(counted.groupBy("batch").agg(F.concat_ws(":", F.count("*"), checksum)).collect())
+        stored = self._table.read().where(covered)
+        merged = dict(stored.where(F.isnull(KEY)).select("batch", "digest").collect())
+        changed = sorted(name for name in found | merged if found.get(name) != merged.get(name))
+        if not changed:
+            return
+
+        additions = counted.where(F.col("batch").isin(changed)).groupBy(KEY, "batch")
+        additions = additions.agg(
             F.count("*").alias("total_orders"),
             F.max("order_date").alias("last_order_date"),
             F.sum("order_total").alias("spend"),
             F.count("order_total").alias("priced_orders"),
-            F.lit(1).alias("batches"),
         )
-        self._table.upsert(batch, changes)
+        with releasing_scratch(self._spark):
+            additions = stage(additions, "batch")
+            for name in changed:
+                rows = additions.where(F.col("batch") == name)
+                if name in merged:
+                    # Customers who are no longer in the batch get a row of nulls.
+                    before = stored.where(F.col("batch") == name).select(KEY, "batch").na.drop()
+                    rows = rows.join(before, [KEY, "batch"], "full")
+                entry = local_table(self._spark, [{"batch": name, "digest": found.get(name)}], _STORED)
+                self._table.upsert(uuid.uuid4().hex, entry.unionByName(rows, True))
 
     def read(self) -> DataFrame:
         """The statistics of every customer with a completed order so far."""
-        mean = exact_mean(F.col("spend"), F.col("priced_orders")).alias("avg_order_value")
-        return self._table.read().select(KEY, "total_orders", "last_order_date", mean, "batches")
+        by_customer = self._table.read().where("total_orders > 0").groupBy(KEY)
+        return by_customer.agg(
+            F.sum("total_orders").alias("total_orders"),
+            F.max("last_order_date").alias("last_order_date"),
+            exact_mean(F.sum("spend"), F.sum("priced_orders")).alias("avg_order_value"),
+            F.count("*").cast("int").alias("batches"),
+        )
 
 
 def merge_order_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill ``order_stats`` from the order history, one calendar quarter at a time.
+    """Bring ``order_stats`` up to date with the order history, one calendar quarter at a time.
 
-    Undated orders form a batch of their own. After a stop, the job goes on with the first quarter
-    that is missing. A merged quarter is never looked at again, so orders that arrive afterwards
-    go through ``merge_order_batch``. The history is laid out by quarter once, so that each merge
-    reads only its own orders.
+    Undated orders form a batch of their own. A rerun, also after a stop, merges just the quarters
+    that are missing or whose orders have changed.
     """
     stats = OrderStats(spark, output_dir(spark, out_dir))
     quarter = F.concat(F.year("order_date"), F.lit("-Q"), F.quarter("order_date"))
-    orders = filter_status(read_table(spark, data_dir, "shop_orders")).drop("order_id")
-    batched = stage(orders.withColumn("batch", F.coalesce(quarter, F.lit("undated"))), "batch")
-    for (batch,) in sorted(batched.select("batch").distinct().collect()):
-        stats.merge(batch, batched.where(F.col("batch") == batch))
+    batch = F.concat(F.lit(_HISTORY), F.coalesce(quarter, F.lit("undated")))
+    orders = read_table(spark, data_dir, "shop_orders")
+    stats.merge(orders, batch, covered=F.col("batch").startswith(_HISTORY))
     return stats.read()
 
 
 def merge_order_batch(spark: SparkSession, orders_path: str, out_dir: str, batch: str) -> DataFrame:
-    """Merge a Parquet file or folder of new orders into ``order_stats``, once per batch name."""
-    stats = OrderStats(spark, out_dir)
-    stats.merge(batch, spark.read.schema(ORDERS.schema).parquet(require_input(spark, orders_path)))
+    """Merge a Parquet file or folder of orders into ``order_stats`` as the batch of that name."""
+    stats, name = OrderStats(spark, out_dir), f"delivered-{batch}"
+    orders = spark.read.schema(ORDERS.schema).parquet(require_input(spark, orders_path))
+    stats.merge(orders, F.lit(name), covered=F.col("batch") == name)
     return stats.read()

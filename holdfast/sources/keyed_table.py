@@ -1,27 +1,37 @@
 """Upserts into a table of plain Parquet files."""
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import quote
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from holdfast.sources.schemas import INT
-from holdfast.sources.storage import count_entries, create_marker
+from holdfast.sources.storage import create_marker, list_names, stored_bytes
 from holdfast.sources.tables import empty_table
 
-# Every so many commits hold the whole table, so a read never combines more folders than this.
-# It is part of the stored layout: existing tables can only be read with the value that wrote them.
-SNAPSHOT_EVERY = 16
+# A read never combines more commits than this.
+MAX_LIVE_COMMITS = 16
+
+
+class _Commit(NamedTuple):
+    """A commit holds its batch and all commits from ``covers_from`` on."""
+
+    number: int
+    covers_from: int
+    batch: str
 
 
 class KeyedTable:
     """A stored table with one row per key, changed by named batches from a single writer.
 
-    An upsert writes only the keys it touches, as a new commit, and reading folds the commits
-    since the last snapshot. ``merge`` gives the aggregate that folds a column, such as a sum;
-    any other column takes its latest value.
+    An upsert writes only the keys it touches, as a new commit, and reading folds the commits.
+    ``merge`` gives the aggregate that folds a column, such as a sum; any other column takes its
+    latest value. When commits pile up, the next one absorbs them as far back as the oldest that
+    is no larger than the newer ones together. A large base is thus not rewritten until its changes
+    weigh as much as it does.
 
     A commit counts once its marker file exists. A writer that stops earlier leaves the table as
     it was, and a batch name that already has a marker is never applied again.
@@ -54,42 +64,57 @@ class KeyedTable:
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has been applied."""
-        return count_entries(self._spark, self._markers, _marker_name("*", batch)) > 0
+        return any(commit.batch == batch for commit in self._commits())
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Merge in a batch, unless one of this name was applied before. Absent columns are null."""
-        if self.has(batch):
+        commits = self._commits()
+        if any(commit.batch == batch for commit in commits):
             return
-        commit = self._commits()
+        number, absorbed = len(commits), self._to_absorb(_live(commits))
         absent = {name: F.lit(None) for name in self._schema.names if name not in rows.columns}
-        changes = rows.withColumns(absent).to(self._schema).withColumn("_commit", F.lit(commit))
-        if commit and commit % SNAPSHOT_EVERY == 0:
-            changes = changes.unionByName(self._live_rows(commit))
-        folded = self._fold(changes).withColumn("_commit", F.lit(commit))
-        folded.write.mode("overwrite").parquet(self._folder(commit))
-        create_marker(self._spark, f"{self._markers}/{_marker_name(str(commit), batch)}")
+        changes = rows.withColumns(absent).to(self._schema).withColumn("_commit", F.lit(number))
+        if absorbed:
+            changes = changes.unionByName(self._rows(absorbed))
+        folded = self._fold(changes).withColumn("_commit", F.lit(number))
+        folded.write.mode("overwrite").parquet(self._folder(number))
+        covers_from = absorbed[-1].covers_from if absorbed else number
+        create_marker(self._spark, f"{self._markers}/{number}={covers_from}={quote(batch, '')}")
 
     def read(self) -> DataFrame:
         """The table as of its latest commit. Later upserts do not change the returned rows."""
-        commits = self._commits()
-        if not commits:
+        live = _live(self._commits())
+        if not live:
             return empty_table(self._spark, self._schema)
-        return self._fold(self._live_rows(commits)).select(*self._schema.names)
+        rows = self._rows(live)
+        return (self._fold(rows) if len(live) > 1 else rows).select(*self._schema.names)
+
+    def _commits(self) -> list[_Commit]:
+        markers = (name.split("=") for name in list_names(self._spark, self._markers))
+        return sorted(_Commit(int(n), int(first), unquote(batch)) for n, first, batch in markers)
 
-    def _commits(self) -> int:
-        return count_entries(self._spark, self._markers)
+    def _to_absorb(self, live: list[_Commit]) -> list[_Commit]:
+        if len(live) < MAX_LIVE_COMMITS:
+            return []
+        sizes = [stored_bytes(self._spark, self._folder(commit.number)) for commit in live]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[:at]))
+        return live[: max(outweighed, default=0) + 1]
 
-    def _live_rows(self, commits: int) -> DataFrame:
-        snapshot = (commits - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-        stored = StructType([*self._schema, StructField("_commit", INT)])
-        return self._spark.read.schema(stored).parquet(*map(self._folder, range(snapshot, commits)))
+    def _rows(self, commits: list[_Commit]) -> DataFrame:
+        reader = self._spark.read.schema(StructType([*self._schema, StructField("_commit", INT)]))
+        return reader.parquet(*(self._folder(commit.number) for commit in commits))
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*self._folds)
 
-    def _folder(self, commit: int) -> str:
-        return f"{self._path}/commit-{commit:010d}"
+    def _folder(self, number: int) -> str:
+        return f"{self._path}/commit-{number:010d}"
 
 
-def _marker_name(commit: str, batch: str) -> str:
-    return f"{commit}={quote(batch, safe='')}"
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The commits that no later one has absorbed, latest first."""
+    live, end = [], len(commits)
+    while end:
+        live.append(commits[end - 1])
+        end = live[-1].covers_from
+    return live

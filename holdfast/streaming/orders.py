@@ -10,12 +10,14 @@ from holdfast.operators.deliveries import LINE, parse_lines
 from holdfast.operators.labels import filter_status, order_stats
 from holdfast.settings import AS_OF, CHURN_DAYS, KEY, LABEL
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.schemas import AMOUNT, BIGINT, INT, ORDERS, TEXT, TIME, schema_of
-from holdfast.sources.storage import output_dir
-from holdfast.sources.tables import read_table, stream_table
+from holdfast.sources.schemas import AMOUNT, BIGINT, BOOLEAN, INT, ORDERS, TEXT, TIME, schema_of
+from holdfast.sources.storage import fingerprint, output_dir
+from holdfast.sources.tables import read_table, stream_table, table_path
 from holdfast.streaming.runner import append_batch, batch_name, cached, run_stream
 
-_ACTIVITY = schema_of(customer_id=BIGINT, total_orders=BIGINT, last_order_date=TIME, churned=INT)
+_ACTIVITY = schema_of(
+    customer_id=BIGINT, is_customer=BOOLEAN, total_orders=BIGINT, last_order_date=TIME, churned=INT
+)
 _INGESTED = schema_of(
     delivery_id=BIGINT,
     order_id=BIGINT,
@@ -38,26 +40,32 @@ def stream_churn_labels(
 ) -> DataFrame:
     """Keep every customer's order count, last order and label current in ``live_labels``.
 
-    The table starts with all customers and no orders. Each micro-batch is merged into it by sum
-    and maximum, so the stream holds no state and the order of arrival does not matter. Every merge
-    derives the label afresh from the last order, so a restart may move ``as_of`` forward.
+    The customers are entered at the start, and again whenever their table has changed. Each
+    micro-batch is merged by sum and maximum without looking at them, so the stream holds no state
+    and the order of arrival does not matter. The label is derived afresh from the last order, so a
+    restart may move ``as_of`` forward.
     """
     out_dir = output_dir(spark, out_dir)
     merge = {
+        "is_customer": F.max("is_customer"),
         "total_orders": F.sum("total_orders"),
         "last_order_date": F.max("last_order_date"),
         LABEL: churn_flag(F.max("last_order_date"), as_of, days),
     }
     table = KeyedTable(spark, f"{out_dir}/live_labels", _ACTIVITY, [KEY], merge)
-    customers = read_table(spark, data_dir, "shop_customers").select(KEY)
-    table.upsert("customers", customers.withColumn("total_orders", F.lit(0)))
+    customers = read_table(spark, data_dir, "shop_customers")
+    table.upsert(
+        f"customers-{fingerprint(spark, table_path(data_dir, 'shop_customers'))}",
+        customers.selectExpr(KEY, "true AS is_customer", "0 AS total_orders"),
+    )
 
     def count_orders(orders: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_name(batch_id), order_stats(orders).join(customers, KEY))
+        table.upsert(batch_name(batch_id), order_stats(orders))
 
     orders = filter_status(stream_table(spark, data_dir, "shop_orders"))
     run_stream(orders, count_orders, f"{out_dir}/checkpoints/live_labels", every)
-    return table.read()
+    labels = table.read().withColumn(LABEL, churn_flag("last_order_date", as_of, days))
+    return labels.where("is_customer").drop("is_customer")
 
 
 def stream_order_files(

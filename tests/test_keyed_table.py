@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.plans.order_stats import merge_order_batch
+from holdfast.plans.order_stats import merge_order_batch, merge_order_stats
 from holdfast.sources import keyed_table
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import BIGINT, TEXT, schema_of
+from holdfast.sources.storage import stored_bytes
 from holdfast.sources.tables import local_table
-from tests.support import add_rows, rows_of
+from tests.support import add_rows, physical_plan, rows_of
 
 SCHEMA = schema_of(key=BIGINT, total=BIGINT, note=TEXT)
 
@@ -24,15 +25,31 @@ def batch(spark, *rows: tuple):
     return local_table(spark, (dict(zip(SCHEMA.names, row)) for row in rows), SCHEMA)
 
 
-def test_columns_are_folded_across_snapshots(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 2)
+def live_folders(table: KeyedTable) -> set[str]:
+    return {path.rsplit("/", 1)[0] for path in table.read().inputFiles()}
+
+
+def test_columns_are_folded_across_compactions(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_COMMITS", 2)
     table = open_table(spark, out_dir)
     assert rows_of(table.read()) == []
     for step, note in enumerate(["a", "b", "c", None], start=1):
         table.upsert(f"day/{step}", batch(spark, (0, 1, note), (step, 5, "own")))
         others = [(key, 5, "own") for key in range(1, step + 1)]
         assert rows_of(table.read()) == [(0, step, note), *others]
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+        assert len(live_folders(table)) <= 2
+
+
+def test_forty_small_batches_never_rewrite_a_large_base(spark, out_dir):
+    table = open_table(spark, out_dir)
+    table.upsert("base", spark.range(200_000).selectExpr("id AS key", "1L AS total"))
+    assert "Exchange" not in physical_plan(table.read())
+    base, size = live_folders(table), stored_bytes(spark, out_dir)
+    for step in range(40):
+        table.upsert(f"small-{step}", batch(spark, (step % 2, 1, str(step))))
+    assert base < live_folders(table) and len(live_folders(table)) <= keyed_table.MAX_LIVE_COMMITS
+    assert stored_bytes(spark, out_dir) < 1.2 * size
+    assert rows_of(table.read().where("key < 3")) == [(0, 21, "38"), (1, 21, "39"), (2, 1, None)]
 
 
 def test_a_write_that_stops_before_its_commit_changes_nothing(spark, out_dir, monkeypatch):
@@ -70,3 +87,19 @@ def test_order_batches_may_come_in_any_order_and_twice(spark, tmp_path, out_dir)
     for name in ("june", "undated", "june", "march"):
         stats = merge_order_batch(spark, f"{tmp_path}/{name}/shop_orders.parquet", out_dir, name)
     assert rows_of(stats) == [(7, 4, june, 3.0, 3), (8, 1, None, None, 1)]
+
+
+def test_a_changed_quarter_is_replaced_and_the_others_are_left_alone(spark, tmp_path, out_dir):
+    def merge(name: str, *orders: tuple) -> tuple[list[tuple], int]:
+        rows = [(n, *order, "completed", Decimal(2)) for n, order in enumerate(orders)]
+        stats = merge_order_stats(spark, add_rows(tmp_path / name, "shop_orders", rows), out_dir)
+        return rows_of(stats), len(list(tmp_path.glob("out/order_stats/commit-*")))
+
+    march, july, august = (datetime(2024, month, 1) for month in (3, 7, 8))
+    first = [(7, march), (7, july), (8, july)]
+    assert merge("first", *first) == merge("same", *first)
+    grown = [(7, 3, august, 2.0, 2), (8, 1, july, 2.0, 1)]
+    assert merge("grown", *first, (7, august)) == (grown, 3)
+    assert merge("returned", (7, march), (7, july)) == ([(7, 2, july, 2.0, 2)], 4)
+    assert merge("emptied", (7, march)) == ([(7, 1, march, 2.0, 1)], 5)
+    assert merge("restored", *first, (7, august)) == (grown, 6)
