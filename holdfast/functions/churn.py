@@ -22,6 +22,6 @@ def churn_flag(
     return F.coalesce(last < churn_cutoff(as_of, days), F.lit(null_is_churn)).cast("int")
 
 
-def days_since(last_order: str, as_of: date | Column) -> Column:
+def days_since(last_order: Column | str, as_of: date | Column) -> Column:
     """Calendar days from the last order to ``as_of``; 0 without an order."""
     return F.coalesce(F.datediff(F.lit(as_of), F.to_date(last_order)), F.lit(0))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.churn import churn_cutoff, churn_flag, days_since
 from holdfast.functions.dates import midnight
 from holdfast.functions.numeric import exact_mean
+from holdfast.operators.encoding import category_codes
 from holdfast.settings import CHURN_DAYS, COMPLETED, KEY, LABEL
 
 
@@ -94,29 +95,62 @@ def customer_features(
     )
 
 
-def forward_examples(orders: DataFrame, as_of: date, days: int = CHURN_DAYS) -> DataFrame:
-    """Features from before the last ``days`` days and the label from within them.
+def forward_examples(
+    customers: DataFrame, orders: DataFrame, window_starts: Sequence[date], days: int = CHURN_DAYS
+) -> DataFrame:
+    """Features from before a ``window_start`` and the label from the ``days`` days that follow.
 
-    There is one row per customer id with a completed order before that window. Because the two
-    periods do not overlap, recency cannot give the label away.
+    There is one row per start and customer with a completed order before it, all from one scan.
+    Because the two periods do not overlap, recency cannot give the label away.
     """
-    earlier = F.col("order_date") < churn_cutoff(as_of, days)
-    earlier_total = F.when(earlier, F.col("order_total"))
-    known = filter_status(orders).where(F.col("order_date") < midnight(as_of))
-    history = known.groupBy(KEY).agg(
-        F.count_if(earlier).alias("total_orders"),
-        exact_mean(F.sum(earlier_total), F.count(earlier_total)).alias("avg_order_value"),
-        F.max(F.when(earlier, F.col("order_date"))).alias("last_earlier_order"),
-        F.max("order_date").alias("last_order_date"),
+
+    def example(start: date) -> Column:
+        earlier = F.col("order_date") < midnight(start)
+        within = ~earlier & (F.col("order_date") < midnight(start + timedelta(days=days)))
+        total, last_order = F.when(earlier, F.col("order_total")), F.when(earlier, F.col("order_date"))
+        return F.struct(
+            F.count_if(earlier).alias("total_orders"),
+            F.nvl(exact_mean(F.sum(total), F.count(total)), F.lit(0.0)).alias("avg_order_value"),
+            days_since(F.max(last_order), start).alias("days_since_last_order"),
+            (F.count_if(within) == 0).cast("int").alias(LABEL),
+            F.lit(start).alias("window_start"),
+        )
+
+    end = midnight(max(window_starts) + timedelta(days=days))
+    known = filter_status(orders).where(F.col("order_date") < end)
+    history = known.groupBy(KEY).agg(F.array(*map(example, window_starts)).alias("examples"))
+    countries = category_codes(customers.select(KEY, "country"), "country")
+    examples = countries.join(history, KEY).select(KEY, "country_encoded", F.inline("examples"))
+    return examples.where("total_orders > 0")
+
+
+def with_known_orders(calls: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add ``known_orders``: the customer's completed orders dated strictly before ``logged_at``.
+
+    A range join would pair all of a customer's calls with all of their orders, and one running
+    total would put them into one task. Instead each day of a customer is totalled by itself,
+    starting from the sum of the daily counts before it.
+    """
+    dated = filter_status(orders).where("order_date IS NOT NULL AND customer_id IS NOT NULL")
+    purchases = dated.selectExpr(KEY, "order_date AS time", "1L AS orders")
+    asked = calls.select(KEY, F.col("logged_at").alias("time"), F.struct("*").alias("call"))
+    events = asked.unionByName(purchases, allowMissingColumns=True)
+    events = events.withColumn("day", F.to_date("time")).na.fill({"orders": 0})
+
+    daily = events.groupBy(KEY, "day").agg(
+        F.sum("orders").alias("own"), F.count("call").alias("calls")
     )
-    window_start = as_of - timedelta(days=days)
-    return history.where("total_orders > 0").select(
-        KEY,
-        "total_orders",
-        F.coalesce("avg_order_value", F.lit(0.0)).alias("avg_order_value"),
-        days_since("last_earlier_order", window_start).alias("days_since_last_order"),
-        churn_flag("last_order_date", as_of, days).alias(LABEL),
+    earlier = F.sum("own").over(Window.partitionBy(KEY).orderBy("day")) - F.col("own")
+    openings = daily.withColumn("orders", earlier).where("calls > 0").select(KEY, "day", "orders")
+
+    first, last = asked.select(F.min(F.to_date("time")), F.max(F.to_date("time"))).first()
+    logged_days = events.where(F.col("day").between(first, last))
+    # An opening has no time and comes first. A call comes before an order of the same instant.
+    so_far = Window.partitionBy(KEY, "day").orderBy("time", "orders")
+    totalled = logged_days.unionByName(openings, allowMissingColumns=True).withColumn(
+        "known_orders", F.sum("orders").over(so_far)
     )
+    return totalled.where("call IS NOT NULL").select("call.*", "known_orders")
 
 
 def monthly_snapshots(

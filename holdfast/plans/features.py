@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,12 @@ from holdfast.operators.preparation import encode_features, first_labelled_rows,
 from holdfast.operators.profiling import MAX_CORRELATION, redundant_columns
 from holdfast.operators.staging import pin, stage
 from holdfast.operators.validation import require_valid_features
-from holdfast.settings import AS_OF, CHURN_DAYS, KEY, LABEL, MODEL_FEATURES, SEED
-from holdfast.sources.csv_files import load_csv, write_csv
+from holdfast.settings import AS_OF, CHURN_DAYS, COMPLETED, KEY, LABEL, MODEL_FEATURES, SEED
+from holdfast.sources.csv_files import write_csv
+from holdfast.sources.customer_files import ENCODED_FILE, encode_and_validate, read_customer_csv
 from holdfast.sources.database import CONNECTIONS, read_database_table
 from holdfast.sources.schemas import CUSTOMERS, MODEL_INPUT, ORDERS, SCHEMAS
-from holdfast.sources.storage import fingerprint, output_dir
+from holdfast.sources.storage import fingerprint, output_dir, releasing_scratch
 from holdfast.sources.tables import (
     empty_table,
     local_table,
@@ -65,22 +66,47 @@ def extract_from_database(
 ) -> DataFrame:
     """Make the feature extract from the ``customers`` and ``orders`` tables at a JDBC address.
 
-    The database only serves key ranges; the join and the aggregate run in Spark.
+    The database serves key ranges and leaves out the orders of other statuses. The exact test of
+    the status, the join and the aggregate run in Spark.
     """
-    customers, orders = (
-        read_database_table(spark, url, table, connections, properties)
-        for table in (CUSTOMERS, ORDERS)
-    )
-    return customer_features(customers, orders, as_of, days)
+    read = partial(read_database_table, spark, url, connections=connections, properties=properties)
+    orders = read(ORDERS, where=f"status = '{COMPLETED}'")
+    return customer_features(read(CUSTOMERS), orders, as_of, days)
+
+
+def build_features_from_database(
+    spark: SparkSession,
+    url: str,
+    out_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    days: int = CHURN_DAYS,
+    connections: int = CONNECTIONS,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Extract from a JDBC address, encode and validate, and store the result as ``feature_table``.
+
+    The database is read once. Rows that fail validation never replace the earlier table.
+    """
+    with releasing_scratch(spark):
+        extract = extract_from_database(
+            spark, url, as_of=as_of, days=days, connections=connections, properties=properties
+        )
+        checked = require_valid_features(encode_features(stage(extract)))
+        return write_table(checked, output_dir(spark, out_dir), "feature_table")
 
 
 def transform_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the raw customer file into one encoded row per customer, in ``encoded_features.csv``."""
     history = read_as_stored(spark, data_dir, "customer_history")
     encoded = encode_features(stage(first_labelled_rows(history, "row_id")))
-    path = f"{output_dir(spark, out_dir)}/encoded_features.csv"
-    write_csv(encoded, path)
-    return load_csv(spark, path, encoded.schema)
+    write_csv(encoded, f"{output_dir(spark, out_dir)}/{ENCODED_FILE}")
+    return encoded
+
+
+def transform_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Like ``transform_features`` for a labelled CSV file, and validate the CSV that it writes."""
+    return encode_and_validate(read_customer_csv(spark, csv_path), output_dir(spark, out_dir))
 
 
 def build_feature_table(
@@ -142,8 +168,8 @@ def forward_churn_examples(
 ) -> DataFrame:
     """Build training rows whose features precede the label's window, so they cannot reveal it."""
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
-    countries = category_codes(customers.select(KEY, "country"), "country").drop("country")
-    return countries.join(forward_examples(orders, as_of, days), KEY)
+    window_start = as_of - timedelta(days=days)
+    return forward_examples(customers, orders, [window_start], days).drop("window_start")
 
 
 def basket_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,15 @@
 """Audits of keys, labels and allowed values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.dates import signup_parts
+from holdfast.functions.numeric import as_number, log_scale
+from holdfast.operators.encoding import category_codes
+from holdfast.operators.labels import with_known_orders
+from holdfast.operators.lookup import lookup_join
 from holdfast.operators.reshaping import named_reports
+from holdfast.operators.staging import stage
 from holdfast.operators.validation import (
     check_features,
     check_foreign_key,
@@ -11,7 +17,7 @@ from holdfast.operators.validation import (
     in_domain,
     repeated_keys,
 )
-from holdfast.settings import KEY, ORDER_STATUSES
+from holdfast.settings import KEY, MODEL_FEATURES, ORDER_STATUSES
 from holdfast.sources.schemas import CUSTOMERS, SHOP_TABLES
 from holdfast.sources.tables import read_table, read_tables
 
@@ -22,6 +28,9 @@ PRIMARY_KEYS = {
     "prediction_log": "log_id",
 }
 
+# How far a logged order count, on its log scale, may be from the true one.
+_COUNT_TOLERANCE = 1e-9
+
 
 def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether the feature tables have rows, only 0 and 1 as labels and no customer twice.
@@ -84,3 +93,31 @@ def check_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.isnull("order_date")).alias("undated_orders"),
         )
     )
+
+
+def audit_logged_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the features that callers sent against what the shop knew at the time of each call.
+
+    That tells real drift from wrong inputs. ``mismatches`` names the features that are missing or
+    differ. A repeated log row counts once, and calls for unknown customers are left out.
+    """
+    log, customers, orders = read_tables(
+        spark, data_dir, "prediction_log", "shop_customers", "shop_orders"
+    )
+    calls = log.select("log_id", "logged_at", KEY, *MODEL_FEATURES).where(F.isnotnull(KEY))
+    on_record = F.struct(
+        "country_encoded",
+        *signup_parts("signup_date"),
+        F.coalesce("marketing_opt_in", F.lit(False)).alias("marketing_opt_in"),
+    )
+    records = category_codes(customers, "country").select(KEY, on_record.alias("expected"))
+    known = stage(lookup_join(calls, records, [KEY]).dropDuplicates(["log_id"]))
+
+    def agrees(feature: str) -> Column:
+        if feature == "total_orders":
+            return F.abs(as_number(feature) - log_scale("known_orders")) <= _COUNT_TOLERANCE
+        return F.col(feature) == F.col("expected")[feature]
+
+    wrong = (F.when(agrees(feature), None).otherwise(feature) for feature in MODEL_FEATURES)
+    mismatches = F.concat_ws(",", *wrong).alias("mismatches")
+    return with_known_orders(known, orders).select("log_id", KEY, "known_orders", mismatches)

@@ -1,5 +1,7 @@
 """The audits restated in DuckDB SQL."""
 
+from holdfast.plans.features_sql import FEATURE_TABLE
+
 _FEATURE_VIOLATIONS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, unnest([1, 2, 3]) AS check_no, unnest(found) AS violations,
@@ -78,3 +80,22 @@ SELECT status,
 FROM shop_orders
 GROUP BY status
 """
+
+LOGGED_FEATURE_AUDIT = f"""
+WITH calls AS (
+    SELECT *, (
+        SELECT count(*) FROM shop_orders o
+        WHERE o.customer_id = l.customer_id AND status = 'completed' AND order_date < logged_at
+    ) AS known_orders
+    FROM (SELECT DISTINCT * FROM prediction_log) l
+)
+SELECT log_id, customer_id, known_orders,
+       concat_ws(',',
+           IF(abs(c.total_orders - ln(1 + known_orders)) <= 1e-9, NULL, 'total_orders'),
+           IF(c.country_encoded = f.country_encoded, NULL, 'country_encoded'),
+           IF(c.signup_year = f.signup_year, NULL, 'signup_year'),
+           IF(c.signup_month = f.signup_month, NULL, 'signup_month'),
+           IF(c.marketing_opt_in = coalesce(f.marketing_opt_in, false), NULL, 'marketing_opt_in')
+       ) AS mismatches
+FROM calls c JOIN ({FEATURE_TABLE}) f USING (customer_id)
+"""
