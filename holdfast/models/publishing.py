@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from holdfast.models.registry import ModelRegistry
 from holdfast.models.selection import Holdout, Run, best_model, compare_models, hold_out
-from holdfast.models.tracking import RUN_COUNTRIES, record_runs, run_path, saved_models, utc_now
+from holdfast.models.tracking import (
+    RUN_BASELINES,
+    RUN_COUNTRIES,
+    record_runs,
+    run_path,
+    saved_models,
+    utc_now,
+)
 from holdfast.operators.preparation import EXAMPLE_ID, TrainingSet, prepare_training
 from holdfast.operators.staging import stage
 from holdfast.operators.validation import in_domain, require_valid_features
-from holdfast.settings import LABEL, SEED
+from holdfast.settings import LABEL, PRODUCTION, SEED
 from holdfast.sources.storage import exists
 from holdfast.sources.tables import local_table, table_path, write_table
 
@@ -24,6 +31,7 @@ class Publication:
 
     holdout: Holdout
     runs: list[Run]
+    run_ids: list[int]
     winner: Run
     version: int
     baseline: DataFrame
@@ -52,12 +60,17 @@ class Publication:
 
 
 def publish_best_model(
-    training_set: TrainingSet, registry: ModelRegistry, out_dir: str, seed: int = SEED
+    training_set: TrainingSet,
+    registry: ModelRegistry,
+    out_dir: str,
+    seed: int = SEED,
+    training_key: str | None = None,
 ) -> Publication:
     """Compare the candidates, record all their runs and promote the most accurate one.
 
-    The winner's country codes are stored with it. The drift baseline is replaced last, so that a
-    failed training leaves the serving model with the baseline that belongs to it.
+    The winner's country codes and drift baseline are stored under its run before it is promoted.
+    Wherever the job stops, the serving model thus has the baseline that belongs to it. A caller
+    that gives a ``training_key`` can ask the registry afterwards whether the promotion happened.
     """
     spark = training_set.rows.sparkSession
     started_at = utc_now()
@@ -69,28 +82,50 @@ def publish_best_model(
     winner = best_model(runs)
     run_id = run_ids[runs.index(winner)]
     training_set.countries.write.parquet(run_path(out_dir, RUN_COUNTRIES, run_id))
+    training_set.baseline.write.parquet(run_path(out_dir, RUN_BASELINES, run_id))
     entry = {"run_id": run_id, "started_at": started_at, "accuracy": winner.accuracy}
     version = registry.promote(
-        local_table(spark, [entry], "run_id bigint, started_at timestamp_ntz, accuracy double"),
+        local_table(
+            spark,
+            [entry | {"training_key": training_key}],
+            "run_id bigint, started_at timestamp_ntz, accuracy double, training_key string",
+        ),
         saved_models(spark, out_dir).where(F.col("run_id") == run_id),
     )
-    baseline = write_table(training_set.baseline, out_dir, DRIFT_BASELINE)
-    return Publication(holdout, runs, winner, version, baseline)
+    baseline = expose_baseline(spark, out_dir, run_id)
+    return Publication(holdout, runs, run_ids, winner, version, baseline)
+
+
+def expose_baseline(spark: SparkSession, out_dir: str, run_id: int) -> DataFrame:
+    """Copy a promoted run's baseline to ``drift_baseline``, where drift checks can be pointed."""
+    baseline = spark.read.parquet(run_path(out_dir, RUN_BASELINES, run_id))
+    return write_table(baseline, out_dir, DRIFT_BASELINE)
 
 
 def retrain(
-    extract: DataFrame, registry: ModelRegistry, out_dir: str, seed: int = SEED
+    extract: DataFrame,
+    registry: ModelRegistry,
+    out_dir: str,
+    seed: int = SEED,
+    training_key: str | None = None,
 ) -> Publication:
     """Validate a fresh feature extract, prepare it and publish the best model trained on it."""
     checked = require_valid_features(stage(extract))
-    return publish_best_model(prepare_training(checked), registry, out_dir, seed)
+    return publish_best_model(prepare_training(checked), registry, out_dir, seed, training_key)
 
 
 def current_baseline(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
-    """The path of the baseline last published to ``out_dir``, or else of the feature store."""
-    if out_dir and exists(spark, table_path(out_dir, DRIFT_BASELINE)):
-        return table_path(out_dir, DRIFT_BASELINE)
-    return table_path(data_dir, "feature_store")
+    """The path of the baseline that belongs to the Production model in ``out_dir``.
+
+    Failing that, it is the folder's ``drift_baseline``, or else the feature store.
+    """
+    paths = []
+    if out_dir:
+        serving = ModelRegistry(spark, out_dir).versions().where(F.col("model_alias") == PRODUCTION)
+        paths = [run_path(out_dir, RUN_BASELINES, run) for (run,) in serving.select("run_id").take(1)]
+        paths.append(table_path(out_dir, DRIFT_BASELINE))
+    present = (path for path in paths if exists(spark, path))
+    return next(present, table_path(data_dir, "feature_store"))
 
 
 def published_countries(spark: SparkSession, folder: str, version: int) -> DataFrame | None:

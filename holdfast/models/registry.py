@@ -1,24 +1,36 @@
 """Numbered model versions, and the alias that says which of them serves."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import ModelUnavailableError
 from holdfast.models.model import ChurnModel, collect_models
 from holdfast.operators.ranking import number_rows
+from holdfast.operators.reshaping import union_all
+from holdfast.operators.staging import stage
 from holdfast.settings import PRODUCTION
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import BIGINT, DOUBLE, MODEL_BODY, TEXT, schema_of
 from holdfast.sources.storage import exists
 from holdfast.sources.tables import read_table, table_path
 
-# About 400 MB of tree nodes, or dozens of forests of the largest size that tuning tries.
-MAX_LOADED_TERMS = 10_000_000
+logger = logging.getLogger(__name__)
+
+# Models are loaded in groups of about so many inputs and tree nodes, which is some 80 MB. Each model
+# also adds its expressions to a query, so it counts for no less than the second figure.
+TERMS_PER_GROUP = 2_000_000
+_LEAST_TERMS = 40_000
 
 _VERSIONS = schema_of(
-    model_version=BIGINT, model_alias=TEXT, **MODEL_BODY, run_id=BIGINT, accuracy=DOUBLE
+    model_version=BIGINT,
+    model_alias=TEXT,
+    **MODEL_BODY,
+    run_id=BIGINT,
+    accuracy=DOUBLE,
+    training_key=TEXT,
 )
 
 
@@ -45,12 +57,18 @@ class ModelRegistry:
         """All versions, with the run and accuracy of those that were registered here."""
         return self._table.read()
 
+    def trained_as(self, training_key: str) -> Row | None:
+        """The ``model_version`` and ``run_id`` that a training of this name has registered."""
+        named = self.versions().where(F.col("training_key") == training_key)
+        return named.select("model_version", "run_id").first()
+
     def promote(self, winners: DataFrame, models: DataFrame) -> int | None:
         """Register runs as the next versions, by start time, and make the last one Production.
 
-        ``winners`` has ``run_id``, ``started_at`` and ``accuracy``; ``models`` has the saved models
-        by ``run_id``. A run without one gets a version that cannot score. Runs that are already
-        registered are skipped. New versions and the moved alias are one commit.
+        ``winners`` has ``run_id``, ``started_at``, ``accuracy`` and perhaps ``training_key``;
+        ``models`` has the saved models by ``run_id``. A run without one gets a version that cannot
+        score, with a warning if that is to serve. Runs that are already registered are skipped. New
+        versions and the moved alias are one commit.
 
         Returns the new Production version, or None if there was nothing to register.
         """
@@ -71,7 +89,11 @@ class ModelRegistry:
         retired = versions.where(F.col("model_alias") == PRODUCTION).drop("model_alias")
         changes = added.unionByName(retired, allowMissingColumns=True)
         self._table.upsert(f"from-version-{first}", changes)
-        return first + count - 1
+
+        last = first + count - 1
+        if self.versions().where(f"model_version = {last} AND model_kind IS NOT NULL").isEmpty():
+            logger.warning("Production is now version %s, which has no saved model to score", last)
+        return last
 
 
 def registered_versions(
@@ -82,16 +104,37 @@ def registered_versions(
     return read_table(spark, data_dir, "model_versions") if registry.is_new else registry.versions()
 
 
-def all_models(versions: DataFrame, only: Sequence[int] = ()) -> list[ChurnModel]:
-    """Load every version, or ``only`` some, if together they are small enough for each task."""
+def model_groups(versions: DataFrame, only: Sequence[int] = ()) -> list[list[int]]:
+    """Every version, or ``only`` some, in groups that are small enough to load together.
+
+    There is always at least one group, which is empty if there are no versions.
+    """
     if only:
         versions = versions.where(F.col("model_version").isin(*only))
-    size = versions.selectExpr("sum(array_size(inputs) + array_size(nodes))").first()[0] or 0
-    if size > MAX_LOADED_TERMS:
-        raise ModelUnavailableError(
-            f"{size} inputs and tree nodes are too many to load; score fewer versions at a time"
-        )
-    return collect_models(versions)
+    terms = f"greatest(array_size(inputs) + array_size(nodes), {_LEAST_TERMS})"
+    groups, room = [[]], TERMS_PER_GROUP
+    for version, size in sorted(versions.selectExpr("model_version", terms).collect()):
+        if groups[-1] and size > room:
+            groups.append([])
+            room = TERMS_PER_GROUP
+        groups[-1].append(version)
+        room -= size
+    return groups
+
+
+def with_all_models(
+    versions: DataFrame, use: Callable[[list[ChurnModel]], DataFrame], only: Sequence[int] = ()
+) -> DataFrame:
+    """What ``use`` makes of all models, however many there are.
+
+    If they take several groups, each group's result is staged before the next group is loaded.
+    """
+    *earlier, last = model_groups(versions, only)
+
+    def result(group: list[int]) -> DataFrame:
+        return use(collect_models(versions.where(F.col("model_version").isin(group))))
+
+    return union_all([*(stage(result(group)) for group in earlier), result(last)])
 
 
 def production_version(versions: DataFrame) -> int | None:

@@ -31,8 +31,12 @@ FOREST_DEPTHS = (5, 10)
 
 @dataclass(frozen=True)
 class Holdout:
-    """Training examples in stratified folds, and test examples that no fit ever sees."""
+    """Training examples in stratified folds, and test examples that no fit ever sees.
 
+    ``rows`` are the rows behind both, told apart by ``is_test``.
+    """
+
+    rows: DataFrame
     train: Examples
     test: Examples
 
@@ -83,7 +87,7 @@ def hold_out(rows: DataFrame, key: str, features: Sequence[str], seed: int = SEE
         return stage(tally_rows(split.where("is_test"), features))
 
     train, test = run_together(rows.sparkSession, [training_examples, test_tally])
-    return Holdout(train, Examples(test, train.scaling))
+    return Holdout(split, train, Examples(test, train.scaling))
 
 
 def cross_validate_forests(

@@ -18,6 +18,7 @@ from holdfast.sources.tables import local_table, read_if_present, table_path
 EXPERIMENT = "churn_prediction"
 RUN_MODELS = "run_models"
 RUN_COUNTRIES = "run_countries"
+RUN_BASELINES = "run_baselines"
 
 
 def utc_now() -> datetime:

@@ -1,15 +1,15 @@
 """Fitting the three kinds of churn model with MLlib.
 
 Churn features take few distinct values, so rows are first tallied: equal rows become one example
-with a weight. MLlib's many passes then run over the examples, and the table itself is read only
-to make them.
+with a weight. The logistic model and the tree make their many passes over the examples. A forest's
+bootstrap must draw single rows, so for it the examples are expanded again.
 """
 
 import math
 from collections.abc import Sequence
+from ctypes import c_int32
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
-from random import Random
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.ml import Model
@@ -31,14 +31,10 @@ from holdfast.sources.storage import scratch_path
 MAX_ITERATIONS = 1000
 # The deepest tree that MLlib can grow.
 FULL_DEPTH = 30
-# A feature with no more distinct values than this can be split between any two of them.
-TREE_BINS = 1024
+# A forest chooses its splits among this many quantiles of each feature, unless told otherwise.
 FOREST_BINS = 64
-# Up to this many rows a forest's bootstrap draws single rows; see ``fit_forest``.
-BOOTSTRAP_UNITS = 100_000
 
-_GROVE_TREES = 25
-_EXAMPLES_PER_TASK = 100_000
+_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -94,43 +90,37 @@ def fit_logistic(examples: Examples, inverse_penalty: float = 1.0) -> ChurnModel
 
 
 def fit_tree(examples: Examples) -> ChurnModel:
-    """Grow one tree on all rows and features until no split lowers the Gini impurity."""
-    estimator = _gini_trees(1, FULL_DEPTH, TREE_BINS, len(examples.scaling)).setBootstrap(False)
-    nodes = _tree_nodes(examples, estimator.fit(_vectorize(examples)))
+    """Grow one tree on all rows and features until no split lowers the Gini impurity.
+
+    A feature can be split between any two of its values, however many it has.
+    """
+    estimator = _gini_trees(1, FULL_DEPTH, _bins_for_every_value(examples), len(examples.scaling))
+    nodes = _tree_nodes(examples, estimator.setBootstrap(False).fit(_vectorize(examples)))
     return ChurnModel("tree", examples.scaling, nodes=nodes)
 
 
 def fit_forest(
-    examples: Examples,
-    trees: int,
-    depth: int,
-    seed: int = SEED,
-    bootstrap_units: int = BOOTSTRAP_UNITS,
+    examples: Examples, trees: int, depth: int, seed: int = SEED, bins: int = FOREST_BINS
 ) -> ChurnModel:
-    """Grow trees on bootstrap samples, each split chosen among square-root many features.
-
-    With more rows than ``bootstrap_units``, the bootstrap draws bundles of equal rows instead of
-    single rows. Every row keeps its weight, and the cost stops growing with the table.
+    """Grow trees on bootstrap samples of the rows, each split among square-root many features.
 
-    Executors idle while MLlib settles a level's splits, so a few groves are grown side by side.
+    A feature with more than ``bins`` values is split at that many of its quantiles only.
     """
     per_split = max(math.isqrt(len(examples.scaling)), 1)
-    vectors = _vectorize(examples, math.ceil(examples.size.rows / bootstrap_units)).persist()
-
-    def grow(first_tree: int) -> pa.Table:
-        size = min(trees - first_tree, _GROVE_TREES)
-        own_seed = Random(f"{seed}:{first_tree}").getrandbits(31)
-        grove = _gini_trees(size, depth, FOREST_BINS, per_split).setSeed(own_seed).fit(vectors)
-        return _tree_nodes(examples, grove, first_tree)
-
-    try:
-        groves = (partial(grow, first_tree) for first_tree in range(0, trees, _GROVE_TREES))
-        nodes = pa.concat_tables(run_together(vectors.sparkSession, groves))
-    finally:
-        vectors.unpersist()
+    estimator = _gini_trees(trees, depth, bins, per_split).setSeed(seed)
+    nodes = _tree_nodes(examples, estimator.fit(_vectorize(examples, single_rows=True)))
     return ChurnModel("forest", examples.scaling, nodes=nodes)
 
 
+def _bins_for_every_value(examples: Examples) -> int:
+    distinct = examples.tally.select(*(F.count_distinct(s.feature) for s in examples.scaling))
+    bins = max(2, *distinct.first())
+    # MLlib looks for values in a sample of bins squared examples, and squares in 32 bits.
+    while c_int32(bins * bins).value < min(examples.size.examples, 1 << 30):
+        bins += 1
+    return bins
+
+
 def _gini_trees(trees: int, depth: int, bins: int, per_split: int) -> RandomForestRegressor:
     """Unpruned Gini trees.
 
@@ -150,32 +140,30 @@ def _gini_trees(trees: int, depth: int, bins: int, per_split: int) -> RandomFore
     )
 
 
-def _vectorize(examples: Examples, bundle_rows: int | None = None) -> DataFrame:
-    """The examples as MLlib takes them, cut into bundles of at most ``bundle_rows`` if given."""
+def _vectorize(examples: Examples, single_rows: bool = False) -> DataFrame:
+    """The examples as MLlib takes them, or each of the rows behind them."""
     if not examples.size.rows:
         raise TrainingError("There are no rows to train on")
-    bundle_rows = bundle_rows or examples.size.rows
-    bundles = examples.tally.selectExpr(
-        "*", f"explode(sequence(0L, copies - 1, {bundle_rows}L)) AS start"
-    )
+    # An example with very many copies is spread over the tasks in parts.
+    part_rows = _ROWS_PER_TASK // 100 if single_rows else examples.size.rows
+    parts = examples.tally.selectExpr(
+        "*", f"explode(sequence(0L, copies - 1, {part_rows}L)) AS start"
+    ).withColumn("copies", F.expr(f"least(copies - start, {part_rows}L)"))
     # MLlib draws its samples per partition. A layout that follows from the rows alone makes the
     # fit the same however the table is stored and whatever cluster it runs on.
-    units = max(examples.size.examples, examples.size.rows // bundle_rows)
-    tasks = max(math.ceil(units / _EXAMPLES_PER_TASK), 2)
+    units = examples.size.rows if single_rows else examples.size.examples
     features = [scale.feature for scale in examples.scaling]
     identity = [*features, LABEL, "start", "copies"]
-    return (
-        bundles.repartition(tasks, *identity)
-        .sortWithinPartitions(*identity)
-        .select(
-            array_to_vector(F.array(*features)).alias("features"),
-            F.col(LABEL).cast("double").alias("label"),
-            F.expr(f"double(least(copies - start, {bundle_rows}L))").alias("weight"),
-        )
+    laid_out = parts.repartition(max(math.ceil(units / _ROWS_PER_TASK), 2), *identity)
+    weight = "explode(array_repeat(1D, int(copies)))" if single_rows else "double(copies)"
+    return laid_out.sortWithinPartitions(*identity).select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col(LABEL).cast("double").alias("label"),
+        F.expr(weight).alias("weight"),
     )
 
 
-def _tree_nodes(examples: Examples, fitted: Model, first_tree: int = 0) -> pa.Table:
+def _tree_nodes(examples: Examples, fitted: Model) -> pa.Table:
     """Take the nodes from the saved MLlib model, which is the only view that Python has of them.
 
     Scaling cannot change a split, so trees grow on raw values and their thresholds are scaled
@@ -191,7 +179,7 @@ def _tree_nodes(examples: Examples, fitted: Model, first_tree: int = 0) -> pa.Ta
         for part in ("feature", "center", "spread")
     }
     nodes = saved.withColumns(tested).selectExpr(
-        f"treeID + {first_tree} AS tree_no",
+        "treeID AS tree_no",
         "id AS node_no",
         "feature",
         "(get(split.leftCategoriesOrThreshold, 0) - center) / spread AS threshold",

@@ -1,21 +1,26 @@
 """Judging models: on labelled rows, and by what customers did after each prediction."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import TrainingError
 from holdfast.functions.churn import churn_cutoff
 from holdfast.functions.decisions import risk_tier
+from holdfast.functions.numeric import log_scale
+from holdfast.models.model import ChurnModel, collect_models
 from holdfast.models.registry import (
-    all_models,
     production_model,
     production_version,
     registered_versions,
+    with_all_models,
 )
 from holdfast.models.scoring import prediction, score_batch, score_with_each
-from holdfast.models.training import tally_rows
+from holdfast.models.training import fit_logistic, gather_examples, tally_rows
 from holdfast.operators.evaluation import (
     churn_rates,
     confusion,
@@ -23,11 +28,16 @@ from holdfast.operators.evaluation import (
     threshold_sweep,
     with_outcomes,
 )
-from holdfast.operators.labels import with_label
+from holdfast.operators.labels import forward_examples, with_label
+from holdfast.operators.reshaping import union_all
+from holdfast.operators.staging import stage
+from holdfast.session import run_together
 from holdfast.settings import AS_OF, CHURN_DAYS, KEY, LABEL, MODEL_FEATURES
-from holdfast.sources.tables import read_table, read_tables
+from holdfast.sources.storage import output_dir
+from holdfast.sources.tables import local_table, read_table, read_tables, write_table
 
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
+BACKTEST_FEATURES = ("country_encoded", "log_orders", "days_since_last_order", "avg_order_value")
 
 
 def compare_model_versions(
@@ -40,15 +50,56 @@ def compare_model_versions(
     """
     versions = registered_versions(spark, data_dir)
     production = production_version(versions)
-    models = all_models(versions, [*only, production] if only else ())
-    serving = next((model for model in models if model.version == production), None)
-    served = prediction(serving)["churn_risk"] if serving else F.lit(None).cast("int")
-
+    serving = collect_models(versions.where(F.col("model_version") == production))
+    served = prediction(serving[0])["churn_risk"] if serving else F.lit(None).cast("int")
     tally = tally_rows(read_table(spark, data_dir, "feature_store"), MODEL_FEATURES)
-    scored = score_with_each(tally.withColumn("served", served), models)
     disagreements = F.expr("sum(copies * int(churn_risk <> served)) AS disagreements")
-    answered = scored.where("churn_risk IS NOT NULL")
-    return answered.groupBy("model_version").agg(*confusion(weight="copies"), disagreements)
+
+    def compare(models: list[ChurnModel]) -> DataFrame:
+        scored = score_with_each(tally.withColumn("served", served), models)
+        answered = scored.where("churn_risk IS NOT NULL")
+        return answered.groupBy("model_version").agg(*confusion(weight="copies"), disagreements)
+
+    return with_all_models(versions, compare, [*only, production] if only else ())
+
+
+def backtest_churn_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    days: int = CHURN_DAYS,
+    periods: int = 5,
+) -> DataFrame:
+    """Test whether past orders predict churn: refit every ``days`` days and predict the next ones.
+
+    Each ``test_day`` gets a logistic model of the period before it, so the model knows nothing that
+    was unknown on that day. Without both labels in that period there is no prediction. Each day's
+    accuracy and recall are stored as ``backtest_metrics``.
+    """
+    customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
+    starts = [as_of - timedelta(days=days * back) for back in range(1, periods + 2)]
+    examples = forward_examples(customers, orders, starts, days)
+    examples = stage(examples.withColumn("log_orders", log_scale("total_orders")), "window_start")
+
+    def predict(test_day: date, training_day: date) -> DataFrame:
+        known = examples.where(F.col("window_start") == training_day)
+        try:
+            model = fit_logistic(gather_examples(known, BACKTEST_FEATURES))
+        except TrainingError:
+            model = ChurnModel("none", ())
+        return score_batch(examples.where(F.col("window_start") == test_day), model)
+
+    by_day = run_together(spark, [partial(predict, *pair) for pair in pairwise(starts)])
+    predictions = union_all(by_day).withColumnRenamed("window_start", "test_day")
+    metrics = predictions.where("churn_risk IS NOT NULL").groupBy("test_day").agg(*confusion())
+    test_days = local_table(spark, ({"test_day": day} for day in starts[:-1]), "test_day date")
+    metrics = test_days.join(metrics, "test_day", "left")
+    write_table(metrics, output_dir(spark, out_dir), "backtest_metrics")
+    return predictions.select(
+        "test_day", KEY, "total_orders", "days_since_last_order", LABEL, "probability", "churn_risk"
+    )
 
 
 def recall_by_threshold(

@@ -1,6 +1,7 @@
 """Scoring requests and customers, and turning scores into actions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.decisions import percent_text, retention_action, risk_tier, tier_action
 from holdfast.functions.numeric import clip
 from holdfast.models.publishing import published_countries
-from holdfast.models.registry import all_models, production_model, registered_versions
+from holdfast.models.registry import production_model, registered_versions, with_all_models
 from holdfast.models.scoring import align_features, prediction, score_with_each
 from holdfast.operators.encoding import MISSING_CODE, category_dictionary
 from holdfast.operators.evaluation import latest_predictions
@@ -48,8 +49,8 @@ def score_all_versions(
     spark: SparkSession, data_dir: str, *, only: Sequence[int] = ()
 ) -> DataFrame:
     """Score every customer in the feature store with every registered version, or ``only`` some."""
-    models = all_models(registered_versions(spark, data_dir), only)
-    scored = score_with_each(use_idle_cores(read_table(spark, data_dir, "feature_store")), models)
+    score = partial(score_with_each, use_idle_cores(read_table(spark, data_dir, "feature_store")))
+    scored = with_all_models(registered_versions(spark, data_dir), score, only)
     return scored.select(KEY, "model_version", "churn_risk", "probability")
 
 

@@ -5,15 +5,29 @@ from dataclasses import asdict
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.functions.numeric import clip
 from holdfast.models.model import ChurnModel, load_model, persist_model
 from holdfast.models.publishing import Publication, current_baseline, publish_best_model, retrain
-from holdfast.models.registry import ModelRegistry, production_version, registered_versions
-from holdfast.models.scoring import score_batch
+from holdfast.models.registry import (
+    ModelRegistry,
+    production_model,
+    production_version,
+    registered_versions,
+)
+from holdfast.models.scoring import prediction, score_batch
 from holdfast.models.selection import hold_out, tune_forest
-from holdfast.models.tracking import record_runs, utc_now
-from holdfast.models.training import Examples, fit_forest, fit_logistic, fit_tree, gather_examples
+from holdfast.models.tracking import RUN_MODELS, record_runs, run_path, utc_now
+from holdfast.models.training import (
+    FOREST_BINS,
+    Examples,
+    fit_forest,
+    fit_logistic,
+    fit_tree,
+    gather_examples,
+)
 from holdfast.operators.labels import customer_features
 from holdfast.operators.preparation import prepare_training
 from holdfast.operators.sampling import split_train_test
@@ -22,12 +36,22 @@ from holdfast.operators.staging import stage
 from holdfast.plans.drift import drift_check
 from holdfast.plans.features import forward_churn_examples
 from holdfast.settings import AS_OF, DRIFT_THRESHOLD, KEY, LABEL, MODEL_FEATURES, SEED
+from holdfast.sources.customer_files import encode_and_validate, read_customer_csv
 from holdfast.sources.schemas import MODEL_INPUT
-from holdfast.sources.storage import output_dir
-from holdfast.sources.tables import local_table, read_as_stored, read_table, read_tables, table_path
+from holdfast.sources.storage import output_dir, releasing_scratch
+from holdfast.sources.tables import (
+    local_table,
+    read_as_stored,
+    read_table,
+    read_tables,
+    table_path,
+    write_table,
+)
 
 FORWARD_FEATURES = ("country_encoded", "total_orders", "days_since_last_order", "avg_order_value")
 
+_TRAINING_SCORES = "training_scores"
+
 
 def train_logistic(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Fit a regularized logistic model on four fifths of the feature store and score all of it."""
@@ -42,10 +66,19 @@ def train_decision_tree(spark: SparkSession, data_dir: str, *, seed: int = SEED)
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, *, trees: int = 100, depth: int = 10, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = 100,
+    depth: int = 10,
+    bins: int = FOREST_BINS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Fit a random forest on four fifths of the feature store and score all of it."""
-    fit = partial(fit_forest, trees=trees, depth=depth, seed=seed)
+    """Fit a random forest on four fifths of the feature store and score all of it.
+
+    A feature with more than ``bins`` values is split at that many of its quantiles only.
+    """
+    fit = partial(fit_forest, trees=trees, depth=depth, seed=seed, bins=bins)
     return _fit_and_score(read_table(spark, data_dir, "feature_store"), MODEL_FEATURES, fit, seed)
 
 
@@ -56,11 +89,15 @@ def train_forward_churn(
     as_of: date = AS_OF,
     trees: int = 100,
     depth: int = 5,
+    bins: int = FOREST_BINS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Learn the next 90 days' churn from the orders, recency and spend known beforehand."""
+    """Learn the next 90 days' churn from the orders, recency and spend known beforehand.
+
+    Recency and order value have many values, and are split at ``bins`` of their quantiles only.
+    """
     examples = stage(forward_churn_examples(spark, data_dir, as_of=as_of))
-    fit = partial(fit_forest, trees=trees, depth=depth, seed=seed)
+    fit = partial(fit_forest, trees=trees, depth=depth, seed=seed, bins=bins)
     return _fit_and_score(examples, FORWARD_FEATURES, fit, seed)
 
 
@@ -119,12 +156,13 @@ def train_and_publish(
 
     The test rows both measure the candidates and pick the winner, so its accuracy is a little
     optimistic. The job stores ``drift_baseline``, ``model_runs``, ``run_models``,
-    ``run_countries`` and ``model_registry``.
+    ``run_countries``, ``run_baselines`` and ``model_registry``.
     """
     out_dir = output_dir(spark, out_dir)
-    training_set = prepare_training(read_as_stored(spark, data_dir, "customer_history"))
-    registry = ModelRegistry.continuing(spark, data_dir, out_dir)
-    return publish_best_model(training_set, registry, out_dir, seed).leaderboard()
+    with releasing_scratch(spark):
+        training_set = prepare_training(read_as_stored(spark, data_dir, "customer_history"))
+        registry = ModelRegistry.continuing(spark, data_dir, out_dir)
+        return publish_best_model(training_set, registry, out_dir, seed).leaderboard()
 
 
 def train_from_shop(
@@ -135,8 +173,50 @@ def train_from_shop(
     as_of: date = AS_OF,
     seed: int = SEED,
 ) -> DataFrame:
-    """Like ``train_and_publish``, but with features and labels taken from the shop's own orders."""
-    return _train_on_shop(spark, data_dir, out_dir, as_of, seed).leaderboard()
+    """Like ``train_and_publish``, but with features and labels taken from the shop's own orders.
+
+    The result, also stored as ``training_scores``, has each prepared customer's probability under
+    each of the three saved models, and names the winner and its version.
+    """
+    out_dir = output_dir(spark, out_dir)
+    with releasing_scratch(spark):
+        published = _train_on_shop(spark, data_dir, out_dir, as_of, seed)
+        saved = (load_model(spark, run_path(out_dir, RUN_MODELS, run)) for run in published.run_ids)
+        scores = (prediction(m)["probability"].alias(f"{m.kind}_probability") for m in saved)
+        rows = use_idle_cores(stage(published.holdout.rows))
+        scored = rows.select(KEY, "total_orders", LABEL, "is_test", *scores, *_verdict(published))
+        return write_table(scored, out_dir, _TRAINING_SCORES)
+
+
+def train_from_csv(
+    spark: SparkSession,
+    csv_path: str,
+    out_dir: str | None = None,
+    *,
+    versions_dir: str | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Take a labelled customer CSV file through transform, validation and training to Production.
+
+    The file may be the one that ``extract_customer_features`` writes. A new registry goes on from
+    the ``model_versions`` in ``versions_dir``. The result, also stored as ``training_scores``, has
+    each encoded customer with the probability from the reloaded Production model, unless cleaning
+    dropped the customer as an outlier.
+    """
+    out_dir = output_dir(spark, out_dir)
+    with releasing_scratch(spark):
+        customers = read_customer_csv(spark, csv_path)
+        encoded = encode_and_validate(customers, out_dir)
+        counted = customers.withColumn("total_orders", clip(F.col("total_orders"), lower=0))
+        registry = ModelRegistry.continuing(spark, versions_dir or out_dir, out_dir)
+        published = publish_best_model(prepare_training(counted), registry, out_dir, seed)
+
+        scored = score_batch(published.holdout.rows, production_model(spark, out_dir))
+        scored = scored.select(F.col(KEY).alias("scored_id"), "is_test", "probability")
+        joined = encoded.join(scored, F.col(KEY).eqNullSafe(F.col("scored_id")), "left")
+        outcome = [F.isnull("is_test").alias("is_outlier"), "is_test", "probability"]
+        result = joined.select(*encoded.columns, *outcome, *_verdict(published))
+        return write_table(result, out_dir, _TRAINING_SCORES)
 
 
 def retrain_on_drift(
@@ -157,14 +237,15 @@ def retrain_on_drift(
     verdict = drift_check(spark, data_dir, baseline=baseline, threshold=threshold).first()
     report = {"psi": verdict.psi, "retrained": verdict.drifted}
     if verdict.drifted:
-        published = _train_on_shop(spark, data_dir, out_dir, as_of, seed)
-        report |= {
-            "prepared_rows": published.baseline.count(),
-            "run_name": published.winner.model.kind,
-            "accuracy": published.winner.accuracy,
-            "roc_auc": published.holdout.roc_auc(published.winner.model),
-            "production_version": published.version,
-        }
+        with releasing_scratch(spark):
+            published = _train_on_shop(spark, data_dir, output_dir(spark, out_dir), as_of, seed)
+            report |= {
+                "prepared_rows": published.baseline.count(),
+                "run_name": published.winner.model.kind,
+                "accuracy": published.winner.accuracy,
+                "roc_auc": published.holdout.roc_auc(published.winner.model),
+                "production_version": published.version,
+            }
     else:
         versions = registered_versions(spark, data_dir, out_dir)
         report["production_version"] = production_version(versions)
@@ -177,14 +258,18 @@ def retrain_on_drift(
 
 
 def _train_on_shop(
-    spark: SparkSession, data_dir: str, out_dir: str | None, as_of: date, seed: int
+    spark: SparkSession, data_dir: str, out_dir: str, as_of: date, seed: int
 ) -> Publication:
-    out_dir = output_dir(spark, out_dir)
     customers, orders = read_tables(spark, data_dir, "shop_customers", "shop_orders")
     registry = ModelRegistry.continuing(spark, data_dir, out_dir)
     return retrain(customer_features(customers, orders, as_of), registry, out_dir, seed)
 
 
+def _verdict(published: Publication) -> list[Column]:
+    version = F.lit(published.version).cast("bigint").alias("model_version")
+    return [F.lit(published.winner.model.kind).alias("winner"), version]
+
+
 def _fit_and_score(
     rows: DataFrame, features: Sequence[str], fit: Callable[[Examples], ChurnModel], seed: int
 ) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import datetime
 import pytest
 
 from holdfast.errors import ModelUnavailableError
-from holdfast.plans import evaluation, runs, scoring, scoring_sql
+from holdfast.models import registry
+from holdfast.plans import evaluation, evaluation_sql, runs, scoring, scoring_sql
 from tests.support import add_rows, assert_matches_sql, copy_tables, read_rows, rows_of
 
 ORDERS = {"feature": "total_orders", "center": 1.0, "spread": 2.0, "weight": -3.0}
@@ -72,6 +73,15 @@ def test_without_production_nothing_is_scored_and_nothing_disagrees(spark, zoo):
     assert rows_of(narrowed) == [row for row in rows_of(compared) if row[0] in (2, 5)]
 
 
+def test_a_registry_too_large_to_load_at_once_is_scored_in_groups(spark, tiny, monkeypatch):
+    monkeypatch.setattr(registry, "TERMS_PER_GROUP", 1)
+    assert len(registry.model_groups(registry.registered_versions(spark, tiny))) == 6
+    scores = scoring.score_all_versions(spark, tiny)
+    assert_matches_sql(scores, scoring_sql.SCORES_OF_ALL_VERSIONS, tiny)
+    compared = evaluation.compare_model_versions(spark, tiny)
+    assert_matches_sql(compared, evaluation_sql.MODEL_COMPARISON, tiny)
+
+
 def test_requests_are_scored_by_the_highest_production_version(spark, tiny, tmp_path, out_dir):
     versions = read_rows(tiny, "model_versions").to_pylist()
     forest = next(version for version in versions if version["model_kind"] == "forest")

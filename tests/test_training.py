@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,11 +14,19 @@ from holdfast.models.registry import production_model
 from holdfast.models.scaling import fit_scaling, standardize
 from holdfast.models.scoring import score_batch, tree_probability
 from holdfast.models.selection import Run, Trial, best_model, best_trial
-from holdfast.models.training import fit_forest, gather_examples
-from holdfast.plans import drift, features_sql, runs, scoring, training
+from holdfast.models.training import fit_forest, fit_tree, gather_examples
+from holdfast.plans import drift, evaluation, features, features_sql, runs, scoring, training
 from holdfast.settings import MODEL_FEATURES
 from holdfast.sources.tables import read_table
-from tests.support import add_rows, assert_same_rows, copy_tables, query, read_rows, rows_of
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    copy_tables,
+    query,
+    read_rows,
+    rows_of,
+    scratch_folders,
+)
 
 FEATURES = list(MODEL_FEATURES)
 
@@ -31,15 +39,16 @@ def with_features(result, data_dir: str) -> pd.DataFrame:
     return rows
 
 
-def newton_optimum(rows: pd.DataFrame):
+def newton_optimum(rows: pd.DataFrame, names: list[str] = FEATURES):
     """The penalized logistic optimum, as a function from rows to probabilities, and its weights."""
-    values = rows[FEATURES].astype(float)
+    values = rows[names].astype(float)
     center, spread = values.mean(), values.std(ddof=0).replace(0, 1)
 
     def design(some: pd.DataFrame) -> np.ndarray:
-        return np.c_[(some[FEATURES].astype(float) - center) / spread, np.ones(len(some))]
+        return np.c_[(some[names].astype(float) - center) / spread, np.ones(len(some))]
 
-    x, penalty, weights = design(rows), np.diag([1.0] * len(FEATURES) + [0.0]), np.zeros(6)
+    x, penalty = design(rows), np.diag([1.0] * len(names) + [0.0])
+    weights = np.zeros(len(penalty))
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ weights))
         gradient = x.T @ (p - rows.churned) + penalty @ weights
@@ -135,12 +144,22 @@ def test_the_forest_ignores_held_out_labels_and_the_layout(spark, tiny, tmp_path
     assert_same_rows(first, second)
 
 
-def test_a_forest_from_bundled_rows_learns_a_planted_signal_and_survives_storage(spark, tmp_path):
-    flipped = "pmod(xxhash64(id), 20) = 0"
-    rows = spark.range(30_000).selectExpr(
+def test_the_full_tree_tells_six_thousand_values_apart(spark):
+    rows = spark.range(12_000).selectExpr("id % 6000 AS x")
+    rows = rows.selectExpr("x", "int(pmod(xxhash64(x DIV 61), 2)) AS churned")
+    scored = score_batch(rows, fit_tree(gather_examples(rows, ["x"])))
+    assert accuracy(scored.toArrow().to_pandas()) == 1
+
+
+def test_a_large_forest_draws_single_rows_learns_a_signal_and_survives_storage(spark, tmp_path):
+    flipped, size = "pmod(xxhash64(id), 20) = 0", 500_000
+    rows = spark.range(size).selectExpr(
         "id % 20 AS x", "id % 3 AS noise", f"int((id % 20 < 7) <> ({flipped})) AS churned"
     )
-    forest = fit_forest(gather_examples(rows, ["x", "noise"]), 20, 6, bootstrap_units=1000)
+    forest = fit_forest(gather_examples(rows, ["x", "noise"]), 100, 3)
+    roots = forest.nodes.to_pandas().query("node_no == 0").churn_share
+    assert roots.std() == pytest.approx(math.sqrt(0.365 * 0.635 / size), rel=0.25)
+
     persist_model(spark, forest, f"{tmp_path}/model")
     scored = score_batch(rows, load_model(spark, f"{tmp_path}/model"))
     assert rows_of(scored) == rows_of(score_batch(rows, forest))
@@ -184,14 +203,15 @@ def test_ties_go_to_the_earlier_run_and_the_simpler_forest():
     assert best_trial(trials) is trials[1]
 
 
-def test_tuning_saves_the_forest_with_the_best_mean_accuracy(spark, tiny, out_dir):
-    grid = training.tune_random_forest(spark, tiny, out_dir).collect()
+def test_tuning_saves_the_forest_with_the_best_mean_accuracy(spark, small, out_dir):
+    grid = training.tune_random_forest(spark, small, out_dir).collect()
     assert sorted(row[:2] for row in grid) == [(50, 5), (50, 10), (100, 5), (100, 10)]
     (chosen,) = [row for row in grid if row.chosen]
     for row in grid:
-        assert (row.train_rows, len(row.fold_accuracies)) == (960, 3)
+        assert (row.train_rows, len(row.fold_accuracies)) == (9600, 3)
         assert row.mean_accuracy == pytest.approx(np.mean(row.fold_accuracies))
-        assert 0.65 < row.mean_accuracy <= chosen.mean_accuracy
+        assert row.mean_accuracy <= chosen.mean_accuracy
+        assert all(0.72 <= found <= 0.82 for found in [*row.fold_accuracies, chosen.test_accuracy])
         assert (row.test_accuracy is not None) == row.chosen
 
     (run,) = read_rows(out_dir, "model_runs").to_pylist()
@@ -202,7 +222,9 @@ def test_tuning_saves_the_forest_with_the_best_mean_accuracy(spark, tiny, out_di
 
 
 def test_the_most_accurate_candidate_becomes_production(spark, small, out_dir):
+    scratch = scratch_folders(spark)
     board = sorted(training.train_and_publish(spark, small, out_dir).collect(), key=lambda r: r[1])
+    assert scratch_folders(spark) == scratch
     assert [row.run_name for row in board] == ["logistic", "tree", "forest"]
     assert [row.max_depth is None for row in board] == [True, True, False]
     winner = max(board, key=lambda row: row.accuracy)
@@ -242,6 +264,74 @@ def test_drift_leads_to_a_new_model_with_its_own_baseline_and_country_codes(spar
     assert [tier is not None for *_, tier in rows_of(lists)] == [True, False]
 
 
+def test_training_on_the_shop_scores_every_customer_with_all_saved_models(spark, small, out_dir):
+    scores = training.train_from_shop(spark, small, out_dir).toArrow().to_pandas()
+    baseline = read_rows(out_dir, "drift_baseline").to_pandas()
+    rows = scores.merge(baseline)
+    assert len(rows) == len(baseline) and rows.is_test.sum() == math.ceil(len(rows) / 5)
+    optimum, _ = newton_optimum(rows[~rows.is_test], [name for name in FEATURES if name in rows])
+    assert rows.logistic_probability.to_numpy() == pytest.approx(optimum(rows), abs=1e-6)
+
+    tested = {}
+    for kind in ("logistic", "tree", "forest"):
+        chance = rows[f"{kind}_probability"]
+        tested[kind] = rows.assign(probability=chance, churn_risk=chance > 0.5)[rows.is_test]
+    winner, serving = max(tested, key=lambda k: accuracy(tested[k])), production_model(spark, out_dir)
+    assert set(zip(rows.winner, rows.model_version)) == {(winner, serving.version)}
+    assert serving.kind == winner and accuracy(tested[winner]) >= 0.78
+    assert min(area_under_curve(tested[kind]) for kind in ("logistic", "forest")) >= 0.8
+
+
+def test_the_extract_as_csv_leads_to_a_model_that_scores_requests(spark, tiny, tmp_path):
+    folder = copy_tables(tiny, tmp_path, "prediction_requests")
+    features.extract_customer_features(spark, tiny, folder)
+    result = training.train_from_csv(spark, f"{folder}/customer_features.csv", folder)
+    encoded = query(features_sql.FEATURE_TABLE, tiny)
+    assert_same_rows(result.select(encoded.column_names), encoded)
+
+    rows = result.toArrow().to_pandas()
+    low, high = rows.total_orders.quantile([0.25, 0.75])
+    typical = rows.total_orders.between(low - 1.5 * (high - low), high + 1.5 * (high - low))
+    assert (rows.is_outlier != typical).all() and (rows.probability.notna() == typical).all()
+    assert rows.is_test.sum() == math.ceil(typical.sum() / 5)
+    answers = scoring.score_requests(spark, folder).where("probability IS NOT NULL")
+    assert rows_of(answers.select("model_version").distinct()) == [(1,)]
+
+
+def test_each_backtest_day_is_predicted_from_the_period_before(spark, tiny, out_dir):
+    names = ["country_encoded", "log_orders", "days_since_last_order", "avg_order_value"]
+
+    def examples(day: date) -> pd.DataFrame:
+        found = features.forward_churn_examples(spark, tiny, as_of=day + timedelta(days=90))
+        rows = found.toArrow().to_pandas()
+        return rows.assign(log_orders=np.log1p(rows.total_orders))
+
+    result = evaluation.backtest_churn_model(spark, tiny, out_dir).toArrow().to_pandas()
+    metrics = read_rows(out_dir, "backtest_metrics").to_pandas().set_index("test_day")
+    assert set(result.test_day) == {date(2024, 5, 24) - timedelta(days=90 * n) for n in range(5)}
+    for day, predicted in result.groupby("test_day"):
+        own = examples(day)
+        rows, (optimum, _) = predicted.merge(own), newton_optimum(examples(day - timedelta(90)), names)
+        assert len(rows) == len(predicted) == len(own)
+        assert rows.probability.to_numpy() == pytest.approx(optimum(rows), abs=1e-4)
+        caught = rows[rows.churned == 1].churn_risk.mean()
+        assert list(metrics.loc[day, ["accuracy", "recall"]]) == pytest.approx([accuracy(rows), caught])
+
+
+def test_a_backtest_day_without_both_labels_has_no_prediction(spark, tmp_path):
+    add_rows(tmp_path, "shop_customers", [(1,)])
+    shop = add_rows(tmp_path, "shop_orders", [(1, 1, datetime(2024, 1, 1), "completed")])
+    assert rows_of(evaluation.backtest_churn_model(spark, shop)) == [
+        (date(2024, 2, 24), 1, 1, 54, 1, None, None),
+        (date(2024, 5, 24), 1, 1, 144, 1, None, None),
+    ]
+
+
+def test_promoting_a_run_without_a_model_warns(spark, tiny, caplog):
+    runs.promote_best_runs(spark, tiny)
+    assert "no saved model" in caplog.text
+
+
 def test_without_drift_nothing_is_written(spark, tiny, tmp_path, out_dir):
     add_rows(tmp_path, "prediction_log", read_rows(tiny, "feature_store").select(["total_orders"]))
     data_dir = copy_tables(tiny, tmp_path, "feature_store", "model_versions")
