@@ -54,12 +54,7 @@ def stream_daily_drift(
 
 
 def stream_retention_triggers(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Open one case per customer in ``retention_cases`` when a high-risk prediction is logged.
 
@@ -75,6 +70,6 @@ def stream_retention_triggers(
     alarms = log.where(is_high_risk("probability") & F.isnotnull(KEY)).selectExpr(
         KEY, "log_id", "logged_at AS triggered_at", "probability", "1 AS high_risk_predictions"
     )
-    alarms = first_deliveries(alarms, "log_id", "triggered_at", horizon)
+    alarms = first_deliveries(alarms, "log_id")
     run_stream(alarms, upsert_into(table), f"{out_dir}/checkpoints/retention_cases", every)
     return table.read()

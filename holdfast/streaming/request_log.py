@@ -20,10 +20,10 @@ _SCORED_REQUESTS = schema_of(
 )
 
 
-def request_stream(spark: SparkSession, data_dir: str, horizon: str | None = None) -> DataFrame:
+def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving requests, parsed, each only the first time that it is delivered."""
     arriving = stream_table(spark, data_dir, "prediction_requests")
-    return parse_requests(first_deliveries(arriving, "request_id", "requested_at", horizon))
+    return parse_requests(first_deliveries(arriving, "request_id"))
 
 
 def log_answers(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from holdfast.models.publishing import current_baseline, retrain
+from holdfast.models.publishing import current_baseline, expose_baseline, retrain
 from holdfast.models.registry import ModelRegistry, model_with_alias, model_with_version
 from holdfast.models.scoring import align_features, score_batch
 from holdfast.operators.drift import FrozenBins, freeze_bins
@@ -19,18 +19,16 @@ from holdfast.settings import AS_OF, DRIFT_THRESHOLD
 from holdfast.sources.csv_files import read_file
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
-from holdfast.sources.storage import fingerprint, output_dir
+from holdfast.sources.storage import fingerprint, output_dir, releasing_scratch
 from holdfast.sources.tables import local_table, read_tables, table_path
 from holdfast.streaming.request_log import log_answers, request_stream
 from holdfast.streaming.runner import batch_name, cached, run_stream
 
-# On fewer requests than this, a day's PSI is mostly sampling noise and triggers nothing.
-MIN_DAILY_REQUESTS = 200
-
 _MONITORED = "total_orders"
 _SHOP = ("shop_customers", "shop_orders")
 _DEPLOYMENTS = schema_of(
     model_version=BIGINT,
+    caused_by=DATE,
     serves_from=DATE,
     trained_on=TEXT,
     edges=ArrayType(DOUBLE),
@@ -47,20 +45,25 @@ def closed_retraining_loop(
     *,
     as_of: date = AS_OF,
     threshold: float = DRIFT_THRESHOLD,
-    min_requests: int = MIN_DAILY_REQUESTS,
     every: str | None = None,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Score the request stream, retrain when a day's requests drift and switch to the new model.
 
-    The result has one row per day and serving model: the requests it scored, their PSI against
-    that model's own baseline, the version that was trained because of that day, if any, and the
-    ``outcome``: ``stable``, ``too_few_requests``, ``retrained`` or ``awaiting_new_data``. The last
-    means that the serving model has already learned all that the shop's tables hold.
+    Any day of the serving model can cause that, however small it is and however late its requests
+    come. The result has one row per day: the model that served it, the requests it scored, their
+    PSI against that model's own baseline, the version that was trained because of that day, if
+    any, and the ``outcome``:
+
+    - ``stable``: the day has not drifted;
+    - ``retrained``: it had drifted when it was checked, and caused a new version;
+    - ``already_replaced``: it has drifted, but another day has caused its model's replacement;
+    - ``awaiting_new_data``: it has drifted, but its model was trained on the shop's present tables.
     """
     out_dir = output_dir(spark, out_dir)
-    loop = RetrainingLoop(spark, data_dir, out_dir, as_of, threshold, min_requests)
-    requests = request_stream(spark, data_dir, horizon)
+    loop = RetrainingLoop(spark, data_dir, out_dir, as_of, threshold)
+    # The shop's tables or the threshold may have changed while the loop was not running.
+    loop.review()
+    requests = request_stream(spark, data_dir)
     run_stream(requests, cached(loop.handle), f"{loop.folder}/checkpoint", every)
     return loop.report()
 
@@ -69,31 +72,26 @@ def closed_retraining_loop(
 class Deployment:
     """A model version that answers requests from some day on, and the baseline that it learned.
 
-    ``trained_on`` is the fingerprint of the shop's tables. The model that the loop starts with has
-    no first day and no fingerprint.
+    ``caused_by`` is the day that drifted and ``trained_on`` the fingerprint of the shop's tables.
+    The model that the loop starts with has neither, and no first day.
     """
 
     model_version: int
-    serves_from: date | None
-    trained_on: str | None
     bins: FrozenBins
+    caused_by: date | None = None
+    serves_from: date | None = None
+    trained_on: str | None = None
 
 
 class RetrainingLoop:
     """Handles the loop's micro-batches. All that it knows is stored, so it can stop at any time.
 
-    A new model serves from the day after the drifted one. The model thus follows from a request's
-    own time, and a replayed batch or a backlog of many days is scored as it would have been live.
+    A new model serves the days after the drifted one that no request has been answered for yet. The
+    model thus follows from a request's own time, and a replayed batch is scored as it was before.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        out_dir: str,
-        as_of: date,
-        threshold: float,
-        min_requests: int,
+        self, spark: SparkSession, data_dir: str, out_dir: str, as_of: date, threshold: float
     ):
         self.folder = f"{out_dir}/retraining_loop"
         self._spark = spark
@@ -101,7 +99,6 @@ class RetrainingLoop:
         self._out_dir = out_dir
         self._as_of = as_of
         self._threshold = threshold
-        self._min_requests = min_requests
         self._registry = ModelRegistry.continuing(spark, data_dir, out_dir)
         self._model = cache(lambda version: model_with_version(self._registry.versions(), version))
         self._tallies = KeyedTable(
@@ -111,80 +108,76 @@ class RetrainingLoop:
             spark, f"{self.folder}/deployments", _DEPLOYMENTS, ["model_version"]
         )
         self._deployments = [
-            Deployment(version, serves_from, trained_on, FrozenBins(edges, counts))
-            for version, serves_from, trained_on, edges, counts in sorted(
-                self._history.read().collect()
-            )
+            Deployment(version, FrozenBins(edges, counts), *origin)
+            for version, *origin, edges, counts in sorted(self._history.read().collect())
         ]
         if not self._deployments:
             version = model_with_alias(self._registry.versions()).version
-            self._deploy(version, read_file(spark, current_baseline(spark, data_dir, out_dir)))
+            baseline = read_file(spark, current_baseline(spark, data_dir, out_dir))
+            self._deploy(Deployment(version, freeze_bins(baseline, _MONITORED)))
 
     def handle(self, requests: DataFrame, batch_id: int) -> None:
-        """Retrain if these parsed requests complete a drifted day, then score and log them."""
-        replayed = self._tallies.has(batch_name(batch_id))
-        drifted_day = None if replayed else self._first_drifted_day(requests)
-        if drifted_day:
-            self._retrain(drifted_day + timedelta(days=1))
+        """Retrain if a day has drifted with these parsed requests, then score and log them."""
+        if not self._tallies.has(batch_name(batch_id)):
+            self.review(_tally(align_features(requests.where("is_valid"))))
         scored = log_answers(requests, self._score, self.folder, batch_id)
         self._tallies.upsert(batch_name(batch_id), _tally(scored))
 
+    def review(self, arriving: DataFrame | None = None) -> None:
+        """Check all days of the serving model, and replace it if one of them has drifted.
+
+        It stays if training would only reproduce it.
+        """
+        current = self._deployments[-1]
+        answered = tallies = self._tallies.read()
+        if arriving is not None:
+            tallies = answered.unionByName(arriving, allowMissingColumns=True)
+        days = self._daily_drift(current, tallies.where(_on_or_after(current.serves_from)))
+        drifted_day = days.where("drifted").select(F.min("request_day")).first()[0]
+        if drifted_day is None:
+            return
+        shop = fingerprint(self._spark, *(table_path(self._data_dir, name) for name in _SHOP))
+        trained_on = f"{self._as_of}-{shop}"
+        if trained_on == current.trained_on:
+            return
+
+        latest = answered.select(F.greatest(F.max("request_day"), F.lit(drifted_day))).first()[0]
+        with releasing_scratch(self._spark):
+            version, baseline = self._publish(f"after-{current.model_version}-on-{trained_on}")
+            bins = freeze_bins(baseline, _MONITORED)
+        self._deploy(Deployment(version, bins, drifted_day, latest + timedelta(days=1), trained_on))
+
     def report(self) -> DataFrame:
         """Each day's drift under the model that served it, and the retraining that it caused."""
         tallies, reports = self._tallies.read(), []
         for deployment, successor in zip_longest(self._deployments, self._deployments[1:]):
             served = tallies.where(F.col("model_version") == deployment.model_version)
-            trained = F.lit(None)
+            trained, if_drifted = F.lit(None), "awaiting_new_data"
             if successor:
-                is_trigger = F.date_add("request_day", 1) == successor.serves_from
-                trained = F.when(is_trigger, successor.model_version)
+                trained = F.when(F.col("request_day") == successor.caused_by, successor.model_version)
+                if_drifted = "already_replaced"
+            outcome = F.when(F.isnotnull(trained), "retrained").when(F.col("drifted"), if_drifted)
             days = self._daily_drift(deployment, served, "model_version")
-            reports.append(days.withColumn("retrained_version", trained.cast("bigint")))
-        outcome = (
-            F.when(F.isnotnull("retrained_version"), "retrained")
-            .when(F.col("live_rows") < self._min_requests, "too_few_requests")
-            .when(F.col("drifted"), "awaiting_new_data")
-            .otherwise("stable")
-        )
-        return union_all(reports).withColumn("outcome", outcome)
-
-    def _first_drifted_day(self, requests: DataFrame) -> date | None:
-        """Only the latest busy day and newer ones count, so a day retrains at most once."""
-        current, earlier = self._deployments[-1], self._tallies.read()
-        is_busy = F.col("live_rows") >= self._min_requests
-        sizes = earlier.groupBy("request_day").agg(F.sum("requests").alias("live_rows"))
-        latest = sizes.where(is_busy).select(F.max("request_day")).first()[0]
-
-        arriving = _tally(align_features(requests.where("is_valid")))
-        so_far = arriving.unionByName(earlier, allowMissingColumns=True)
-        open_days = so_far.where(_on_or_after(latest) & _on_or_after(current.serves_from))
-        drifted = self._daily_drift(current, open_days).where(F.col("drifted") & is_busy)
-        return drifted.select(F.min("request_day")).first()[0]
+            days = days.withColumn("retrained_version", trained.cast("bigint"))
+            reports.append(days.withColumn("outcome", outcome.otherwise("stable")))
+        return union_all(reports)
 
     def _daily_drift(self, deployment: Deployment, tallies: DataFrame, *per: str) -> DataFrame:
         per = ["request_day", *per]
         return deployment.bins.drift(tallies, _MONITORED, per, self._threshold, weight="requests")
 
-    def _retrain(self, serves_from: date) -> None:
-        """Train on the shop's tables, unless that would just reproduce the serving model."""
-        shop = fingerprint(self._spark, *(table_path(self._data_dir, name) for name in _SHOP))
-        trained_on = f"{self._as_of}-{shop}"
-        if trained_on == self._deployments[-1].trained_on:
-            return
+    def _publish(self, training_key: str) -> tuple[int, DataFrame]:
+        """A new version and its baseline. One that was promoted just before a stop is taken up."""
+        if promoted := self._registry.trained_as(training_key):
+            version, run_id = promoted
+            return version, expose_baseline(self._spark, self._out_dir, run_id)
         extract = customer_features(*read_tables(self._spark, self._data_dir, *_SHOP), self._as_of)
-        published = retrain(extract, self._registry, self._out_dir)
-        self._deploy(published.version, published.baseline, serves_from, trained_on)
-
-    def _deploy(
-        self,
-        version: int,
-        baseline: DataFrame,
-        serves_from: date | None = None,
-        trained_on: str | None = None,
-    ) -> None:
-        deployment = Deployment(version, serves_from, trained_on, freeze_bins(baseline, _MONITORED))
-        record = vars(deployment) | vars(deployment.bins)
-        self._history.upsert(f"version-{version}", local_table(self._spark, [record], _DEPLOYMENTS))
+        published = retrain(extract, self._registry, self._out_dir, training_key=training_key)
+        return published.version, published.baseline
+
+    def _deploy(self, deployment: Deployment) -> None:
+        record = local_table(self._spark, [vars(deployment) | vars(deployment.bins)], _DEPLOYMENTS)
+        self._history.upsert(f"version-{deployment.model_version}", record)
         self._deployments.append(deployment)
 
     def _score(self, requests: DataFrame) -> DataFrame:

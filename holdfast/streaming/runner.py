@@ -80,12 +80,11 @@ def cached(handle_batch: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
-def first_deliveries(rows: DataFrame, key: str, time: str, horizon: str | None = None) -> DataFrame:
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     """Drop the rows whose key the stream has seen before.
 
-    By default keys are remembered for good, so a repeat is caught however late it comes. Where the
-    source guarantees a greatest delay, a ``horizon`` such as ``"45 days"`` bounds that memory; any
-    row that is later still is then ignored.
+    Keys are remembered for good, on disk. A repeat is thus caught, and a first delivery is kept,
+    however late it comes.
 
     In a stream Spark shuffles every copy to the task that remembers its key. Copies are therefore
     thinned out where they are read, so that a storm of retries cannot flood one task.
@@ -96,12 +95,7 @@ def first_deliveries(rows: DataFrame, key: str, time: str, horizon: str | None =
             _, firsts = np.unique(chunk[key].to_numpy(), return_index=True)
             yield chunk.take(firsts)
 
-    thinned = rows.mapInArrow(one_row_per_key, rows.schema)
-    if horizon is None:
-        return thinned.dropDuplicates([key])
-    timed = thinned.withColumn("_event_time", F.col(time).cast("timestamp"))
-    timed = timed.withWatermark("_event_time", horizon)
-    return timed.dropDuplicatesWithinWatermark([key]).drop("_event_time")
+    return rows.mapInArrow(one_row_per_key, rows.schema).dropDuplicates([key])
 
 
 @contextmanager

@@ -17,12 +17,7 @@ _HOURLY_COUNTS = schema_of(hour_start=TIME, requests=BIGINT, rejected=BIGINT, un
 
 
 def stream_score_requests(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Score requests as they arrive into ``scored_requests``; ``refused_requests`` gets the rest.
 
@@ -36,18 +31,13 @@ def stream_score_requests(
     def answer(requests: DataFrame, batch_id: int) -> None:
         log_answers(requests, lambda rows: score_batch(rows, model), out_dir, batch_id)
 
-    requests = request_stream(spark, data_dir, horizon)
+    requests = request_stream(spark, data_dir)
     run_stream(requests, answer, f"{out_dir}/checkpoints/scored_requests", every)
     return scored_requests(spark, out_dir)
 
 
 def stream_request_rejections(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep hourly counts of requests and rejections in ``hourly_rejections``.
 
@@ -56,7 +46,7 @@ def stream_request_rejections(
     out_dir = output_dir(spark, out_dir)
     merge = {name: F.sum(name) for name in ("requests", "rejected", "unreadable")}
     table = KeyedTable(spark, f"{out_dir}/hourly_rejections", _HOURLY_COUNTS, ["hour_start"], merge)
-    increments = request_stream(spark, data_dir, horizon).select(
+    increments = request_stream(spark, data_dir).select(
         hour_start("requested_at").alias("hour_start"),
         F.lit(1).alias("requests"),
         (~F.col("is_valid")).cast("int").alias("rejected"),

@@ -1,12 +1,14 @@
 """Streams end with the batch result, whatever the order of arrival, the stops and the replays."""
 
-from datetime import date, datetime
+from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from holdfast.errors import EmptyInputError
+from holdfast.models import publishing
 from holdfast.models.registry import production_model
 from holdfast.plans.scoring_sql import VALIDATED_REQUESTS
 from holdfast.streaming import (
@@ -77,13 +79,14 @@ def test_an_earlier_line_that_arrives_later_wins(spark, tmp_path, out_dir):
     assert rows_of(quarantine) == [(",,,,", "null_key"), ("x,,,,", "malformed")]
 
 
-def test_a_horizon_still_drops_repeats_and_hours_ignore_the_zone(spark, tmp_path, configure):
+def test_very_late_requests_count_once_and_hours_ignore_the_zone(spark, tmp_path, out_dir, configure):
     configure("spark.sql.session.timeZone", "Europe/Berlin")
-    skipped_hour = datetime(2024, 3, 31, 2)
-    arrivals = [request(1, skipped_hour.replace(minute=30))] * 2 + [(2, skipped_hour, None)]
-    data_dir = add_rows(tmp_path, "prediction_requests", arrivals)
-    hours = serving.stream_request_rejections(spark, data_dir, horizon="45 days")
-    assert rows_of(hours) == [(skipped_hour, 2, 1, 1, 0.5)]
+    skipped_hour, years_on = datetime(2024, 3, 31, 2), datetime(2030, 1, 1)
+    repeated = request(1, skipped_hour.replace(minute=30))
+    for arrivals in ([repeated, request(3, years_on)], [repeated, (2, skipped_hour, None)]):
+        data_dir = add_rows(tmp_path, "prediction_requests", arrivals)
+        hours = serving.stream_request_rejections(spark, data_dir, out_dir)
+    assert rows_of(hours) == [(skipped_hour, 2, 1, 1, 0.5), (years_on, 1, 0, 0, 0.0)]
 
 
 def test_daily_drift_needs_a_baseline(spark, tiny, tmp_path):
@@ -92,37 +95,72 @@ def test_daily_drift_needs_a_baseline(spark, tiny, tmp_path):
         monitoring.stream_daily_drift(spark, copy_tables(tiny, tmp_path, "prediction_log"))
 
 
-def test_the_loop_retrains_once_and_switches_on_the_next_day(spark, tiny, tmp_path, out_dir):
-    data_dir = copy_tables(tiny, tmp_path, *STATIC_TABLES, "shop_orders")
-    scaled = read_rows(tiny, "feature_store")["total_orders"].drop_null().to_numpy()[:300]
-    usual = np.rint(np.expm1(scaled)).astype(int).tolist()
-    old = production_model(spark, tiny).version
-
-    def arrive(day: int, counts: list[int], first_id: int = 0) -> None:
-        time = datetime(2024, 9, day)
-        requests = [request(day * 1000 + first_id + n, time, c) for n, c in enumerate(counts)]
-        add_rows(tmp_path, "prediction_requests", requests)
-
-    def run() -> list[tuple]:
-        return rows_of(retraining.closed_retraining_loop(spark, data_dir, out_dir).drop("psi"))
-
-    arrive(1, usual)
-    arrive(2, [40] * 150)
-    assert run() == [
-        (date(2024, 9, 1), old, 300, False, None, "stable"),
-        (date(2024, 9, 2), old, 150, True, None, "too_few_requests"),
+class Service:
+    """Requests that arrive in September, and the retraining loop that answers them."""
+
+    def __init__(self, spark, tiny: str, folder: Path, out_dir: str):
+        self._spark, self._out_dir, self._ids = spark, out_dir, count()
+        self._data_dir = copy_tables(tiny, folder, *STATIC_TABLES, "shop_orders")
+        scaled = read_rows(tiny, "feature_store")["total_orders"].drop_null().to_numpy()[:300]
+        self.usual = np.rint(np.expm1(scaled)).astype(int).tolist()
+        self.first_version = production_model(spark, tiny).version
+        self.next_version = max(read_rows(tiny, "model_versions")["model_version"].to_pylist()) + 1
+
+    def arrive(self, day: int, counts: list[int]) -> None:
+        requests = [request(next(self._ids), datetime(2024, 9, day), orders) for orders in counts]
+        add_rows(self._data_dir, "prediction_requests", requests)
+
+    def run(self) -> list[tuple]:
+        report = retraining.closed_retraining_loop(self._spark, self._data_dir, self._out_dir)
+        return [(day.day, *rest) for day, *rest in rows_of(report.drop("psi"))]
+
+
+@pytest.fixture
+def service(spark, tiny, tmp_path, out_dir) -> Service:
+    return Service(spark, tiny, tmp_path, out_dir)
+
+
+def test_a_small_drifted_day_retrains_once_despite_a_stop_and_a_replay(
+    spark, service, out_dir, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    old, new = service.first_version, service.next_version
+    service.arrive(1, service.usual)
+    service.arrive(2, [40] * 5)
+    service.arrive(3, [40] * 300)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr(publishing, "expose_baseline", stop)
+        service.run()
+    assert production_model(spark, out_dir).version == new
+    assert "run_baselines" in publishing.current_baseline(spark, "", out_dir)
+
+    switched = service.run()
+    assert switched == [
+        (1, old, 300, False, None, "stable"),
+        (2, old, 5, True, new, "retrained"),
+        (3, new, 300, True, None, "awaiting_new_data"),
     ]
-
-    arrive(2, [40] * 150, first_id=500)
-    arrive(3, [40] * 300)
-    switched = run()
-    new = production_model(spark, out_dir).version
-    assert new > old and switched[1:] == [
-        (date(2024, 9, 2), old, 300, True, new, "retrained"),
-        (date(2024, 9, 3), new, 300, True, None, "awaiting_new_data"),
+    forget_commit(out_dir, 0)
+    service.arrive(4, [40] * 300)
+    assert service.run() == [*switched, (4, new, 300, True, None, "awaiting_new_data")]
+    assert read_rows(f"{out_dir}/retraining_loop", "scored_requests").num_rows == 905
+    assert production_model(spark, out_dir).version == new
+    assert read_rows(out_dir, "model_runs").num_rows == 3 and read_rows(out_dir, "drift_baseline")
+
+
+def test_a_day_that_late_requests_make_drift_retrains(spark, service, out_dir):
+    old, new = service.first_version, service.next_version
+    for day in (1, 2):
+        service.arrive(day, service.usual)
+    assert [outcome for *_, outcome in service.run()] == ["stable", "stable"]
+
+    for day in (1, 2, 3):
+        service.arrive(day, [40] * 800)
+    assert service.run() == [
+        (1, old, 1100, True, new, "retrained"),
+        (2, old, 1100, True, None, "already_replaced"),
+        (3, new, 800, True, None, "awaiting_new_data"),
     ]
-
-    forget_commit(out_dir, 1)
-    arrive(4, [40] * 300)
-    assert run() == [*switched, (date(2024, 9, 4), new, 300, True, None, "awaiting_new_data")]
-    assert read_rows(f"{out_dir}/retraining_loop", "scored_requests").num_rows == 1200
+    assert production_model(spark, out_dir).version == new
