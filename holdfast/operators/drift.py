@@ -78,18 +78,31 @@ def freeze_bins(
 
 
 def compare_groups(
-    baseline: DataFrame, live: DataFrame, column: str, by: Sequence[str], bins: int = DRIFT_BINS
+    baseline: DataFrame,
+    live: DataFrame,
+    column: str,
+    by: Sequence[str],
+    bins: int = DRIFT_BINS,
+    continuous: bool = False,
 ) -> DataFrame:
-    """``(*by, bins, baseline_counts, live_counts)`` per group of either side, in its own bins."""
+    """``(*by, bins, baseline_counts, live_counts)`` per group of either side, in its own bins.
+
+    Equal values are tallied first. A ``continuous`` column has few of them, so its rows are
+    counted straight into the bins instead.
+    """
     value = as_number(column).alias("value")
-    return _compare(*(side.groupBy(*by, value).count() for side in (baseline, live)), by, bins)
+    if continuous:
+        sides = (side.select(*by, value, F.lit(1).alias("count")) for side in (baseline, live))
+        return _compare(*sides, by, bins)
+    baseline, live = (side.groupBy(*by, value).count() for side in (baseline, live))
+    return _compare(pin(baseline), live, by, bins)
 
 
 def compare_features(
     baseline: DataFrame, live: DataFrame, features: Sequence[str], bins: int = DRIFT_BINS
 ) -> DataFrame:
     """``compare_groups`` with one group per ``feature``, so that all features share one scan."""
-    return _compare(*(_tally(side, features) for side in (baseline, live)), ["feature"], bins)
+    return _compare(pin(_tally(baseline, features)), _tally(live, features), ["feature"], bins)
 
 
 def drift_report(comparison: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
@@ -156,8 +169,7 @@ def _tally(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _compare(baseline: DataFrame, live: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
-    """Bin two tallies of ``(*by, value, count)``, which are far smaller than their tables."""
-    baseline = pin(baseline)
+    """Bin two tables of ``(*by, value, count)``."""
     edges = pin(baseline_edges(baseline, "value", by, bins, weight="count"))
     value = snap(F.col("value"))
     both = baseline.withColumn("baseline", value).unionByName(

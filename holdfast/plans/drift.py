@@ -25,7 +25,7 @@ from holdfast.operators.ranking import number_rows
 from holdfast.operators.requests import parse_requests
 from holdfast.operators.sampling import sample_rows
 from holdfast.operators.sizing import use_idle_cores
-from holdfast.operators.staging import stage
+from holdfast.operators.staging import pin, stage
 from holdfast.settings import DRIFT_THRESHOLD, KEY, MODEL_FEATURES, SEED
 from holdfast.sources.csv_files import read_file, scan_column, write_csv
 from holdfast.sources.storage import output_dir
@@ -115,13 +115,14 @@ def score_drift_by_version(
     scores = log.selectExpr("model_version AS version", "probability").na.drop()
     versions = number_rows(scores.select("version").distinct(), ["version"], "position")
     later = versions.selectExpr("position - 1 AS position", "version AS model_version")
-    pairs = later.join(versions.withColumnRenamed("version", "previous_version"), "position")
+    pairs = pin(later.join(versions.withColumnRenamed("version", "previous_version"), "position"))
     pair = ["model_version", "previous_version"]
     live, baseline = (
         lookup_join(scores, pairs.select(*pair, F.col(role).alias("version")), ["version"])
         for role in pair
     )
-    return drift_report(compare_groups(baseline, live, "probability", pair), threshold).drop("bins")
+    compared = compare_groups(baseline, live, "probability", pair, continuous=True)
+    return drift_report(compared, threshold).drop("bins")
 
 
 def request_drift(
