@@ -1,40 +1,15 @@
-"""Invented inputs, for trying the other jobs before real data is at hand."""
+"""Invented labels, for rehearsing a training before real ones are at hand."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.profiling import table_shape
-from holdfast.operators.reshaping import named_reports
+from holdfast.operators.rehearsal import add_demo_columns
 from holdfast.settings import KEY, SEED
-from holdfast.sources import sample_data
-from holdfast.sources.csv_files import write_csv
-from holdfast.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from holdfast.sources.schemas import CUSTOMERS
 from holdfast.sources.storage import output_dir
 from holdfast.sources.tables import read_table, write_table
 
 
-def generate_shop(
-    spark: SparkSession,
-    out_dir: str,
-    *,
-    customers: int = 1_000_000,
-    products: int = 10_000,
-    orders: int = 3_000_000,
-    items: int = 5_000_000,
-    seed: int = SEED,
-) -> DataFrame:
-    """Write an invented shop as four CSV folders, ready for ``load_csv_export``."""
-    tables = {
-        CUSTOMERS.file_name: sample_data.gen_customers(spark, customers, seed),
-        PRODUCTS.file_name: sample_data.gen_products(spark, products, seed),
-        ORDERS.file_name: sample_data.gen_orders(spark, orders, customers, seed),
-        ORDER_ITEMS.file_name: sample_data.gen_order_items(spark, items, orders, products, seed),
-    }
-    for file_name, rows in tables.items():
-        write_csv(rows, f"{out_dir}/{file_name}")
-    return named_reports("file_name", {name: table_shape(rows) for name, rows in tables.items()})
-
-
 def demo_customer_file(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
 ) -> DataFrame:
@@ -43,5 +18,5 @@ def demo_customer_file(
     The rows are stored as ``demo/customer_history``, apart from any real file of that name.
     """
     customers = read_table(spark, data_dir, CUSTOMERS.name).select(F.col(KEY).alias("row_id"), "*")
-    labelled = sample_data.add_demo_columns(customers, KEY, seed)
+    labelled = add_demo_columns(customers, KEY, seed)
     return write_table(labelled, f"{output_dir(spark, out_dir)}/demo", "customer_history")

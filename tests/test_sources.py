@@ -1,4 +1,4 @@
-"""CSV files, the database reader, the invented shop and the shared folder."""
+"""The database reader, stored tables, demo columns and the shared folder."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -6,75 +6,23 @@ from types import SimpleNamespace
 
 import pytest
 
-from holdfast.errors import HoldfastError, ValidationError
-from holdfast.plans import demo, features, features_sql, ingest, ingest_sql
-from holdfast.sources import sample_data
-from holdfast.sources.csv_files import load_csv
-from holdfast.sources.schemas import CUSTOMERS, ORDERS, SHOP_TABLES
-from holdfast.sources.storage import shared_dir
-from holdfast.sources.tables import read_table
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, read_rows, rows_of
-
-# Made-up names, chosen to trip up a CSV writer.
-AWKWARD_TEXT = [" a ", "a,b", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "NA", "#", "", None]
-
-
-def write_export(folder, **lines: list[str]) -> str:
-    for table in SHOP_TABLES:
-        header = ",".join(table.required_columns)
-        (folder / table.file_name).write_text("\n".join([header, *lines.get(table.entity, [])]))
-    return str(folder)
-
-
-def test_awkward_text_survives_two_exports(spark, tmp_path, out_dir):
-    customers = [(n, text, "é" * 5000, text, None, text) for n, text in enumerate(AWKWARD_TEXT)]
-    data_dir = add_rows(tmp_path, "shop_customers", customers)
-    for _ in range(2):
-        exported = ingest.export_customers_csv(spark, data_dir, out_dir)
-        assert_matches_sql(exported, ingest_sql.EXPORTED_CUSTOMERS, data_dir)
-
-
-def test_a_bad_value_fails_a_strict_read(spark, tmp_path):
-    write_export(tmp_path, orders=["1,guest,,,"])
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        load_csv(spark, f"{tmp_path}/orders.csv", ORDERS.schema).collect()
-
-
-def test_an_export_without_the_active_column_gets_the_default(spark, tmp_path, out_dir):
-    ingest.load_csv_export(spark, write_export(tmp_path, products=["1,Mug,,2.5"]), out_dir)
-    assert rows_of(read_rows(out_dir, "shop_products")) == [(1, "Mug", None, Decimal("2.50"), True)]
-
-
-@pytest.mark.parametrize(
-    "lines, complaint",
-    [
-        ({"customers": ["1,,,,,,", "1,,,,,,"]}, "customers.csv has 0 null and 1 repeated"),
-        ({"customers": [",x,,,,,"]}, "customers.csv has 1 null"),
-        ({"orders": ["1,,,,", "2,5,,,"]}, "orders.csv has 1 row.* unknown customer_id"),
-    ],
+from holdfast.errors import HoldfastError
+from holdfast.operators.rehearsal import add_demo_columns
+from holdfast.operators.staging import pin, stage
+from holdfast.plans import demo, features, features_sql
+from holdfast.session import run_together
+from holdfast.sources.schemas import CUSTOMERS, ORDERS
+from holdfast.sources.storage import releasing_scratch, shared_dir
+from holdfast.sources.tables import read_table, write_partitions
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    count_jobs,
+    physical_plan,
+    read_rows,
+    rows_of,
+    scratch_folders,
 )
-def test_a_broken_key_fails_the_load_before_any_write(spark, tmp_path, out_dir, lines, complaint):
-    with pytest.raises(ValidationError, match=complaint):
-        ingest.load_csv_export(spark, write_export(tmp_path, **lines), out_dir)
-    assert not (tmp_path / "out").exists()
-
-
-def test_the_invented_shop_loads_without_loss_and_has_its_shares(spark, tmp_path, out_dir):
-    demo.generate_shop(spark, str(tmp_path), customers=8000, products=50, orders=9000, items=500)
-    shapes = ingest.load_csv_export(spark, str(tmp_path), out_dir)
-    assert sorted(row.row_count for row in shapes.collect()) == [50, 500, 8000, 9000]
-    assert_same_rows(read_rows(out_dir, "shop_orders"), sample_data.gen_orders(spark, 9000, 8000))
-
-    customers, orders = (read_rows(out_dir, t.name).to_pandas() for t in (CUSTOMERS, ORDERS))
-    countries = customers.country.value_counts(normalize=True)
-    statuses = orders.status.value_counts(normalize=True)
-    assert dict(countries) == pytest.approx(sample_data.COUNTRIES, abs=0.025)
-    assert dict(statuses) == pytest.approx(sample_data.STATUSES, abs=0.025)
-    assert (customers.email == sample_data.SHARED_EMAIL).sum() == 80
-    assert (customers.signup_date.min(), customers.signup_date.max()) == sample_data.SIGNUP_DAYS
-    assert orders.order_date.isna().mean() == pytest.approx(0.01, abs=0.005)
-    assert orders.order_total.between(20, 1000).all()
-    assert set(read_rows(out_dir, "shop_order_items")["quantity"].to_pylist()) == {1, 2, 3, 4}
 
 
 def test_demo_columns_are_added_only_where_absent(spark, small):
@@ -82,10 +30,10 @@ def test_demo_columns_are_added_only_where_absent(spark, small):
     assert set(labelled.total_orders) == set(range(1, 50))
     assert labelled.churned.mean() == pytest.approx(0.3, abs=0.025)
     given = spark.sql("SELECT 1L AS customer_id, 700 AS total_orders")
-    assert sample_data.add_demo_columns(given).first().total_orders == 700
+    assert add_demo_columns(given).first().total_orders == 700
 
 
-def test_the_database_extract_ignores_how_the_database_compares_text(spark, tmp_path):
+def test_the_database_extract_ignores_how_the_database_compares_text(spark, tmp_path, configure):
     add_rows(tmp_path, "shop_customers", [(-5, "a", "b", "c", date(2021, 3, 9), "", True), (900,)])
     orders = [
         (1, -5, datetime(2024, 5, 24), "completed", Decimal("0.10")),
@@ -104,6 +52,46 @@ def test_the_database_extract_ignores_how_the_database_compares_text(spark, tmp_
 
     extract = features.extract_from_database(spark, url, connections=3)
     assert_matches_sql(extract, features_sql.CUSTOMER_FEATURES, data_dir)
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    assert "FROM orders WHERE status = 'completed'" in physical_plan(extract)
+    for _ in range(2):
+        stored = features.build_features_from_database(spark, url, f"{tmp_path}/out")
+        assert_matches_sql(stored, features_sql.FEATURE_TABLE, data_dir)
+
+
+def test_emptying_many_partitions_takes_no_more_jobs_than_emptying_few(spark, tmp_path):
+    def rerun_jobs(partitions: int) -> int:
+        out_dir = f"{tmp_path}/{partitions}"
+        rows = spark.range(partitions).selectExpr("id AS value", "int(id) AS part")
+        write_partitions(rows, out_dir, "table", "part", covering=rows)
+        refill = rows.where("part = 0").selectExpr("-1L AS value", "part")
+        covered = rows.where("part <> 1")
+        jobs = count_jobs(spark, lambda: write_partitions(refill, out_dir, "table", "part", covered))
+        assert rows_of(read_rows(out_dir, "table")) == [(-1, 0), (1, 1)]
+        assert rows_of(spark.read.parquet(f"{out_dir}/table.parquet")) == [(-1, 0), (1, 1)]
+        return jobs
+
+    assert rerun_jobs(30) <= rerun_jobs(3) + 1
+
+
+def test_a_large_pinned_result_is_computed_once(spark, nothing_is_small):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert pin(spark.range(100).mapInArrow(counting, "id long")).count() == seen.value == 100
+
+
+def test_a_block_releases_its_own_scratch_and_that_of_its_threads(spark):
+    outer = stage(spark.range(3))
+    before = scratch_folders(spark)
+    with releasing_scratch(spark):
+        run_together(spark, [lambda: stage(outer), lambda: stage(outer)])
+        assert len(scratch_folders(spark) - before) == 2
+    assert scratch_folders(spark) == before and outer.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
