@@ -25,7 +25,7 @@ from holdfast.plans import (
     scoring_sql,
 )
 from holdfast.sources.schemas import SCHEMAS
-from tests.support import add_rows, assert_matches_sql, copy_tables, physical_plan
+from tests.support import add_rows, assert_matches_sql, copy_tables, recorded_plans
 
 RESTATED = {
     ingest.check_csv_headers: ingest_sql.HEADER_CHECKS,
@@ -60,6 +60,7 @@ RESTATED = {
     quality.repeated_customer_ids: quality_sql.REPEATED_CUSTOMER_IDS,
     quality.shared_emails: quality_sql.SHARED_EMAILS,
     quality.check_order_statuses: quality_sql.ORDER_STATUS_COUNTS,
+    quality.audit_logged_features: quality_sql.LOGGED_FEATURE_AUDIT,
     profiling.table_shapes: profiling_sql.TABLE_SHAPES,
     profiling.missing_value_counts: profiling_sql.MISSING_VALUE_COUNTS,
     profiling.describe_numeric: profiling_sql.NUMERIC_PROFILE,
@@ -95,6 +96,7 @@ SIZE_DEPENDENT = (
     labels.churn_by_category,
     features.prepare_training_set,
     features.basket_features,
+    quality.audit_logged_features,
     runs.promote_best_runs,
     evaluation.evaluate_logged_predictions,
     drift.drift_by_country,
@@ -142,10 +144,11 @@ def empty(tmp_path_factory, tiny) -> str:
 
 @pytest.mark.parametrize("job", RESTATED, ids=job_name)
 def test_result_and_plan(spark, tiny, job):
-    result = job(spark, tiny)
-    assert_matches_sql(result, RESTATED[job], tiny)
+    with recorded_plans(spark) as plans:
+        assert_matches_sql(job(spark, tiny), RESTATED[job], tiny)
+    assert any(tiny in plan for plan in plans)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in physical_plan(result)
+        assert not any(unscalable in plan for plan in plans)
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=job_name)
