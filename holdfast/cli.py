@@ -10,6 +10,7 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -49,12 +50,20 @@ JOB_MODULES = (
     orders,
     retraining,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that some modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(*JOB_MODULES)
 
 # How to read a parameter of each type. Any other parameter is text.
 _READERS = {
@@ -66,11 +75,11 @@ _READERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Customer-retention analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0])
         command.description = description
@@ -86,10 +95,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job, then save its result or print the first rows. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
