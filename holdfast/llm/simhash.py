@@ -50,23 +50,28 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     therefore yields as many links as it has visitors, and not their square.
     """
     half = radius // 2
-    ball_masks = [mask for bits in range(half + 1) for mask in _masks(bits)]
+    masks = [mask for bits in range(half + 1) for mask in _masks(bits)]
+    in_ball = range(len(masks))
+    masks += _masks(half + 1) if radius % 2 else []
     tasks = max(
         int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        ceil(fingerprints.count() * len(ball_masks) / _BALL_VARIANTS_PER_TASK),
+        ceil(fingerprints.count() * len(in_ball) / _BALL_VARIANTS_PER_TASK),
     )
-    variant = F.col("fingerprint").bitwiseXOR(F.col("mask"))
+    # A variant travels as its fingerprint and the number of its mask, which compresses well.
+    mask = F.get(F.expr(f"array({', '.join(f'{mask}L' for mask in masks)})"), "mask_no")
+    variant = F.col("fingerprint").bitwiseXOR(mask)
+    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
 
-    def emit(masks: list[int]) -> DataFrame:
-        constants = F.expr(f"array({', '.join(f'{mask}L' for mask in masks)})")
-        return use_idle_cores(fingerprints).select("fingerprint", F.explode(constants).alias("mask"))
+    def emit(numbers: range) -> DataFrame:
+        each = F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+        return spread.withColumn("mask_no", each)
 
-    visitors = ball = emit(ball_masks)
+    visitors = ball = emit(in_ball)
     if radius % 2:
         # At an odd distance one side must go a bit further. One of the two has ones in most of the
         # differing places, so it is enough to go that far by clearing ones.
-        clears_ones = F.col("fingerprint").bitwiseAND(F.col("mask")) == F.col("mask")
-        visitors = ball.union(emit(_masks(half + 1)).where(clears_ones))
+        clears_ones = F.bitwise_not("fingerprint").bitwiseAND(mask) == 0
+        visitors = ball.union(emit(range(len(in_ball), len(masks))).where(clears_ones))
 
     hubs = (
         ball.repartition(tasks, variant)
