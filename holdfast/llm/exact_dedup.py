@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.documents import ROW_KEY, keep_rows, row_key, seniority, whole_text
+from holdfast.llm.documents import ROW_KEY, keep_rows, row_key, seniority, unwrap, whole_text, wrap
 from holdfast.operators.lookup import lookup_join
 from holdfast.operators.staging import stage
 
@@ -54,11 +54,10 @@ def find_exact_duplicates(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
 
+    named = wrap(docs, F.col("doc_id"))
+    named = lookup_join(named, suspects, ["doc_id"], "left_semi", null_safe=True)
     preference = F.struct(*prefer, F.lit(0)).alias("preference")
-    with_bytes = docs.select(*described, content.alias("content"), preference)
-    members = lookup_join(
-        with_bytes, suspects, ["doc_id"], "left_semi", null_safe=True, skewed_like=hashed
-    )
+    members = unwrap(named).select(*described, content.alias("content"), preference)
     columns = [*ROW_KEY, "keep_id", "group_size", "kept", *carry]
     return alone.select(*columns).unionByName(_compare_bytes(stage(members)).select(*columns))
 
