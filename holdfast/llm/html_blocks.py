@@ -103,7 +103,8 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if not self._open[-1].hidden:
-            self._parts.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
+            raw = _DECIMAL_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw
+            self._parts.append(unescape(raw))
             if self._open[-1].linked:
                 self._link_length += len(self._parts[-1])
 

@@ -135,14 +135,18 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the documents into training sequences, and list each piece with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack the documents into training sequences, and list each piece with its checksum."""
     vocabulary = tokenizer_file(settings.TOKENIZER, tokenizer_dir)
     pieces = pack_documents(
         _documents(spark, data_dir), vocabulary, settings.SEQUENCE_TOKENS, settings.END_ID
     )
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = 20_000) -> DataFrame:

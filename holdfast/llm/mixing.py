@@ -41,9 +41,9 @@ def plan_mix(
     """Per ``source`` and ``budget``: ``source_size``, ``target``, ``epochs`` and ``threshold``.
 
     A budget is a multiple of the whole corpus's size, shared between the sources by weight. No
-    target exceeds ``max_epochs`` times its source's size; the excess goes to the others. ``weights``
-    maps sources to weights, with 0 for any left out, or is a sequence that is dealt to the sources
-    in code point order, null last, and repeats.
+    target exceeds ``max_epochs`` times its source's size; the excess goes to the others.
+    ``weights`` maps sources to weights, with 0 for any left out, or is a sequence that is dealt to
+    the sources in code point order, null last, and repeats.
 
     What a source then gives is within half of one document of its target. Null is a source like any
     other, a source of size 0 gives nothing, and an empty table has no plan rows. Rows with equal id
@@ -66,7 +66,7 @@ def plan_mix(
 
 
 def count_copies(positioned: DataFrame, plan: DataFrame) -> DataFrame:
-    """Rows with ``source`` and ``position``, once per budget, with the plan and their ``copies``."""
+    """Rows with ``source`` and ``position``, once per budget, with the plan and ``copies``."""
     below = (F.col("position") < F.col("threshold")).cast("int")
     planned = lookup_join(positioned, plan, ["source"], null_safe=True)
     return planned.withColumn("copies", F.col("epochs") + below)

@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash, with meet-in-the-middle ball hashing.
 
 Two fingerprints are within the radius exactly when each can go half the way to one variant between
-them. So every distinct fingerprint emits its variants, and those that meet in the shuffle are linked.
+them. So every distinct fingerprint emits its variants, and those that meet are linked.
 """
 
 from collections.abc import Iterable

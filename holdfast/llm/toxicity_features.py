@@ -45,7 +45,7 @@ STEM_LENGTHS = range(3, 9)
 _ADDRESS_WINDOW = 4
 _SEPARATORS = bytes.maketrans(b',;:"()[]{}<>/|', b" " * 14)
 # Digits and signs that are written for letters.
-_LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+_LOOK_ALIKES = dict(zip("013457@$!", "oieastasi"))
 _OBFUSCATED = r"\pL[0-9@$!*#]+\pL|(?:^|[-._])\pL[-._]\pL[-._]\pL|^[@$0-9]\pL{3}"
 
 
@@ -71,7 +71,8 @@ class Words(NamedTuple):
 def split_words(texts: list[bytes]) -> Words:
     """Split UTF-8 texts at white space and at separating punctuation."""
     spaced = [text.translate(_SEPARATORS).strip().decode(errors="replace") for text in texts]
-    lists = pc.ascii_split_whitespace(pa.array([text or None for text in spaced], pa.large_string()))
+    worded = pa.array([text or None for text in spaced], pa.large_string())
+    lists = pc.ascii_split_whitespace(worded)
     coded = pc.dictionary_encode(lists.flatten())
     obfuscated = pc.match_substring_regex(coded.dictionary, _OBFUSCATED)
 

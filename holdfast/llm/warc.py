@@ -9,6 +9,7 @@ import gzip
 import io
 from collections.abc import Iterator
 from itertools import chain
+from string import ascii_uppercase
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -195,4 +196,4 @@ def _base32(sha1_hex: Column) -> Column:
     """Ten hexadecimal digits make eight in base 32."""
     groups = (F.conv(F.substring(sha1_hex, start, 10), 16, 32) for start in range(1, 40, 10))
     digits = F.concat(*(F.lpad(group, 8, "0") for group in groups))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, f"0123456789{ascii_uppercase[:22]}", f"{ascii_uppercase}234567")

@@ -24,7 +24,7 @@ _FIELDS = {
 
 
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    """The chunk rows of an uncompressed stream of records. Raises ``ValueError`` if it is broken."""
+    """The chunk rows of an uncompressed stream of records. Raises ``ValueError`` if broken."""
     while head := _read_head(stream, _MAX_HEADER_BYTES):
         if head.isspace():
             continue

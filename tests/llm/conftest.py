@@ -25,7 +25,7 @@ def odd(spark, odd_dir) -> DataFrame:
 
 @pytest.fixture(scope="session")
 def planted(tmp_path_factory, small) -> str:
-    """The supplied documents and labels, with near copies of the longest texts and a made-up key."""
+    """The supplied documents and labels, and copies of long texts with a made-up key added."""
     folder = tmp_path_factory.mktemp("planted")
     docs = [tuple(row.values()) for row in supplied_rows(small, "documents")]
     longest = sorted(docs, key=lambda doc: len(doc[1]))[-10:]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from holdfast.llm import jobs
 from holdfast.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from holdfast.llm.jobs_sql import EXACT_DUPLICATES
-from tests.llm.support import run_sql, store, table
+from tests.llm.support import run_sql, store
 from tests.support import assert_same_rows, rows_of
 
 VERDICT = ["doc_id", "keep_id", "group_size", "kept"]

@@ -13,7 +13,7 @@ from tests.llm.support import PAGES, supplied_rows, table, with_clashing_columns
 from tests.support import rows_of
 
 FIRST = "The river rose overnight, and by morning, the lower town was cut off. Nobody was hurt."
-SECOND = "Crews worked all day; the bridge, built in 1902, held. Schools reopen on Monday, they say."
+SECOND = "Crews worked all day; the bridge, built in 1902, held. Schools reopen today, they say."
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f"<li><a href='/{n}'>Another story, number {n}.</a>" for n in range(20))
 CHATTER = "<p>" + "I was there, and it was worse, much worse. " * 30 + "</p>"
@@ -59,7 +59,7 @@ def test_ratios_alone_find_the_story_where_no_name_gives_it_away(html):
         f"<form><div class=with-sidebar>{STORY}<div class=sidebar><p>Weather, sport.</div></div>",
         f"<article><header><h1>Flood</h1></header><div><p>{FIRST}<div class=ad>Buy, now.</div>"
         f"<p hidden>Unseen.<p>{SECOND}<button>Share</button></div></article>",
-        f"<title>T</title><script>if (a<b) x='<p>no</p>'</script><!-- <p>no</p> -->{STORY}<style>p{{",
+        f"<title>T</title><script>if (a<b) x='<p>no</p>'</script><!-- <p>no -->{STORY}<style>p{{",
     ],
 )
 def test_furniture_goes_even_where_it_is_longer_than_the_story(html):
@@ -73,7 +73,8 @@ def test_short_blocks_beside_the_paragraphs_stay():
 
 
 def test_references_white_space_and_sloppy_markup():
-    html = "<P title='a>b'>x &lt;b&gt; &amp;amp; &#233;&#x1F600;\n\t<b>y<br>z<p> 1 < 2, un<i>cut</b> "
+    html = "<P title='a>b'>x &lt;b&gt; &amp;amp; &#233;&#x1F600;\n\t<b>y<br>z"
+    html += "<p> 1 < 2, un<i>cut</b> "
     assert extracted(html) == ["x <b> &amp; é😀 y z", "1 < 2, uncut"]
 
 
@@ -90,7 +91,8 @@ def test_a_reference_with_absurdly_many_digits_is_unknown():
 
 def test_odd_pages_each_get_a_text(spark):
     long_page = f"<p>{FIRST}" * 20_000
-    rows = [(1, None, None), (2, "", ""), (2, "", ""), (3, "u", f"<nav>{CHATTER}"), (None, "u", long_page)]
+    rows = [(1, None, None), (2, "", ""), (2, "", ""), (3, "u", f"<nav>{CHATTER}")]
+    rows.append((None, "u", long_page))
     pages = with_clashing_columns(table(spark, rows, PAGES)).withColumnRenamed("raw", "text")
     found = rows_of(extract_main_text(pages).select("page_id", "text"))
     assert found == [(None, "\n\n".join([FIRST] * 20_000)), (1, ""), (2, ""), (2, ""), (3, "")]

@@ -77,20 +77,21 @@ def test_each_class_fills_sequences_with_its_own_count():
 
 @pytest.mark.parametrize(
     ("tokens", "max_waste", "lengths"),
-    [(99, 0.02, [99]), (70, 0.02, [50, 20]), (270, 0.02, [100, 100, 50, 20]), (151, 0.5, [100, 51])],
+    [(99, 0.02, [99]), (70, 0.02, [50, 20]), (170, 0.02, [100, 50, 20]), (151, 0.5, [100, 51])],
 )
 def test_a_document_is_cut_only_where_it_fits_its_slot_badly(tokens, max_waste, lengths):
     assert [p.length for p in cut_document(1, bytes(4 * tokens), 100, max_waste)] == lengths
 
 
 def test_odd_rows_come_back_whole_from_several_workers(odd, vocabulary):
-    tokenizer, pieces = Tokenizer.from_file(vocabulary), pack_documents(odd.repartition(3), vocabulary)
-    rows, found = pieces.collect(), Counter()
+    tokenizer, found = Tokenizer.from_file(vocabulary), Counter()
+    rows = pack_documents(odd.repartition(3), vocabulary).collect()
     assert max(sequence_lengths(rows)) <= 4096
     ids = [(doc_id, plain_ids(tokenizer, text)) for doc_id, text, *_ in odd_documents()]
     for row in rows:
         found[row.doc_id] += row.length
-        assert any(n == row.doc_id and own.startswith(row.token_ids, 4 * row.start) for n, own in ids)
+        candidates = [own for doc_id, own in ids if doc_id == row.doc_id]
+        assert any(own.startswith(row.token_ids, 4 * row.start) for own in candidates)
     assert found == sum((Counter({doc_id: len(own) // 4}) for doc_id, own in ids), Counter())
 
 

@@ -13,7 +13,11 @@ from tests.llm.support import odd_documents, store, supplied_rows, table
 from tests.support import rows_of
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def plain_report(doc_id: int, text: str | None) -> tuple:
@@ -70,7 +74,7 @@ def test_other_formats_are_found_and_redacted(spark):
         (f"é {key}!", ["private_key"], "é #!"),
         ("ghp_" + "X" * 36 + " ghp_short", ["github_token"], "# ghp_short"),
         ("db://me:madeup@host", ["url_password"], "db://me:#@host"),
-        ("token=" + "a" * 30 + "XY, passwd:madeup", ["assign", "hex", "assign"], "token=#, passwd:#"),
+        (f"token={'a' * 30}XY, passwd:madeup", ["assign", "hex", "assign"], "token=#, passwd:#"),
         ("nothing to hide", [], "nothing to hide"),
         (None, [], None),
     ]

@@ -39,7 +39,8 @@ def test_held_out_accuracy_and_that_held_out_labels_change_nothing(spark, small,
     for doc_id, row in rows.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-    unseen = [(rows[r["doc_id"]].predicted, r["toxic"]) for r in labels if rows[r["doc_id"]].held_out]
+    labelled = [(rows[label["doc_id"]], label["toxic"]) for label in labels]
+    unseen = [(row.predicted, toxic) for row, toxic in labelled if row.held_out]
     caught, wrong = unseen.count((1, 1)), unseen.count((1, 0)) + unseen.count((0, 1))
     assert 2 * caught / (2 * caught + wrong) >= 0.8
 

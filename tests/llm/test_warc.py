@@ -69,7 +69,8 @@ def test_chunks_carry_running_digests_and_survive_a_shuffled_rewrite(spark, tmp_
 def test_a_record_has_the_standard_layout(spark, out_dir):
     warc.write_archives(warc.capture_pages(table(spark, [(1, "u:v", "hi")], PAGES), DATE), out_dir)
     (archive,) = Path(out_dir).iterdir()
-    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 2\r\n\r\nhi"
+    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+    http += "Content-Length: 2\r\n\r\nhi"
     assert gzip.decompress(archive.read_bytes()).decode() == (
         "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:holdfast:page:1>\r\n"
         f"WARC-Date: {DATE}\r\nWARC-Target-URI: u:v\r\nWARC-Payload-Digest: {sha1(b'hi')}\r\n"
