@@ -122,7 +122,8 @@ def current_baseline(spark: SparkSession, data_dir: str, out_dir: str | None) ->
     paths = []
     if out_dir:
         serving = ModelRegistry(spark, out_dir).versions().where(F.col("model_alias") == PRODUCTION)
-        paths = [run_path(out_dir, RUN_BASELINES, run) for (run,) in serving.select("run_id").take(1)]
+        for (run_id,) in serving.select("run_id").take(1):
+            paths.append(run_path(out_dir, RUN_BASELINES, run_id))
         paths.append(table_path(out_dir, DRIFT_BASELINE))
     present = (path for path in paths if exists(spark, path))
     return next(present, table_path(data_dir, "feature_store"))

@@ -19,8 +19,8 @@ from holdfast.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
-# Models are loaded in groups of about so many inputs and tree nodes, which is some 80 MB. Each model
-# also adds its expressions to a query, so it counts for no less than the second figure.
+# Models are loaded in groups of about so many inputs and tree nodes, which is some 80 MB. Each
+# model also adds its expressions to a query, so it counts for no less than the second figure.
 TERMS_PER_GROUP = 2_000_000
 _LEAST_TERMS = 40_000
 

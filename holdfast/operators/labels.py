@@ -107,7 +107,8 @@ def forward_examples(
     def example(start: date) -> Column:
         earlier = F.col("order_date") < midnight(start)
         within = ~earlier & (F.col("order_date") < midnight(start + timedelta(days=days)))
-        total, last_order = F.when(earlier, F.col("order_total")), F.when(earlier, F.col("order_date"))
+        total = F.when(earlier, F.col("order_total"))
+        last_order = F.when(earlier, F.col("order_date"))
         return F.struct(
             F.count_if(earlier).alias("total_orders"),
             F.nvl(exact_mean(F.sum(total), F.count(total)), F.lit(0.0)).alias("avg_order_value"),

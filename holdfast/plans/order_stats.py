@@ -48,7 +48,8 @@ class OrderStats:
         counted = filter_status(orders).where(F.isnotnull(KEY)).withColumn("batch", batch)
         content = [KEY, "order_date", "order_total"]
         checksum = F.sum(F.xxhash64(*content, *map(F.isnull, content)).cast("decimal(20, 0)"))
-        found = dict(counted.groupBy("batch").agg(F.concat_ws(":", F.count("*"), checksum)).collect())
+        digest = F.concat_ws(":", F.count("*"), checksum)
+        found = dict(counted.groupBy("batch").agg(digest).collect())
         stored = self._table.read().where(covered)
         merged = dict(stored.where(F.isnull(KEY)).select("batch", "digest").collect())
         changed = sorted(name for name in found | merged if found.get(name) != merged.get(name))
@@ -70,8 +71,9 @@ class OrderStats:
                     # Customers who are no longer in the batch get a row of nulls.
                     before = stored.where(F.col("batch") == name).select(KEY, "batch").na.drop()
                     rows = rows.join(before, [KEY, "batch"], "full")
-                entry = local_table(self._spark, [{"batch": name, "digest": found.get(name)}], _STORED)
-                self._table.upsert(uuid.uuid4().hex, entry.unionByName(rows, True))
+                entry = {"batch": name, "digest": found.get(name)}
+                changes = local_table(self._spark, [entry], _STORED).unionByName(rows, True)
+                self._table.upsert(uuid.uuid4().hex, changes)
 
     def read(self) -> DataFrame:
         """The statistics of every customer with a completed order so far."""

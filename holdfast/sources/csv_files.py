@@ -41,7 +41,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder by position.
 
-    Raises ``FaultyFileError`` on unsound quoting, a wrong field count or a value unfit for its type.
+    Raises ``FaultyFileError`` on unsound quoting, a wrong field count or an unfit value.
     """
     return _by_position(read_records(spark, path), schema)
 

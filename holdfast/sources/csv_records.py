@@ -25,7 +25,7 @@ _BLOCK = ["file", "block"]
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """A header, and rows of ``POSITION`` and ``_fields``, which is null if the quoting is unsound."""
+    """A header, and rows of ``POSITION`` and ``_fields``, which is null if quoting is unsound."""
 
     file_name: str
     header: list[str]
@@ -48,9 +48,9 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     lines, found = stage_counting(text, odd_lines=F.sum("odd"))
     records = _join_lines(lines, name) if found["odd_lines"] else lines
 
-    firsts = records.where("block = 0").groupBy("file").agg(F.min("line").alias("line"))
-    headers = pin(lookup_join(records.where("block = 0"), firsts, ["file", "line"], "left_semi"))
-    names = headers.select(_fields(F.col("text"))).distinct().take(2)
+    first = F.min("line").alias("line"), _fields(F.min_by("text", "line")).alias("names")
+    headers = pin(records.where("block = 0").groupBy("file").agg(*first))
+    names = headers.select("names").coalesce(1).distinct().take(2)
     if len(names) != 1 or names[0][0] is None:
         raise FaultyFileError(name, MALFORMED, "it needs one header with sound quoting")
     data = lookup_join(records, headers.select("line"), ["line"], "left_anti")

@@ -22,7 +22,7 @@ def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def encode_and_validate(customers: DataFrame, out_dir: str) -> DataFrame:
-    """Write the customers as ``encoded_features.csv``, and return what it holds if that is valid."""
+    """Write the customers as ``encoded_features.csv``, and return what it holds if valid."""
     encoded, path = encode_features(customers), f"{out_dir}/{ENCODED_FILE}"
     write_csv(encoded, path)
     return require_valid_features(load_csv(customers.sparkSession, path, encoded.schema))

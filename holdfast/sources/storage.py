@@ -49,7 +49,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that a block made as soon as it ends. Nothing may read them then."""
+    """Remove the scratch folders that a block made when it ends. Nothing may read them then."""
     folders: list[str] = []
     outer = _own_scratch.set(folders)
     try:

@@ -154,8 +154,8 @@ class RetrainingLoop:
             served = tallies.where(F.col("model_version") == deployment.model_version)
             trained, if_drifted = F.lit(None), "awaiting_new_data"
             if successor:
-                trained = F.when(F.col("request_day") == successor.caused_by, successor.model_version)
-                if_drifted = "already_replaced"
+                is_cause = F.col("request_day") == successor.caused_by
+                trained, if_drifted = F.when(is_cause, successor.model_version), "already_replaced"
             outcome = F.when(F.isnotnull(trained), "retrained").when(F.col("drifted"), if_drifted)
             days = self._daily_drift(deployment, served, "model_version")
             days = days.withColumn("retrained_version", trained.cast("bigint"))

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.tables import table_path

@@ -69,7 +69,7 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, configure, line_end, sc
     assert rows_of(loaded) == rows and len(loaded.inputFiles()) > 2
 
 
-def test_a_rerun_replaces_the_tables_and_an_omitted_column_gets_its_default(spark, tmp_path, out_dir):
+def test_a_rerun_replaces_the_tables_and_defaults_fill_omitted_columns(spark, tmp_path, out_dir):
     for product in ("7,Cup,,1", '1,Mug,"",2.505'):
         ingest.load_csv_export(spark, write_export(tmp_path, products=[product]), out_dir)
     assert rows_of(read_rows(out_dir, "shop_products")) == [(1, "Mug", None, Decimal("2.51"), True)]

@@ -75,10 +75,10 @@ def shop(tmp_path_factory) -> str:
     names = ("log_id", "logged_at", "customer_id", "probability")
     add_rows(folder, "prediction_log", [dict(zip(names, row)) for row in log])
 
-    history = [(3, 1, math.nan, None), (1, 1, math.nan, None), (4, None, 1.0, ""), (2, None, 1.0, None)]
+    history = [(3, 1, math.nan, None), (1, 1, math.nan, None), (4, None, 1.0, "")]
+    history += [(2, None, 1.0, None), (5, 2, None, "no date")]
     names = ("row_id", "customer_id", "avg_order_value", "signup_date")
-    history = [dict(zip(names, row)) for row in [*history, (5, 2, None, "no date")]]
-    return add_rows(folder, "customer_history", history)
+    return add_rows(folder, "customer_history", [dict(zip(names, row)) for row in history])
 
 
 def test_baskets_skip_null_terms_and_break_ties_by_code_point(spark, shop):

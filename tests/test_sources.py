@@ -65,8 +65,8 @@ def test_emptying_many_partitions_takes_no_more_jobs_than_emptying_few(spark, tm
         rows = spark.range(partitions).selectExpr("id AS value", "int(id) AS part")
         write_partitions(rows, out_dir, "table", "part", covering=rows)
         refill = rows.where("part = 0").selectExpr("-1L AS value", "part")
-        covered = rows.where("part <> 1")
-        jobs = count_jobs(spark, lambda: write_partitions(refill, out_dir, "table", "part", covered))
+        most = rows.where("part <> 1")
+        jobs = count_jobs(spark, lambda: write_partitions(refill, out_dir, "table", "part", most))
         assert rows_of(read_rows(out_dir, "table")) == [(-1, 0), (1, 1)]
         assert rows_of(spark.read.parquet(f"{out_dir}/table.parquet")) == [(-1, 0), (1, 1)]
         return jobs

@@ -79,7 +79,7 @@ def test_an_earlier_line_that_arrives_later_wins(spark, tmp_path, out_dir):
     assert rows_of(quarantine) == [(",,,,", "null_key"), ("x,,,,", "malformed")]
 
 
-def test_very_late_requests_count_once_and_hours_ignore_the_zone(spark, tmp_path, out_dir, configure):
+def test_late_requests_count_once_and_hours_ignore_the_zone(spark, tmp_path, out_dir, configure):
     configure("spark.sql.session.timeZone", "Europe/Berlin")
     skipped_hour, years_on = datetime(2024, 3, 31, 2), datetime(2030, 1, 1)
     repeated = request(1, skipped_hour.replace(minute=30))

@@ -276,7 +276,8 @@ def test_training_on_the_shop_scores_every_customer_with_all_saved_models(spark,
     for kind in ("logistic", "tree", "forest"):
         chance = rows[f"{kind}_probability"]
         tested[kind] = rows.assign(probability=chance, churn_risk=chance > 0.5)[rows.is_test]
-    winner, serving = max(tested, key=lambda k: accuracy(tested[k])), production_model(spark, out_dir)
+    winner = max(tested, key=lambda kind: accuracy(tested[kind]))
+    serving = production_model(spark, out_dir)
     assert set(zip(rows.winner, rows.model_version)) == {(winner, serving.version)}
     assert serving.kind == winner and accuracy(tested[winner]) >= 0.78
     assert min(area_under_curve(tested[kind]) for kind in ("logistic", "forest")) >= 0.8
@@ -311,11 +312,12 @@ def test_each_backtest_day_is_predicted_from_the_period_before(spark, tiny, out_
     assert set(result.test_day) == {date(2024, 5, 24) - timedelta(days=90 * n) for n in range(5)}
     for day, predicted in result.groupby("test_day"):
         own = examples(day)
-        rows, (optimum, _) = predicted.merge(own), newton_optimum(examples(day - timedelta(90)), names)
+        optimum, _ = newton_optimum(examples(day - timedelta(days=90)), names)
+        rows = predicted.merge(own)
         assert len(rows) == len(predicted) == len(own)
         assert rows.probability.to_numpy() == pytest.approx(optimum(rows), abs=1e-4)
-        caught = rows[rows.churned == 1].churn_risk.mean()
-        assert list(metrics.loc[day, ["accuracy", "recall"]]) == pytest.approx([accuracy(rows), caught])
+        rates = [accuracy(rows), rows[rows.churned == 1].churn_risk.mean()]
+        assert list(metrics.loc[day, ["accuracy", "recall"]]) == pytest.approx(rates)
 
 
 def test_a_backtest_day_without_both_labels_has_no_prediction(spark, tmp_path):
