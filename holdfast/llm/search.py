@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import xxhash
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -52,7 +52,7 @@ _TERM_SEED = 42
 # These bound a task's memory. They decide how the work is cut up, never what is found.
 _POSTINGS_PER_ROW = 300_000
 _POSTINGS_PER_SHARD = 4_000_000
-_QUERIES_PER_BATCH = 1024
+_QUERIES_PER_BATCH = 512
 _LISTS_PER_MERGE = 1024
 
 
@@ -90,14 +90,16 @@ def build_index(
         return _invert_runs(rows, block_documents)
 
     texts = use_idle_cores(_texts(docs, cluster_by))
-    ordered = texts.sortWithinPartitions("cluster", F.octet_length("text"))
+    # Long documents match the most terms. Visited first, they raise the thresholds early.
+    ordered = texts.sortWithinPartitions("cluster", F.octet_length("text").desc())
     blocks = stage(ordered.mapInArrow(index_partition, from_arrow_schema(_POSTINGS)))
     terms = blocks.select(F.inline(F.arrays_zip("terms", "counts"))).toDF("term", "documents")
     frequencies = stage(terms.groupBy("term").agg(F.sum("documents").alias("documents")))
     count, documents, words = blocks.agg(
         F.count("*"), F.sum(F.size("ids")), F.sum("total_weight")
     ).first()
-    return SearchIndex(blocks, frequencies, count, documents or 0, words / documents if words else 1)
+    mean_length = words / documents if words else 1.0
+    return SearchIndex(blocks, frequencies, count, documents or 0, mean_length)
 
 
 def search(
@@ -112,8 +114,8 @@ def search(
 
     ``queries`` is a table of documents too. A term counts as often as the query holds it, with
     ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``. Scores have six decimals, and the smaller id wins
-    a tie. Only documents that share a term are listed, so a null or empty query has no rows. Queries
-    without id are left out, and rows that repeat an id form one query with the terms of all.
+    a tie. Only documents that share a term are listed, so a null or empty query has no rows.
+    Queries without id are left out, and rows that repeat an id form one query with all their terms.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

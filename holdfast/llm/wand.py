@@ -1,10 +1,14 @@
-"""Block-max WAND over one shard of an inverted index, for a batch of queries at a time.
+"""Block-max WAND (Ding and Suel, 2011) over one shard of an inverted index, for many queries.
 
 All posting lists are cut at the same documents, so the cursors of a query's terms move from block
-to block together. At each block the weak-AND test of Ding and Suel (2011) adds up the block maxima
-of the query's terms. Unless that reaches the query's current k-th score, no document of the block
-can enter its result and the postings are skipped. Blocks that pass are scored exactly, which raises
-the thresholds for the following ones. The steps work on arrays, not on single postings.
+to block together. Against the query's threshold, its k-th score so far, each block is met by:
+
+1. the shallow test: unless the block maxima of the query's terms add up to the threshold, the
+   cursors skip the block without reading a posting;
+2. the weak AND: a document is a pivot only if the maxima of the terms that it holds still do;
+3. exact scoring if there is a pivot, which raises the threshold for the following blocks.
+
+Each step is an array operation over a block and a batch of queries, not a loop over postings.
 """
 
 from collections.abc import Sequence
@@ -18,8 +22,8 @@ from holdfast.llm.batches import ranges
 SCORE_DECIMALS = 6
 _SLACK = 10.0**-SCORE_DECIMALS
 
-# A term that joins more than this share of all (query, document) pairs is scored by matrix product.
-_DENSE_SHARE = 1 / 400
+# A term is frequent if it joins more than this share of a block's (query, document) pairs.
+_FREQUENT_SHARE = 1 / 400
 
 
 class Postings(NamedTuple):
@@ -53,6 +57,18 @@ class Block:
         self.maxima = np.maximum.reduceat(postings.weights, self.starts)
 
 
+class _Cursors(NamedTuple):
+    """One entry for each term of a query that a block holds."""
+
+    query: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> "_Cursors":
+        places = np.flatnonzero(wanted)
+        return _Cursors(*(column.take(places) for column in self))
+
+
 class Searcher:
     """The best ``k`` documents so far for each query of a batch: ``scores`` and ``doc_ids``.
 
@@ -65,40 +81,45 @@ class Searcher:
         self.scores = np.zeros((len(queries.ids), k))
         self.doc_ids = np.zeros((len(queries.ids), k), np.int64)
 
-    def visit(self, block: Block) -> int:
-        """Move all queries past a block, and return how many of them had to score it."""
+    def visit(self, block: Block) -> tuple[int, int]:
+        """Move all queries past a block. Returns how many had to read it, and their pivots."""
+        cursors = self._cursors(block)
+        # A tie must pass, since a smaller id would win it.
+        thresholds = (self.scores[:, -1] - _SLACK).clip(min=0)
+        most = cursors.weight * block.maxima.take(cursors.term)
+        reads = np.bincount(cursors.query, most, len(thresholds)) > thresholds
+        readers = np.flatnonzero(reads)
+        if not len(readers):
+            return 0, 0
+        if not reads.all():
+            cursors = cursors.where(reads[cursors.query])
+            cursors = cursors._replace(query=(np.cumsum(reads) - 1)[cursors.query])
+
+        rows, scores, pivots = _score_pivots(block, cursors, thresholds[readers])
+        self._offer(readers[rows], scores, thresholds[readers[rows]], block.postings.ids)
+        return len(readers), pivots
+
+    def _cursors(self, block: Block) -> _Cursors:
         queries, terms = self._queries, block.postings.terms
         nearest = np.searchsorted(queries.terms, terms).clip(max=len(queries.terms) - 1)
-        in_block = np.flatnonzero(queries.terms[nearest] == terms)
-        asked = queries.counts[nearest[in_block]]
-        cursors = ranges(self._starts[nearest[in_block]], asked)
-        term = np.repeat(in_block, asked)
-        query, weight = queries.places[cursors].astype(np.intp), queries.weights[cursors]
-
-        bounds = np.bincount(query, weight * block.maxima[term], len(queries.ids))
-        passes = bounds > self._thresholds()
-        live = np.flatnonzero(passes)
-        if len(live):
-            if len(live) < len(passes):
-                keep = np.flatnonzero(passes[query])
-                term, query, weight = term[keep], (np.cumsum(passes) - 1)[query[keep]], weight[keep]
-            self._offer(live, _score(block, len(live), term, query, weight), block.postings.ids)
-        return len(live)
-
-    def _thresholds(self) -> np.ndarray:
-        """What a document must exceed. A tie passes, since a smaller id would win it."""
-        return (self.scores[:, -1] - _SLACK).clip(min=0)
-
-    def _offer(self, live: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
-        k, bar = self._k, self._thresholds()[live]
-        crowded = np.flatnonzero(np.count_nonzero(scores > bar[:, None], axis=1) > k)
+        shared = np.flatnonzero(queries.terms[nearest] == terms)
+        asking = queries.counts[nearest[shared]]
+        at = ranges(self._starts[nearest[shared]], asking)
+        query = queries.places.take(at).astype(np.intp)
+        return _Cursors(query, np.repeat(shared, asking), queries.weights.take(at))
+
+    def _offer(
+        self, queries: np.ndarray, scores: np.ndarray, thresholds: np.ndarray, doc_ids: np.ndarray
+    ) -> None:
+        k, passing = self._k, scores > thresholds[:, None]
+        crowded = np.flatnonzero(passing.sum(axis=1, dtype=np.int32) > k)
         if len(crowded):
-            kth = np.partition(scores[crowded], -k, axis=1)[:, -k]
-            bar[crowded] = np.maximum(bar[crowded], kth - 2 * _SLACK)
-        row, place = np.divmod(np.flatnonzero(scores > bar[:, None]), len(doc_ids))
-        touched = live[np.unique(row)]
+            rivals = scores[crowded]
+            passing[crowded] &= rivals >= np.partition(rivals, -k, axis=1)[:, -k, None] - 2 * _SLACK
+        row, place = np.divmod(np.flatnonzero(passing), len(doc_ids))
+        touched = queries[np.unique(row)]
 
-        query = np.concatenate([np.repeat(touched, k), live[row]])
+        query = np.concatenate([np.repeat(touched, k), queries[row]])
         found = scores[row, place].round(SCORE_DECIMALS).clip(min=_SLACK)
         score = np.concatenate([self.scores[touched].ravel(), found])
         doc_id = np.concatenate([self.doc_ids[touched].ravel(), doc_ids[place]])
@@ -107,25 +128,41 @@ class Searcher:
         self.scores[touched], self.doc_ids[touched] = score[best], doc_id[best]
 
 
-def _score(
-    block: Block, queries: int, term: np.ndarray, query: np.ndarray, weight: np.ndarray
-) -> np.ndarray:
-    """All scores of a block for the queries whose weighted terms are given."""
-    postings, documents = block.postings, len(block.postings.ids)
-    pairs = np.bincount(term, minlength=len(postings.terms)) * postings.counts
-    is_dense = pairs > _DENSE_SHARE * (queries + 16) * (documents + 16)
-    frequent, rare = np.flatnonzero(is_dense[term]), np.flatnonzero(~is_dense[term])
-
-    dense = np.flatnonzero(is_dense)
-    asked, held = np.zeros((len(dense), queries)), np.zeros((len(dense), documents))
-    asked[(np.cumsum(is_dense) - 1)[term[frequent]], query[frequent]] = weight[frequent]
-    at = ranges(block.starts[dense], postings.counts[dense])
-    rows = np.repeat(np.arange(len(dense)), postings.counts[dense])
-    held[rows, postings.places[at]] = postings.weights[at]
-    scores = asked.T @ held
-
-    lengths = postings.counts[term[rare]]
-    at = ranges(block.starts[term[rare]], lengths)
-    cells = np.repeat(query[rare] * documents, lengths) + postings.places.take(at)
-    np.add.at(scores.ravel(), cells, np.repeat(weight[rare], lengths) * postings.weights.take(at))
-    return scores
+def _score_pivots(
+    block: Block, cursors: _Cursors, thresholds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The queries that have pivots, their scores for the block, and the number of pivots.
+
+    A short posting list is as cheap to add up as to bound, so it enters the bound exactly. Long
+    lists become rows of a matrix, whose product with the queries sums them for all pairs at once.
+    """
+    postings = block.postings
+    queries, documents = len(thresholds), len(postings.ids)
+    pairs = np.bincount(cursors.term, minlength=len(postings.terms)) * postings.counts
+    is_frequent = pairs > _FREQUENT_SHARE * (queries + 16) * (documents + 16)
+    frequent, on_frequent = np.flatnonzero(is_frequent), is_frequent.take(cursors.term)
+
+    query, term, weight = cursors.where(~on_frequent)
+    lengths = postings.counts[term]
+    at = ranges(block.starts[term], lengths)
+    cells = np.repeat(query * documents, lengths) + postings.places.take(at)
+    partial = np.zeros((queries, documents))
+    np.add.at(partial.ravel(), cells, np.repeat(weight, lengths) * postings.weights.take(at))
+
+    query, term, weight = cursors.where(on_frequent)
+    asked = np.zeros((queries, len(frequent)))
+    asked.put(query * len(frequent) + (np.cumsum(is_frequent) - 1)[term], weight)
+    lengths = postings.counts[frequent]
+    at = ranges(block.starts[frequent], lengths)
+    cells = np.repeat(np.arange(len(frequent)) * documents, lengths) + postings.places.take(at)
+
+    # Bounds need only single precision, if they are raised by the most that it can lose.
+    ceilings = np.zeros((len(frequent), documents), np.float32)
+    margin = 1 + (len(frequent) + 4) * float(np.finfo(np.float32).eps)
+    ceilings.put(cells, np.repeat(block.maxima[frequent] * margin, lengths))
+    is_pivot = partial + asked.astype(np.float32) @ ceilings > thresholds[:, None]
+    rows = np.flatnonzero(is_pivot.any(axis=1))
+
+    held = np.zeros(ceilings.shape)
+    held.put(cells, postings.weights.take(at))
+    return rows, partial[rows] + asked[rows] @ held, np.count_nonzero(is_pivot)

@@ -55,19 +55,16 @@ def test_many_shards_small_blocks_and_tied_copies(spark, nothing_is_small, monke
     assert rows_of(search(index, table(spark, queries), k=5)) == score_everything(docs, queries, 5)
 
 
-def test_blocks_whose_maxima_cannot_reach_the_threshold_are_skipped():
-    def block(doc_id: int, weights: dict[int, float]) -> Block:
-        return Block(invert([doc_id], [np.array([*weights])], [np.array([*weights.values()])]))
+def test_blocks_and_documents_whose_maxima_cannot_reach_the_threshold_are_skipped():
+    def block(docs: dict[int, dict[int, float]]) -> Block:
+        terms = [np.array([*doc]) for doc in docs.values()]
+        return Block(invert([*docs], terms, [np.array([*doc.values()]) for doc in docs.values()]))
 
     searcher = Searcher(invert([0], [np.array([1, 2])], [np.array([1.0, 2.0])]), k=1)
-    blocks = [
-        block(9, {1: 1.0, 2: 1.0}),
-        block(8, {1: 2.9}),
-        block(7, {3: 9.0}),
-        block(6, {2: 1.5}),
-        block(5, {1: 1.0, 2: 0.9}),
-    ]
-    assert [searcher.visit(one) for one in blocks] == [1, 0, 0, 1, 0]
+    assert searcher.visit(block({9: {1: 1.0, 2: 1.0}})) == (1, 1)
+    assert searcher.visit(block({8: {1: 2.9}, 7: {3: 9.0}})) == (0, 0)
+    assert searcher.visit(block({4: {1: 2.0}, 5: {2: 1.0}})) == (1, 0)
+    assert searcher.visit(block({6: {2: 1.5}, 3: {1: 0.5}})) == (1, 1)
     assert (searcher.doc_ids.tolist(), searcher.scores.tolist()) == ([[6]], [[3.0]])
 
 
