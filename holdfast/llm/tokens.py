@@ -16,6 +16,10 @@ ID_TYPE = np.dtype("<u4")
 
 _BYTES_AT_ONCE = 1 << 25
 _WORDS_PER_CALL = 500
+_PUNCTUATION = ".,"
+
+# The ids of some words, with each word's start and length among them.
+_Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,6 +32,7 @@ class Encoder:
 
     A tokenizer that splits at white space and drops it encodes a word alike wherever it stands. For
     these, each distinct word of many texts is encoded once, which is several times faster.
+    Whether a tokenizer does so, and whether it folds case and splits off punctuation, is probed.
     """
 
     def __init__(self, definition: str):
@@ -37,6 +42,7 @@ class Encoder:
 
         probe = b" One\ttwo,  3 's\r\n\x0b\x0c.four\n"
         self._by_word = self._whole(probe) == sum(map(self._whole, probe.split()), [])
+        self._folds = self._whole(b"The END, Mr. Smith.") == self._whole(b"the end , mr . smith .")
         if self._by_word:
             # No word holds a line feed, so it can mark the ends of words that are encoded together.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -59,15 +65,36 @@ class Encoder:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
 
     def _word_by_word(self, texts: Sequence[bytes]) -> Iterator[bytes]:
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        coded = pc.dictionary_encode(split.flatten())
-        distinct, calls = coded.dictionary.view(pa.binary()), []
-        for first in range(0, len(distinct), _WORDS_PER_CALL):
-            words = distinct.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            calls.append(np.array(self._whole(b"\n".join([*words, b""])), ID_TYPE))
+        numbers, bounds, words = _split(pa.array(texts, pa.binary()).view(pa.string()))
+        ids, starts, lengths = self._spellings(words) if self._folds else self._distinct(words)
+        for own in np.split(numbers, bounds[1:-1]):
+            yield ids.take(ranges(starts.take(own), lengths.take(own))).tobytes()
+
+    def _spellings(self, words: pa.Array) -> _Encoded:
+        """Like ``_distinct``, but "Word", "word" and "word." share the work."""
+        # A capital may become a letter and a mark, which would stick to the punctuation after it.
+        plain = pc.match_substring_regex(words, rf"^\pL*\p{{Ll}}[{_PUNCTUATION}]?$")
+        folded = pc.ascii_lower(words)
+        for mark in _PUNCTUATION:
+            folded = pc.replace_substring(folded, mark, f" {mark}")
+        numbers, bounds, parts = _split(pc.if_else(plain, folded, words))
+        ids, starts, lengths = self._distinct(parts)
+        offsets = np.cumsum(np.append(0, lengths[numbers]))[bounds]
+        return ids.take(ranges(starts[numbers], lengths[numbers])), offsets[:-1], np.diff(offsets)
+
+    def _distinct(self, words: pa.Array) -> _Encoded:
+        calls = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL).view(pa.binary()).to_numpy(False)
+            calls.append(np.array(self._whole(b"\n".join([*some, b""])), ID_TYPE))
         ids = np.concatenate(calls)
         ends = np.flatnonzero(ids == self._word_end)
         lengths = np.diff(ends, prepend=-1) - 1
-        starts = ends - lengths
-        for words in np.split(coded.indices.to_numpy(), split.offsets.to_numpy()[1:-1]):
-            yield ids.take(ranges(starts.take(words), lengths.take(words))).tobytes()
+        return ids, ends - lengths, lengths
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All words as their numbers among the distinct ones, each text's bounds, and those words."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = pc.dictionary_encode(split.flatten())
+    return coded.indices.to_numpy(), split.offsets.to_numpy(), coded.dictionary
