@@ -32,7 +32,10 @@ def stretches(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
 def bundles(
     items: Iterable[Item], weight: Callable[[Item], float], limit: float
 ) -> Iterator[list[Item]]:
-    """Consecutive items in lists, each of which ends as soon as it weighs ``limit``."""
+    """Consecutive items in lists, each of which ends as soon as it weighs ``limit``.
+
+    Spark keeps idle workers alive, so the memory that Arrow took meanwhile is handed back after.
+    """
     bundle, total = [], 0
     for item in items:
         bundle.append(item)
@@ -42,6 +45,7 @@ def bundles(
             bundle, total = [], 0
     if bundle:
         yield bundle
+    pa.default_memory_pool().release_unused()
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

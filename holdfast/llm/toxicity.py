@@ -35,7 +35,7 @@ THRESHOLD = 0.5
 
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 21
 _EXAMPLES_PER_TASK = 50_000
 
 # A term's evidence is how far it raises the log-odds of toxicity, after this many sightings at the
@@ -145,7 +145,7 @@ def _learn_lexicons(examples: DataFrame, most: int, seeds: tuple[str, ...]) -> l
     lengths = F.filter(F.lit(list(STEM_LENGTHS)), lambda length: length < F.length("word"))
     stems = words.withColumn("length", F.explode(lengths))
     stems = stems.groupBy(F.left("word", "length").alias("word")).agg(*sums)
-    terms = words.withColumn("is_stem", F.lit(False)).union(stems.withColumn("is_stem", F.lit(True)))
+    terms = words.selectExpr("*", "false AS is_stem").union(stems.selectExpr("*", "true"))
     fold_sets = [[f for f in range(_FOLDS) if f != left_out] for left_out in range(_FOLDS + 1)]
     rated = terms.select("word", "is_stem", F.array(*map(evidence, fold_sets)).alias("evidence"))
     best = (
