@@ -3,6 +3,7 @@
 Documents are indexed where they lie, without a shuffle. Each shard then answers all queries with
 block-max WAND, streaming them in batches from the shared folder. All shards score with the whole
 corpus's document count, mean length and document frequencies, so merging their lists is exact.
+A part of the blocks is searched first, and the rest starts from the thresholds that this reached.
 
 A term is a lower-cased run of letters, digits and underscores, identified by its 64-bit hash.
 """
@@ -10,6 +11,7 @@ A term is a lower-cased run of letters, digits and underscores, identified by it
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, repeat
 from math import ceil
 from operator import itemgetter
@@ -25,21 +27,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm.batches import bundles, locate, stretches, utf8
-from holdfast.llm.wand import Block, Postings, Searcher, invert
+from holdfast.llm.wand import MAX_FREQUENT_TERMS, Postings, Searcher, Segment, invert
 from holdfast.operators.lookup import lookup_join
 from holdfast.operators.sizing import use_idle_cores
 from holdfast.operators.staging import stage
 from holdfast.sources.storage import qualified, scratch_path
 
-# One row holds the postings of a block of documents, or of a batch of queries.
+# One row holds the postings of a block of documents, or of a batch of queries. Each id has a
+# figure: a document's length, or a score that a query's k-th hit is known to reach.
 _POSTINGS = pa.schema(
     [
+        ("cluster", pa.int64()),
         ("ids", pa.list_(pa.int64())),
         ("terms", pa.list_(pa.int64())),
         ("counts", pa.list_(pa.int32())),
         ("places", pa.binary()),
         ("weights", pa.binary()),
-        ("total_weight", pa.float64()),
+        ("figures", pa.list_(pa.float64())),
     ]
 )
 _HIT = pa.struct([("loss", pa.float64()), ("doc_id", pa.int64())])
@@ -51,10 +55,13 @@ _TERM_SEED = 42
 
 # These bound a task's memory. They decide how the work is cut up, never what is found.
 _POSTINGS_PER_ROW = 300_000
-_POSTINGS_PER_SHARD = 4_000_000
+_CELLS_PER_SHARD = 12_000_000
 _QUERIES_PER_BATCH = 512
 _LISTS_PER_MERGE = 1024
 
+# One block in so many is searched first.
+_FIRST_WAVE = 8
+
 
 class SearchIndex(NamedTuple):
     """Blocks of postings, and the statistics of the whole corpus."""
@@ -83,9 +90,9 @@ def build_index(
 
     def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            (cluster, doc_id, *_count_terms(text))
+            (cluster, doc_id, terms, counts, float(counts.sum()))
             for batch in batches
-            for cluster, doc_id, text in zip(*_keys(batch), utf8(batch["text"]))
+            for cluster, doc_id, (terms, counts) in _counted(batch)
         )
         return _invert_runs(rows, block_documents)
 
@@ -95,8 +102,8 @@ def build_index(
     blocks = stage(ordered.mapInArrow(index_partition, from_arrow_schema(_POSTINGS)))
     terms = blocks.select(F.inline(F.arrays_zip("terms", "counts"))).toDF("term", "documents")
     frequencies = stage(terms.groupBy("term").agg(F.sum("documents").alias("documents")))
-    count, documents, words = blocks.agg(
-        F.count("*"), F.sum(F.size("ids")), F.sum("total_weight")
+    count, documents, words = blocks.selectExpr(
+        "count(*)", "sum(size(figures))", "sum(aggregate(figures, 0D, (a, b) -> a + b))"
     ).first()
     mean_length = words / documents if words else 1.0
     return SearchIndex(blocks, frequencies, count, documents or 0, mean_length)
@@ -119,55 +126,65 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_folder, mean_length = _store_queries(index, queries, cluster_by), index.mean_length
+    weighted = stage(_weigh_queries(index, queries, cluster_by))
+    wave = partial(_search_blocks, k=k, k1=k1, b=b, mean_length=index.mean_length)
+    blocks = index.blocks.where("array_max(figures) > 0")
+    is_early = F.xxhash64("ids") % _FIRST_WAVE == 0
+
+    early = wave(blocks.where(is_early).hint("rebalance"), weighted.withColumn("floor", F.lit(0.0)))
+    early = stage(_merge(early, k, index.block_count))
+    floors = early.selectExpr("query_id AS id", f"-get(hits, {k - 1}).loss AS floor")
+    primed = weighted.join(floors, "id", "left").na.fill({"floor": 0.0})
+    lists = early.union(wave(use_idle_cores(blocks.where(~is_early)), primed))
+    ranked = _merge(lists, k, index.block_count).select("query_id", F.posexplode("hits"))
+    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.doc_id", "-col.loss AS score")
+
 
-    def load(row: dict) -> Block:
-        postings = _decode(row, np.int32)
-        lengths = np.bincount(postings.places, postings.weights)
+def _search_blocks(
+    blocks: DataFrame, queries: DataFrame, k: int, k1: float, b: float, mean_length: float
+) -> DataFrame:
+    """Each shard's list of hits for each query, where a shard is as many blocks as fit a task."""
+    query_folder = _store_queries(queries)
+
+    def load(row: dict) -> tuple[int, Postings]:
+        postings, lengths = _decode(row, np.int32), row["figures"].values.to_numpy()
         damping = (k1 * (1 - b + b * lengths / mean_length))[postings.places]
         impacts = postings.weights * (k1 + 1) / (postings.weights + damping)
-        return Block(postings._replace(weights=impacts))
+        return row["cluster"].as_py(), postings._replace(weights=impacts)
+
+    def cells(loaded: tuple[int, Postings]) -> int:
+        return len(loaded[1].places) + len(loaded[1].ids) * MAX_FREQUENT_TERMS
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = map(load, _rows(batches))
-        for shard in bundles(blocks, lambda one: len(one.postings.places), _POSTINGS_PER_SHARD):
-            for batch in _read_queries(query_folder):
-                searcher = Searcher(batch, k)
-                for block in shard:
-                    searcher.visit(block)
+        for shard in bundles(map(load, _rows(batches)), cells, _CELLS_PER_SHARD):
+            clusters = groupby(sorted(shard, key=itemgetter(0)), itemgetter(0))
+            segments = [Segment([block for _, block in own]) for _, own in clusters]
+            shard.clear()
+            for batch, floors in _read_queries(query_folder):
+                searcher = Searcher(batch, k, floors)
+                for segment in segments:
+                    searcher.visit(segment)
                 yield _hit_lists(batch.ids, searcher)
 
-    with_terms = use_idle_cores(index.blocks.where("total_weight > 0"))
-    lists = with_terms.mapInArrow(search_partition, from_arrow_schema(_HIT_LISTS))
-    ranked = _merge(lists, k, index.block_count).select("query_id", F.posexplode("hits"))
-    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.doc_id", "-col.loss AS score")
+    return blocks.mapInArrow(search_partition, from_arrow_schema(_HIT_LISTS))
 
 
-def _store_queries(index: SearchIndex, queries: DataFrame, cluster_by: Sequence[str]) -> str:
-    """Weigh the queries' terms by the global statistics and write them as inverted batches."""
+def _weigh_queries(index: SearchIndex, queries: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    """Each query's ``terms`` with their weights under the global statistics."""
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = zip(*_keys(batch), map(_count_terms, utf8(batch["text"])))
-            for some in bundles(counted, lambda row: len(row[2][0]), _POSTINGS_PER_ROW):
+            for some in bundles(_counted(batch), lambda row: len(row[2][0]), _POSTINGS_PER_ROW):
                 clusters, ids, arrays = zip(*some)
                 sizes = [len(terms) for terms, _ in arrays]
                 columns = [np.repeat(clusters, sizes), np.repeat(ids, sizes)]
                 columns += map(np.concatenate, zip(*arrays))
                 yield pa.record_batch(columns, ["cluster", "id", "term", "count"])
 
-    def invert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (cluster, query_id, *(part.to_numpy() for part in terms.values.flatten()))
-            for batch in batches
-            for cluster, query_id, terms in zip(*_keys(batch), batch["terms"])
-        )
-        return _invert_runs(rows, _QUERIES_PER_BATCH)
-
     texts = _texts(queries, cluster_by)
     terms = stage(texts.mapInArrow(list_terms, "cluster long, id long, term long, count int"))
     idf = F.log1p((index.documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
-    weighted = (
+    return (
         lookup_join(terms, index.frequencies, ["term"])
         .repartition("id")
         .groupBy("id", "term")
@@ -176,7 +193,20 @@ def _store_queries(index: SearchIndex, queries: DataFrame, cluster_by: Sequence[
         .agg(F.min("cluster").alias("cluster"), F.collect_list(F.struct("term", "weight")))
         .toDF("id", "cluster", "terms")
     )
-    ordered = weighted.repartitionByRange("cluster", "id").sortWithinPartitions("cluster")
+
+
+def _store_queries(queries: DataFrame) -> str:
+    """Write weighted queries as inverted batches, for every shard to read."""
+
+    def invert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (*keys, *(part.to_numpy() for part in terms.values.flatten()), floor.as_py())
+            for batch in batches
+            for *keys, terms, floor in zip(*_keys(batch), batch["terms"], batch["floor"])
+        )
+        return _invert_runs(rows, _QUERIES_PER_BATCH)
+
+    ordered = queries.repartitionByRange("cluster", "id").sortWithinPartitions("cluster")
     folder = scratch_path(queries.sparkSession)
     ordered.mapInArrow(invert_partition, from_arrow_schema(_POSTINGS)).write.parquet(folder)
     return qualified(queries.sparkSession, folder)
@@ -203,6 +233,10 @@ def _keys(batch: pa.RecordBatch) -> tuple[list[int], list[int]]:
     return batch["cluster"].to_pylist(), batch["id"].to_pylist()
 
 
+def _counted(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*_keys(batch), map(_count_terms, utf8(batch["text"])))
+
+
 def _count_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     counts = Counter()
     for stretch in stretches(text):
@@ -214,13 +248,12 @@ def _count_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 def _invert_runs(rows: Iterable[tuple], most_ids: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``_POSTINGS`` from ``(cluster, id, terms, weights)``, never mixing clusters."""
     least_weight = ceil(_POSTINGS_PER_ROW / most_ids)
-    for _, run in groupby(rows, itemgetter(0)):
+    for cluster, run in groupby(rows, itemgetter(0)):
         for some in bundles(run, lambda row: max(len(row[2]), least_weight), _POSTINGS_PER_ROW):
-            _, ids, terms, weights = zip(*some)
+            _, ids, terms, weights, figures = zip(*some)
             ids, terms, counts, places, weights = invert(ids, terms, weights)
             cells = [ids, terms, counts.astype(np.int32), places.tobytes(), weights.tobytes()]
-            cells.append(float(weights.sum()))
-            yield pa.record_batch([[cell] for cell in cells], schema=_POSTINGS)
+            yield pa.record_batch([[cell] for cell in (cluster, *cells, figures)], schema=_POSTINGS)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -238,13 +271,13 @@ def _decode(row: dict, weight_type: type) -> Postings:
     )
 
 
-def _read_queries(folder: str) -> Iterator[Postings]:
+def _read_queries(folder: str) -> Iterator[tuple[Postings, np.ndarray]]:
     files, path = locate(folder)
     for file in files.get_file_info(fs.FileSelector(path)):
         if file.extension == "parquet":
             with pq.ParquetFile(file.path, filesystem=files, buffer_size=1 << 20) as stored:
                 for row in _rows(stored.iter_batches(batch_size=1, use_threads=False)):
-                    yield _decode(row, np.float64)
+                    yield _decode(row, np.float64), row["figures"].values.to_numpy()
 
 
 def _hit_lists(query_ids: np.ndarray, searcher: Searcher) -> pa.RecordBatch:

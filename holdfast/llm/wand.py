@@ -6,9 +6,10 @@ to block together. Against the query's threshold, its k-th score so far, each bl
 1. the shallow test: unless the block maxima of the query's terms add up to the threshold, the
    cursors skip the block without reading a posting;
 2. the weak AND: a document is a pivot only if the maxima of the terms that it holds still do;
-3. exact scoring if there is a pivot, which raises the threshold for the following blocks.
+3. exact scoring of the pivots, which raises the threshold for the following blocks.
 
 Each step is an array operation over a block and a batch of queries, not a loop over postings.
+The longest lists are rows of a matrix, whose product with the queries sums them all at once.
 """
 
 from collections.abc import Sequence
@@ -22,8 +23,10 @@ from holdfast.llm.batches import ranges
 SCORE_DECIMALS = 6
 _SLACK = 10.0**-SCORE_DECIMALS
 
-# A term is frequent if it joins more than this share of a block's (query, document) pairs.
-_FREQUENT_SHARE = 1 / 400
+# The lists of the terms in more than this share of a segment's documents are held as matrix rows.
+_FREQUENT_SHARE = 0.07
+MAX_FREQUENT_TERMS = 1024
+_PAIRS_AT_ONCE = 1 << 16
 
 
 class Postings(NamedTuple):
@@ -48,65 +51,103 @@ def invert(ids: Sequence[int], terms: list[np.ndarray], weights: list[np.ndarray
     return Postings(np.array(ids, np.int64), distinct, counts, places[order], weights[order])
 
 
-class Block:
-    """Postings whose weights are score contributions, with each term's largest."""
+class Segment:
+    """Blocks of similar documents, given as postings whose weights are score contributions."""
 
-    def __init__(self, postings: Postings):
-        self.postings = postings
-        self.starts = np.cumsum(postings.counts) - postings.counts
-        self.maxima = np.maximum.reduceat(postings.weights, self.starts)
+    def __init__(self, blocks: Sequence[Postings]):
+        terms = np.concatenate([block.terms for block in blocks])
+        self.terms, numbers = np.unique(terms, return_inverse=True)
+        holding = np.bincount(numbers, np.concatenate([block.counts for block in blocks]))
+        commonest = np.sort(np.argsort(-holding)[:MAX_FREQUENT_TERMS])
+        documents = sum(len(block.ids) for block in blocks)
+        self.frequent = commonest[holding[commonest] > _FREQUENT_SHARE * documents]
+        self.blocks = [_Block(block, self) for block in blocks]
+
+
+class _Block:
+    """Short posting lists as they are, and the segment's frequent terms as rows of matrices."""
+
+    def __init__(self, postings: Postings, segment: Segment):
+        ids, terms, counts, places, weights = postings
+        terms = np.searchsorted(segment.terms, terms)
+        maxima = np.maximum.reduceat(weights, np.cumsum(counts) - counts)
+        is_rare = ~np.isin(terms, segment.frequent)
+        listed = np.repeat(is_rare, counts)
+        self.rare = Postings(ids, terms[is_rare], counts[is_rare], places[listed], weights[listed])
+        self.rare_starts = np.cumsum(self.rare.counts) - self.rare.counts
+        self.rare_maxima = maxima[is_rare]
+
+        rows = np.repeat(np.searchsorted(segment.frequent, terms[~is_rare]), counts[~is_rare])
+        self.impacts = np.zeros((len(segment.frequent), len(ids)))
+        self.impacts[rows, places[~listed]] = weights[~listed]
+        self.maxima = self.impacts.max(axis=1)
 
 
 class _Cursors(NamedTuple):
-    """One entry for each term of a query that a block holds."""
+    """One entry for each query that has one of some terms."""
 
     query: np.ndarray
     term: np.ndarray
     weight: np.ndarray
 
-    def where(self, wanted: np.ndarray) -> "_Cursors":
-        places = np.flatnonzero(wanted)
-        return _Cursors(*(column.take(places) for column in self))
-
 
 class Searcher:
     """The best ``k`` documents so far for each query of a batch: ``scores`` and ``doc_ids``.
 
-    They are ordered by score and then by id. A score of 0 marks a free place.
+    They are ordered by score and then by id, and a score of 0 marks a free place. A query's
+    ``floor`` is a score that ``k`` documents elsewhere are known to reach.
     """
 
-    def __init__(self, queries: Postings, k: int):
-        self._queries, self._k = queries, k
+    def __init__(self, queries: Postings, k: int, floors: np.ndarray | float = 0.0):
+        self._queries, self._k, self._floors = queries, k, floors
         self._starts = np.cumsum(queries.counts) - queries.counts
         self.scores = np.zeros((len(queries.ids), k))
         self.doc_ids = np.zeros((len(queries.ids), k), np.int64)
 
-    def visit(self, block: Block) -> tuple[int, int]:
-        """Move all queries past a block. Returns how many had to read it, and their pivots."""
-        cursors = self._cursors(block)
-        # A tie must pass, since a smaller id would win it.
-        thresholds = (self.scores[:, -1] - _SLACK).clip(min=0)
-        most = cursors.weight * block.maxima.take(cursors.term)
-        reads = np.bincount(cursors.query, most, len(thresholds)) > thresholds
-        readers = np.flatnonzero(reads)
-        if not len(readers):
-            return 0, 0
-        if not reads.all():
-            cursors = cursors.where(reads[cursors.query])
-            cursors = cursors._replace(query=(np.cumsum(reads) - 1)[cursors.query])
-
-        rows, scores, pivots = _score_pivots(block, cursors, thresholds[readers])
-        self._offer(readers[rows], scores, thresholds[readers[rows]], block.postings.ids)
-        return len(readers), pivots
-
-    def _cursors(self, block: Block) -> _Cursors:
-        queries, terms = self._queries, block.postings.terms
-        nearest = np.searchsorted(queries.terms, terms).clip(max=len(queries.terms) - 1)
-        shared = np.flatnonzero(queries.terms[nearest] == terms)
-        asking = queries.counts[nearest[shared]]
-        at = ranges(self._starts[nearest[shared]], asking)
-        query = queries.places.take(at).astype(np.intp)
-        return _Cursors(query, np.repeat(shared, asking), queries.weights.take(at))
+    def visit(self, segment: Segment) -> tuple[int, int]:
+        """Move all queries past a segment. Returns the numbers of block reads and of pivots."""
+        queries, reads, pivots = self._queries, 0, 0
+        nearest = np.searchsorted(segment.terms, queries.terms).clip(max=len(segment.terms) - 1)
+        shared = np.flatnonzero(segment.terms[nearest] == queries.terms)
+        in_queries = np.full(len(segment.terms), -1)
+        in_queries[nearest[shared]] = shared
+
+        used = np.flatnonzero(in_queries[segment.frequent] >= 0)
+        query, term, weight = self._cursors(in_queries[segment.frequent[used]])
+        asked = np.zeros((len(queries.ids), len(used)))
+        asked[query, term] = weight
+        # Bounds need only single precision, if they are raised by the most that it can lose.
+        raised = (asked * (1 + (len(used) + 4) * float(np.finfo("f4").eps))).astype("f4")
+
+        for block in segment.blocks:
+            # A tie must pass, since a smaller id would win it.
+            thresholds = (np.maximum(self.scores[:, -1], self._floors) - _SLACK).clip(min=0)
+            rare = self._cursors(in_queries.take(block.rare.terms))
+            most = np.bincount(rare.query, rare.weight * block.rare_maxima[rare.term], len(asked))
+            reading = most + raised @ block.maxima[used].astype("f4") > thresholds
+            readers = np.flatnonzero(reading)
+            if not len(readers):
+                continue
+
+            # A short list is as cheap to add up as to bound, so it enters the bound exactly.
+            partial, impacts = _rare_scores(block, rare, reading), block.impacts[used]
+            ceilings = (impacts > 0) * block.maxima[used, None].astype("f4")
+            is_pivot = partial + raised[readers] @ ceilings > thresholds[readers, None]
+            rows, columns = (np.flatnonzero(is_pivot.any(axis=axis)) for axis in (1, 0))
+
+            scoring = readers[rows]
+            scores = partial[rows].take(columns, 1) + asked[scoring] @ impacts.take(columns, 1)
+            self._offer(scoring, scores, thresholds[scoring], block.rare.ids[columns])
+            reads, pivots = reads + len(readers), pivots + np.count_nonzero(is_pivot)
+        return reads, pivots
+
+    def _cursors(self, in_queries: np.ndarray) -> _Cursors:
+        """For terms that are given by their places among the queries' terms, or -1."""
+        shared = np.flatnonzero(in_queries >= 0)
+        asking = self._queries.counts[in_queries[shared]]
+        at = ranges(self._starts[in_queries[shared]], asking)
+        query = self._queries.places.take(at).astype(np.intp)
+        return _Cursors(query, np.repeat(shared, asking), self._queries.weights.take(at))
 
     def _offer(
         self, queries: np.ndarray, scores: np.ndarray, thresholds: np.ndarray, doc_ids: np.ndarray
@@ -117,7 +158,7 @@ class Searcher:
             rivals = scores[crowded]
             passing[crowded] &= rivals >= np.partition(rivals, -k, axis=1)[:, -k, None] - 2 * _SLACK
         row, place = np.divmod(np.flatnonzero(passing), len(doc_ids))
-        touched = queries[np.unique(row)]
+        touched = queries[passing.any(axis=1)]
 
         query = np.concatenate([np.repeat(touched, k), queries[row]])
         found = scores[row, place].round(SCORE_DECIMALS).clip(min=_SLACK)
@@ -128,41 +169,17 @@ class Searcher:
         self.scores[touched], self.doc_ids[touched] = score[best], doc_id[best]
 
 
-def _score_pivots(
-    block: Block, cursors: _Cursors, thresholds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The queries that have pivots, their scores for the block, and the number of pivots.
-
-    A short posting list is as cheap to add up as to bound, so it enters the bound exactly. Long
-    lists become rows of a matrix, whose product with the queries sums them for all pairs at once.
-    """
-    postings = block.postings
-    queries, documents = len(thresholds), len(postings.ids)
-    pairs = np.bincount(cursors.term, minlength=len(postings.terms)) * postings.counts
-    is_frequent = pairs > _FREQUENT_SHARE * (queries + 16) * (documents + 16)
-    frequent, on_frequent = np.flatnonzero(is_frequent), is_frequent.take(cursors.term)
-
-    query, term, weight = cursors.where(~on_frequent)
-    lengths = postings.counts[term]
-    at = ranges(block.starts[term], lengths)
-    cells = np.repeat(query * documents, lengths) + postings.places.take(at)
-    partial = np.zeros((queries, documents))
-    np.add.at(partial.ravel(), cells, np.repeat(weight, lengths) * postings.weights.take(at))
-
-    query, term, weight = cursors.where(on_frequent)
-    asked = np.zeros((queries, len(frequent)))
-    asked.put(query * len(frequent) + (np.cumsum(is_frequent) - 1)[term], weight)
-    lengths = postings.counts[frequent]
-    at = ranges(block.starts[frequent], lengths)
-    cells = np.repeat(np.arange(len(frequent)) * documents, lengths) + postings.places.take(at)
-
-    # Bounds need only single precision, if they are raised by the most that it can lose.
-    ceilings = np.zeros((len(frequent), documents), np.float32)
-    margin = 1 + (len(frequent) + 4) * float(np.finfo(np.float32).eps)
-    ceilings.put(cells, np.repeat(block.maxima[frequent] * margin, lengths))
-    is_pivot = partial + asked.astype(np.float32) @ ceilings > thresholds[:, None]
-    rows = np.flatnonzero(is_pivot.any(axis=1))
-
-    held = np.zeros(ceilings.shape)
-    held.put(cells, postings.weights.take(at))
-    return rows, partial[rows] + asked[rows] @ held, np.count_nonzero(is_pivot)
+def _rare_scores(block: _Block, cursors: _Cursors, reading: np.ndarray) -> np.ndarray:
+    """What the short lists add to each document, for each query that reads the block."""
+    postings, documents = block.rare, len(block.rare.ids)
+    wanted = np.flatnonzero(reading[cursors.query])
+    query, term, weight = (column.take(wanted) for column in cursors)
+    origin, lengths = (np.cumsum(reading) - 1)[query] * documents, postings.counts[term]
+    scores = np.zeros((reading.sum(), documents))
+    cuts = np.searchsorted(np.cumsum(lengths), range(0, lengths.sum(), _PAIRS_AT_ONCE))
+    for some in map(slice, cuts, [*cuts[1:], None]):
+        at = ranges(block.rare_starts[term[some]], lengths[some])
+        cells = np.repeat(origin[some], lengths[some]) + postings.places.take(at)
+        added = np.repeat(weight[some], lengths[some]) * postings.weights.take(at)
+        np.add.at(scores.ravel(), cells, added)
+    return scores

@@ -11,7 +11,7 @@ import pytest
 from holdfast.llm import jobs
 from holdfast.llm import search as search_module
 from holdfast.llm.search import build_index, search
-from holdfast.llm.wand import Block, Searcher, invert
+from holdfast.llm.wand import Searcher, Segment, invert
 from tests.llm.support import odd_documents, prose, supplied_rows, table
 from tests.support import rows_of
 
@@ -45,7 +45,7 @@ def test_the_job_matches_scoring_every_document(spark, small):
 
 def test_many_shards_small_blocks_and_tied_copies(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr(search_module, "_LISTS_PER_MERGE", 4)
-    monkeypatch.setattr(search_module, "_POSTINGS_PER_SHARD", 1500)
+    monkeypatch.setattr(search_module, "_CELLS_PER_SHARD", 80_000)
     random = Random(0)
     copied = prose(random, 30)
     docs = [(n, prose(random, random.randint(1, 80)) if n % 3 else copied) for n in range(900)]
@@ -56,9 +56,10 @@ def test_many_shards_small_blocks_and_tied_copies(spark, nothing_is_small, monke
 
 
 def test_blocks_and_documents_whose_maxima_cannot_reach_the_threshold_are_skipped():
-    def block(docs: dict[int, dict[int, float]]) -> Block:
+    def block(docs: dict[int, dict[int, float]]) -> Segment:
         terms = [np.array([*doc]) for doc in docs.values()]
-        return Block(invert([*docs], terms, [np.array([*doc.values()]) for doc in docs.values()]))
+        weights = [np.array([*doc.values()]) for doc in docs.values()]
+        return Segment([invert([*docs], terms, weights)])
 
     searcher = Searcher(invert([0], [np.array([1, 2])], [np.array([1.0, 2.0])]), k=1)
     assert searcher.visit(block({9: {1: 1.0, 2: 1.0}})) == (1, 1)
