@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import xxhash
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,7 +31,7 @@ from holdfast.llm.wand import MAX_FREQUENT_TERMS, Postings, Searcher, Segment, i
 from holdfast.operators.lookup import lookup_join
 from holdfast.operators.sizing import use_idle_cores
 from holdfast.operators.staging import stage
-from holdfast.sources.storage import qualified, scratch_path
+from holdfast.sources.storage import qualified, require_input, scratch_path
 
 # One row holds the postings of a block of documents, or of a batch of queries. Each id has a
 # figure: a document's length, or a score that a query's k-th hit is known to reach.
@@ -75,10 +75,14 @@ class SearchIndex(NamedTuple):
 
 
 def build_index(
-    docs: DataFrame, cluster_by: Sequence[str] = (), block_documents: int = 512
+    docs: DataFrame,
+    cluster_by: Sequence[str] = (),
+    block_documents: int = 512,
+    folder: str | None = None,
 ) -> SearchIndex:
     """Index the whole text of every row that has a ``doc_id``.
 
+    The index is stored in the new ``folder``; without one it lasts as long as the Spark session.
     A block holds documents of similar length that agree in ``cluster_by``, such as the language.
     That tightens its maxima and has no effect on results.
 
@@ -99,9 +103,22 @@ def build_index(
     texts = use_idle_cores(_texts(docs, cluster_by))
     # Long documents match the most terms. Visited first, they raise the thresholds early.
     ordered = texts.sortWithinPartitions("cluster", F.octet_length("text").desc())
-    blocks = stage(ordered.mapInArrow(index_partition, from_arrow_schema(_POSTINGS)))
-    terms = blocks.select(F.inline(F.arrays_zip("terms", "counts"))).toDF("term", "documents")
-    frequencies = stage(terms.groupBy("term").agg(F.sum("documents").alias("documents")))
+    spark = docs.sparkSession
+    folder = folder or scratch_path(spark)
+    blocks = ordered.mapInArrow(index_partition, from_arrow_schema(_POSTINGS))
+    blocks.write.parquet(f"{folder}/blocks")
+    terms = spark.read.parquet(f"{folder}/blocks").select(F.inline(F.arrays_zip("terms", "counts")))
+    frequencies = terms.groupBy("terms").sum("counts").toDF("term", "documents")
+    frequencies.write.parquet(f"{folder}/frequencies")
+    return open_index(spark, folder)
+
+
+def open_index(spark: SparkSession, folder: str) -> SearchIndex:
+    """An index that ``build_index`` has stored."""
+    blocks, frequencies = (
+        spark.read.parquet(require_input(spark, f"{folder}/{name}"))
+        for name in ("blocks", "frequencies")
+    )
     count, documents, words = blocks.selectExpr(
         "count(*)", "sum(size(figures))", "sum(aggregate(figures, 0D, (a, b) -> a + b))"
     ).first()

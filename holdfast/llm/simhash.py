@@ -25,7 +25,7 @@ BITS = 64
 HASH_SEED = 42
 
 # Bounds the hash table that one task of the variant join builds.
-_BALL_VARIANTS_PER_TASK = 500_000
+_BALL_VARIANTS_PER_TASK = 2_000_000
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:

@@ -5,6 +5,7 @@ and calibrates them on rows that the trees have not seen. A training row's featu
 lexicon learned without its fold, so they look like those of a new text. Scoring shuffles nothing.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from math import ceil, log
 from typing import NamedTuple
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import bundles, utf8
@@ -30,6 +31,8 @@ from holdfast.llm.toxicity_features import (
 )
 from holdfast.operators.sizing import use_idle_cores
 from holdfast.operators.staging import stage
+from holdfast.sources.storage import require_input
+from holdfast.sources.tables import local_table
 
 THRESHOLD = 0.5
 
@@ -115,6 +118,26 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return unwrap(scored.where(F.col("score") < threshold))
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Store a model in a new folder, so that later corpora are judged by the same one."""
+    description = {"base_rate": model.base_rate, "lexicon": json.dumps(model.lexicon)}
+    if model.trees is not None:
+        model.trees.save(f"{folder}/trees")
+        model.calibration.save(f"{folder}/calibration")
+    rows = local_table(spark, [description], "base_rate double, lexicon string")
+    rows.write.parquet(f"{folder}/description")
+
+
+def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model that ``save_toxicity_model`` has stored."""
+    base_rate, written = spark.read.parquet(require_input(spark, f"{folder}/description")).first()
+    if (lexicon := json.loads(written)) is None:
+        return ToxicityModel(base_rate)
+    trees = GBTClassificationModel.load(f"{folder}/trees")
+    calibration = IsotonicRegressionModel.load(f"{folder}/calibration")
+    return ToxicityModel(base_rate, Lexicon(*lexicon), trees, calibration)
+
+
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     toxic = F.col("toxic").cast("int")
     labelled = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("label"))

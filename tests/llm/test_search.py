@@ -10,7 +10,7 @@ import pytest
 
 from holdfast.llm import jobs
 from holdfast.llm import search as search_module
-from holdfast.llm.search import build_index, search
+from holdfast.llm.search import build_index, open_index, search
 from holdfast.llm.wand import Searcher, Segment, invert
 from tests.llm.support import odd_documents, prose, supplied_rows, table
 from tests.support import rows_of
@@ -43,14 +43,15 @@ def test_the_job_matches_scoring_every_document(spark, small):
     assert rows_of(jobs.similar_documents(spark, small)) == score_everything(docs, queries, 10)
 
 
-def test_many_shards_small_blocks_and_tied_copies(spark, nothing_is_small, monkeypatch):
+def test_many_shards_small_blocks_and_tied_copies(spark, nothing_is_small, monkeypatch, out_dir):
     monkeypatch.setattr(search_module, "_LISTS_PER_MERGE", 4)
     monkeypatch.setattr(search_module, "_CELLS_PER_SHARD", 80_000)
     random = Random(0)
     copied = prose(random, 30)
     docs = [(n, prose(random, random.randint(1, 80)) if n % 3 else copied) for n in range(900)]
     queries = [(n, prose(random, random.randint(1, 6))) for n in range(60)] + [(60, copied)]
-    index = build_index(table(spark, docs).repartition(5), block_documents=8)
+    build_index(table(spark, docs).repartition(5), block_documents=8, folder=out_dir)
+    index = open_index(spark, out_dir)
     assert index.documents == 900 and index.block_count > 100
     assert rows_of(search(index, table(spark, queries), k=5)) == score_everything(docs, queries, 5)
 
@@ -68,6 +69,9 @@ def test_blocks_and_documents_whose_maxima_cannot_reach_the_threshold_are_skippe
     assert searcher.visit(block({6: {2: 1.5}, 3: {1: 0.5}})) == (1, 1)
     assert (searcher.doc_ids.tolist(), searcher.scores.tolist()) == ([[6]], [[3.0]])
 
+    primed = Searcher(invert([0], [np.array([1])], [np.array([1.0])]), k=1, floors=3.0)
+    assert [primed.visit(block({1: {1: weight}})) for weight in (2.9, 3.0)] == [(0, 0), (1, 1)]
+
 
 def test_odd_rows_as_documents_and_as_queries(odd):
     docs = [(doc_id, text) for doc_id, text, *_ in odd_documents() if doc_id is not None]

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import jobs
-from holdfast.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from holdfast.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    load_toxicity_model,
+    save_toxicity_model,
+    score_toxicity,
+    train_toxicity,
+)
 from holdfast.llm.toxicity_features import FEATURES, Lexicon, dense_features
 from tests.llm.support import LABELS, odd_documents, store, supplied_rows, table
 from tests.support import rows_of
@@ -57,6 +64,14 @@ def test_unseen_insults_of_a_learned_stem_are_dropped_and_clean_texts_stay(spark
     assert rows_of(drop_toxic(docs, model).select("doc_id")) == [(n,) for n in range(0, 100, 2)]
 
 
+def test_a_stored_model_scores_as_before(spark, model, tmp_path):
+    docs = table(spark, [(n, invented_text(Random(n), n % 2 == 1)) for n in range(10)])
+    for name, kept in (("fitted", model), ("constant", ToxicityModel(0.25))):
+        save_toxicity_model(spark, kept, f"{tmp_path}/{name}")
+        loaded = load_toxicity_model(spark, f"{tmp_path}/{name}")
+        assert rows_of(score_toxicity(docs, loaded)) == rows_of(score_toxicity(docs, kept))
+
+
 def test_calibration_rises_from_zero_to_one(model):
     levels = model.calibration.predictions.toArray()
     assert (levels[0], levels[-1]) == (0, 1) and (np.diff(levels) >= 0).all()
