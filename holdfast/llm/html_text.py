@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.html_blocks import FURNITURE, HEADINGS, PROSE, Page, TagPath
 
-THRESHOLD = 0.3
+THRESHOLD = 0.5
 
 # Words by which a class, id or role says that an element is no part of the article.
 FURNITURE_NAMES = frozenset(
@@ -35,9 +35,10 @@ FURNITURE_NAMES = frozenset(
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 _ARTICLE_TAGS = ("article", "main")
+_ARTICLE_NAMES = frozenset(("article", "post", "entry"))
 
 # The share of a score that passes through a container, inside an article and elsewhere.
-_WITHIN_ARTICLE, _BETWEEN_REGIONS = 0.6, 0.15
+_WITHIN_ARTICLE, _BETWEEN_REGIONS = 0.75, 0.15
 # What text counts for if it lies outside the elements that a page marks as its article.
 _OUTSIDE_ARTICLE = 0.1
 
@@ -80,6 +81,9 @@ def select_blocks(page: Page, threshold: float = THRESHOLD) -> list[str]:
         text, punctuation = share * length[path], share * marks[path]
         text_ratio, punctuation_ratio = text / blocks[path], punctuation / blocks[path]
         fused[path] = sqrt(text * text_ratio * (1 + punctuation) * (1 + punctuation_ratio))
+        if path.parent and path.parent.tag not in ("section", "tr"):
+            # An article's paragraphs share a parent; teasers and comments each have their own.
+            fused[path] /= sqrt(max(path.parent.elements, 1))
         if has_article and path not in in_article:
             fused[path] *= _OUTSIDE_ARTICLE
 
@@ -108,7 +112,8 @@ def _regions(page: Page, length: Counter) -> tuple[set[TagPath], set[TagPath]]:
     for path in page.paths[1:]:
         if path.tag in _ARTICLE_TAGS or path.parent in in_article:
             in_article.add(path)
-        is_header = "header" in (path.tag, *path.names) and path not in in_article
+        of_article = path in in_article or not _ARTICLE_NAMES.isdisjoint(path.names)
+        is_header = "header" in (path.tag, *path.names) and not of_article
         marked = is_header or path.tag in FURNITURE or not FURNITURE_NAMES.isdisjoint(path.names)
         # Some pages wrap everything in a form, or in a class such as "with-sidebar".
         wraps_page = path in holds_title and 2 * below[path] > below[page.paths[0]]

@@ -16,6 +16,7 @@ FIRST = "The river rose overnight, and by morning, the lower town was cut off. N
 SECOND = "Crews worked all day; the bridge, built in 1902, held. Schools reopen today, they say."
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f"<li><a href='/{n}'>Another story, number {n}.</a>" for n in range(20))
+REMARK = "<div><h4>Al</h4><p>I saw it, too. It was quite a sight.</div>"
 CHATTER = "<p>" + "I was there, and it was worse, much worse. " * 30 + "</p>"
 
 
@@ -44,6 +45,8 @@ def test_the_job_returns_each_supplied_article(spark, small):
         f"<div id=x><h1>Flood</h1><div class=t>{FIRST}</div><div class=t>{SECOND}</div></div>"
         "<div id=y>Imprint</div>",
         f"<div class=p><h1><a href=/>Flood</a></h1><div class=e><p>{FIRST}<p>{SECOND}</div></div>",
+        f"<div class=p>{STORY}</div><div class=q>{REMARK * 8}</div>",
+        f"<div><div class=post-header><h1>Flood</h1></div><p>{FIRST}<p>{SECOND}</div>",
     ],
 )
 def test_ratios_alone_find_the_story_where_no_name_gives_it_away(html):
