@@ -6,12 +6,14 @@ All stages but the last return the columns of ``docs``, whatever those are. A nu
 text, texts of any length count whole, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm import exact_dedup, mixing, packing, settings, simhash, toxicity
 from holdfast.llm.tokens import tokenizer_file
-from holdfast.operators.staging import stage
-from holdfast.sources.tables import read_as_stored
+from holdfast.sources.storage import fingerprint, releasing_scratch, scratch_path
+from holdfast.sources.tables import read_as_stored, table_path, write_once
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +58,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the folder's ``documents`` through all stages.
+
+    In ``out_dir`` each stage is kept under a name made from the input files, so a run that was
+    stopped goes on after the last one it finished. Without it they last as long as the session.
+    """
+    inputs = fingerprint(spark, *(table_path(sf_dir, name) for name in ("documents", "labels")))
+    folder = f"{out_dir or scratch_path(spark)}/corpus-{inputs}"
     docs = read_as_stored(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        with releasing_scratch(spark):
+            docs = write_once(spark, folder, name, partial(apply, spark, docs, sf_dir))
     return docs
