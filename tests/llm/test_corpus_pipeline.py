@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from holdfast.operators.staging import stage
 from tests.llm.support import LABELS, odd_documents, store, supplied_rows
+from tests.support import scratch_folders
 
 
 def stage_outputs(spark, docs, folder: str) -> list[list]:
@@ -44,6 +45,23 @@ def test_odd_rows_pass_all_stages(spark, odd, tmp_path):
     assert ids([piece for piece in outputs[4] if piece.start == 0]) == ids(outputs[3])
 
 
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, tmp_path, out_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    store(tmp_path, "documents", [(1, "one text"), (2, "one  text")])
+    folder, stages = store(tmp_path, "labels", [], LABELS), corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, out_dir)
+
+    scratch = scratch_folders(spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    assert ids(corpus_pipeline.run(spark, folder, out_dir).collect()) == {2: 2}
+    assert scratch_folders(spark) == scratch
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 0)]])
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path, labels):
     store(tmp_path, "labels", labels, LABELS)
