@@ -128,13 +128,15 @@ def tune_random_forest(
     The refitted forest is saved, and recorded with its settings in ``model_runs``.
     """
     started_at = utc_now()
-    holdout = hold_out(read_table(spark, data_dir, "feature_store"), KEY, MODEL_FEATURES, seed)
-    trials, run = tune_forest(holdout, seed)
+    with releasing_scratch(spark):
+        holdout = hold_out(read_table(spark, data_dir, "feature_store"), KEY, MODEL_FEATURES, seed)
+        trials, run = tune_forest(holdout, seed)
+        train_rows = holdout.train.size.rows
     record_runs(spark, output_dir(spark, out_dir), [run], started_at)
     records = (
         {
             **asdict(trial),
-            "train_rows": holdout.train.size.rows,
+            "train_rows": train_rows,
             "mean_accuracy": trial.mean_accuracy,
             "chosen": trial.settings == run.settings,
             "test_accuracy": run.accuracy if trial.settings == run.settings else None,

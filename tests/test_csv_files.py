@@ -53,6 +53,16 @@ def test_one_bad_record_fails_the_read(spark, tmp_path, record):
         load_csv(spark, f"{tmp_path}/orders.csv", ORDERS.schema)
 
 
+def test_a_header_alone_is_a_clean_file_but_no_header_is_not(spark, tmp_path):
+    path = tmp_path / "orders.csv"
+    path.write_text('"order\nid",b,c,d,e\n')
+    assert load_csv(spark, str(path), ORDERS.schema).count() == 0
+    for text in ("", "\n", 'order"id"\n'):
+        path.write_text(text)
+        with pytest.raises(FaultyFileError, match="header"):
+            load_csv(spark, str(path), ORDERS.schema)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("scraps", [["a", ",", '"'], ["a", ",", '"', "\n", "\r\n", "\n7,x\n"]])
 def test_one_file_is_read_by_many_tasks(spark, tmp_path, configure, line_end, scraps):
