@@ -18,14 +18,16 @@ from holdfast.llm.batches import stretches, utf8
 from holdfast.llm.components import connected_components
 from holdfast.llm.documents import ROW_KEY, keep_rows, row_key, seniority
 from holdfast.operators.lookup import lookup_join
+from holdfast.operators.reshaping import union_all
 from holdfast.operators.sizing import use_idle_cores
 from holdfast.operators.staging import stage
 
 BITS = 64
 HASH_SEED = 42
 
-# Bounds the hash table that one task of the variant join builds.
+# These bound the hash table of one task of the variant join, and the size of one shuffle.
 _BALL_VARIANTS_PER_TASK = 2_000_000
+_TASKS_PER_PASS = 20_000
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -47,42 +49,48 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
 
     The input holds each ``fingerprint`` once. All that reach a variant are within the radius of the
     smallest one whose ball holds it, the hub, and are linked to that one alone. A crowded variant
-    therefore yields as many links as it has visitors, and not their square.
+    therefore yields as many links as it has visitors, and not their square. More variants than one
+    shuffle should hold are met in several passes, each over a share of them.
     """
     half = radius // 2
     masks = [mask for bits in range(half + 1) for mask in _masks(bits)]
     in_ball = range(len(masks))
     masks += _masks(half + 1) if radius % 2 else []
-    tasks = max(
-        int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        ceil(fingerprints.count() * len(in_ball) / _BALL_VARIANTS_PER_TASK),
-    )
+    needed = max(1, ceil(fingerprints.count() * len(in_ball) / _BALL_VARIANTS_PER_TASK))
+    passes = ceil(needed / _TASKS_PER_PASS)
+    usual = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, ceil(needed / passes))
+
     # A variant travels as its fingerprint and the number of its mask, which compresses well.
     mask = F.get(F.expr(f"array({', '.join(f'{mask}L' for mask in masks)})"), "mask_no")
     variant = F.col("fingerprint").bitwiseXOR(mask)
     spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
 
-    def emit(numbers: range) -> DataFrame:
+    def emit(numbers: range, share: int) -> DataFrame:
         each = F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
-        return spread.withColumn("mask_no", each)
-
-    visitors = ball = emit(in_ball)
-    if radius % 2:
-        # At an odd distance one side must go a bit further. One of the two has ones in most of the
-        # differing places, so it is enough to go that far by clearing ones.
-        clears_ones = F.bitwise_not("fingerprint").bitwiseAND(mask) == 0
-        visitors = ball.union(emit(range(len(in_ball), len(masks))).where(clears_ones))
-
-    hubs = (
-        ball.repartition(tasks, variant)
-        .groupBy(variant.alias("variant"))
-        .agg(F.min("fingerprint").alias("hub"))
-    )
-    met = visitors.repartition(tasks, variant).join(
-        hubs.hint("shuffle_hash"), variant == F.col("variant")
-    )
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("hub")))
-    return met.where(distance.between(1, radius)).select("fingerprint", "hub").distinct()
+        in_share = F.lit(passes == 1) | (F.pmod(F.xxhash64(variant), passes) == share)
+        return spread.withColumn("mask_no", each).where(in_share)
+
+    def meet(share: int) -> DataFrame:
+        visitors = ball = emit(in_ball, share)
+        if radius % 2:
+            # At an odd distance one side must go a bit further. One of the two has ones in most of
+            # the differing places, so it is enough to go that far by clearing ones.
+            further = emit(range(len(in_ball), len(masks)), share)
+            visitors = ball.union(further.where(F.bitwise_not("fingerprint").bitwiseAND(mask) == 0))
+        hubs = (
+            ball.repartition(tasks, variant)
+            .groupBy(variant.alias("variant"))
+            .agg(F.min("fingerprint").alias("hub"))
+        )
+        met = visitors.repartition(tasks, variant).join(
+            hubs.hint("shuffle_hash"), variant == F.col("variant")
+        )
+        distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("hub")))
+        return met.where(distance.between(1, radius)).select("fingerprint", "hub")
+
+    earlier = (stage(meet(share)) for share in range(1, passes))
+    return union_all([*earlier, meet(0)]).distinct()
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:

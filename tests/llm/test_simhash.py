@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from holdfast.llm import jobs
+from holdfast.llm import simhash as simhash_module
 from holdfast.llm.components import connected_components
 from holdfast.llm.simhash import drop_near_duplicates, link_fingerprints, simhash
 from tests.llm.support import odd_documents, supplied_rows, table
@@ -78,6 +79,15 @@ def test_a_dense_cluster_is_connected_with_far_fewer_links_than_pairs(spark):
     assert len(links) < 1024 * 175 / 4
 
 
+def test_several_passes_give_the_links_of_one(spark, monkeypatch):
+    prints = spark.range(0, 3000, 7).toDF("fingerprint")
+    at_once = rows_of(link_fingerprints(prints))
+    monkeypatch.setattr(simhash_module, "_BALL_VARIANTS_PER_TASK", 5000)
+    monkeypatch.setattr(simhash_module, "_TASKS_PER_PASS", 2)
+    in_passes = link_fingerprints(prints)
+    assert in_passes.inputFiles() and rows_of(in_passes) == at_once
+
+
 def test_components_of_a_long_chain_and_of_a_hub(spark, nothing_is_small):
     chain = Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((5000, n) for n in range(100, 3000)), (7000, 7000)]
