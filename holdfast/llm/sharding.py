@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.shapes import evaluated_once
 from holdfast.llm.documents import unwrap, wrap
 from holdfast.operators.lookup import lookup_join
 from holdfast.operators.staging import stage
@@ -27,6 +28,9 @@ def hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFrame
     """
     if not 0 < len(axes) * bits <= 63:
         raise ValueError("The curve index needs between 1 and 63 bits over all dimensions")
+    # Spark would copy constant coordinates into every step below, multiplying them each time.
+    fixed = evaluated_once(coordinates=F.struct(*axes))
+    cells = cells.select("*", fixed).select(*cells.drop(*axes).columns, "coordinates.*")
     first = F.col(axes[0])
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import jobs
 from holdfast.llm.sharding import assign_shards, hilbert_index, write_shards
-from tests.llm.support import odd_documents, supplied_rows
+from tests.llm.support import odd_documents, supplied_rows, table
 from tests.support import recorded_plans, rows_of
 
 
@@ -81,4 +81,9 @@ def test_fewer_rows_than_shards_and_no_rows_at_all(spark, odd_dir, nothing):
     rows = jobs.curve_shards(spark, odd_dir).collect()
     assert_even_runs(rows, 40)
     assert [(row.size, row.text_crc32) for row in rows if row.doc_id == 2] == [(16, 0)]
-    assert assign_shards(nothing, ["source"], 3).count() == 0
+    assert assign_shards(nothing, ["source", "lang", "text"], 3).count() == 0
+
+
+def test_dimensions_that_are_null_throughout_leave_the_order_to_the_ids(spark):
+    placed = assign_shards(table(spark, [(2,), (None,), (1,)]), ["source", "lang", "text"], 3)
+    assert rows_of(placed.select("doc_id", "shard")) == [(None, 0), (1, 1), (2, 2)]
