@@ -1,6 +1,8 @@
 """Helpers that keep a task's memory bounded while it works through Arrow batches."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -34,7 +36,7 @@ def bundles(
 ) -> Iterator[list[Item]]:
     """Consecutive items in lists, each of which ends as soon as it weighs ``limit``.
 
-    Spark keeps idle workers alive, so the memory that Arrow took meanwhile is handed back after.
+    The memory that was needed for them is released after the last.
     """
     bundle, total = [], 0
     for item in items:
@@ -45,7 +47,14 @@ def bundles(
             bundle, total = [], 0
     if bundle:
         yield bundle
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since Spark keeps idle workers alive."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import stretches, utf8
+from holdfast.llm.batches import release_memory, stretches, utf8
 from holdfast.llm.components import connected_components
 from holdfast.llm.documents import ROW_KEY, keep_rows, row_key, seniority
 from holdfast.operators.lookup import lookup_join
@@ -39,7 +39,9 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array((_fingerprint(one, shingle_words) for one in utf8(texts)), pa.int64())
+        found = [_fingerprint(one, shingle_words) for one in utf8(texts)]
+        release_memory()
+        return pa.array(found, pa.int64())
 
     return fingerprints(text)
 
