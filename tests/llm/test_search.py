@@ -83,3 +83,42 @@ def test_nothing_is_found_without_documents_terms_or_queries(spark, nothing):
     some = table(spark, [(1, "some words")])
     for docs, queries in ((nothing, some), (table(spark, [(1, "?!")]), some), (some, nothing)):
         assert search(build_index(docs), queries).collect() == []
+
+
+def test_whole_texts_as_queries_score_few_documents_exactly():
+    random = Random(0)
+    terms = [np.unique([int(2000 ** random.random()) for _ in range(200)]) for _ in range(600)]
+    impacts = [np.array([random.uniform(0.2, 2.2) for _ in own]) for own in terms]
+    parts = [slice(start, start + 200) for start in range(0, 600, 200)]
+    segment = Segment([invert(range(600)[own], terms[own], impacts[own]) for own in parts])
+    searcher = Searcher(invert(range(20), terms[:20], impacts[:20]), k=5)
+    _, pivots = searcher.visit(segment)
+    assert pivots < 2 * searcher.scores.size
+
+    matrix = np.zeros((600, 2000))
+    for row, own, weights in zip(matrix, terms, impacts):
+        row[own] = weights
+    assert (searcher.doc_ids == np.argsort(-matrix[:20] @ matrix.T)[:, :5]).all()
+
+
+@pytest.mark.parametrize("others", [0, 3000])
+def test_scores_closer_than_single_precision_keep_their_order(others):
+    terms = [np.array([1])] * 50 + [np.array([2])] * others
+    impacts = [np.array([1 + n * 1e-9]) for n in range(len(terms))]
+    query = invert([0], [np.array([1])], [np.array([5000.0])])
+    searcher = Searcher(query, k=2, floors=5000.00024)
+    searcher.visit(Segment([invert(range(len(terms)), terms, impacts)]))
+    assert searcher.doc_ids.tolist() == [[49, 48]]
+    assert searcher.scores.tolist() == [[5000.000245, 5000.00024]]
+
+
+def test_three_waves_over_mixed_clusters_miss_nothing(spark, monkeypatch):
+    monkeypatch.setattr(search_module, "_BLOCKS_WORTH_A_WAVE", 1)
+    random = Random(1)
+    docs = [(n, prose(random, random.randint(1, 60)), f"lang{n % 3}") for n in range(600)]
+    index = build_index(table(spark, docs), cluster_by=["lang"], block_documents=2)
+    sizes = [wave.count() for wave in search_module._waves(index.blocks, index.block_count)]
+    assert len(sizes) == 3 and sizes == sorted(sizes) and sum(sizes) == index.block_count
+    texts = [doc[:2] for doc in docs]
+    found = search(index, table(spark, docs[:30]), k=4)
+    assert rows_of(found) == score_everything(texts, texts[:30], 4)
