@@ -1,8 +1,8 @@
-"""Fitting the three kinds of churn model with MLlib.
+"""Fitting the three kinds of churn model.
 
 Churn features take few distinct values, so rows are first tallied: equal rows become one example
-with a weight. The logistic model and the tree make their many passes over the examples. A forest's
-bootstrap must draw single rows, so for it the examples are expanded again.
+with a weight. Every model makes its many passes over the examples: the logistic model and the tree
+in MLlib, and the forest in ``grow_forest``, since MLlib's bootstrap cannot draw from a tally.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import TrainingError
 from holdfast.functions.numeric import as_feature
+from holdfast.models.forest import grow_forest
 from holdfast.models.model import ChurnModel, ModelInput
 from holdfast.models.scaling import fit_scaling, standardize
 from holdfast.operators.staging import stage
@@ -94,8 +95,8 @@ def fit_tree(examples: Examples) -> ChurnModel:
 
     A feature can be split between any two of its values, however many it has.
     """
-    estimator = _gini_trees(1, FULL_DEPTH, _bins_for_every_value(examples), len(examples.scaling))
-    nodes = _tree_nodes(examples, estimator.setBootstrap(False).fit(_vectorize(examples)))
+    estimator = _gini_tree(_bins_for_every_value(examples))
+    nodes = _tree_nodes(examples, estimator.fit(_vectorize(examples)))
     return ChurnModel("tree", examples.scaling, nodes=nodes)
 
 
@@ -106,12 +107,16 @@ def fit_forest(
 
     A feature with more than ``bins`` values is split at that many of its quantiles only.
     """
-    per_split = max(math.isqrt(len(examples.scaling)), 1)
-    estimator = _gini_trees(trees, depth, bins, per_split).setSeed(seed)
-    nodes = _tree_nodes(examples, estimator.fit(_vectorize(examples, single_rows=True)))
+    _require_rows(examples)
+    nodes = grow_forest(examples.tally, examples.scaling, trees, depth, bins, seed)
     return ChurnModel("forest", examples.scaling, nodes=nodes)
 
 
+def _require_rows(examples: Examples) -> None:
+    if not examples.size.rows:
+        raise TrainingError("There are no rows to train on")
+
+
 def _bins_for_every_value(examples: Examples) -> int:
     distinct = examples.tally.select(*(F.count_distinct(s.feature) for s in examples.scaling))
     bins = max(2, *distinct.first())
@@ -121,18 +126,19 @@ def _bins_for_every_value(examples: Examples) -> int:
     return bins
 
 
-def _gini_trees(trees: int, depth: int, bins: int, per_split: int) -> RandomForestRegressor:
-    """Unpruned Gini trees.
+def _gini_tree(bins: int) -> RandomForestRegressor:
+    """An unpruned Gini tree.
 
     The variance of a 0/1 label is half its Gini impurity, so the regressor chooses the same splits
     and its leaves hold the churn share. MLlib's classifier would merge neighbouring leaves of the
     same class afterwards, and with them the probabilities that risk tiers depend on.
     """
     return RandomForestRegressor(
-        numTrees=trees,
-        maxDepth=depth,
+        numTrees=1,
+        bootstrap=False,
+        maxDepth=FULL_DEPTH,
         maxBins=bins,
-        featureSubsetStrategy=str(per_split),
+        featureSubsetStrategy="all",
         weightCol="weight",
         seed=SEED,
         cacheNodeIds=True,
@@ -140,26 +146,19 @@ def _gini_trees(trees: int, depth: int, bins: int, per_split: int) -> RandomFore
     )
 
 
-def _vectorize(examples: Examples, single_rows: bool = False) -> DataFrame:
-    """The examples as MLlib takes them, or each of the rows behind them."""
-    if not examples.size.rows:
-        raise TrainingError("There are no rows to train on")
-    # An example with very many copies is spread over the tasks in parts.
-    part_rows = _ROWS_PER_TASK // 100 if single_rows else examples.size.rows
-    parts = examples.tally.selectExpr(
-        "*", f"explode(sequence(0L, copies - 1, {part_rows}L)) AS start"
-    ).withColumn("copies", F.expr(f"least(copies - start, {part_rows}L)"))
+def _vectorize(examples: Examples) -> DataFrame:
+    """The examples as MLlib takes them."""
+    _require_rows(examples)
     # MLlib draws its samples per partition. A layout that follows from the rows alone makes the
     # fit the same however the table is stored and whatever cluster it runs on.
-    units = examples.size.rows if single_rows else examples.size.examples
     features = [scale.feature for scale in examples.scaling]
-    identity = [*features, LABEL, "start", "copies"]
-    laid_out = parts.repartition(max(math.ceil(units / _ROWS_PER_TASK), 2), *identity)
-    weight = "explode(array_repeat(1D, int(copies)))" if single_rows else "double(copies)"
+    identity = [*features, LABEL, "copies"]
+    tasks = max(math.ceil(examples.size.examples / _ROWS_PER_TASK), 2)
+    laid_out = examples.tally.repartition(tasks, *identity)
     return laid_out.sortWithinPartitions(*identity).select(
         array_to_vector(F.array(*features)).alias("features"),
         F.col(LABEL).cast("double").alias("label"),
-        F.expr(weight).alias("weight"),
+        F.col("copies").cast("double").alias("weight"),
     )
 
 

@@ -22,7 +22,7 @@ PLAIN_RULES = [
 
 def plain_report(doc_id: int, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -49,6 +49,19 @@ def test_overlapping_failing_and_far_off_matches(spark, tmp_path):
     assert rows_of(result) == [plain_report(*row) for row in enumerate(texts)]
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    cases = [
+        ("é Token = 'madeup'", "assign:2:17"),
+        (f"api_key:{'a' * 24}", "assign:0:32,hex:8:32"),
+        ("password=short", ""),
+    ]
+    data_dir = store(tmp_path, "documents", enumerate(text for text, _ in cases))
+    report = jobs.secret_report(spark, data_dir).select("doc_id", "spans", "base_sha256")
+    assert rows_of(report) == [
+        (n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, (_, spans) in enumerate(cases)
+    ]
+
+
 def test_the_automaton_finds_every_start_of_every_pattern():
     patterns = ["ab*c", "(ab|ba){2,3}", "(?i)a[^a]?C", r"(a|bc*)*\d", "a.+b", "(a*b?)+cc", "c{3,}"]
     data = "".join(Random(0).choices("aabbccAC1\n", k=5000)).encode()

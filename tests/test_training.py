@@ -9,12 +9,12 @@ import pandas as pd
 import pytest
 
 from holdfast.errors import TrainingError
-from holdfast.models.model import ChurnModel, load_model, persist_model
+from holdfast.models.model import ChurnModel, ModelInput, load_model, persist_model
 from holdfast.models.registry import production_model
 from holdfast.models.scaling import fit_scaling, standardize
 from holdfast.models.scoring import score_batch, tree_probability
 from holdfast.models.selection import Run, Trial, best_model, best_trial
-from holdfast.models.training import fit_forest, fit_tree, gather_examples
+from holdfast.models.training import Examples, fit_forest, fit_tree, gather_examples
 from holdfast.plans import drift, evaluation, features, features_sql, runs, scoring, training
 from holdfast.settings import MODEL_FEATURES
 from holdfast.sources.tables import read_table
@@ -166,6 +166,27 @@ def test_a_large_forest_draws_single_rows_learns_a_signal_and_survives_storage(s
     assert accuracy(scored.toArrow().to_pandas()) == pytest.approx(0.95, abs=0.005)
 
 
+def test_a_forest_draws_from_a_trillion_rows_without_expanding_them(spark):
+    counts = [(0.0, 0, 4), (0.0, 1, 1), (1.0, 0, 2), (1.0, 1, 3)]
+    tally = spark.createDataFrame(
+        [(x, label, n * 10**11) for x, label, n in counts], "x double, churned int, copies long"
+    )
+    forest = fit_forest(Examples(tally, (ModelInput("x", 0.5, 0.5),)), 100, 2)
+    roots = forest.nodes.to_pandas().query("node_no == 0").churn_share
+    assert roots.std() == pytest.approx(math.sqrt(0.4 * 0.6 / 10**12), rel=0.25)
+    scored = rows_of(score_batch(tally.where("churned = 1"), forest).select("x", "probability"))
+    assert scored == [(0, pytest.approx(0.2, abs=1e-5)), (1, pytest.approx(0.6, abs=1e-5))]
+
+
+def test_a_forest_takes_the_best_gini_split_among_the_quantiles(spark):
+    rows = spark.range(40_000).selectExpr("id % 400 AS x", "int(id % 400 >= 290) AS churned")
+    examples = gather_examples(rows, ["x"])
+    for bins, first_churner in ((4, 300), (400, 290)):
+        scored = score_batch(rows, fit_forest(examples, trees=5, depth=1, bins=bins))
+        flagged = scored.where("churn_risk = 1").select("x", "probability").distinct()
+        assert rows_of(flagged) == [(x, 1.0) for x in range(first_churner, 400)]
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, tiny):
     rows = read_table(spark, tiny, "feature_store")
     examples = gather_examples(rows, FEATURES)
