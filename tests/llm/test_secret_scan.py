@@ -22,7 +22,7 @@ PLAIN_RULES = [
 
 def plain_report(doc_id: int, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
         for place, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -50,9 +50,10 @@ def test_overlapping_failing_and_far_off_matches(spark, tmp_path):
 
 
 def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    """The match starts at the name, and its span is the value."""
     cases = [
-        ("é Token = 'madeup'", "assign:2:17"),
-        (f"api_key:{'a' * 24}", "assign:0:32,hex:8:32"),
+        ("é Token = 'madeup'", "assign:11:17"),
+        (f"api_key:{'a' * 24}", "assign:8:32,hex:8:32"),
         ("password=short", ""),
     ]
     data_dir = store(tmp_path, "documents", enumerate(text for text, _ in cases))
@@ -62,6 +63,15 @@ def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
     ]
 
 
+def test_a_report_points_at_the_secrets_themselves_and_orders_ties_by_kind(spark, tmp_path):
+    key, digits = "AKIA" + "MADEUP00" * 2, "0f" * 12
+    text = f"😀 SECRET : '{key}', passwd={digits}"
+    report = jobs.secret_report(spark, store(tmp_path, "documents", [(1, text)])).first()
+    spans = (span.split(":") for span in report.spans.split(","))
+    found = [(kind, text[int(start) : int(end)]) for kind, start, end in spans]
+    assert found == [("assign", key), ("access", key), ("assign", digits), ("hex", digits)]
+
+
 def test_the_automaton_finds_every_start_of_every_pattern():
     patterns = ["ab*c", "(ab|ba){2,3}", "(?i)a[^a]?C", r"(a|bc*)*\d", "a.+b", "(a*b?)+cc", "c{3,}"]
     data = "".join(Random(0).choices("aabbccAC1\n", k=5000)).encode()
