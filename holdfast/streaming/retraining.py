@@ -15,6 +15,7 @@ from holdfast.models.scoring import align_features, score_batch
 from holdfast.operators.drift import FrozenBins, freeze_bins
 from holdfast.operators.labels import customer_features
 from holdfast.operators.reshaping import union_all
+from holdfast.operators.staging import stage
 from holdfast.settings import AS_OF, DRIFT_THRESHOLD
 from holdfast.sources.csv_files import read_file
 from holdfast.sources.keyed_table import KeyedTable
@@ -22,7 +23,7 @@ from holdfast.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
 from holdfast.sources.storage import fingerprint, output_dir, releasing_scratch
 from holdfast.sources.tables import local_table, read_tables, table_path
 from holdfast.streaming.request_log import log_answers, request_stream
-from holdfast.streaming.runner import batch_name, cached, run_stream
+from holdfast.streaming.runner import batch_name, run_stream
 
 _MONITORED = "total_orders"
 _SHOP = ("shop_customers", "shop_orders")
@@ -64,7 +65,7 @@ def closed_retraining_loop(
     # The shop's tables or the threshold may have changed while the loop was not running.
     loop.review()
     requests = request_stream(spark, data_dir)
-    run_stream(requests, cached(loop.handle), f"{loop.folder}/checkpoint", every)
+    run_stream(requests, loop.handle, f"{loop.folder}/checkpoint", every)
     return loop.report()
 
 
@@ -118,10 +119,14 @@ class RetrainingLoop:
 
     def handle(self, requests: DataFrame, batch_id: int) -> None:
         """Retrain if a day has drifted with these parsed requests, then score and log them."""
-        if not self._tallies.has(batch_name(batch_id)):
-            self.review(_tally(align_features(requests.where("is_valid"))))
-        scored = log_answers(requests, self._score, self.folder, batch_id)
-        self._tallies.upsert(batch_name(batch_id), _tally(scored))
+        with releasing_scratch(self._spark):
+            # A cache would not do: in a union of a micro-batch with itself, Spark finds it for the
+            # first part only, and deduplicates and parses the requests again for each other one.
+            requests = stage(requests)
+            if not self._tallies.has(batch_name(batch_id)):
+                self.review(_tally(align_features(requests.where("is_valid"))))
+            scored = log_answers(requests, self._score, self.folder, batch_id)
+            self._tallies.upsert(batch_name(batch_id), _tally(scored))
 
     def review(self, arriving: DataFrame | None = None) -> None:
         """Check all days of the serving model, and replace it if one of them has drifted.
