@@ -122,3 +122,31 @@ def test_three_waves_over_mixed_clusters_miss_nothing(spark, monkeypatch):
     texts = [doc[:2] for doc in docs]
     found = search(index, table(spark, docs[:30]), k=4)
     assert rows_of(found) == score_everything(texts, texts[:30], 4)
+
+
+@pytest.mark.parametrize("outlier", [1.0, 400.0])
+def test_lists_that_few_queries_ask_for_are_summed_without_a_product(outlier, monkeypatch):
+    random = np.random.default_rng(0)
+    units = random.uniform(0.5, 4, 900)
+    impacts = random.uniform(0.2, 2.2, (600, 900)) * (random.random((600, 900)) < 0.2)
+    impacts[0], impacts[1, 5] = 2.2, outlier
+    asked = units * random.poisson(0.02, (150, 900))
+    asked[:, 0], asked[0] = units[0], 2 * units
+
+    def postings(matrix: np.ndarray, ids: range):
+        terms = [np.flatnonzero(matrix[n]) for n in ids]
+        return invert(ids, terms, [matrix[n, own] for n, own in zip(ids, terms)])
+
+    blocks = [postings(impacts, range(start, start + 200)) for start in (0, 200, 400)]
+    segment, multiplied = Segment(blocks, dict(enumerate(units))), []
+    products = segment.frequent.products
+
+    def recording(rows: np.ndarray, *others: np.ndarray):
+        multiplied.extend(rows)
+        return products(rows, *others)
+
+    monkeypatch.setattr(segment.frequent, "products", recording)
+    searcher = Searcher(postings(asked, range(150)), k=5)
+    searcher.visit(segment)
+    assert multiplied == [segment.rows[0]]
+    assert (searcher.doc_ids == np.argsort(-asked @ impacts.T)[:, :5]).all()
