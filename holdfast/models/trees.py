@@ -1,10 +1,12 @@
 """Walking rows down decision trees.
 
 Thousands of nodes are too many for a generated ``CASE`` expression, so Arrow batches of rows
-descend each tree together, one level at a time.
+descend each tree together, one level at a time. The thresholds cut the inputs into a grid. Rows in
+one cell of it take the same paths, so a task walks each cell once and remembers the outcome.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import prod
 
 import numpy as np
 import pandas as pd
@@ -12,6 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# This bounds a task's memory. Further cells are walked again in each batch that meets them.
+_REMEMBERED_CELLS = 250_000
+# Few rows descend several trees together.
+_PATHS_AT_ONCE = 10_000
+
 
 class Trees:
     """A model's nodes as arrays that are indexed by a node's position in the table."""
@@ -42,23 +49,57 @@ class Trees:
 
         ``trees`` and ``depth`` use only the first trees and the top levels.
         """
-        # The function closes over plain arrays, so executors need not have this package.
-        is_leaf, tested, threshold, children, share = self._arrays
-        roots, levels = self._roots[:trees], len(is_leaf) if depth is None else depth
+        shares_of = self.walker(trees, depth)
 
         @F.pandas_udf("double")
         def walk_trees(*columns: pd.Series) -> pd.Series:
-            cells = np.column_stack(columns).ravel()
-            row_starts = np.arange(0, len(cells), len(columns))
-            total = np.zeros(len(row_starts))
-            for root in roots:
-                at = np.full(len(row_starts), root)
-                for _ in range(levels):
-                    if is_leaf[at].all():
-                        break
-                    at = children[2 * at + (cells[row_starts + tested[at]] > threshold[at])]
-                total += share[at]
-            return pd.Series(total / len(roots))
+            return pd.Series(shares_of(np.column_stack(columns)))
 
         # Even a model without inputs needs one column, from which a batch takes its length.
         return walk_trees(*(inputs or [F.lit(0.0)]))
+
+    def walker(
+        self, trees: int | None = None, depth: int | None = None
+    ) -> Callable[[np.ndarray], np.ndarray]:
+        """``mean_share`` as a function of batches, each a matrix with a column for each input."""
+        # The functions close over plain arrays, so executors need not have this package.
+        is_leaf, tested, threshold, children, share = self._arrays
+        roots, levels = self._roots[:trees], len(is_leaf) if depth is None else depth
+        splits = ~is_leaf & ~np.isnan(threshold)
+        grid = {n: np.unique(threshold[splits & (tested == n)]) for n in np.unique(tested[splits])}
+        known, known_shares = pd.Index([], "int64"), np.empty(0)
+        room, steps = _REMEMBERED_CELLS, _PATHS_AT_ONCE
+
+        def walk(rows: np.ndarray) -> np.ndarray:
+            values, row_starts = rows.ravel(), np.arange(0, rows.size, rows.shape[1])
+            total = np.zeros(len(rows))
+            together = max(steps // max(len(rows), 1), 1)
+            for first in range(0, len(roots), together):
+                at = roots[first : first + together, None].repeat(len(rows), axis=1)
+                for _ in range(levels):
+                    if is_leaf.take(at).all():
+                        break
+                    is_right = values.take(row_starts + tested.take(at)) > threshold.take(at)
+                    at = children.take(2 * at + is_right)
+                for of_one_tree in share.take(at):
+                    total += of_one_tree
+            return total / len(roots)
+
+        def walk_new_cells(rows: np.ndarray) -> np.ndarray:
+            nonlocal known, known_shares
+            cells = np.zeros(len(rows), "int64")
+            for place, cuts in grid.items():
+                # NaN exceeds no threshold.
+                exceeded = cuts.searchsorted(np.fmax(rows[:, place], -np.inf))
+                cells = cells * (len(cuts) + 1) + exceeded
+            at, shares = known.get_indexer(cells), known_shares
+            if len(unknown := np.flatnonzero(at < 0)):
+                new, first, own = np.unique(cells[unknown], return_index=True, return_inverse=True)
+                at[unknown] = len(known) + own
+                shares = np.concatenate([shares, walk(rows[unknown[first]])])
+                if len(shares) <= room:
+                    known, known_shares = pd.Index(np.concatenate([known, new])), shares
+            return shares.take(at)
+
+        can_be_numbered = prod(len(cuts) + 1 for cuts in grid.values()) < 2**63
+        return walk_new_cells if can_be_numbered else walk
