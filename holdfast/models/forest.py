@@ -25,6 +25,7 @@ from holdfast.settings import LABEL
 from holdfast.sources.schemas import TREE_NODE
 
 _CELLS_PER_TASK = 20_000
+_DRAWS_WORTH_A_TASK = 250_000
 
 
 def grow_forest(
@@ -35,7 +36,7 @@ def grow_forest(
         raise ValueError("A forest needs a tree, two bins and a depth that is not negative")
     features, seed = [scale.feature for scale in inputs], seed % 2**64
     edges = _bin_edges(tally, features, bins)
-    cells = _cells(tally, features, edges).persist()
+    cells = _cells(tally, features, edges, trees).persist()
     levels = [_leaves(np.arange(trees), np.zeros(trees))]
     try:
         # Even a forest without splits needs one pass, for the shares of its roots.
@@ -82,11 +83,14 @@ def _bin_edges(tally: DataFrame, features: Sequence[str], bins: int) -> list[np.
     return [own if feature in many else (own[:-1] + own[1:]) / 2 for feature, own in ascending]
 
 
-def _cells(tally: DataFrame, features: Sequence[str], edges: Sequence[np.ndarray]) -> DataFrame:
+def _cells(
+    tally: DataFrame, features: Sequence[str], edges: Sequence[np.ndarray], trees: int
+) -> DataFrame:
     """The ``copies`` of each combination of ``bins`` and ``label``, with one ``part`` per task.
 
     Parts and their order follow from the cells alone. The draws are thus the same in every pass,
-    however the table is stored and whatever cluster it runs on.
+    however the table is stored and whatever cluster it runs on. Where cores would be idle, several
+    tasks get the same part, and each counts every ``tree_step``-th tree from its ``first_tree``.
     """
 
     def bin_of(feature: str, own: np.ndarray) -> Column:
@@ -97,8 +101,16 @@ def _cells(tally: DataFrame, features: Sequence[str], edges: Sequence[np.ndarray
     binned = tally.groupBy(bins.alias("bins"), label.alias("label"))
     cells, size = stage_counting(binned.agg(F.sum("copies").alias("copies")), cells=F.count("*"))
     parts = max(math.ceil(size["cells"] / _CELLS_PER_TASK), 2)
-    dealt = cells.withColumn("part", F.pmod(F.hash("bins"), F.lit(parts)))
-    return dealt.repartitionById(parts, "part").sortWithinPartitions("bins", "label")
+    cores = tally.sparkSession.sparkContext.defaultParallelism
+    step = max(min(cores, size["cells"] * trees // _DRAWS_WORTH_A_TASK) // parts, 1)
+    dealt = cells.select(
+        "*",
+        F.pmod(F.hash("bins"), F.lit(parts)).alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(step - 1))).alias("first_tree"),
+        F.lit(step).alias("tree_step"),
+    )
+    task = F.col("part") * step + F.col("first_tree")
+    return dealt.repartitionById(parts * step, task).sortWithinPartitions("bins", "label")
 
 
 def _count_bins(
@@ -115,7 +127,7 @@ def _count_bins(
         bins = part["bins"].combine_chunks().flatten().to_numpy()
         labels, copies = part["label"].to_numpy(), part["copies"].to_numpy()
         features, width = len(bins) // len(part), int(bins.max()) + 1
-        for tree in range(trees):
+        for tree in range(part["first_tree"][0].as_py(), trees, part["tree_step"][0].as_py()):
             drawn = np.random.default_rng([seed, 1, part["part"][0].as_py(), tree]).poisson(copies)
             cell = np.flatnonzero(drawn)
             node = np.full(len(cell), tree)

@@ -8,6 +8,7 @@ counts take one pass, amounts of money two, and no column more than six.
 
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,15 +27,32 @@ _CELL = """
     CASE WHEN value = 0 THEN 0
          ELSE floor(signum(value) * (ln(abs(double(value))) + 750) * 256) END
 """
-_SLICE = "floor(double(value - low) / double(high - low) * 4096)"
 _INTERPOLATE = """
     p -> IF(p.part = 0 OR at[p.rank] = at[p.rank + 1], at[p.rank],
             at[p.rank] + (at[p.rank + 1] - at[p.rank]) * p.part / p.base)
 """
 
 
+class Buckets(NamedTuple):
+    """How histograms divide the values. That decides the number of passes, never the result."""
+
+    cell: str = _CELL
+    """SQL for the first bucket of a ``value``. It must not fall as the value rises."""
+    slices: int = 4096
+    """Into how many parts a further pass divides a bucket."""
+
+
+# For evenly spread 64-bit numbers. Two passes tell about four billion ranges of them apart.
+HASH_BUCKETS = Buckets("shiftright(value, 52)", 1 << 20)
+
+
 def order_statistics(
-    rows: DataFrame, column: str, ranks: Sequence[str], by: Sequence[str] = (), weight: str = "1"
+    rows: DataFrame,
+    column: str,
+    ranks: Sequence[str],
+    by: Sequence[str] = (),
+    weight: str = "1",
+    buckets: Buckets = Buckets(),
 ) -> DataFrame:
     """The values at some 0-based ranks of each group, as ``(*by, n, rank, value)``.
 
@@ -42,7 +60,7 @@ def order_statistics(
     ``weight`` times. Nulls and NaN are ignored, as are ranks out of range.
     """
     values = rows.selectExpr(*by, f"`{column}` AS value", f"{weight} AS weight")
-    values = values.na.drop(subset="value").withColumn("cell", F.expr(_CELL))
+    values = values.na.drop(subset="value").withColumn("cell", F.expr(buckets.cell))
     cells = _histogram(values, [*by, "cell"])
     cells = cells.withColumns(
         {"n": F.sum("rows").over(Window.partitionBy(*by)), "below": _rows_before(by)}
@@ -50,9 +68,10 @@ def order_statistics(
     wanted = F.expr(f"explode(array_distinct(array({', '.join(ranks)})))")
     search = pin(_holding_rank(cells.withColumn("rank", wanted)))
 
+    slice_no = F.expr(f"floor(double(value - low) / double(high - low) * {buckets.slices})")
     while not (unresolved := search.where("low < high")).isEmpty():
         nearby = lookup_join(values, unresolved, [*by, "cell"], null_safe=bool(by))
-        inside = nearby.where("value BETWEEN low AND high").withColumn("slice", F.expr(_SLICE))
+        inside = nearby.where("value BETWEEN low AND high").withColumn("slice", slice_no)
         slices = _histogram(inside, [*by, "cell", "n", "rank", "below", "slice"])
         slices = slices.withColumn("below", F.col("below") + _rows_before([*by, "rank"]))
         search = pin(search.where("low = high").unionByName(_holding_rank(slices).drop("slice")))

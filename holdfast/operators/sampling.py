@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import draw
 from holdfast.operators.lookup import lookup_join
-from holdfast.operators.quantiles import order_statistics
+from holdfast.operators.quantiles import HASH_BUCKETS, order_statistics
 from holdfast.operators.staging import pin
 from holdfast.settings import LABEL, SEED, TEST_SHARE
 
@@ -43,7 +43,7 @@ def stratified_folds(
     """
     slice_starts = [f"n DIV {folds} * {k} + least(n % {folds}, {k})" for k in range(folds)]
     drawn = rows.withColumn("_draw", draw(key, "fold", seed))
-    starts = order_statistics(drawn, "_draw", slice_starts, by=[label])
+    starts = order_statistics(drawn, "_draw", slice_starts, by=[label], buckets=HASH_BUCKETS)
     classes = starts.groupBy(label, "n").agg(F.sort_array(F.collect_list("value")).alias("_starts"))
     # The window sees one row per class.
     dealt_before = F.sum("n").over(Window.orderBy(label)) - F.col("n")
@@ -57,5 +57,5 @@ def stratified_folds(
 def _among_lowest(rows: DataFrame, drawn: Column, size: str) -> Column:
     """Whether a row has one of the lowest draws. ``size`` is SQL in the row count ``n``."""
     draws = rows.select(drawn.alias("draw"))
-    cut = order_statistics(draws, "draw", [f"{size} - 1"]).first()
+    cut = order_statistics(draws, "draw", [f"{size} - 1"], buckets=HASH_BUCKETS).first()
     return drawn <= cut.value if cut else F.lit(False)

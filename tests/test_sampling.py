@@ -65,3 +65,16 @@ def test_a_sample_has_its_exact_size_and_is_repeatable(spark, small, rearranged)
 
 def test_a_sample_larger_than_the_table_is_the_table(spark):
     assert_same_rows(sample_rows(spark.range(7), 100, "id"), spark.range(7))
+
+
+def test_splitting_millions_of_rows_reads_them_twice(spark):
+    size, read = 6_000_000, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    split = split_train_test(spark.range(size).mapInArrow(count, "id long"), "id")
+    assert read.value == 2 * size
+    assert split.where("is_test").count() == size // 5
