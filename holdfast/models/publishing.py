@@ -15,10 +15,11 @@ from holdfast.models.tracking import (
     saved_models,
     utc_now,
 )
+from holdfast.operators.cleaning import normalized
 from holdfast.operators.preparation import EXAMPLE_ID, TrainingSet, prepare_training
 from holdfast.operators.staging import stage
 from holdfast.operators.validation import in_domain, require_valid_features
-from holdfast.settings import LABEL, PRODUCTION, SEED
+from holdfast.settings import LABEL, PRODUCTION, REQUIRED_COLUMNS, SEED
 from holdfast.sources.storage import exists
 from holdfast.sources.tables import local_table, table_path, write_table
 
@@ -109,8 +110,13 @@ def retrain(
     seed: int = SEED,
     training_key: str | None = None,
 ) -> Publication:
-    """Validate a fresh feature extract, prepare it and publish the best model trained on it."""
-    checked = require_valid_features(stage(extract))
+    """Validate a fresh feature extract, prepare it and publish the best model trained on it.
+
+    Columns that neither the checks nor the preparation read are not computed.
+    """
+    names = zip(extract.columns, normalized(extract.columns))
+    unread = (name for name, plain in names if plain not in REQUIRED_COLUMNS)
+    checked = require_valid_features(stage(extract.drop(*unread)))
     return publish_best_model(prepare_training(checked), registry, out_dir, seed, training_key)
 
 
