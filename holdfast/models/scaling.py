@@ -2,22 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import as_feature
 from holdfast.models.model import ModelInput
 
 
-def fit_scaling(rows: DataFrame, features: Sequence[str]) -> tuple[ModelInput, ...]:
+def fit_scaling(
+    rows: DataFrame, features: Sequence[str], weight: str | None = None
+) -> tuple[ModelInput, ...]:
     """Each feature's mean and population deviation. A constant feature is scaled to exactly 0.
 
+    With ``weight``, each row counts as often as that column says.
     MLlib's ``StandardScaler`` is no substitute, since it divides by the sample deviation.
     """
-    values = rows.select(*(as_feature(feature).alias(feature) for feature in features))
-    moments = values.select(
-        *(F.array(F.min(name), F.max(name), F.avg(name), F.stddev_pop(name)) for name in features)
-    ).first()
+    values = [as_feature(feature) for feature in features]
+    if weight is None:
+        means, spreads = map(F.avg, values), map(F.stddev_pop, values)
+    else:
+        centers = rows.select(*(_mean(value, weight) for value in values)).first()
+        means = [F.lit(center).cast("double") for center in centers]
+        gaps = (value - mean for value, mean in zip(values, means))
+        spreads = (F.sqrt(_mean(gap * gap, weight)) for gap in gaps)
+    extremes = map(F.min, values), map(F.max, values)
+    moments = rows.select(*map(F.array, *extremes, means, spreads)).first()
     return tuple(
         ModelInput(feature, low or 0.0, 1.0) if low == high else ModelInput(feature, mean, spread)
         for feature, (low, high, mean, spread) in zip(features, moments)
@@ -27,3 +36,7 @@ def fit_scaling(rows: DataFrame, features: Sequence[str]) -> tuple[ModelInput, .
 def standardize(rows: DataFrame, scaling: Sequence[ModelInput]) -> DataFrame:
     """Replace each feature by its scaled value."""
     return rows.withColumns({scale.feature: scale.scaled() for scale in scaling})
+
+
+def _mean(value: Column, weight: str) -> Column:
+    return F.try_divide(F.sum(value * F.col(weight)), F.sum(weight))

@@ -25,7 +25,6 @@ from holdfast.models.forest import grow_forest
 from holdfast.models.model import ChurnModel, ModelInput
 from holdfast.models.scaling import fit_scaling, standardize
 from holdfast.operators.staging import stage
-from holdfast.session import run_together
 from holdfast.settings import LABEL, SEED
 from holdfast.sources.storage import scratch_path
 
@@ -67,8 +66,8 @@ def tally_rows(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ())
 
 def gather_examples(train: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> Examples:
     """Tally the training rows, keeping the columns in ``by`` apart, and fit their scaling."""
-    steps = (lambda: stage(tally_rows(train, features, by)), lambda: fit_scaling(train, features))
-    return Examples(*run_together(train.sparkSession, steps))
+    tally = stage(tally_rows(train, features, by))
+    return Examples(tally, fit_scaling(tally, features, weight="copies"))
 
 
 def fit_logistic(examples: Examples, inverse_penalty: float = 1.0) -> ChurnModel:

@@ -277,7 +277,7 @@ def _fit_and_score(
 ) -> DataFrame:
     split = split_train_test(rows, KEY, seed=seed)
     model = fit(gather_examples(split.where("NOT is_test"), features))
-    scored = score_batch(use_idle_cores(split), model)
+    scored = score_batch(use_idle_cores(split, KEY), model)
     return scored.select(KEY, LABEL, "is_test", "probability", "churn_risk")
 
 

@@ -72,6 +72,25 @@ def test_scaling_uses_the_population_deviation(spark):
     assert scaled == [(pytest.approx(x * math.sqrt(1.5)), 0.0) for x in (-1, 0, 1)]
 
 
+def test_examples_and_their_scaling_come_from_one_pass_over_the_rows(spark):
+    rows = spark.range(1000).selectExpr(
+        "nullif(id * id % 7, 2) AS x", "1e9 + id % 3 AS far", "int(id % 2) AS churned"
+    )
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    examples = gather_examples(rows.mapInArrow(count, rows.schema), ["x", "far"])
+    assert read.value == 1000
+    values = rows.toArrow().to_pandas().fillna(0)
+    for scale in examples.scaling:
+        own = values[scale.feature]
+        assert (scale.center, scale.spread) == pytest.approx((own.mean(), own.std(ddof=0)), 1e-12)
+
+
 def test_coefficients_reach_the_optimum_and_a_constant_feature_gets_none(spark, tiny, tmp_path):
     store = read_rows(tiny, "feature_store").to_pandas().assign(signup_year=2021)
     data_dir = add_rows(tmp_path, "feature_store", store.to_dict("records"))
